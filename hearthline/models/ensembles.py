@@ -1,0 +1,52 @@
+"""MLlib tree ensembles together with the encoder they were fitted with."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.functions.rules import all_present
+from hearthline.models.encoding import INDICATOR_PREFIX, Encoder
+from hearthline.schema import MODEL_INPUTS, NUMERIC_FEATURES
+
+# The working columns that every estimator is set up with.
+VECTOR_COLUMN, OUTPUT_COLUMN = "_vector", "_output"
+
+
+def with_vector(inputs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add the encoded inputs as an MLlib vector. Vectors can't hold nulls, so an incomplete row gets zeros."""
+    zeros = F.lit([0.0] * len(encoder.names))
+    return inputs.withColumn(VECTOR_COLUMN, array_to_vector(F.coalesce(encoder.features(), zeros)))
+
+
+@dataclass(frozen=True)
+class EnsembleModel:
+    """One boosted model, or the groves of a forest. `label` is 'price' or 'log_price'."""
+
+    encoder: Encoder
+    members: Sequence[GBTRegressionModel | RandomForestRegressionModel]
+    label: str = "price"
+
+    def predict(self, inputs: DataFrame, output: str) -> DataFrame:
+        rows, weighted = with_vector(inputs, self.encoder), []
+        sizes = self._member_sizes()
+        for number, (member, size) in enumerate(zip(self.members, sizes, strict=True)):
+            rows = member.transform(rows).withColumnRenamed(OUTPUT_COLUMN, f"_member_{number}")
+            weighted.append(F.col(f"_member_{number}") * (size / sum(sizes)))
+        price = F.exp(sum(weighted)) if self.label == "log_price" else sum(weighted)
+        return rows.select(*inputs.columns, F.when(all_present(NUMERIC_FEATURES), price).alias(output))
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of a tree's error reduction, averaged over the trees; all 0 if no tree splits."""
+        shares = np.array(self._member_sizes()) @ [member.featureImportances.toArray() for member in self.members]
+        totals = dict.fromkeys(MODEL_INPUTS, 0.0)
+        for name, share in zip(self.encoder.names, shares / (shares.sum() or 1.0), strict=True):
+            totals["property_type" if name.startswith(INDICATOR_PREFIX) else name] += float(share)
+        return totals
+
+    def _member_sizes(self) -> list[int]:
+        return [member.getNumTrees for member in self.members]
