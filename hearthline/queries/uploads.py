@@ -10,7 +10,7 @@ from hearthline.sources.uploads import file_format, intake_report, open_uploads,
 
 def upload_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be priced, and which required columns it lacks."""
-    return intake_report(open_uploads(inputs.table(spark, data_dir, "uploads")))
+    return intake_report(open_uploads(inputs.table(spark, data_dir, "uploads"))).drop("file_name")
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def uploads_in(folder: LandingFolder) -> DataFrame:
     stated_id = F.regexp_extract("file_path", r"\Aupload_id=(-?[0-9]++)/", 1).try_cast("bigint")
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True).select(
         F.coalesce(stated_id, F.xxhash64("file_path")).alias("upload_id"),
-        F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.col("file_path").alias("file_name"),
         "file_bytes",
     )
 
@@ -42,7 +42,7 @@ def file_format(file_name: Column) -> Column:
 
 
 def open_uploads(uploads: DataFrame, formats: Collection[str] = FILE_FORMATS) -> DataFrame:
-    """Decode each upload once: upload_id, file_format, status, missing_columns, row_count and its sheet.
+    """Decode each upload once: upload_id, file_name, file_format, status, missing_columns, row_count and its sheet.
 
     The status is 'unsupported' (its format isn't among `formats`), 'unreadable', 'missing_columns' or 'ok'. No file
     makes this fail.
@@ -59,7 +59,7 @@ def open_uploads(uploads: DataFrame, formats: Collection[str] = FILE_FORMATS) ->
         uploads.withColumn("file_format", file_format(F.col("file_name")))
         .withColumn("text", without_byte_order_mark(F.try_validate_utf8(content.cast("string"))))
         # Catalyst would copy a plain projection into every later filter, decoding the file again each time.
-        .select("upload_id", "file_format", F.explode(F.array(decoded)).alias("sheet"))
+        .select("upload_id", "file_name", "file_format", F.explode(F.array(decoded)).alias("sheet"))
     )
     missing = F.array_except(F.lit(sorted(REQUEST_COLUMNS)), "sheet.header")
     status = (
@@ -70,6 +70,7 @@ def open_uploads(uploads: DataFrame, formats: Collection[str] = FILE_FORMATS) ->
     )
     return sheets.select(
         "upload_id",
+        "file_name",
         "file_format",
         status.alias("status"),
         missing.alias("missing_columns"),

@@ -1,8 +1,9 @@
 """Comparing Spark results with rows that were worked out in another way."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -47,6 +48,12 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         assert not wrong, f"{wrong} differ:\n   got {got}\nwanted {wanted}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -87,6 +87,14 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_text_listings(folder: Path, listings: Iterable[dict]) -> str:
+    """A data folder whose listings have text in every listing column, as they do straight after ingest."""
+    write_tables(folder)
+    schema = pa.schema({**SCHEMAS["listings"], **dict.fromkeys(LISTING_COLUMNS, _TEXT)})
+    pq.write_table(pa.Table.from_pylist(list(listings), schema), folder / "listings.parquet")
+    return str(folder)
+
+
 def listing(**changes: object) -> dict:
     advert = {"title": "Bright flat", "price": "8000000", "area": "800", "price_per_sqft": 1.0, "city": "Port"}
     return {**HOME, **advert, "_source_file": "a.csv", "_ingested_at": day(0), **changes}
