@@ -20,6 +20,8 @@ from hearthline.sources.scratch import materialize
 # Growing a tree level ships one histogram per node from every partition. Below the lower bound that costs more than
 # a partition's rows do; the upper bound keeps a cached partition at a few hundred megabytes.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 30_000, 1_000_000
+# MLlib resamples row by row, so with fewer rows than this a tree may draw none at all and predict a price of 0.
+_MIN_ROWS_TO_RESAMPLE = 20
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,7 @@ class Forest:
                 maxDepth=self.depth,
                 maxBins=self.bins,
                 featureSubsetStrategy="all",
+                bootstrap=split.train_rows >= _MIN_ROWS_TO_RESAMPLE,
                 # MLlib adds the partition number to the seed, so groves keep their seeds far apart.
                 seed=self.seed + (grove << 24),
             ).fit(rows)
