@@ -1,27 +1,29 @@
 """The model families that compete for the champion's place, and the split they are all fitted on."""
 
 import math
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.concurrency import run_side_by_side
 from hearthline.errors import EmptySplit
 from hearthline.models.encoding import Encoder
-from hearthline.models.ensembles import OUTPUT_COLUMN, VECTOR_COLUMN, EnsembleModel, with_vector
 from hearthline.models.formula import FormulaModel
 from hearthline.models.moments import moments_of
+from hearthline.models.trees.binning import binned
+from hearthline.models.trees.boosting import boost
+from hearthline.models.trees.ensemble import TreeEnsemble
+from hearthline.models.trees.forest import grow_forest
 from hearthline.operators.features import SEED, TEST_SHARE, is_held_out
 from hearthline.schema import MODEL_INPUTS
 from hearthline.sources.scratch import materialize
 
-# Growing a tree level ships one histogram per node from every partition. Below the lower bound that costs more than
-# a partition's rows do; the upper bound keeps a cached partition at a few hundred megabytes.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 30_000, 1_000_000
-# MLlib resamples row by row, so with fewer rows than this a tree may draw none at all and predict a price of 0.
-_MIN_ROWS_TO_RESAMPLE = 20
+# Every pass ships a set of histograms from each partition. Below the lower bound that costs more than the
+# partition's rows do; the upper bound keeps a cached partition of binned rows at a few hundred megabytes.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 4_000, 10_000_000
 
 
 @dataclass(frozen=True)
@@ -44,13 +46,18 @@ class Split:
         ).first()
         if not train_rows or not test_rows:
             raise EmptySplit(f"the split has {train_rows} training rows and {test_rows} in the holdout")
+        return cls(rows.where(~is_test), rows.where(is_test), train_rows, test_rows, Encoder(sorted(types)))
 
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        useful = min(math.ceil(train_rows / _MIN_PARTITION_ROWS), cores)
-        partitions = max(2, useful, math.ceil(train_rows / _MAX_PARTITION_ROWS))
-        # MLlib draws its random numbers by position, so a fixed layout is what makes a seed repeatable.
-        train = rows.where(~is_test).repartition(partitions, "house_id").sortWithinPartitions("house_id")
-        return cls(materialize(train), rows.where(is_test), train_rows, test_rows, Encoder(sorted(types)))
+    def evenly_spread(self) -> DataFrame:
+        """The training rows in equal partitions and a fixed order.
+
+        A tree's every pass waits for the largest partition. Rows are resampled by position, so the order is what
+        makes a seed repeatable.
+        """
+        cores = self.train.sparkSession.sparkContext.defaultParallelism
+        useful = min(math.ceil(self.train_rows / _MIN_PARTITION_ROWS), cores)
+        partitions = max(2, useful, math.ceil(self.train_rows / _MAX_PARTITION_ROWS))
+        return materialize(self.train.repartition(partitions, "house_id").sortWithinPartitions("house_id"))
 
 
 @dataclass(frozen=True)
@@ -65,65 +72,59 @@ class LeastSquares:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A random forest: every tree has its own resample of all training rows, and every split may use any feature.
+class _Trees:
+    # Every level doubles the size of a tree and of its histograms.
+    max_depth = 14
 
-    The trees are independent, so they are grown as several groves side by side. That is the same forest, several
-    times sooner, because MLlib does one fit's bookkeeping for its million or so nodes on a single thread.
-    """
+    trees: int
+    depth: int
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.depth <= self.max_depth:
+            raise ValueError(f"this model needs at least one tree, and a depth from 1 to {self.max_depth}")
+
+
+@dataclass(frozen=True)
+class Forest(_Trees):
+    """A random forest: every tree has its own resample of all training rows, and every split may use any feature."""
 
-    trees: int = 200
-    depth: int = 12
     seed: int = SEED
-    bins: int = 64
-    groves: int = 8
-
-    def fit(self, split: Split) -> EnsembleModel:
-        rows = with_vector(split.train, split.encoder)
-
-        def grow(grove: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
-                featuresCol=VECTOR_COLUMN,
-                labelCol="price",
-                predictionCol=OUTPUT_COLUMN,
-                numTrees=len(range(grove, self.trees, self.groves)),
-                maxDepth=self.depth,
-                maxBins=self.bins,
-                featureSubsetStrategy="all",
-                bootstrap=split.train_rows >= _MIN_ROWS_TO_RESAMPLE,
-                # MLlib adds the partition number to the seed, so groves keep their seeds far apart.
-                seed=self.seed + (grove << 24),
-            ).fit(rows)
-
-        groves = range(min(self.groves, self.trees))
-        return EnsembleModel(split.encoder, run_side_by_side(rows.sparkSession, grow, groves))
+
+    def fit(self, split: Split) -> TreeEnsemble:
+        with binned(split.evenly_spread(), split.encoder, "price") as rows:
+            forest = grow_forest(rows, self.trees, self.depth, self.seed)
+        return TreeEnsemble.from_grown(forest, 1 / self.trees, rows, split.encoder, "price")
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Gradient boosting on squared error: each of `trees` trees adds `rate` times its fit to the remaining error."""
+class Boosting(_Trees):
+    """Gradient boosting on squared error: each tree adds `rate` times its fit to the remaining error.
+
+    Every split and every leaf is fitted on all training rows. `leaf_penalty` is an L2 penalty on the leaves. With
+    `trees_per_pass=1` each split is simply the best one; more trees per pass save most of the passes.
+    """
 
-    trees: int = 200
-    depth: int = 4
-    rate: float = 0.05
+    max_depth = 10
+
+    rate: float
+    leaf_penalty: float = 0.0
+    trees_per_pass: int = 8
     seed: int = SEED
-    bins: int = 256
     label: str = "price"
 
-    def fit(self, split: Split) -> EnsembleModel:
-        estimator = GBTRegressor(
-            featuresCol=VECTOR_COLUMN,
-            labelCol=self.label,
-            predictionCol=OUTPUT_COLUMN,
-            # MLlib's first tree is not shrunk: it is the starting prediction.
-            maxIter=self.trees + 1,
-            # Its later trees fit twice the remaining error.
-            stepSize=self.rate / 2,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            seed=self.seed,
-        )
-        return EnsembleModel(split.encoder, [estimator.fit(with_vector(split.train, split.encoder))], self.label)
+    def fit(self, split: Split) -> TreeEnsemble:
+        (model,) = self.fit_in_stages(split, self.trees)
+        return model
+
+    def fit_in_stages(self, split: Split, trees_per_stage: int) -> Iterator[TreeEnsemble]:
+        """The model so far, each time that it has so many more trees. A caller who has seen enough saves the rest."""
+        with binned(split.evenly_spread(), split.encoder, self.label) as rows:
+            trees = boost(rows, self.trees, self.depth, self.rate, self.leaf_penalty, self.trees_per_pass, self.seed)
+            with closing(trees):
+                grown = []
+                while stage := list(islice(trees, trees_per_stage)):
+                    grown += stage
+                    yield TreeEnsemble.from_grown(grown, self.rate, rows, split.encoder, self.label)
 
 
 Candidate = LeastSquares | Forest | Boosting
@@ -134,5 +135,5 @@ CANDIDATES: dict[str, Candidate] = {
     "ridge_regression": LeastSquares(alpha=1.0),
     "random_forest": Forest(trees=200, depth=12),
     "gradient_boosting": Boosting(trees=200, depth=4, rate=0.05),
-    "deep_boosting": Boosting(trees=300, depth=6, rate=0.05),
+    "deep_boosting": Boosting(trees=300, depth=6, rate=0.05, leaf_penalty=1.0),
 }

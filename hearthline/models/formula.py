@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline.errors import UnloadableModel
@@ -43,8 +43,8 @@ class FormulaModel:
         terms = [{"feature": feature, "weight": weight} for feature, weight in weights.items()]
         return cls.from_parameters({"intercept": intercept, "terms": terms, "nodes": []})
 
-    def predict(self, inputs: DataFrame, output: str) -> DataFrame:
-        return inputs.withColumn(output, F.expr(self.expression))
+    def price(self) -> Column:
+        return F.expr(self.expression)
 
 
 def _trees(nodes: Sequence[Parameters | None]) -> list[str]:

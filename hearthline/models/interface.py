@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 class PriceModel(Protocol):
-    def predict(self, inputs: DataFrame, output: str) -> DataFrame:
-        """Add a price column to rows that have the model inputs; null where a numeric input is null."""
+    def price(self) -> Column:
+        """The predicted price of a row that has the model inputs; null where a numeric input is null."""
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,8 @@ class MissingModel:
 
     reason: str
 
-    def predict(self, inputs: DataFrame, output: str) -> DataFrame:
-        return inputs.withColumn(output, F.lit(None).cast("double"))
+    def price(self) -> Column:
+        return F.lit(None).cast("double")
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,8 @@ class ModelSwitch:
 
     cases: Sequence[tuple[Column, PriceModel]]
 
-    def predict(self, inputs: DataFrame, output: str) -> DataFrame:
-        rows, price = inputs, F.when(F.lit(False), F.lit(None).cast("double"))
-        for number, (condition, model) in enumerate(self.cases):
-            rows = model.predict(rows, f"_case_{number}")
-            price = price.when(condition, F.col(f"_case_{number}"))
-        return rows.select(*inputs.columns, price.alias(output))
+    def price(self) -> Column:
+        price = F.when(F.lit(False), F.lit(None).cast("double"))
+        for condition, model in self.cases:
+            price = price.when(condition, model.price())
+        return price

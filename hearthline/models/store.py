@@ -1,49 +1,54 @@
-"""A fitted model as a folder that is enough to score from: its parameters, encoder and locality lookup."""
+"""A fitted model as a folder that is enough to score from: its parameters, encoder and locality lookup.
 
+Everything is plain JSON or Parquet, so a model loads under any library version and runs no code on loading.
+"""
+
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
-from hearthline.concurrency import run_side_by_side
 from hearthline.errors import UnloadableModel
 from hearthline.models.encoding import Encoder
-from hearthline.models.ensembles import EnsembleModel
 from hearthline.models.formula import FormulaModel
+from hearthline.models.trees.ensemble import Tree, TreeEnsemble
 from hearthline.operators.localities import LocalityLookup
 from hearthline.sources.folders import Location
 
-_MEMBER_KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+_TREES_SCHEMA = "tree bigint, features array<tinyint>, values array<double>"
 
 
-def save_model(model: FormulaModel | EnsembleModel, lookup: LocalityLookup, folder: str) -> None:
+def save_model(model: FormulaModel | TreeEnsemble, lookup: LocalityLookup, folder: str) -> None:
     """Write into a new folder. The description comes last, so a save that stops midway is never loaded."""
     spark = lookup.summary.sparkSession
     lookup.summary.write.parquet(f"{folder}/locality_lookup")
     if isinstance(model, FormulaModel):
         description = {"formula": model.parameters}
     else:
-        run_side_by_side(spark, lambda at: model.members[at].save(f"{folder}/member-{at}"), range(len(model.members)))
+        features, values = zip(*model.trees, strict=True)
+        trees = pa.table({"tree": range(len(model.trees)), "features": features, "values": values})
+        spark.createDataFrame(trees, _TREES_SCHEMA).write.parquet(f"{folder}/trees")
         description = {
             "property_types": list(model.encoder.property_types),
             "label": model.label,
-            "members": [type(member).__name__ for member in model.members],
+            "intercept": model.intercept,
+            "trees": len(model.trees),
+            "importances": model.importances,
         }
     Location(spark, f"{folder}/model.json").create_json(description)
 
 
-def load_model(spark: SparkSession, folder: str) -> FormulaModel | EnsembleModel:
+def load_model(spark: SparkSession, folder: str) -> FormulaModel | TreeEnsemble:
     """Read what `save_model` wrote. Raises UnloadableModel if it is absent or damaged."""
     location = Location(spark, f"{folder}/model.json")
     if not location.exists():
         raise UnloadableModel("no model was saved for this run")
     try:
-        description = location.read_json()
-        if "formula" in description:
-            return FormulaModel.from_parameters(description["formula"])
-        kinds = [_MEMBER_KINDS[name] for name in description["members"]]
-        members = run_side_by_side(spark, lambda at: kinds[at].load(f"{folder}/member-{at}"), range(len(kinds)))
-        return EnsembleModel(Encoder(description["property_types"]), members, description["label"])
+        saved = location.read_json()
+        if "formula" in saved:
+            return FormulaModel.from_parameters(saved["formula"])
+        encoder, trees = Encoder(saved["property_types"]), _read_trees(spark, f"{folder}/trees", saved["trees"])
+        return TreeEnsemble(encoder, saved["label"], saved["intercept"], trees, saved["importances"])
     except (KeyError, ValueError, PySparkException, Py4JJavaError) as error:
         raise UnloadableModel(f"its files are damaged ({type(error).__name__})") from error
 
@@ -51,3 +56,12 @@ def load_model(spark: SparkSession, folder: str) -> FormulaModel | EnsembleModel
 def load_lookup(spark: SparkSession, folder: str) -> LocalityLookup:
     """The locality lookup as it was when the model in this folder was trained."""
     return LocalityLookup.from_summary(spark.read.parquet(f"{folder}/locality_lookup"))
+
+
+def _read_trees(spark: SparkSession, path: str, count: int) -> list[Tree]:
+    """A model's size follows from its number of trees and their depth, however many rows it was fitted on."""
+    stored = spark.read.schema(_TREES_SCHEMA).parquet(path).toArrow().sort_by("tree")
+    if stored.num_rows != count:
+        raise UnloadableModel(f"it has {stored.num_rows} trees instead of {count}")
+    columns = zip(stored["features"], stored["values"], strict=True)
+    return [(features.values.to_numpy(), values.values.to_numpy()) for features, values in columns]

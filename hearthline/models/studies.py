@@ -3,9 +3,9 @@
 `listings` are gold rows whose model inputs are filled in.
 """
 
-import math
 import operator
 from collections.abc import Sequence
+from contextlib import closing
 from functools import reduce
 from itertools import accumulate
 from statistics import fmean
@@ -18,8 +18,8 @@ from hearthline.functions.dates import utc_month
 from hearthline.functions.statistics import error_metrics
 from hearthline.models.candidates import CANDIDATES, Boosting, Split
 from hearthline.models.encoding import INDICATOR_PREFIX, Encoder
-from hearthline.models.ensembles import EnsembleModel, with_vector
 from hearthline.models.moments import moments_by, moments_of
+from hearthline.models.trees.ensemble import TreeEnsemble
 from hearthline.operators.features import SEED, fold_number
 from hearthline.schema import NUMERIC_FEATURES
 from hearthline.sources.scratch import literal_rows
@@ -28,6 +28,8 @@ RIDGE_ALPHA = CANDIDATES["ridge_regression"].alpha
 ALPHA_GRID = (1, 10, 100, 1_000, 10_000)
 FOLDS = 5
 PATIENCE = 10
+# While boosting, the holdout is looked at each time that so many more trees are finished.
+_TREES_PER_LOOK = 64
 # Costs this close to the lowest, in proportion, count as tied.
 _COST_TIE = 1e-9
 
@@ -110,14 +112,18 @@ def backtest_by_month(listings: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFr
 
 def learning_curve(split: Split, boosting: Boosting, patience: int = PATIENCE) -> DataFrame:
     """Training and holdout error tree by tree, up to where the holdout has not improved for `patience` trees."""
-    (model,) = boosting.fit(split).members
-    # The first value is that of the starting prediction.
-    train, test = (
-        model.evaluateEachIteration(with_vector(rows, split.encoder), "squared")[1:]
-        for rows in (split.train, split.test)
-    )
-    best, last = stopping_point(test, patience)
-    rows = [(at + 1, math.sqrt(train[at]), math.sqrt(test[at]), at == best) for at in range(last + 1)]
+
+    def errors(model: TreeEnsemble, rows: DataFrame) -> list[float]:
+        return [row.rmse for row in sorted(model.errors_by_tree_count(rows).collect())]
+
+    with closing(boosting.fit_in_stages(split, _TREES_PER_LOOK)) as stages:
+        for model in stages:
+            test = errors(model, split.test)
+            best, last = stopping_point(test, patience)
+            if last - best == patience:
+                break
+    train = errors(model, split.train)
+    rows = [(at + 1, train[at], test[at], at == best) for at in range(last + 1)]
     schema = "tree_count int, train_rmse double, test_rmse double, is_best boolean"
     return literal_rows(split.train.sparkSession, rows, schema)
 
@@ -133,8 +139,8 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors) - 1
 
 
-def rank_importances(spark: SparkSession, model: EnsembleModel) -> DataFrame:
+def rank_importances(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
     """The model inputs by falling importance, ties by name."""
-    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+    ranked = sorted(model.importances.items(), key=lambda item: (-item[1], item[0]))
     rows = [(feature, importance, place) for place, (feature, importance) in enumerate(ranked, 1)]
     return literal_rows(spark, rows, "feature string, importance double, place int")

@@ -45,9 +45,7 @@ def model_inputs(requests: DataFrame, lookup: LocalityLookup, *keep: str) -> Dat
 def price_with_each(requests: DataFrame, lookup: LocalityLookup, models: Mapping[str, PriceModel]) -> DataFrame:
     """Every input column unchanged, then one price column per model; null where a numeric input is missing."""
     rows = _derive_inputs(_look_up(requests.drop(*models), lookup), lookup)
-    for output, model in models.items():
-        rows = model.predict(rows, output)
-    return rows.select("request.*", *models)
+    return rows.select("request.*", *[model.price().alias(output) for output, model in models.items()])
 
 
 def price(requests: DataFrame, lookup: LocalityLookup, model: PriceModel) -> DataFrame:
@@ -58,7 +56,7 @@ def price(requests: DataFrame, lookup: LocalityLookup, model: PriceModel) -> Dat
 def price_forms(requests: DataFrame, lookup: LocalityLookup, model: PriceModel) -> DataFrame:
     """Price as the single-listing form does: only within its bounds, and at the locality's centre by default."""
     checked = _look_up(requests, lookup).withColumn("accepted", holds(all_of(_form_rules().values())))
-    priced = model.predict(_derive_inputs(checked.withColumns(_position_or_default()), lookup), "prediction")
+    priced = _derive_inputs(checked.withColumns(_position_or_default()), lookup).withColumn("prediction", model.price())
     prediction = F.when(F.col("accepted"), F.col("prediction"))
     return priced.select(
         "request.request_id",

@@ -143,5 +143,5 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_predict(spark: SparkSession, data_dir: str, family: str, candidate: Candidate | None = None) -> DataFrame:
     listings, lookup = inputs.featured_listings(spark, data_dir)
     job = train_on(Namespace.scratch(spark), listings, lookup, {family: candidate or CANDIDATES[family]})
-    priced = job.models[family].predict(listings, "predicted_price")
-    return priced.select(*LISTING_KEY, is_held_out().alias("is_test"), "predicted_price")
+    prediction = job.models[family].price().alias("predicted_price")
+    return listings.select(*LISTING_KEY, is_held_out().alias("is_test"), prediction)

@@ -1,6 +1,5 @@
 """Folders of landed files, seen as tables with one row per file, and the way back."""
 
-import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,12 +10,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.sources.folders import Location
 from hearthline.sources.scratch import literal_rows
+from hearthline.workers import send_code_with_tasks
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Hadoop schemes that Arrow knows under another name.
@@ -109,7 +108,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     target.make_folder()
     scheme, _, rest = target.uri.partition(":")
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    send_code_with_tasks()
     rows = pieces.select("file_path", F.col("file_bytes").cast("binary"))
     written = rows.mapInArrow(lambda batches: _write_partition(batches, uri), "files bigint")
     written.write.format("noop").mode("append").save()

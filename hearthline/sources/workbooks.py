@@ -3,16 +3,16 @@
 import io
 import posixpath
 import re
-import sys
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from hearthline.workers import send_code_with_tasks
+
 _CELL = pa.struct({"text": pa.string(), "is_text": pa.bool_()})
 _SHEET = pa.struct({"header": pa.list_(pa.string()), "rows": pa.list_(pa.list_(_CELL))})
 # How the format writes control characters and a literal underscore.
@@ -27,7 +27,7 @@ def workbook_sheet(content: Column) -> Column:
     def decode(contents: pa.Array) -> pa.Array:
         return pa.array([_first_sheet(content.as_py()) if content.is_valid else None for content in contents], _SHEET)
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    send_code_with_tasks()
     return F.arrow_udf(decode, from_arrow_type(_SHEET))(content)
 
 

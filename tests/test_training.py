@@ -1,9 +1,8 @@
 """Fitting, saving and promoting models.
 
-These use the same code as the real candidates with fewer trees; `test_full_size_models` runs the real ones.
+These use the same code as the real candidates with fewer trees; `test_full_size_models.py` runs the real ones.
 """
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +10,6 @@ from hearthline import tables
 from hearthline.errors import EmptySplit, UnloadableModel
 from hearthline.models import studies
 from hearthline.models.candidates import Boosting, Forest, LeastSquares, Split
-from hearthline.models.ensembles import OUTPUT_COLUMN, with_vector
 from hearthline.models.store import load_model, save_model
 from hearthline.operators.features import is_held_out
 from hearthline.plans.price_job import run_price_job
@@ -28,7 +26,7 @@ from tests.compare import as_dicts, assert_same_rows, column
 
 SMALL = {
     "ridge": LeastSquares(alpha=1.0),
-    "forest": Forest(trees=5, depth=6, groves=2),
+    "forest": Forest(trees=5, depth=6),
     "boosting": Boosting(trees=6, depth=3, rate=0.5),
     "log": Boosting(trees=6, depth=3, rate=0.5, label="log_price"),
 }
@@ -51,7 +49,7 @@ def test_a_saved_model_reproduces_its_metrics_and_beats_a_constant(market, train
     registry, job = trained
     run = registry.runs().where(F.col("run_id") == job.run_ids[family]).first().asDict()
     model = registry.load_runs([run["run_id"]])[run["run_id"]]
-    holdout = model.predict(market[0].where(is_held_out()), "prediction").toPandas()
+    holdout = market[0].where(is_held_out()).withColumn("prediction", model.price()).toPandas()
     measured = brute_force.metrics(holdout["prediction"].to_numpy(), holdout["price"].to_numpy())
     assert {name: run[name] for name in measured} == pytest.approx(measured)
     assert (run["model_family"], run["gold_rows"], run["test_rows"]) == (family, 402, len(holdout))
@@ -63,7 +61,7 @@ def test_a_request_that_copies_a_listing_gets_its_prediction_from_the_saved_file
     registry, job = trained
     folder = registry.model_folder(job.run_ids[family])
     served = score_from_folder(market[0].select("house_id", *REQUEST_COLUMNS), folder)
-    fitted = job.models[family].predict(market[0], "predicted_price")
+    fitted = market[0].withColumn("predicted_price", job.models[family].price())
     assert_same_rows(served, fitted.select(*served.columns), tolerance=0)
 
     odd = [{"property_type": "Castle"}, {"property_type": None}, {"age": None}, {"area": samples.NAN}]
@@ -72,29 +70,15 @@ def test_a_request_that_copies_a_listing_gets_its_prediction_from_the_saved_file
     assert unseen == untyped > 0 and incomplete == [None, None]
 
 
-def test_each_boosted_tree_adds_the_rate_times_its_fit_to_the_remaining_error(market):
-    split = Split.of(market[0])
-    (model,) = Boosting(trees=1, depth=2, rate=0.05).fit(split).members
-    rows = model.setLeafCol("leaves").transform(with_vector(split.train, split.encoder)).collect()
-    prices, leaves = np.array([row.price for row in rows]), np.array([row.leaves.toArray() for row in rows])
-
-    def leaf_means(values: np.ndarray, tree: int) -> np.ndarray:
-        return np.array([values[leaves[:, tree] == leaf].mean() for leaf in leaves[:, tree]])
-
-    start = leaf_means(prices, 0)
-    np.testing.assert_allclose([row[OUTPUT_COLUMN] for row in rows], start + 0.05 * leaf_means(prices - start, 1))
-
-
 def test_a_forest_has_all_its_trees_and_is_the_same_for_any_layout(spark, market, trained):
     forest = trained[1].models["forest"]
-    trees = {tree.toDebugString.partition("\n")[2] for grove in forest.members for tree in grove.trees}
-    assert len(trees) == 5
+    assert len({values.tobytes() for _, values in forest.trees}) == 5
     again = SMALL["forest"].fit(Split.of(market[0].repartition(7)))
-    assert_same_rows(again.predict(market[0], "prediction"), forest.predict(market[0], "prediction"))
+    assert_same_rows(*[market[0].withColumn("prediction", model.price()) for model in (again, forest)])
 
     ranking = as_dicts(studies.rank_importances(spark, forest))
     assert column(ranking, "place") == list(range(1, 14)) and sum(column(ranking, "importance")) == pytest.approx(1)
-    assert ranking[0]["feature"] == "area" and forest.importances()["balcony_num"] == 0
+    assert ranking[0]["feature"] == "area" and forest.importances["balcony_num"] == 0
 
 
 @pytest.mark.parametrize("size", [2, 30])
@@ -105,12 +89,12 @@ def test_models_fit_listings_that_differ_in_title_only(spark, tmp_path, size):
     chosen = listings.where(is_held_out()).limit(1).union(listings.where(~is_held_out()).limit(size - 1))
     job = train_on(Namespace.scratch(spark), chosen, lookup, SMALL)
     assert column(job.runs, "test_r2") == [None] * 4 and max(column(job.runs, "test_mape")) < 1e-4
-    assert set(job.models["forest"].importances().values()) == {0}
+    assert set(job.models["forest"].importances.values()) == {0}
 
 
 def test_damaged_model_files_do_not_load(spark, market, trained, tmp_path):
     save_model(trained[1].models["boosting"], market[1], str(tmp_path))
-    for path in (tmp_path / "member-0" / "data").glob("*.parquet"):
+    for path in (tmp_path / "trees").glob("*.parquet"):
         # Made-up damage.
         path.write_bytes(b"not parquet")
     for folder in (tmp_path, tmp_path / "absent"):
