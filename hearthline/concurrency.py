@@ -1,11 +1,11 @@
-"""Submitting independent Spark jobs side by side."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,3 +21,11 @@ def run_side_by_side(spark: SparkSession, action: Callable[[Item], Result], item
         # Each thread needs its own copy of the caller's properties, and the copy is made on wrapping.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are much work each, such as whole files, by a unique key over at least one task per core.
+
+    The number of tasks is explicit, because adaptive execution would size them by their bytes alone.
+    """
+    return scan.repartition(max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()), key)

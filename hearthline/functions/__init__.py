@@ -1 +1,5 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All of them are built from Spark's own functions and run in the JVM.
+
+Building a large expression takes thousands of calls into the JVM, and a stream would make them for every micro-batch.
+So operators cache the expressions that depend on nothing but column names.
+"""

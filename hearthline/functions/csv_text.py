@@ -34,15 +34,14 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as written; `field_value` reads one."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """What the fields of a record say, untrimmed. An empty field, quoted or not, is null."""
 
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
-def field_value(field: Column) -> Column:
-    """What a field says, untrimmed. An empty field, quoted or not, is null."""
-    unquoted = F.replace(F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), value)
 
 
 def format_record(values: Column) -> Column:

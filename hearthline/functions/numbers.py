@@ -18,7 +18,8 @@ def is_finite(number: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number itself, or null where it is NaN or infinite."""
-    return F.when(is_finite(number), number)
+    # The remainder turns infinities into NaN and changes nothing else. Unlike a test, it computes `number` only once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def to_number(number: Column, kind: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline.functions.arrays import let
-from hearthline.functions.csv_text import field_value, quotes_are_closed, split_fields, split_records
+from hearthline.functions.csv_text import quotes_are_closed, split_fields, split_records
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,10 +18,10 @@ def csv_sheet(text: Column) -> Column:
     """The sheet of a CSV text; null if it has no header or a quote that never closes."""
 
     def cells(record: Column) -> Column:
-        return F.transform(split_fields(record), lambda field: _cell(field_value(field), F.lit(True)))
+        return F.transform(split_fields(record), lambda field: _cell(field, F.lit(True)))
 
     def from_records(records: Column) -> Column:
-        header = F.transform(split_fields(F.get(records, 0)), field_value)
+        header = split_fields(F.get(records, 0))
         rows = F.transform(F.slice(records, 2, F.size(records)), cells)
         return F.when(F.size(records) > 0, _sheet(header, rows))
 

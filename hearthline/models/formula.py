@@ -32,11 +32,11 @@ class FormulaModel:
             f"{_number(_required(term, 'weight'))} * {_feature(_required(term, 'feature'))}"
             for term in _required(parameters, "terms")
         ]
-        summands = ", ".join([*terms, *_trees(_required(parameters, "nodes"))]) or "0D"
-        # Folding an array keeps the trees out of whole-stage code generation, where they outgrow one Java method.
-        price = f"aggregate(array({summands}), {intercept}, (_total, _summand) -> _total + _summand)"
-        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES)
-        return cls(parameters, f"CASE WHEN {is_complete} THEN {price} END")
+        price = _sum([intercept, *terms, *_trees(_required(parameters, "nodes"))])
+        # The lambda keeps the trees out of whole-stage code generation, whose one Java method they would outgrow. The
+        # projection is still compiled, into methods that are small enough for the JIT.
+        is_complete = f"forall(array({', '.join(NUMERIC_FEATURES)}), _value -> _value IS NOT NULL)"
+        return cls(parameters, f"if({is_complete}, {price}, NULL)")
 
     @classmethod
     def linear(cls, intercept: float, weights: Mapping[str, float]) -> "FormulaModel":
@@ -72,6 +72,12 @@ def _trees(nodes: Sequence[Parameters | None]) -> list[str]:
     return [subtree(tree, 1) for tree in sorted({tree for tree, _ in by_place})]
 
 
+def _sum(summands: Sequence[str]) -> str:
+    """Add in halves, so that the expression stays shallow however many trees there are."""
+    half = len(summands) // 2
+    return f"({_sum(summands[:half])} + {_sum(summands[half:])})" if half else summands[0]
+
+
 def _required(record: Parameters | None, field: str) -> Any:
     if record is None or record.get(field) is None:
         raise UnloadableModel(f"a value for {field} is missing")

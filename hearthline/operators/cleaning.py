@@ -1,20 +1,25 @@
 """From raw adverts to bronze (typed, no exact repeats) and silver (valid, one row per listing)."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hearthline.errors import MissingColumns
+from hearthline.functions.arrays import evaluated_once
 from hearthline.functions.features import unit_price
 from hearthline.functions.hashing import key_hash
 from hearthline.functions.numbers import parse_number, to_number
 from hearthline.functions.rules import all_of
 from hearthline.market import FURNISHING_CODES, LATITUDE_RANGE, LONGITUDE_RANGE, PRICE_CAP, PROPERTY_TYPES
 from hearthline.operators.keys import keep_least
-from hearthline.schema import BRONZE_COLUMNS, LINEAGE_COLUMNS, LISTING_KEY, LISTING_TYPES
+from hearthline.schema import BRONZE_COLUMNS, LINEAGE_COLUMNS, LISTING_KEY, LISTING_TYPES, SILVER_COLUMNS
+
+# Of several copies of a listing, the least by these columns survives. The unit price follows from the key.
+_TIE_BREAKERS = tuple(name for name in BRONZE_COLUMNS if name not in (*LISTING_KEY, "price_per_sqft"))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -31,14 +36,8 @@ def stamp_ingest_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
 def typed_columns(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
     """Each named column in its stated type, whether it arrives as text or as a number; null where it can't be read."""
     require_columns(rows, types)
-
-    def typed(name: str, kind: str) -> Column:
-        if kind != "string" and isinstance(rows.schema[name].dataType, NumericType):
-            return to_number(F.col(name), kind)
-        text = F.col(name).cast("string")
-        return text if kind == "string" else parse_number(text, kind)
-
-    return {name: typed(name, kind) for name, kind in types.items()}
+    numeric = _numeric_columns(rows)
+    return {name: _typed(name, kind, name in numeric) for name, kind in types.items()}
 
 
 def conform(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -47,17 +46,7 @@ def conform(raw: DataFrame, strict: bool = False) -> DataFrame:
     A number that can't be read becomes null; with `strict` it fails the job, naming the value and its file.
     """
     require_columns(raw, BRONZE_COLUMNS)
-
-    def finish(name: str, value: Column) -> Column:
-        if LISTING_TYPES[name] == "string":
-            return F.trim(value)
-        if strict:
-            complaint = F.format_string(f"cannot read '%s' as {name} in %s", F.col(name).cast("string"), "_source_file")
-            return F.when(F.isnotnull(name), F.coalesce(value, F.raise_error(complaint)))
-        return value
-
-    values = [finish(name, value).alias(name) for name, value in typed_columns(raw, LISTING_TYPES).items()]
-    return raw.select(*values, *LINEAGE_COLUMNS)
+    return raw.select(*_conformed(_numeric_columns(raw), strict)).selectExpr(*BRONZE_COLUMNS)
 
 
 def to_bronze(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -65,7 +54,8 @@ def to_bronze(raw: DataFrame, strict: bool = False) -> DataFrame:
     return conform(raw, strict).distinct()
 
 
-def listing_rules() -> dict[str, Column]:
+@cache
+def listing_rules() -> Mapping[str, Column]:
     """What a typed listing must satisfy to be trusted, by rule name."""
     return {
         "price_positive": F.col("price") > 0,
@@ -88,18 +78,56 @@ def category_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid() -> Column:
     """True for a typed listing that passes every rule."""
     return all_of(listing_rules().values())
 
 
-def to_silver(typed: DataFrame) -> DataFrame:
+@cache
+def listing_hash() -> Column:
+    """The hash of a listing's key. It is the listing's house_id, unless another key has the same hash."""
+    return key_hash(LISTING_KEY)
+
+
+def to_silver(typed: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """One valid row per listing key, with the unit price recomputed and the key's hash as house_id.
 
-    The outcome doesn't depend on order or repeats, so `typed` may be bronze or merely conformed rows. The hash leads
-    the sort key because it settles almost every comparison at once, where titles share long prefixes.
+    The outcome doesn't depend on order or repeats, so `typed` may be bronze or merely conformed rows. Tie-breakers
+    after the last of `columns` can't change the result. Catalyst doesn't know that, so they are pruned here.
     """
-    valid = typed.where(is_valid()).withColumn("house_id", key_hash(LISTING_KEY))
-    survivors = keep_least(valid.select(*BRONZE_COLUMNS, "house_id").drop("price_per_sqft"), ["house_id", *LISTING_KEY])
-    priced = survivors.withColumn("price_per_sqft", unit_price(F.col("price"), F.col("area")))
-    return priced.select(*BRONZE_COLUMNS, "house_id")
+    needed = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in columns), default=0)
+    copies, house_id = typed.where(is_valid()).select(*LISTING_KEY, *_TIE_BREAKERS[:needed]), listing_hash()
+    if needed:
+        # The hash leads the sort key because it settles almost every comparison at once, where titles share prefixes.
+        survivors = keep_least(copies.withColumn("house_id", house_id), ["house_id", *LISTING_KEY])
+    else:
+        survivors = copies.distinct().withColumn("house_id", house_id)
+    return survivors.withColumn("price_per_sqft", unit_price(F.col("price"), F.col("area"))).select(*columns)
+
+
+def _numeric_columns(rows: DataFrame) -> frozenset[str]:
+    return frozenset(column.name for column in rows.schema if isinstance(column.dataType, NumericType))
+
+
+@cache
+def _typed(name: str, kind: str, is_numeric: bool) -> Column:
+    if kind != "string" and is_numeric:
+        return to_number(F.col(name), kind)
+    text = F.col(name).cast("string")
+    return text if kind == "string" else parse_number(text, kind)
+
+
+@cache
+def _conformed(numeric: frozenset[str], strict: bool) -> Sequence[Column]:
+    """Bronze's columns in some order, for raw rows in which these columns are numbers already."""
+    cheap, parsed = list(map(F.col, LINEAGE_COLUMNS)), []
+    for name, kind in LISTING_TYPES.items():
+        value = _typed(name, kind, name in numeric)
+        if kind == "string":
+            value = F.trim(value)
+        elif strict:
+            complaint = F.format_string(f"cannot read '%s' as {name} in %s", F.col(name).cast("string"), "_source_file")
+            value = F.when(F.isnotnull(name), F.coalesce(value, F.raise_error(complaint)))
+        (cheap if kind == "string" or name in numeric else parsed).append(value.alias(name))
+    return [*cheap, evaluated_once(*parsed)] if parsed else cheap

@@ -1,5 +1,8 @@
 """Model features of listings, and the holdout that all models share."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,10 @@ from hearthline.functions.features import distance_km, guarded_ratio, log_price,
 from hearthline.functions.hashing import lottery_ticket
 from hearthline.market import FURNISHING_CODES
 from hearthline.operators.localities import LocalityLookup
-from hearthline.schema import GOLD_COLUMNS
+from hearthline.schema import GOLD_COLUMNS, REQUEST_COLUMNS
 
+# The columns of silver that gold is made from.
+GOLD_SOURCES = ("house_id", "price", *REQUEST_COLUMNS)
 # The share of listings held out for testing, and the seed of every random choice.
 TEST_SHARE = 0.2
 SEED = 42
@@ -16,7 +21,8 @@ SEED = 42
 PROBE_ROWS = 20
 
 
-def home_features() -> dict[str, Column]:
+@cache
+def home_features() -> Mapping[str, Column]:
     """The features that a home's own columns determine, for listings and requests alike."""
     return {
         "bed_bath_ratio": guarded_ratio(F.col("bedroom_num"), F.col("bathroom_num")),

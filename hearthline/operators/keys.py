@@ -1,4 +1,7 @@
-"""Keys: checking them, keeping one row for each, and making hashed ids unique."""
+"""Keys: checking them, keeping one row for each, and making hashed ids unique.
+
+The checks ask for the least offender. Asked for any one, Spark would search a clean table a few partitions at a time.
+"""
 
 from collections.abc import Sequence
 from itertools import count
@@ -15,7 +18,7 @@ from hearthline.sources.scratch import materialize_columnar
 def require_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise KeyViolation if the key is null or repeated in any row."""
     offenders = rows.groupBy(*key).count().where((F.col("count") > 1) | ~all_present(key))
-    if offender := offenders.first():
+    if offender := offenders.orderBy(*key).first():
         raise KeyViolation(f"primary key is null or repeated, for example {offender.asDict()}")
 
 
@@ -40,7 +43,7 @@ def settle_ids(rows: DataFrame, id_column: str, key: Sequence[str], taken: DataF
         if taken is not None:
             ids = ids.unionByName(taken.select(id_column).join(ids, id_column, "left_semi"))
         clashes = ids.groupBy(id_column).agg(F.count("*").alias("_holders")).where(F.col("_holders") > 1)
-        if clashes.isEmpty():
+        if not clashes.orderBy(id_column).first():
             return rows
         new_id = F.when(F.isnull("_holders"), F.col(id_column)).otherwise(key_hash(key, seed=attempt))
         marked = rows.join(materialize_columnar(clashes), id_column, "left")

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.dimension import Dimension, size_in_bytes
+from hearthline.schema import POSITION
 from hearthline.sources.scratch import materialize
 
 
 def summarize_localities(silver: DataFrame) -> DataFrame:
-    """Listing count and mean position for each exact locality, null included."""
-    return silver.groupBy("locality").agg(
-        F.count("*").alias("locality_listing_count"),
-        F.avg("latitude").alias("avg_latitude"),
-        F.avg("longitude").alias("avg_longitude"),
-    )
+    """Listing count for each exact locality, null included, and the mean of each coordinate that the rows have.
+
+    Only filling in missing positions needs the coordinates; features and prices need just the counts.
+    """
+    means = [F.avg(axis).alias(f"avg_{axis}") for axis in POSITION if axis in silver.columns]
+    return silver.groupBy("locality").agg(F.count("*").alias("locality_listing_count"), *means)
 
 
 def median_listing_count() -> Column:
@@ -49,7 +50,7 @@ class LocalityLookup:
         return self.dimension.rows
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Add locality_listing_count, avg_latitude and avg_longitude; null for a null or unknown locality."""
+        """Add the summary's columns; null for a null or unknown locality."""
         return self.dimension.attach_to(rows)
 
     def fill_count(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,15 @@ from hearthline.operators.dimension import Dimension
 from hearthline.operators.features import home_features
 from hearthline.operators.localities import LocalityLookup
 from hearthline.operators.ordering import exact_medians
-from hearthline.schema import MODEL_INPUTS, NUMERIC_FEATURES, REQUEST_TYPES
+from hearthline.schema import MODEL_INPUTS, NUMERIC_FEATURES, POSITION, REQUEST_TYPES
 
 # Listings are comparable to a request if they agree with it on these columns.
 COMPARABLE_KEY = ("locality", "property_type", "bedroom_num")
 
 
 def drop_retries(requests: DataFrame) -> DataFrame:
-    """One row per request_id. A retry repeats the whole row, so any of them will do."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id. A retry repeats the whole row, so a hash aggregate finds it without sorting."""
+    return requests.distinct()
 
 
 def request_column(name: str) -> Column:
@@ -145,10 +146,11 @@ def _derive_inputs(looked_up: DataFrame, lookup: LocalityLookup) -> DataFrame:
     return lookup.fill_count(looked_up).withColumns(home_features())
 
 
-def _form_rules() -> dict[str, Column]:
+@cache
+def _form_rules() -> Mapping[str, Column]:
     bounds = {name: F.col(name).between(low, high) for name, (low, high) in FORM_BOUNDS.items()}
     return {**bounds, **category_rules(), "locality": F.isnotnull("locality_listing_count")}
 
 
 def _position_or_default() -> dict[str, Column]:
-    return {axis: F.coalesce(axis, f"avg_{axis}") for axis in ("latitude", "longitude")}
+    return {axis: F.coalesce(axis, f"avg_{axis}") for axis in POSITION}

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import utc_month
 from hearthline.functions.features import distance_km
-from hearthline.functions.hashing import key_hash
 from hearthline.functions.statistics import pearson, varies
+from hearthline.operators.cleaning import listing_hash
 from hearthline.operators.ordering import exact_medians
-from hearthline.schema import LISTING_KEY
 
 # Localities in the market summary, and the attributes that it correlates with price.
 TOP_LOCALITIES = 30
@@ -111,7 +110,7 @@ def monthly_distincts(valid_bronze: DataFrame) -> DataFrame:
     locality = F.when(F.isnotnull("locality"), F.xxhash64("locality"))
     months = valid_bronze.groupBy(utc_month(F.col("_ingested_at")).alias("ingest_month")).agg(
         F.count("*").alias("valid_rows"),
-        F.hll_sketch_agg(key_hash(LISTING_KEY), DISTINCT_SKETCH_BITS).alias("listings"),
+        F.hll_sketch_agg(listing_hash(), DISTINCT_SKETCH_BITS).alias("listings"),
         F.hll_sketch_agg(locality, DISTINCT_SKETCH_BITS).alias("localities"),
     )
     # This window sees one fixed-size sketch per month, not the rows.

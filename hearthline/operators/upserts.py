@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.hashing import key_hash
+from hearthline.operators.cleaning import listing_hash
 from hearthline.schema import BRONZE_COLUMNS, GOLD_COLUMNS, LISTING_KEY
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -15,7 +15,7 @@ def silver_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     An update keeps the stored house_id. Stored rows are first narrowed down by the 8-byte hashes of the arriving
     keys, so a small batch doesn't shuffle the table.
     """
-    fingerprint = key_hash(LISTING_KEY)
+    fingerprint = listing_hash()
     rivals = stored.join(arrivals.select(fingerprint.alias("_arrived")), fingerprint == F.col("_arrived"), "left_semi")
     copies = rivals.withColumn("_stored_id", F.col("house_id")).unionByName(arrivals, allowMissingColumns=True)
 

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import tables
-from hearthline.concurrency import run_side_by_side
+from hearthline.concurrency import run_side_by_side, spread
 from hearthline.operators.cleaning import conform, to_bronze, to_silver
-from hearthline.operators.features import with_model_inputs
+from hearthline.operators.features import GOLD_SOURCES, with_model_inputs
 from hearthline.operators.localities import LocalityLookup
 from hearthline.operators.requests import drop_retries
 from hearthline.plans.refresh import publish_silver, refresh_gold
 from hearthline.plans.registry import Registry
+from hearthline.schema import POSITION, SILVER_COLUMNS
+from hearthline.sources.folders import input_files
 from hearthline.sources.landing import LandingFolder, UnpackedArchive
 from hearthline.sources.namespace import Namespace
 from hearthline.sources.scratch import materialize_columnar, scratch_folder
@@ -54,23 +56,23 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(listings(spark, data_dir))
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a plan with a single shuffle, for a query that reads it once."""
-    return to_silver(conform(listings(spark, data_dir)))
+def silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Silver, or these columns of it, as a plan with a single shuffle, for a query that reads it once."""
+    return to_silver(conform(listings(spark, data_dir)), columns or SILVER_COLUMNS)
 
 
 def stored_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Silver, or these columns of it, computed once for a query that reads it several times."""
-    return materialize_columnar(silver(spark, data_dir).select(*columns or "*"))
+    """Like `silver`, computed once for a query that reads it several times."""
+    return materialize_columnar(silver(spark, data_dir, *columns))
 
 
-def lookup(spark: SparkSession, data_dir: str) -> LocalityLookup:
-    return LocalityLookup.from_silver(silver(spark, data_dir))
+def lookup(spark: SparkSession, data_dir: str, with_positions: bool = False) -> LocalityLookup:
+    return LocalityLookup.from_silver(silver(spark, data_dir, "locality", *(POSITION if with_positions else ())))
 
 
-def featured_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LocalityLookup]:
-    """Silver rows with every model input filled in, and the lookup that was used for them."""
-    rows = stored_silver(spark, data_dir)
+def featured_listings(spark: SparkSession, data_dir: str, *more: str) -> tuple[DataFrame, LocalityLookup]:
+    """Listings with gold's columns, all filled in, their request columns and `more` of silver's; and their lookup."""
+    rows = stored_silver(spark, data_dir, *GOLD_SOURCES, *more)
     localities = LocalityLookup.from_silver(rows)
     return with_model_inputs(rows, localities), localities
 
@@ -79,6 +81,12 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_retries(table(spark, data_dir, "score_requests"))
 
 
+def archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of whole files. Each row is much work, so one that is stored in few pieces is spread over all cores."""
+    files = table(spark, data_dir, name)
+    return spread(files, files.columns[0]) if len(input_files(files)) < spark.sparkContext.defaultParallelism else files
+
+
 def listing_archive(files: DataFrame) -> DataFrame:
     """Rows of listing_files in the form that `UnpackedArchive.add` takes."""
     return files.select("file_path", F.col("csv_text").alias("file_bytes"))
@@ -86,15 +94,15 @@ def listing_archive(files: DataFrame) -> DataFrame:
 
 def landed_listing_files(spark: SparkSession, data_dir: str) -> LandingFolder:
     """The archived CSV files, restored to a landing folder."""
-    archive = listing_archive(table(spark, data_dir, "listing_files"))
-    return UnpackedArchive(spark, scratch_folder(spark, "landing")).add(archive)
+    files = listing_archive(archive(spark, data_dir, "listing_files"))
+    return UnpackedArchive(spark, scratch_folder(spark, "landing")).add(files)
 
 
 def landed_uploads(uploads: DataFrame) -> LandingFolder:
     """These archived uploads, restored to a landing folder."""
     spark = uploads.sparkSession
-    archive = uploads.withColumn("file_path", upload_path(F.col("upload_id"), F.col("file_name")))
-    return UnpackedArchive(spark, scratch_folder(spark, "uploads")).add(archive)
+    files = uploads.withColumn("file_path", upload_path(F.col("upload_id"), F.col("file_name")))
+    return UnpackedArchive(spark, scratch_folder(spark, "uploads")).add(files)
 
 
 def namespace_with(spark: SparkSession, data_dir: str, *names: str) -> Namespace:

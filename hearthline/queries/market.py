@@ -10,6 +10,7 @@ from hearthline.operators.localities import median_listing_count, summarize_loca
 from hearthline.operators.outliers import clip_unit_prices
 from hearthline.plans.refresh import refresh_summaries, refresh_summary
 from hearthline.queries import inputs
+from hearthline.schema import POSITION
 from hearthline.sources.namespace import Namespace
 
 
@@ -22,22 +23,24 @@ def market_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the summary of listing counts and mean prices by property type."""
-    return refresh_summary(Namespace.scratch(spark), tables.BY_PROPERTY_TYPE, inputs.silver(spark, data_dir))
+    silver = inputs.silver(spark, data_dir, "property_type", "price", "price_per_sqft")
+    return refresh_summary(Namespace.scratch(spark), tables.BY_PROPERTY_TYPE, silver)
 
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of how strongly six numeric attributes move with price."""
-    return refresh_summary(Namespace.scratch(spark), tables.CORRELATIONS, inputs.silver(spark, data_dir))
+    silver = inputs.silver(spark, data_dir, "price", *summaries.CORRELATED_ATTRIBUTES)
+    return refresh_summary(Namespace.scratch(spark), tables.CORRELATIONS, silver)
 
 
 def locality_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing count and mean position of every locality, as scoring looks them up."""
-    return summarize_localities(inputs.silver(spark, data_dir))
+    return summarize_localities(inputs.silver(spark, data_dir, "locality", *POSITION))
 
 
 def median_locality_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of localities, and the listing count that stands in for an unknown one."""
-    localities = locality_lookup(spark, data_dir)
+    localities = summarize_localities(inputs.silver(spark, data_dir, "locality"))
     return localities.agg(F.count("*").alias("localities"), median_listing_count().alias("median_count"))
 
 
@@ -49,7 +52,7 @@ def price_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locality_area_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price-by-area line for every locality, as a local baseline for the citywide models."""
-    return summaries.area_lines(inputs.silver(spark, data_dir))
+    return summaries.area_lines(inputs.silver(spark, data_dir, "locality", "area", "price"))
 
 
 def unit_price_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_locality_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of unit prices in every locality, unmoved by the outliers that bend the means."""
-    return summaries.unit_price_quartiles(inputs.silver(spark, data_dir))
+    return summaries.unit_price_quartiles(inputs.silver(spark, data_dir, "locality", "price_per_sqft"))
 
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:

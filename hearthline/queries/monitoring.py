@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline import tables
 from hearthline.operators import evaluation, profiling
-from hearthline.operators.features import to_gold
+from hearthline.operators.features import GOLD_SOURCES, to_gold
 from hearthline.operators.localities import LocalityLookup
 from hearthline.operators.requests import model_inputs
 from hearthline.plans.promotion import remeasure_aliases
@@ -49,10 +49,10 @@ def champion_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five listings of each locality offered furthest below the champion's price: bargains or typing errors."""
-    listings, _ = inputs.featured_listings(spark, data_dir)
+    listings, _ = inputs.featured_listings(spark, data_dir, "title")
     return evaluation.underpriced(listings, inputs.registry(spark, data_dir).load().model)
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = inputs.stored_silver(spark, data_dir)
+    silver = inputs.stored_silver(spark, data_dir, *GOLD_SOURCES)
     return to_gold(silver, LocalityLookup.from_silver(silver))

@@ -41,7 +41,7 @@ def source_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source file survive each step from raw to silver."""
     raw = inputs.listings(spark, data_dir)
     bronze = materialize_columnar(to_bronze(raw))
-    return quality.yield_by_source_file(raw, bronze, to_silver(bronze))
+    return quality.yield_by_source_file(raw, bronze, to_silver(bronze, ["_source_file"]))
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:

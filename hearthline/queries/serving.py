@@ -27,12 +27,13 @@ def request_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_default_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's position, taken from its locality where it has none."""
-    return requests.default_positions(inputs.requests(spark, data_dir), inputs.lookup(spark, data_dir))
+    lookup = inputs.lookup(spark, data_dir, with_positions=True)
+    return requests.default_positions(inputs.requests(spark, data_dir), lookup)
 
 
 def request_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests encoded by the encoder of the listings, so that an unseen property type doesn't break scoring."""
-    silver = inputs.stored_silver(spark, data_dir, "locality", "latitude", "longitude", "property_type")
+    silver = inputs.stored_silver(spark, data_dir, "locality", "property_type")
     encoder = Encoder.fit(silver)
     features = requests.model_inputs(inputs.requests(spark, data_dir), LocalityLookup.from_silver(silver), "request_id")
     return features.select("request_id", encoder.knows_type().alias("known_type"), encoder.features().alias("features"))
@@ -51,8 +52,8 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and unit price as the single-listing form gives them: within its bounds, position filled in."""
-    champion = inputs.registry(spark, data_dir).load()
-    return requests.price_forms(inputs.requests(spark, data_dir), inputs.lookup(spark, data_dir), champion.model)
+    champion, lookup = inputs.registry(spark, data_dir).load(), inputs.lookup(spark, data_dir, with_positions=True)
+    return requests.price_forms(inputs.requests(spark, data_dir), lookup, champion.model)
 
 
 def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predicted price beside what like homes in the same locality are listed for."""
-    silver = inputs.stored_silver(spark, data_dir, *requests.COMPARABLE_KEY, "price_per_sqft", "latitude", "longitude")
+    silver = inputs.stored_silver(spark, data_dir, *requests.COMPARABLE_KEY, "price_per_sqft")
     compared = requests.with_comparables(inputs.requests(spark, data_dir), silver)
     priced = requests.price(compared, LocalityLookup.from_silver(silver), inputs.registry(spark, data_dir).load().model)
     return priced.select(

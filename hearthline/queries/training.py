@@ -22,12 +22,13 @@ from hearthline.sources.namespace import Namespace
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listings are training rows and which form the 20% holdout that all candidates share."""
-    return inputs.silver(spark, data_dir).select(*LISTING_KEY, is_held_out().alias("is_test"))
+    listings = inputs.silver(spark, data_dir, *LISTING_KEY, "house_id")
+    return listings.select(*LISTING_KEY, is_held_out().alias("is_test"))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing as the numbers that models learn its price from."""
-    listings, _ = inputs.featured_listings(spark, data_dir)
+    listings, _ = inputs.featured_listings(spark, data_dir, "title")
     return listings.select(*LISTING_KEY, Encoder.fit(listings).features().alias("features"))
 
 
@@ -124,7 +125,7 @@ def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, the error of a ridge model that was fitted on the months before it."""
-    listings, _ = inputs.featured_listings(spark, data_dir)
+    listings, _ = inputs.featured_listings(spark, data_dir, "_ingested_at")
     return studies.backtest_by_month(listings)
 
 
@@ -141,7 +142,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, family: str, candidate: Candidate | None = None) -> DataFrame:
-    listings, lookup = inputs.featured_listings(spark, data_dir)
+    listings, lookup = inputs.featured_listings(spark, data_dir, "title")
     job = train_on(Namespace.scratch(spark), listings, lookup, {family: candidate or CANDIDATES[family]})
     prediction = job.models[family].price().alias("predicted_price")
     return listings.select(*LISTING_KEY, is_held_out().alias("is_test"), prediction)

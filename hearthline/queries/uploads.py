@@ -10,7 +10,7 @@ from hearthline.sources.uploads import file_format, intake_report, open_uploads,
 
 def upload_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be priced, and which required columns it lacks."""
-    return intake_report(open_uploads(inputs.table(spark, data_dir, "uploads"))).drop("file_name")
+    return intake_report(open_uploads(inputs.archive(spark, data_dir, "uploads"))).drop("file_name")
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,11 @@ def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every row of the uploaded files with the champion, and write one predictions file per upload."""
-    folder = inputs.landed_uploads(inputs.table(spark, data_dir, "uploads"))
+    folder = inputs.landed_uploads(inputs.archive(spark, data_dir, "uploads"))
     namespace = inputs.namespace_with(spark, data_dir, *inputs.MODEL_TABLES)
     return scoring.score_uploads(namespace, uploads_in(folder), inputs.lookup(spark, data_dir))
 
 
 def _read_format(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    uploads = inputs.table(spark, data_dir, "uploads").where(file_format(F.col("file_name")) == name)
+    uploads = inputs.archive(spark, data_dir, "uploads").where(file_format(F.col("file_name")) == name)
     return read_requests(inputs.landed_uploads(uploads), [name])

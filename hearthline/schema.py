@@ -21,6 +21,7 @@ LISTING_TYPES = {
     "longitude": "double",
 }
 LISTING_COLUMNS = tuple(LISTING_TYPES)
+POSITION = ("latitude", "longitude")
 
 # The file that brought a row, and when it was read.
 LINEAGE_COLUMNS = ("_source_file", "_ingested_at")

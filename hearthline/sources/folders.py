@@ -5,17 +5,22 @@ import uuid
 from bisect import bisect_left
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.errors import ConcurrentWrite
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs of the files behind a scan. `DataFrame.inputFiles` would fetch them from the JVM one by one."""
+    return scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split()
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.uri: str = self._path.toString()

@@ -1,5 +1,6 @@
 """Folders of landed files, seen as tables with one row per file, and the way back."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,11 +14,13 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.sources.folders import Location
+from hearthline.sources.folders import Location, input_files
 from hearthline.sources.scratch import literal_rows
 from hearthline.workers import send_code_with_tasks
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark gives a task only a few dozen files however tiny they are. Files up to this size go in larger numbers.
+_SMALL_FILE_BYTES, _SMALL_FILES_PER_TASK = 128 << 10, 1_000
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -32,12 +35,16 @@ class LandingFolder:
     spark: SparkSession
     path: str
 
-    def files(self) -> DataFrame:
-        """file_path, file_size and file_bytes of each file that isn't empty.
+    def files(self, up_to_bytes: int | None = None) -> DataFrame:
+        """file_path, file_size and file_bytes of each file that isn't empty, or of those up to a size."""
+        files, size = self._describe(self._scan), F.col("file_size")
+        files = files if up_to_bytes is None else files.where(size <= up_to_bytes)
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(len(self._uris) / _SMALL_FILES_PER_TASK))
+        return files.where(size <= _SMALL_FILE_BYTES).coalesce(tasks).union(files.where(size > _SMALL_FILE_BYTES))
 
-        Filters on path and size are applied to the listing, so files that they rule out are never opened.
-        """
-        return self._describe(self._scan)
+    def has_file_above(self, size_bytes: int) -> bool:
+        """Answered from the listing, without opening any file."""
+        return not self._scan.where(F.col("_metadata.file_size") > size_bytes).isEmpty()
 
     def new_files(self, **options: str) -> DataFrame:
         """`files` as a stream that delivers each path once."""
@@ -46,7 +53,7 @@ class LandingFolder:
 
     def paths(self) -> DataFrame:
         """file_path of every file, including the empty ones, which Spark lists but never scans."""
-        listed = literal_rows(self.spark, [(uri,) for uri in self._scan.inputFiles()], "uri string")
+        listed = literal_rows(self.spark, [(uri,) for uri in self._uris], "uri string")
         return listed.select(self._name(F.col("uri")).alias("file_path"))
 
     def lines(self, larger_than: int) -> DataFrame:
@@ -65,6 +72,10 @@ class LandingFolder:
     def _scan(self) -> DataFrame:
         return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
 
+    @cached_property
+    def _uris(self) -> list[str]:
+        return input_files(self._scan)
+
     def _describe(self, scan: DataFrame) -> DataFrame:
         return scan.select(
             self._name(F.col("_metadata.file_path")).alias("file_path"),

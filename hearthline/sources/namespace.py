@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hearthline.errors import MissingTable
 from hearthline.operators.keys import require_key
-from hearthline.sources.folders import Journal, Location
+from hearthline.sources.folders import Journal, Location, input_files
 from hearthline.sources.scratch import scratch_folder
 
 
@@ -133,7 +133,7 @@ class Namespace:
 
         located = stored.select(*key, F.col("_metadata.file_name").alias("_file"))
         touched = {row[0] for row in located.join(incoming, same_key, "left_semi").select("_file").distinct().collect()}
-        files = {unquote(uri): uri.rpartition("/")[2] in touched for uri in stored.inputFiles()}
+        files = {unquote(uri): uri.rpartition("/")[2] in touched for uri in input_files(stored)}
         rewritten = replace(current, paths=[path for path, is_touched in files.items() if is_touched]).read(self.spark)
         kept = [path for path, is_touched in files.items() if not is_touched]
 

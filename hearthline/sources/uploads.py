@@ -4,10 +4,13 @@ An uploads frame has upload_id, file_name and file_bytes. It comes from a table
 """
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.concurrency import spread
+from hearthline.functions.arrays import evaluated_once
 from hearthline.functions.csv_text import without_byte_order_mark
 from hearthline.functions.numbers import parse_number
 from hearthline.functions.sheets import csv_sheet, json_sheet
@@ -28,7 +31,9 @@ def uploads_in(folder: LandingFolder) -> DataFrame:
     files = folder.files()
     empty = folder.paths().join(files.select("file_path"), "file_path", "left_anti")
     stated_id = F.regexp_extract("file_path", r"\Aupload_id=(-?[0-9]++)/", 1).try_cast("bigint")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True).select(
+    # A scan has its files in order of size, and decoding one costs far more than moving it.
+    filled = spread(files.select("file_path", "file_bytes"), "file_path")
+    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b""))).select(
         F.coalesce(stated_id, F.xxhash64("file_path")).alias("upload_id"),
         F.col("file_path").alias("file_name"),
         "file_bytes",
@@ -47,19 +52,11 @@ def open_uploads(uploads: DataFrame, formats: Collection[str] = FILE_FORMATS) ->
     The status is 'unsupported' (its format isn't among `formats`), 'unreadable', 'missing_columns' or 'ok'. No file
     makes this fail.
     """
-    content, text = F.col("file_bytes"), F.col("text")
-    is_workbook = F.col("file_format") == "xlsx"
-    readers = {
-        "csv": lambda: csv_sheet(text),
-        "json": lambda: json_sheet(text),
-        "xlsx": lambda: workbook_sheet(F.when(is_workbook, content)),
-    }
-    decoded = F.coalesce(*[F.when(F.col("file_format") == name, readers[name]()) for name in formats])
+    decoded = F.coalesce(*map(_sheet_if_format, formats))
     sheets = (
         uploads.withColumn("file_format", file_format(F.col("file_name")))
-        .withColumn("text", without_byte_order_mark(F.try_validate_utf8(content.cast("string"))))
-        # Catalyst would copy a plain projection into every later filter, decoding the file again each time.
-        .select("upload_id", "file_name", "file_format", F.explode(F.array(decoded)).alias("sheet"))
+        .withColumn("text", without_byte_order_mark(F.try_validate_utf8(F.col("file_bytes").cast("string"))))
+        .select("upload_id", "file_name", "file_format", evaluated_once(decoded.alias("sheet")))
     )
     missing = F.array_except(F.lit(sorted(REQUEST_COLUMNS)), "sheet.header")
     status = (
@@ -100,16 +97,11 @@ def request_rows(opened: DataFrame) -> DataFrame:
         .select("upload_id", places.alias("places"), F.size("sheet.header").alias("width"), "sheet.rows")
         .select("upload_id", "places", "width", F.posexplode("rows").alias("index", "cells"))
     )
-
-    def value(name: str, kind: str) -> Column:
-        cell = F.get("cells", F.col("places")[name] - 1)
-        return F.when(cell["is_text"], cell["text"]) if kind == "string" else parse_number(cell["text"], kind)
-
     padded = F.concat("cells.text", F.array_repeat(F.lit(None).cast("string"), "width"))
     return rows.select(
         "upload_id",
         (F.col("index") + 1).alias("row_no"),
-        *[value(name, kind).alias(name) for name, kind in REQUEST_TYPES.items()],
+        *map(_request_value, REQUEST_COLUMNS),
         F.slice(padded, 1, F.col("width")).alias("as_written"),
     )
 
@@ -118,3 +110,22 @@ def read_requests(folder: LandingFolder, formats: Collection[str] = FILE_FORMATS
     """The typed request rows in a folder's acceptable files of the given formats."""
     uploads = uploads_in(folder).where(file_format(F.col("file_name")).isin(*formats))
     return request_rows(open_uploads(uploads, formats)).drop("as_written")
+
+
+def _sheet_if_format(name: str) -> Column:
+    has_format = F.col("file_format") == name
+    if name == "xlsx":
+        return workbook_sheet(F.when(has_format, F.col("file_bytes")))
+    return F.when(has_format, _sheet_of_text(name))
+
+
+@cache
+def _sheet_of_text(name: str) -> Column:
+    return {"csv": csv_sheet, "json": json_sheet}[name](F.col("text"))
+
+
+@cache
+def _request_value(name: str) -> Column:
+    cell, kind = F.get("cells", F.col("places")[name] - 1), REQUEST_TYPES[name]
+    value = F.when(cell["is_text"], cell["text"]) if kind == "string" else parse_number(cell["text"], kind)
+    return value.alias(name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthline import tables
+from hearthline.concurrency import spread
 from hearthline.functions.dates import utc_day
 from hearthline.operators.localities import LocalityLookup
 from hearthline.operators.requests import check, price
@@ -52,7 +53,7 @@ def upload_scoring_stream(
     champion = Registry(namespace).load(model_name)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        opened = materialize(open_uploads(batch))
+        opened = materialize(open_uploads(spread(batch, "upload_id")))
         priced = materialize(price_upload_rows(opened, lookup, champion.model).drop("as_written"))
         append_once(namespace, tables.LIVE_UPLOAD_PREDICTIONS, priced, batch_id)
         totals = priced.groupBy("upload_id").agg(
