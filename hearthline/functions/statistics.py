@@ -13,8 +13,8 @@ def varies(value: Column) -> Column:
 
 
 def disagrees(value: Column) -> Column:
-    """Like `varies`, with null counting as a value of its own."""
-    return holds(varies(value)) | varies(value.isNull())
+    """Like `varies`, with null counting as a value. It compares 64-bit hashes, since text would make Spark sort."""
+    return varies(F.xxhash64(value, value.isNull()))
 
 
 def pearson(x: Column, y: Column) -> Column:

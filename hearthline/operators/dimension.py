@@ -27,6 +27,10 @@ class Dimension:
         rows = materialize(rows)
         return cls(rows, keys, rows.agg(size_in_bytes(rows)).first()[0])
 
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
     def attach_to(self, facts: DataFrame) -> DataFrame:
         """Add the dimension's columns to every fact; they are null where the key is null or unknown.
 

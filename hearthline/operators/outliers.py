@@ -3,100 +3,95 @@
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.arrays import array_sum, let
 from hearthline.operators.dimension import Dimension
 from hearthline.sources.scratch import materialize
+from hearthline.workers import send_code_with_tasks
 
 SIGMAS = 3.0
-# A locality with at most this many rows left fits in one array, under a megabyte.
+# A locality with at most this many rows fits in one array, under a megabyte.
 MAX_ROWS_IN_ARRAY = 100_000
 
+_OUTCOME_SCHEMA = "listed bigint, kept bigint, drops int, low double, high double, mean double"
 
-def clip_unit_prices(
-    silver: DataFrame, sigmas: float = SIGMAS, max_rows_in_array: int = MAX_ROWS_IN_ARRAY
-) -> DataFrame:
-    """Per locality, repeatedly drop all rows further than `sigmas` sample standard deviations from the mean.
 
-    Returns the rows before and after, how often rows were dropped, and the range and mean of what remains. Small
-    localities go through all their repeats in one expression. Large ones take a distributed pass per repeat, over
-    their own remaining rows only, until they settle or become small.
+def clip_unit_prices(silver: DataFrame, max_rows_in_array: int = MAX_ROWS_IN_ARRAY) -> DataFrame:
+    """Per locality, repeatedly drop all rows further than three sample standard deviations from the mean.
+
+    Returns the rows before and after, how often rows were dropped, and the range and mean of what remains. A locality
+    that is counted as small goes through all its repeats in one task. Large ones take a distributed pass per repeat.
     """
     # A struct lets the null locality be joined like any other.
-    prices = remaining = silver.select(F.struct("locality").alias("group"), F.col("price_per_sqft").alias("value"))
-    low, high, mean, spread = F.col("low"), F.col("high"), F.col("mean"), F.col("spread")
-    is_settled = (low == high) | (_is_near(low, mean, spread * sigmas) & _is_near(high, mean, spread * sigmas))
-
-    outcomes = []
-    for earlier_drops in count():
-        large = Dimension.of(_describe(remaining).where(F.col("kept") > max_rows_in_array), ["group"])
-        if large.size_bytes == 0:
-            outcomes.append(_clip_in_arrays(remaining, sigmas, earlier_drops))
-            break
-        judged = large.attach_to(remaining)
-        outcomes.append(_clip_in_arrays(judged.where(F.isnull("kept")), sigmas, earlier_drops))
-        outcomes.append(large.rows.where(is_settled).withColumn("drops", F.lit(earlier_drops)).drop("spread"))
-        survivors = judged.where(~is_settled & _is_near(F.col("value"), mean, spread * sigmas))
-        remaining = materialize(survivors.select("group", "value"))
-
-    sizes = prices.groupBy("group").count()
-    return sizes.join(reduce(DataFrame.unionByName, outcomes), "group").select(
+    prices = silver.select(F.struct("locality").alias("group"), F.col("price_per_sqft").alias("value"))
+    sizes = _describe(prices, "group").withColumn("listed", F.col("kept"))
+    large = Dimension.of(sizes.where(F.col("listed") > max_rows_in_array), ["group"])
+    if large.is_empty:
+        outcomes = _clip_in_arrays(prices)
+    else:
+        judged = large.attach_to(prices)
+        in_passes = _clip_in_passes(materialize(judged.where(F.isnotnull("listed")).select(*prices.columns)), large)
+        outcomes = _clip_in_arrays(judged.where(F.isnull("listed"))).unionByName(in_passes)
+    return outcomes.select(
         "group.locality",
-        F.col("count").alias("listing_count"),
+        F.col("listed").alias("listing_count"),
         F.col("kept").alias("kept_count"),
         F.col("drops").alias("rounds"),
-        low.alias("min_price_per_sqft"),
-        high.alias("max_price_per_sqft"),
-        mean.alias("avg_price_per_sqft"),
+        F.col("low").alias("min_price_per_sqft"),
+        F.col("high").alias("max_price_per_sqft"),
+        F.col("mean").alias("avg_price_per_sqft"),
     )
 
 
-def _is_near(value: Column, mean: Column, reach: Column) -> Column:
-    return F.abs(value - mean) <= reach
-
-
-def _describe(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("group").agg(
+def _describe(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.count("*").alias("kept"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("spread"),
+        (SIGMAS * F.stddev_samp("value")).alias("reach"),
     )
 
 
-def _clip_in_arrays(rows: DataFrame, sigmas: float, earlier_drops: int) -> DataFrame:
-    """Finish groups whose size has been checked."""
+def _clip_in_passes(rows: DataFrame, groups: Dimension) -> DataFrame:
+    """What remains of a group is always a range of its values, so a pass only narrows ranges and rewrites no rows."""
 
-    def survivors(values: Column) -> Column:
-        def around(mean: Column) -> Column:
-            squares = array_sum(F.transform(values, lambda value: (value - mean) * (value - mean)))
-            reach = sigmas * F.sqrt(squares / (F.size(values) - 1))
-            return let(reach, lambda reach: F.filter(values, lambda value: _is_near(value, mean, reach)))
+    def is_near(name: str) -> Column:
+        return F.abs(F.col(name) - F.col("mean")) <= F.col("reach")
 
-        all_equal = F.array_min(values) == F.array_max(values)
-        return F.when(all_equal, values).otherwise(let(array_sum(values) / F.size(values), around))
+    is_settled = (F.col("low") == F.col("high")) | (is_near("low") & is_near("high"))
+    survives = ~is_settled & F.col("value").between(F.col("low"), F.col("high")) & is_near("value")
+    settled = []
+    for drops in count():
+        settled.append(groups.rows.where(is_settled).withColumn("drops", F.lit(drops)).drop("reach"))
+        groups = Dimension.of(_describe(groups.attach_to(rows).where(survives), "group", "listed"), ["group"])
+        if groups.is_empty:
+            return reduce(DataFrame.unionByName, settled)
 
-    def state(values: Column, drops: Column, is_done: Column) -> Column:
-        return F.struct(values.alias("values"), drops.alias("drops"), is_done.alias("is_done"))
 
-    def step(before: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            is_done = F.size(kept) == F.size(before["values"])
-            return state(kept, before["drops"] + (~is_done).cast("int"), is_done)
-
-        return F.when(before["is_done"], before).otherwise(let(survivors(before["values"]), after))
-
-    # Every repeat but the last drops a row, so one step per row is always enough.
-    end = F.aggregate("values", state(F.col("values"), F.lit(earlier_drops), F.lit(False)), step)
+def _clip_in_arrays(rows: DataFrame) -> DataFrame:
+    send_code_with_tasks()
     groups = rows.groupBy("group").agg(F.sort_array(F.collect_list("value")).alias("values"))
-    return groups.select("group", F.inline(F.array(end))).select(
-        "group",
-        F.size("values").cast("bigint").alias("kept"),
-        F.array_min("values").alias("low"),
-        F.array_max("values").alias("high"),
-        (array_sum(F.col("values")) / F.size("values")).alias("mean"),
-        "drops",
-    )
+    clipped = groups.select("group", F.arrow_udf(_clip_batch, _OUTCOME_SCHEMA)("values").alias("outcome"))
+    return clipped.select("group", "outcome.*")
+
+
+def _clip_batch(groups: pa.Array) -> pa.Array:
+    """Clip all the groups of an Arrow batch together."""
+    values = groups.flatten().to_numpy()
+    listed = kept = groups.value_lengths().to_numpy().astype(np.int64)
+    drops = np.zeros(len(groups), np.int32)
+    while True:
+        starts = kept.cumsum() - kept
+        low, high, total = (function.reduceat(values, starts) for function in (np.minimum, np.maximum, np.add))
+        distance = np.abs(values - np.repeat(total / kept, kept))
+        reach = SIGMAS * np.sqrt(np.add.reduceat(distance**2, starts) / np.maximum(kept - 1, 1))
+        is_far = distance > np.repeat(np.where(low < high, reach, np.inf), kept)
+        if not is_far.any():
+            outcome = {"listed": listed, "kept": kept, "drops": drops, "low": low, "high": high, "mean": total / kept}
+            return pa.StructArray.from_arrays(list(outcome.values()), list(outcome))
+        dropped = np.add.reduceat(is_far, starts, dtype=np.int64)
+        values, kept, drops = values[~is_far], kept - dropped, drops + (dropped > 0)

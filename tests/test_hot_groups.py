@@ -73,7 +73,8 @@ def test_broadcast_threshold_is_read_in_any_unit(spark, setting, size):
 
 def test_scoring_without_broadcasts_or_ansi_mode(spark, awkward_dir):
     with settings(spark, {**NO_BROADCASTS, "spark.sql.ansi.enabled": "false"}):
-        assert_same_rows(serving.request_comparables(spark, awkward_dir), run_sql(awkward_dir, serving_sql.COMPARABLE_PRICES))
+        compared = serving.request_comparables(spark, awkward_dir)
+        assert_same_rows(compared, run_sql(awkward_dir, serving_sql.COMPARABLE_PRICES))
 
 
 def clipped(silver: list[dict]) -> list[dict]:
