@@ -99,7 +99,8 @@ class Commands:
 
     def quarantine(self) -> DataFrame:
         """Rebuild the table of listings that validation drops."""
-        return refresh.refresh_quarantine(self.namespace).groupBy("violations").count().orderBy("count", ascending=False)
+        rejected = refresh.refresh_quarantine(self.namespace)
+        return rejected.groupBy("violations").count().orderBy("count", ascending=False)
 
     def merge(self) -> DataFrame:
         """Merge a Parquet table of new raw listings into silver and gold."""
@@ -200,7 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthline")
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, names in COMMANDS.items():
-        command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
+        summary = method.__doc__
+        command = commands.add_parser(method.__name__.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(method=method)
         for name in names.split():
             command.add_argument(name, **OPTIONS[name])

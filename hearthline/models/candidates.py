@@ -1,10 +1,10 @@
 """The model families that compete for the champion's place, and the split they are all fitted on."""
 
-import math
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import islice
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +13,28 @@ from hearthline.errors import EmptySplit
 from hearthline.models.encoding import Encoder
 from hearthline.models.formula import FormulaModel
 from hearthline.models.moments import moments_of
-from hearthline.models.trees.binning import binned
+from hearthline.models.trees.binning import BinnedRows, bin_rows
 from hearthline.models.trees.boosting import boost
 from hearthline.models.trees.ensemble import TreeEnsemble
 from hearthline.models.trees.forest import grow_forest
 from hearthline.operators.features import SEED, TEST_SHARE, is_held_out
 from hearthline.schema import MODEL_INPUTS
-from hearthline.sources.scratch import materialize
-
-# Every pass ships a set of histograms from each partition. Below the lower bound that costs more than the
-# partition's rows do; the upper bound keeps a cached partition of binned rows at a few hundred megabytes.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 4_000, 10_000_000
 
 
 @dataclass(frozen=True)
 class Split:
-    """Training rows and holdout, and the encoder fitted on the training rows alone."""
+    """Training rows and holdout, and the encoder fitted on the training rows alone.
+
+    Use it in a `with` block, which releases the rows that were cached for tree models.
+    """
 
     train: DataFrame
     test: DataFrame
     train_rows: int
     test_rows: int
     encoder: Encoder
+    _binned: dict[str, BinnedRows] = field(default_factory=dict, init=False)
+    _lock: Lock = field(default_factory=Lock, init=False)
 
     @classmethod
     def of(cls, listings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> "Split":
@@ -48,16 +48,19 @@ class Split:
             raise EmptySplit(f"the split has {train_rows} training rows and {test_rows} in the holdout")
         return cls(rows.where(~is_test), rows.where(is_test), train_rows, test_rows, Encoder(sorted(types)))
 
-    def evenly_spread(self) -> DataFrame:
-        """The training rows in equal partitions and a fixed order.
+    def binned(self, label: str) -> BinnedRows:
+        """The training rows as trees need them. They are prepared once, however many models ask at the same time."""
+        with self._lock:
+            if label not in self._binned:
+                self._binned[label] = bin_rows(self.train, self.train_rows, self.encoder, label)
+            return self._binned[label]
+
+    def __enter__(self) -> "Split":
+        return self
 
-        A tree's every pass waits for the largest partition. Rows are resampled by position, so the order is what
-        makes a seed repeatable.
-        """
-        cores = self.train.sparkSession.sparkContext.defaultParallelism
-        useful = min(math.ceil(self.train_rows / _MIN_PARTITION_ROWS), cores)
-        partitions = max(2, useful, math.ceil(self.train_rows / _MAX_PARTITION_ROWS))
-        return materialize(self.train.repartition(partitions, "house_id").sortWithinPartitions("house_id"))
+    def __exit__(self, *_: object) -> None:
+        for rows in self._binned.values():
+            rows.blocks.unpersist()
 
 
 @dataclass(frozen=True)
@@ -91,9 +94,9 @@ class Forest(_Trees):
     seed: int = SEED
 
     def fit(self, split: Split) -> TreeEnsemble:
-        with binned(split.evenly_spread(), split.encoder, "price") as rows:
-            forest = grow_forest(rows, self.trees, self.depth, self.seed)
-        return TreeEnsemble.from_grown(forest, 1 / self.trees, rows, split.encoder, "price")
+        rows = split.binned("price")
+        model = TreeEnsemble.from_grown(grow_forest(rows, self.trees, self.depth, self.seed), 1 / self.trees, rows)
+        return replace(model, label_range=rows.label_range)
 
 
 @dataclass(frozen=True)
@@ -118,13 +121,12 @@ class Boosting(_Trees):
 
     def fit_in_stages(self, split: Split, trees_per_stage: int) -> Iterator[TreeEnsemble]:
         """The model so far, each time that it has so many more trees. A caller who has seen enough saves the rest."""
-        with binned(split.evenly_spread(), split.encoder, self.label) as rows:
-            trees = boost(rows, self.trees, self.depth, self.rate, self.leaf_penalty, self.trees_per_pass, self.seed)
-            with closing(trees):
-                grown = []
-                while stage := list(islice(trees, trees_per_stage)):
-                    grown += stage
-                    yield TreeEnsemble.from_grown(grown, self.rate, rows, split.encoder, self.label)
+        rows, grown = split.binned(self.label), []
+        trees = boost(rows, self.trees, self.depth, self.rate, self.leaf_penalty, self.trees_per_pass, self.seed)
+        with closing(trees):
+            while stage := list(islice(trees, trees_per_stage)):
+                grown += stage
+                yield TreeEnsemble.from_grown(grown, self.rate, rows)
 
 
 Candidate = LeastSquares | Forest | Boosting

@@ -16,6 +16,7 @@ from hearthline.operators.localities import LocalityLookup
 from hearthline.sources.folders import Location
 
 _TREES_SCHEMA = "tree bigint, features array<tinyint>, values array<double>"
+_PLAIN_FIELDS = ("label", "intercept", "importances", "label_range")
 
 
 def save_model(model: FormulaModel | TreeEnsemble, lookup: LocalityLookup, folder: str) -> None:
@@ -30,10 +31,8 @@ def save_model(model: FormulaModel | TreeEnsemble, lookup: LocalityLookup, folde
         spark.createDataFrame(trees, _TREES_SCHEMA).write.parquet(f"{folder}/trees")
         description = {
             "property_types": list(model.encoder.property_types),
-            "label": model.label,
-            "intercept": model.intercept,
             "trees": len(model.trees),
-            "importances": model.importances,
+            **{name: getattr(model, name) for name in _PLAIN_FIELDS},
         }
     Location(spark, f"{folder}/model.json").create_json(description)
 
@@ -48,7 +47,7 @@ def load_model(spark: SparkSession, folder: str) -> FormulaModel | TreeEnsemble:
         if "formula" in saved:
             return FormulaModel.from_parameters(saved["formula"])
         encoder, trees = Encoder(saved["property_types"]), _read_trees(spark, f"{folder}/trees", saved["trees"])
-        return TreeEnsemble(encoder, saved["label"], saved["intercept"], trees, saved["importances"])
+        return TreeEnsemble(encoder=encoder, trees=trees, **{name: saved[name] for name in _PLAIN_FIELDS})
     except (KeyError, ValueError, PySparkException, Py4JJavaError) as error:
         raise UnloadableModel(f"its files are damaged ({type(error).__name__})") from error
 

@@ -1,7 +1,7 @@
 """Training rows in the form that trees are grown from: one byte per feature and a number to fit."""
 
+import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from hearthline.models.encoding import Encoder
 from hearthline.models.trees.nodes import MAX_BINS
+from hearthline.sources.scratch import materialize
 from hearthline.workers import send_code_with_tasks
 
 # A few thousand rows: a number that identifies them, their bin codes (rows by features), and their targets.
 Block = tuple[int, np.ndarray, np.ndarray]
 
+# Every pass ships a set of histograms from each partition. Below the lower bound that costs more than the
+# partition's rows do; the upper bound keeps a cached partition at a few hundred megabytes.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 4_000, 10_000_000
 # Bin edges are off by at most a quarter of a bin.
-_EDGE_ERROR = 0.25 / MAX_BINS
+_EDGE_ACCURACY = 4 * MAX_BINS
 
 
 @dataclass(frozen=True)
@@ -26,9 +30,12 @@ class BinnedRows:
     """Cached blocks whose targets are the label less its `mean`. Bin c of a feature ends at its edge c, inclusive."""
 
     blocks: RDD[Block]
+    encoder: Encoder
+    edges: Sequence[np.ndarray]
     count: int
+    label: str
     mean: float
-    edges: Sequence[np.ndarray]
+    label_range: tuple[float, float]
 
     @property
     def widths(self) -> np.ndarray:
@@ -36,29 +43,41 @@ class BinnedRows:
         return np.array([len(edges) + 1 for edges in self.edges])
 
 
-@contextmanager
-def binned(listings: DataFrame, encoder: Encoder, label: str) -> Iterator[BinnedRows]:
-    """Cut every feature at its quantiles, and keep all the listings cached in that form while the context lasts."""
-    features = [column.alias(f"feature_{at}") for at, column in enumerate(encoder.columns())]
-    encoded = listings.select("house_id", label, *features)
-    count, mean = encoded.agg(F.count("*"), F.avg(label)).first()
-    # The least value is an edge too, so that even a rare indicator can be split on.
-    shares = np.linspace(0, 1, MAX_BINS - 1, endpoint=False).tolist()
-    edges = list(map(np.unique, encoded.approxQuantile(encoded.columns[2:], shares, _EDGE_ERROR)))
+def bin_rows(listings: DataFrame, count: int, encoder: Encoder, label: str) -> BinnedRows:
+    """Cut every feature of these `count` listings at its quantiles, and cache all of them in that form."""
+    features = {f"feature_{at}": column for at, column in enumerate(encoder.columns())}
+    encoded = _evenly_spread(listings.withColumns(features).select("house_id", label, *features), count)
+    mean, lowest, highest = encoded.agg(F.avg(label), F.min(label), F.max(label)).first()
+    edges = _bin_edges(encoded.select(*features))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, *features = (column.to_numpy() for column in batch.columns)
-            codes = np.column_stack(list(map(np.searchsorted, edges, features))).astype(np.uint8)
+            ids, labels, *values = (column.to_numpy() for column in batch.columns)
+            codes = np.column_stack(list(map(np.searchsorted, edges, values))).astype(np.uint8)
             yield pa.record_batch({"id": ids[:1], "codes": [codes.tobytes()], "targets": [(labels - mean).tobytes()]})
 
     def unpack(row: Row) -> Block:
         return abs(row.id), np.frombuffer(row.codes, np.uint8).reshape(-1, len(edges)), np.frombuffer(row.targets)
 
     send_code_with_tasks()
-    packed = encoded.mapInArrow(pack, "id bigint, codes binary, targets binary")
-    blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield BinnedRows(blocks, count, mean, edges)
-    finally:
-        blocks.unpersist()
+    blocks = encoded.mapInArrow(pack, "id bigint, codes binary, targets binary").rdd.map(unpack)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    return BinnedRows(blocks, encoder, edges, count, label, mean, (lowest, highest))
+
+
+def _evenly_spread(rows: DataFrame, count: int) -> DataFrame:
+    """Equal partitions, since every pass waits for the largest; in a fixed order, which makes a seed repeatable."""
+    useful = min(math.ceil(count / _MIN_PARTITION_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    partitions = max(2, useful, math.ceil(count / _MAX_PARTITION_ROWS))
+    return materialize(rows.repartition(partitions, "house_id").sortWithinPartitions("house_id"))
+
+
+def _bin_edges(features: DataFrame) -> list[np.ndarray]:
+    """The quantiles of each column. They include its least value, so that even a rare indicator can be split on."""
+    shares = ", ".join(f"{step / (MAX_BINS - 1)}D" for step in range(MAX_BINS - 1))
+    quantiles = (
+        features.select(F.posexplode(F.array("*")).alias("feature", "value"))
+        .groupBy("feature")
+        .agg(F.percentile_approx("value", F.expr(f"array({shares})"), _EDGE_ACCURACY))
+    )
+    return [np.unique(values) for _, values in sorted(quantiles.collect())]

@@ -58,7 +58,7 @@ def boost(
 
 
 class _RemainingErrors:
-    """The blocks, with the errors that the finished trees leave as their targets."""
+    """The blocks, with the errors that the finished trees leave as their targets. The given blocks stay cached."""
 
     def __init__(self, blocks: RDD[Block], rate: float):
         self._caches, self._trees, self._rate = [blocks], [], rate
@@ -68,7 +68,7 @@ class _RemainingErrors:
 
     def subtract(self, trees: Sequence[np.ndarray]) -> None:
         """Call after a pass over `blocks`. That pass has filled the newest cache, so the older ones are released."""
-        self._release(self._caches[:-1])
+        self._release(self._caches[1:-1])
         self._trees = [*self._trees, *trees]
         if len(self._trees) >= _TREES_PER_CACHE:
             cache, self._trees = self.blocks().persist(StorageLevel.MEMORY_AND_DISK), []
@@ -77,7 +77,7 @@ class _RemainingErrors:
             self._caches.append(cache)
 
     def close(self) -> None:
-        self._release(self._caches)
+        self._release(self._caches[1:])
 
     @staticmethod
     def _release(caches: Iterable[RDD]) -> None:

@@ -24,6 +24,7 @@ class TreeEnsemble:
     """Predicts its `label`, 'price' or 'log_price', as the intercept plus one leaf of each tree.
 
     `importances` has each input's share of a tree's error reduction, averaged over the trees; all 0 if none splits.
+    A forest has a `label_range`, which not even rounding errors take its predictions out of.
     """
 
     encoder: Encoder
@@ -31,15 +32,14 @@ class TreeEnsemble:
     intercept: float
     trees: Sequence[Tree]
     importances: Mapping[str, float]
+    label_range: Sequence[float] | None = None
 
     @classmethod
-    def from_grown(
-        cls, grown: Sequence[np.ndarray], weight: float, rows: BinnedRows, encoder: Encoder, label: str
-    ) -> "TreeEnsemble":
+    def from_grown(cls, grown: Sequence[np.ndarray], weight: float, rows: BinnedRows) -> "TreeEnsemble":
         """Turn the bin cuts of newly grown trees into thresholds, and scale their leaves by `weight`."""
         thresholds = np.concatenate([[*edges, np.inf] for edges in rows.edges])
         first_bins = rows.widths.cumsum() - rows.widths
-        trees, shares = [], np.zeros(len(encoder.names))
+        trees, shares = [], np.zeros(len(rows.edges))
         for tree in grown:
             values, splits = weight * tree["value"], tree[tree["feature"] != LEAF]
             values[tree["feature"] != LEAF] = thresholds[first_bins[splits["feature"]] + splits["cut"]]
@@ -47,9 +47,9 @@ class TreeEnsemble:
             np.add.at(shares, splits["feature"], splits["gain"] / splits["gain"].sum())
 
         importances = dict.fromkeys(MODEL_INPUTS, 0.0)
-        for name, share in zip(encoder.names, shares / (shares.sum() or 1.0), strict=True):
+        for name, share in zip(rows.encoder.names, shares / (shares.sum() or 1.0), strict=True):
             importances["property_type" if name.startswith(INDICATOR_PREFIX) else name] += float(share)
-        return cls(encoder, label, rows.mean, trees, importances)
+        return cls(rows.encoder, rows.label, rows.mean, trees, importances)
 
     def price(self) -> Column:
         trees = self.trees
@@ -59,6 +59,9 @@ class TreeEnsemble:
 
         send_code_with_tasks()
         prediction = self.intercept + F.arrow_udf(add_leaves, "double")(*self.encoder.columns())
+        if self.label_range:
+            lowest, highest = map(F.lit, self.label_range)
+            prediction = F.least(F.greatest(prediction, lowest), highest)
         return F.when(all_present(NUMERIC_FEATURES), F.exp(prediction) if self.label == "log_price" else prediction)
 
     def errors_by_tree_count(self, listings: DataFrame) -> DataFrame:

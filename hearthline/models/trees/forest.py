@@ -8,7 +8,7 @@ phases try every cut of every feature on all of the node's rows, so the trees do
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import groupby
 
 import numpy as np
 
@@ -17,25 +17,34 @@ from hearthline.models.trees.nodes import add_rows, empty_histograms, leaves, re
 
 # The most rows that a node may have when a task takes it over: about 30 MB, and never a large share of all rows.
 MAX_BRANCH_ROWS, MAX_BRANCH_SHARE = 1_000_000, 0.25
-# The histograms that a task holds in one pass.
-_PASS_BYTES = 128 << 20
+# What one pass may take on: the histograms that a task holds, and the rows per core that are shuffled.
+_PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 
 # Bin codes, how often each row was drawn, and targets.
 Resample = tuple[np.ndarray, np.ndarray, np.ndarray]
+# By tree number: the tree so far, and an array that says what a pass is to do with its nodes.
+Work = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
 
-def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows: int | None = None) -> list[np.ndarray]:
-    """Trees that each fit their own resample of all the rows. The model is the mean label plus their mean leaf value."""
+def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows: int = 0) -> list[np.ndarray]:
+    """Trees that each fit their own resample of all the rows. The model is the mean label plus their mean leaf."""
     branch_rows = branch_rows or min(MAX_BRANCH_ROWS, math.ceil(rows.count * MAX_BRANCH_SHARE))
-    forest = [seedling(rows.count) for _ in range(trees)]
+    forest = [seedling(rows.count)] * trees
+
+    nodes_per_pass = _PASS_BYTES / empty_histograms(np.ones(1), rows.widths).nbytes
     for level in range(depth):
-        large = {number: _large_nodes(tree, level, branch_rows) for number, tree in enumerate(forest)}
-        for numbers in _passes({number: len(nodes) for number, nodes in large.items() if len(nodes)}, rows.widths):
+        large = [_large_nodes(tree, level, branch_rows) for tree in forest]
+        for numbers in _passes(list(map(len, large)), nodes_per_pass):
             for number, tree in _split_by_histograms(rows, {at: (forest[at], large[at]) for at in numbers}, seed):
                 forest[number] = tree
-    for number, nodes, records in _grow_branches(rows, forest, depth, seed, branch_rows):
-        forest[number] = resized(forest[number], nodes.max(initial=0) + 1)
-        forest[number][nodes] = records
+
+    bundles = [_bundle_numbers(tree, depth, branch_rows) for tree in forest]
+    moving = [tree["rows"][bundle > 0].sum() for tree, bundle in zip(forest, bundles, strict=True)]
+    for numbers in _passes(moving, _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism):
+        work = {at: (forest[at], bundles[at]) for at in numbers}
+        for number, nodes, records in _grow_branches(rows, work, depth, seed, sum(moving[at] for at in numbers)):
+            forest[number] = resized(forest[number], nodes.max() + 1)
+            forest[number][nodes] = records
     return forest
 
 
@@ -48,11 +57,10 @@ def _unfinished(tree: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
     return nodes[(nodes < 1 << depth) & (tree["rows"][nodes] > 1)]
 
 
-def _passes(node_counts: Mapping[int, int], widths: np.ndarray) -> Iterator[list[int]]:
-    """Deal the trees into as few passes as their histograms allow."""
-    nodes_per_pass = _PASS_BYTES // empty_histograms(np.ones(1), widths).nbytes
-    pass_of_tree = dict(zip(node_counts, (end // nodes_per_pass for end in accumulate(node_counts.values())), strict=True))
-    return (list(numbers) for _, numbers in groupby(node_counts, pass_of_tree.get))
+def _passes(loads: Sequence[float], capacity: float) -> Iterator[list[int]]:
+    """Deal the numbers of the trees that have a load into passes of about this capacity."""
+    pass_of_tree = np.cumsum(loads) // capacity
+    return (list(numbers) for _, numbers in groupby(np.flatnonzero(loads).tolist(), pass_of_tree.take))
 
 
 def resample(block: Block, seed: int, tree: int) -> Resample:
@@ -63,9 +71,7 @@ def resample(block: Block, seed: int, tree: int) -> Resample:
     return codes.take(drawn, axis=0), draws.take(drawn).astype(np.uint8), targets.take(drawn)
 
 
-def _split_by_histograms(
-    rows: BinnedRows, work: Mapping[int, tuple[np.ndarray, np.ndarray]], seed: int
-) -> list[tuple[int, np.ndarray]]:
+def _split_by_histograms(rows: BinnedRows, work: Work, seed: int) -> list[tuple[int, np.ndarray]]:
     """Split the given nodes of each numbered tree. The histograms are added up and searched on the executors."""
     widths = rows.widths
 
@@ -86,25 +92,24 @@ def _split_by_histograms(
 
 
 def _grow_branches(
-    rows: BinnedRows, forest: Sequence[np.ndarray], depth: int, seed: int, branch_rows: int
+    rows: BinnedRows, work: Work, depth: int, seed: int, moving_rows: float
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Grow everything below the small nodes. Returns tree numbers, each with node numbers and their new records."""
-    bundles = [_bundle_numbers(tree, depth, branch_rows) for tree in forest]
-    moved_rows = sum(tree["rows"][bundle > 0].sum() for tree, bundle in zip(forest, bundles, strict=True))
-    if not moved_rows:
-        return []
+    """Grow everything below the bundled nodes. Returns tree numbers, each with node numbers and their new records."""
 
     def scatter(block: Block) -> Iterator[tuple[tuple[int, int], Resample]]:
-        for number, tree in enumerate(forest):
+        for number, (tree, bundle_of_node) in work.items():
             drawn = resample(block, seed, number)
-            bundle_of_row = bundles[number].take(route(tree, drawn[0]))
+            bundle_of_row = bundle_of_node.take(route(tree, drawn[0]))
             pieces = np.split(bundle_of_row.argsort(kind="stable"), np.bincount(bundle_of_row).cumsum())
             for bundle, piece in enumerate(pieces):
                 if bundle and len(piece):
                     yield (number, bundle), tuple(part.take(piece, axis=0) for part in drawn)
 
-    tasks = max(rows.blocks.context.defaultParallelism, math.ceil(moved_rows / (4 * MAX_BRANCH_ROWS)))
-    return rows.blocks.flatMap(scatter).groupByKey(tasks).map(partial(_finish, forest, depth, rows.widths)).collect()
+    tasks = max(rows.blocks.context.defaultParallelism, round(moving_rows / _PASS_ROWS_PER_CORE))
+    branches = rows.blocks.flatMap(scatter).groupByKey(tasks).map(partial(_finish, work, depth, rows.widths))
+    grown = branches.collect()
+    branches.cleanShuffleDependencies()
+    return grown
 
 
 def _bundle_numbers(tree: np.ndarray, depth: int, branch_rows: int) -> np.ndarray:
@@ -117,12 +122,12 @@ def _bundle_numbers(tree: np.ndarray, depth: int, branch_rows: int) -> np.ndarra
 
 
 def _finish(
-    forest: Sequence[np.ndarray], depth: int, widths: np.ndarray, bundle: tuple[tuple[int, int], Iterable[Resample]]
+    work: Work, depth: int, widths: np.ndarray, bundle: tuple[tuple[int, int], Iterable[Resample]]
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """Grow the branches of one bundle from its rows."""
     (number, _), pieces = bundle
     codes, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
-    tree, tallies = forest[number], draws * (1 + 1j * targets)
+    tree, tallies = work[number][0], draws * (1 + 1j * targets)
     at = route(tree, codes)
     reached = [np.flatnonzero(np.bincount(at))]
     while len(nodes := _unfinished(tree, reached[-1], depth)):

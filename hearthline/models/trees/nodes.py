@@ -60,7 +60,12 @@ def empty_histograms(nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
 
 
 def add_rows(
-    histograms: np.ndarray, nodes: np.ndarray, widths: np.ndarray, at: np.ndarray, codes: np.ndarray, tallies: np.ndarray
+    histograms: np.ndarray,
+    nodes: np.ndarray,
+    widths: np.ndarray,
+    at: np.ndarray,
+    codes: np.ndarray,
+    tallies: np.ndarray,
 ) -> None:
     """Add each row's tally to the histogram of the node it is `at`, if that is one of `nodes`."""
     starts = np.full(max(at.max(), nodes.max()) + 1, -1)

@@ -116,7 +116,7 @@ def refresh_tables(
     strict: bool = False,
     infer_types: bool = False,
 ) -> None:
-    """Rebuild the chosen tables in dependency order, stopping at the first failure.
+    """Rebuild the chosen tables in dependency order. No task starts after the one it reads from has failed.
 
     Each table records the job and attempt that wrote it in the same step that publishes it. Calling this again with
     the same `job_id` therefore resumes at the first unfinished table.
@@ -133,9 +133,14 @@ def refresh_tables(
         tables.GOLD: refresh_gold,
         **{table: partial(refresh_summary, table=table) for table in SUMMARIES},
     }
-    for table, task in tasks.items():
+
+    def rebuild(table: str) -> None:
         if table in only and namespace.tag(table, "job_id") != job_id:
-            task(namespace.tagged(job_id=job_id, attempt=attempt))
+            tasks[table](namespace.tagged(job_id=job_id, attempt=attempt))
+
+    for layer in (tables.RAW, tables.BRONZE, tables.SILVER):
+        rebuild(layer)
+    run_side_by_side(namespace.spark, rebuild, [tables.GOLD, *SUMMARIES])
 
 
 def refresh_status(namespace: Namespace) -> DataFrame:

@@ -65,7 +65,8 @@ def deep_boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost on the logarithm of the price, so that predictions stay positive and costly homes don't dominate."""
-    return _fit_and_predict(spark, data_dir, "log_boosting", replace(CANDIDATES["gradient_boosting"], label="log_price"))
+    on_logarithms = replace(CANDIDATES["gradient_boosting"], label="log_price")
+    return _fit_and_predict(spark, data_dir, "log_boosting", on_logarithms)
 
 
 def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,13 +133,15 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's error tree by tree, to see how many trees are worth keeping."""
     listings, _ = inputs.featured_listings(spark, data_dir)
-    return studies.learning_curve(Split.of(listings), CANDIDATES["gradient_boosting"])
+    with Split.of(listings) as split:
+        return studies.learning_curve(split, CANDIDATES["gradient_boosting"])
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs ranked by how much the random forest relies on them."""
     listings, _ = inputs.featured_listings(spark, data_dir)
-    return studies.rank_importances(spark, CANDIDATES["random_forest"].fit(Split.of(listings)))
+    with Split.of(listings) as split:
+        return studies.rank_importances(spark, CANDIDATES["random_forest"].fit(split))
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, family: str, candidate: Candidate | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ _AVERAGED = ("price", "price_per_sqft", "area")
 
 def ingest_stream(namespace: Namespace, source: LandingFolder, every: str | None = None) -> StreamingQuery:
     """Append the records of each new CSV file in the source to the raw table, exactly once."""
-    rows = stamp_ingest_time(listing_rows(records_of_files(source.new_files(**FILE_SOURCE_OPTIONS))))
+    records = records_of_files(source.new_files(**FILE_SOURCE_OPTIONS))
+    rows = stamp_ingest_time(listing_rows(records.hint("rebalance")))
     if not namespace.exists(tables.RAW):
         sink = Location(namespace.spark, namespace.path(tables.RAW, "stream"))
         sink.make_folder()
@@ -44,7 +45,8 @@ def bronze_stream(namespace: Namespace, raw: DataFrame, every: str | None = None
     """Type arriving listings and append those that bronze doesn't hold yet."""
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        namespace.append(tables.BRONZE, unseen(namespace, tables.BRONZE, conform(batch), BRONZE_COLUMNS, "_ingested_at"))
+        new_rows = unseen(namespace, tables.BRONZE, conform(batch), BRONZE_COLUMNS, "_ingested_at")
+        namespace.append(tables.BRONZE, new_rows)
 
     return start(raw.writeStream.foreachBatch(append), namespace, tables.BRONZE, every)
 

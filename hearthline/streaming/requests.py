@@ -70,7 +70,7 @@ def upload_scoring_stream(
 def request_monitor_stream(
     namespace: Namespace, requests: DataFrame, lookup: LocalityLookup, every: str | None = None
 ) -> StreamingQuery:
-    """Count each request once on its UTC day: all of them, and those out of bounds, incomplete or from nowhere known."""
+    """Count each request once on its UTC day: all, and those out of bounds, incomplete or from unknown places."""
 
     def update(new_requests: DataFrame, batch_id: int) -> None:
         increments = (

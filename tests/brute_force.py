@@ -40,8 +40,9 @@ def raw_rows(files: Iterable[dict]) -> list[dict]:
 
 def narrowest_type(values: Iterable[str | None]) -> str:
     present = [value for value in values if value is not None]
+    are_whole = present and all(re.fullmatch(r"[+-]?[0-9]+", text) for text in present)
     for kind, bits in (("int", 31), ("bigint", 63)):
-        if present and all(re.fullmatch(r"[+-]?[0-9]+", text) and -(2**bits) <= int(text) < 2**bits for text in present):
+        if are_whole and all(-(2**bits) <= int(text) < 2**bits for text in present):
             return kind
     if present and all(DECIMAL.fullmatch(text) or text in ("NaN", "Infinity", "-Infinity") for text in present):
         return "double"

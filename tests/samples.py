@@ -189,7 +189,9 @@ def workbook(records: Sequence[Sequence], shared: bool = True, extra_rows: str =
         return f'<c r="{address}" {body}</c>'
 
     def links(**targets: tuple[str, str]) -> str:
-        entries = [f'<Relationship Id="{key}" Type="urn:x/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()]
+        entries = [
+            f'<Relationship Id="{key}" Type="urn:x/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        ]
         return f'<Relationships xmlns="urn:links">{"".join(entries)}</Relationships>'
 
     rows = "".join(
@@ -224,8 +226,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
-_LOCALITIES = [None, "", " ", " Hilltop ", "hilltop", "HILLTOP\t", f"{NBSP}Hilltop", "Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
-_NUMBER_TEXTS = [None, "", " 9e6 ", "+.5e3", "700.", "-1", "0", "1,150", "9d", "0x1p9", "NaN", "1e999", "\t900", "9\n", "٩"]
+_LOCALITIES = [None, "", " ", " Hilltop ", "hilltop", "HILLTOP\t", f"{NBSP}Hilltop"]
+_LOCALITIES += ["Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
+_NUMBER_TEXTS = [None, "", " 9e6 ", "+.5e3", "700.", "-1", "0"]
+_NUMBER_TEXTS += ["1,150", "9d", "0x1p9", "NaN", "1e999", "\t900", "9\n", "٩"]
 _TEXTS = [None, "", "  ", 'say "hi", twice', "two\nlines", "two\r\nlines", "back\\", "#1", "NA", "🏠", "ｚ", '"']
 
 

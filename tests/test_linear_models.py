@@ -44,7 +44,8 @@ def is_as_if_by_chance(chosen: np.ndarray) -> bool:
 def test_a_fifth_is_held_out_of_every_stratum(spark, filled_dir):
     matrix = Matrix(filled_dir)
     is_test = matrix.aligned(as_dicts(training.holdout_split(spark, filled_dir)), "is_test")
-    strata = [matrix.prices > 0, matrix.prices > np.median(matrix.prices), *(matrix.features.T[: len(matrix.types)] == 1)]
+    by_type = matrix.features.T[: len(matrix.types)] == 1
+    strata = [matrix.prices > 0, matrix.prices > np.median(matrix.prices), *by_type]
     assert all(is_as_if_by_chance(is_test[stratum]) for stratum in strata)
 
 
@@ -62,11 +63,13 @@ def test_model_predicts_the_exact_solution(spark, filled_dir, query, alpha):
     matrix, predicted = Matrix(filled_dir), as_dicts(query(spark, filled_dir))
     train = ~matrix.aligned(predicted, "is_test")
     intercept, weights, _ = brute_force.ridge(matrix.features[train], matrix.prices[train], alpha)
-    np.testing.assert_allclose(matrix.aligned(predicted, "predicted_price"), intercept + matrix.features @ weights, atol=1)
+    expected = intercept + matrix.features @ weights
+    np.testing.assert_allclose(matrix.aligned(predicted, "predicted_price"), expected, atol=1)
 
 
 def test_least_squares_fits_fewer_rows_than_features_perfectly(spark, tmp_path):
-    predicted = as_dicts(training.linear_price_model(spark, samples.write_tables(tmp_path, listings=samples.market(12))))
+    data_dir = samples.write_tables(tmp_path, listings=samples.market(12))
+    predicted = as_dicts(training.linear_price_model(spark, data_dir))
     assert all(abs(row["predicted_price"] - row["price"]) < 1 for row in predicted if not row["is_test"])
 
 
@@ -137,7 +140,8 @@ def test_backtest(spark, filled_dir):
         earlier, inside = months < month, months == month
         intercept, weights, _ = brute_force.ridge(matrix.features[earlier], matrix.prices[earlier], 1.0)
         metrics = brute_force.metrics(intercept + matrix.features[inside] @ weights, matrix.prices[inside])
-        expected.append({"test_month": month, "train_rows": int(earlier.sum()), "test_rows": int(inside.sum()), **metrics})
+        sizes = {"train_rows": int(earlier.sum()), "test_rows": int(inside.sum())}
+        expected.append({"test_month": month, **sizes, **metrics})
     assert_same_rows(training.monthly_backtest(spark, filled_dir), expected, tolerance=1e-7)
 
 

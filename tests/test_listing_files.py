@@ -55,7 +55,8 @@ def test_types_are_inferred_per_file_and_overall(spark, data_dir):
 
 
 def test_files_end_as_the_gold_of_their_records(spark, data_dir, tmp_path):
-    raw = [{**row, "_ingested_at": samples.day(0)} for row in brute_force.raw_rows(table_rows(data_dir, "listing_files"))]
+    records = brute_force.raw_rows(table_rows(data_dir, "listing_files"))
+    raw = [{**row, "_ingested_at": samples.day(0)} for row in records]
     expected = run_sql(samples.write_text_listings(tmp_path, raw), layers_sql.GOLD_ROWS)
     assert_same_rows(layers.files_to_gold(spark, data_dir).drop("house_id"), expected, tolerance=0)
 
@@ -71,7 +72,8 @@ def test_random_records_survive_whole_or_split_between_tasks(spark, tmp_path, la
             for _ in range(size)
         ]
         styles = [(chance.choice(["\n", "\r\n", "\n\r\n"]), chance.choice([csv.QUOTE_ALL, 0])) for _ in records]
-        text = samples.BOM + "\n" + "".join(samples.csv_text([record], *style) for record, style in zip(records, styles))
+        lines = [samples.csv_text([record], *style) for record, style in zip(records, styles)]
+        text = "".join([samples.BOM, "\n", *lines])
         files.append({"file_path": f"part {number}.csv", "csv_text": text})
         (tmp_path / files[-1]["file_path"]).write_bytes(text.encode())
 
@@ -114,7 +116,8 @@ def test_raw_types_can_be_given_or_inferred_without_changing_bronze(namespace, t
 
     def load(**options: object) -> tuple[list[str], list]:
         types = dict(ingest(namespace, source, ingested_at=samples.day(0), **options).dtypes)
-        return [types[name] for name in ("title", "price", "age", "latitude")], sorted(refresh_bronze(namespace).collect())
+        typed_rows = sorted(refresh_bronze(namespace).collect())
+        return [types[name] for name in ("title", "price", "age", "latitude")], typed_rows
 
     as_text, bronze = load()
     assert as_text == ["string"] * 4

@@ -37,7 +37,8 @@ def test_overwriting_replaces_the_rows_but_not_under_a_reader(namespace, rows):
 
 def test_a_write_that_fails_midway_leaves_the_old_table(namespace, rows):
     namespace.overwrite("table", rows((1, "old")))
-    failing = namespace.spark.range(100).withColumn("value", F.when(F.col("id") == 99, F.raise_error("stop")).otherwise(""))
+    fails_at_the_end = F.when(F.col("id") == 99, F.raise_error("stop")).otherwise("")
+    failing = namespace.spark.range(100).withColumn("value", fails_at_the_end)
     with pytest.raises((PySparkException, Py4JJavaError)):
         namespace.overwrite("table", failing)
     assert content(namespace) == [(1, "old")]

@@ -26,7 +26,8 @@ from tests.crashes import Crash, crash_before_publishing
 @pytest.fixture
 def source(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "feed.csv").write_text(samples.listings_csv([*samples.market(60), samples.listing(age="old")]))
+    adverts = [*samples.market(60), samples.listing(age="old")]
+    (tmp_path / "landing" / "feed.csv").write_text(samples.listings_csv(adverts))
     return LandingFolder(spark, str(tmp_path / "landing"))
 
 
@@ -111,7 +112,8 @@ def test_a_merge_ends_as_a_rebuild_would_and_says_what_changed(spark, data_dir,
 @pytest.mark.usefixtures("colliding_ids")
 def test_ids_stay_unique_and_stable_when_hashes_collide(namespace):
     old = samples.market(3)
-    newer = samples.frame(namespace.spark, "listings", [*({**row, "city": "A"} for row in old), *samples.market(9, seed=1)])
+    edited = [{**row, "city": "A"} for row in old]
+    newer = samples.frame(namespace.spark, "listings", [*edited, *samples.market(9, seed=1)])
     merge_into_silver(namespace, samples.frame(namespace.spark, "listings", old))
     before = dict(namespace.read(tables.SILVER).select("title", "house_id").collect())
 

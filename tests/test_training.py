@@ -3,6 +3,8 @@
 These use the same code as the real candidates with fewer trees; `test_full_size_models.py` runs the real ones.
 """
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from hearthline.sources.landing import LandingFolder
 from hearthline.sources.namespace import Namespace
 from tests import brute_force, samples
 from tests.compare import as_dicts, assert_same_rows, column
+from tests.crashes import Crash, crash_before_publishing
 
 SMALL = {
     "ridge": LeastSquares(alpha=1.0),
@@ -139,3 +142,14 @@ def test_nothing_is_registered_after_training_fails(namespace, tmp_path):
     with pytest.raises(EmptySplit):
         run_price_job(namespace, LandingFolder(namespace.spark, str(tmp_path / "feed.csv")))
     assert namespace.exists(tables.GOLD) and not namespace.exists(tables.MODEL_VERSIONS)
+
+
+def test_a_job_that_stopped_after_training_neither_trains_nor_registers_again(namespace, tmp_path):
+    (tmp_path / "feed.csv").write_text(samples.listings_csv(samples.market(100)))
+    source = LandingFolder(namespace.spark, str(tmp_path / "feed.csv"))
+    job = partial(run_price_job, namespace, source, job_id="nightly", candidates={"ridge": SMALL["ridge"]})
+    with crash_before_publishing(tables.VALIDATION_LOG), pytest.raises(Crash):
+        job()
+    assert column(job().by_family(), "is_champion") == [True]
+    once = *ALL_TABLES, tables.TRAINING_RUNS, tables.MODEL_VERSIONS, tables.VALIDATION_LOG
+    assert {namespace.snapshot(table).version for table in once} == {1}

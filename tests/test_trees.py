@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from hearthline.models.candidates import Boosting, Forest, Split
 from hearthline.models.trees import forest
-from hearthline.models.trees.binning import binned
 from hearthline.models.trees.nodes import LEAF, route
 from hearthline.queries import inputs
 from tests import samples
@@ -15,13 +14,10 @@ from tests.compare import column, settings
 
 @pytest.fixture(scope="module")
 def split(spark, small_dir):
-    return Split.of(inputs.featured_listings(spark, small_dir)[0])
-
-
-@pytest.fixture(autouse=True)
-def several_blocks_per_partition(spark):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
-        yield
+    several_blocks_per_partition = settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"})
+    with several_blocks_per_partition, Split.of(inputs.featured_listings(spark, small_dir)[0]) as split:
+        split.binned("price")
+        yield split
 
 
 def as_arrays(split: Split) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +51,9 @@ def leaf_of(tree: tuple[np.ndarray, np.ndarray], row: np.ndarray) -> int:
 @pytest.mark.parametrize("branch_rows", [1, 100, 10_000], ids=["histograms only", "both phases", "branches only"])
 def test_each_forest_tree_is_the_greedy_tree_of_its_resample(split, monkeypatch, branch_rows):
     monkeypatch.setattr(forest, "_PASS_BYTES", 100_000)
-    with binned(split.evenly_spread(), split.encoder, "price") as rows:
-        trees, blocks = forest.grow_forest(rows, 2, 4, seed=7, branch_rows=branch_rows), rows.blocks.collect()
+    monkeypatch.setattr(forest, "_PASS_ROWS_PER_CORE", 100)
+    rows = split.binned("price")
+    trees, blocks = forest.grow_forest(rows, 2, 4, seed=7, branch_rows=branch_rows), rows.blocks.collect()
     for number, tree in enumerate(trees):
         codes, draws, targets = map(np.concatenate, zip(*[forest.resample(block, 7, number) for block in blocks]))
         assert draws.sum() == split.train_rows and 0.55 < len(draws) / split.train_rows < 0.7

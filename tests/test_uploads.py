@@ -53,7 +53,8 @@ def test_the_stream_leaves_one_receipt_per_upload(spark, data_dir, tmp_path):
     for report, rows in opened(data_dir):
         prices = [price for price in column(by_upload[report["upload_id"]], "predicted_price") if price is not None]
         totals = {"priced_rows": len(prices), "total_predicted_price": math.fsum(prices) if prices else None}
-        expected.append({"upload_id": report["upload_id"], "status": report["status"], "row_count": len(rows), **totals})
+        receipt = {"upload_id": report["upload_id"], "status": report["status"], "row_count": len(rows)}
+        expected.append(receipt | totals)
     assert_same_rows(streams.stream_score_uploads(spark, data_dir), expected)
 
 
@@ -73,7 +74,8 @@ def test_each_accepted_upload_gets_a_csv_with_all_its_columns(spark, awkward_dir
         assert [record[-1] and float(record[-1]) for record in records] == prices
 
     plain = next(upload for upload in table_rows(awkward_dir, "uploads") if upload["file_name"] == "plain.csv")
-    assert [record[:-1] for record in written[plain["upload_id"]]] == brute_force.csv_records(plain["file_bytes"].decode())
+    as_sent = brute_force.csv_records(plain["file_bytes"].decode())
+    assert [record[:-1] for record in written[plain["upload_id"]]] == as_sent
 
 
 def test_plain_folders_give_each_file_an_id_of_its_own(spark, tmp_path):
@@ -91,7 +93,8 @@ def test_workbook_cells_as_spreadsheet_programs_write_them(spark):
         f'<c r="H9" t="str"><f>X</f><v>Furnished</v></c><c t="inlineStr"><is>{formatted}</is></c>'
     )
     content = samples.workbook([REQUEST_COLUMNS], extra_rows=f'<row r="5"><c r="A5" s="1"/></row><row>{cells}</row>')
-    (row,) = request_rows(open_uploads(samples.frame(spark, "uploads", [samples.upload(1, "a.xlsx", content)]))).collect()
+    files = samples.frame(spark, "uploads", [samples.upload(1, "a.xlsx", content)])
+    (row,) = request_rows(open_uploads(files)).collect()
     assert row[1:13] == (1, 800.0, None, None, 4, None, None, None, "Furnished", "Hilltop\r", None, None)
 
 
