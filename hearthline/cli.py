@@ -11,16 +11,17 @@ from hearthline import tables
 from hearthline.errors import HearthlineError
 from hearthline.models.candidates import CANDIDATES
 from hearthline.operators.registry import CHAMPION, TOLERANCE, leaderboard
-from hearthline.operators.requests import drop_retries
+from hearthline.operators.requests import drop_retries, price_forms
 from hearthline.plans import incremental, promotion, refresh, scoring
 from hearthline.plans.price_job import run_price_job
-from hearthline.plans.registry import LIVE_MODEL
+from hearthline.plans.registry import LIVE_MODEL, Registry
 from hearthline.plans.training import DEFAULT_EXPERIMENT, train
 from hearthline.queries import layers, market, monitoring, quality, registry, serving, streams, training, uploads
 from hearthline.session import build_session
 from hearthline.sources.catalog import expose
 from hearthline.sources.exports import export_csv, export_folder
 from hearthline.sources.landing import LandingFolder
+from hearthline.sources.listing_files import audit_records
 from hearthline.sources.namespace import Namespace
 from hearthline.sources.uploads import uploads_in
 from hearthline.streaming import listings as listing_streams
@@ -97,6 +98,10 @@ class Commands:
         refresh.refresh_tables(self.namespace, source, given.only, given.job_id, given.strict, given.infer_types)
         return refresh.refresh_status(self.namespace)
 
+    def audit(self) -> DataFrame:
+        """List the landed CSV files that have a wrong header, or records that ingest would pad or cut."""
+        return audit_records(self.source).where("NOT header_ok OR short_records > 0 OR long_records > 0")
+
     def quarantine(self) -> DataFrame:
         """Rebuild the table of listings that validation drops."""
         rejected = refresh.refresh_quarantine(self.namespace)
@@ -136,6 +141,14 @@ class Commands:
         print(export_folder(namespace, tables.PREDICTIONS_CSV))
         return exported
 
+    def score_forms(self) -> DataFrame:
+        """Price a Parquet table of requests as the single-listing form does: within its bounds, position optional."""
+        namespace, given = self.namespace, self.options
+        requests = drop_retries(self.spark.read.parquet(self.source.path))
+        model = Registry(namespace).load(given.model_name, given.alias).model
+        priced = price_forms(requests, refresh.current_lookup(namespace), model)
+        return namespace.overwrite(tables.FORM_PREDICTIONS, priced)
+
     def score_uploads(self) -> DataFrame:
         """Price a folder of CSV, JSON and workbook files, writing one CSV file for each."""
         namespace, given = self.namespace, self.options
@@ -183,12 +196,14 @@ class Commands:
 COMMANDS = {
     Commands.run: "--namespace --source --experiment --tolerance --model-name --job-id",
     Commands.refresh: "--namespace --source --only --job-id --strict --infer-types",
+    Commands.audit: "--source",
     Commands.quarantine: "--namespace",
     Commands.merge: "--namespace --source",
     Commands.train: "--namespace --families --experiment --model-name",
     Commands.register: "--namespace --experiment --model-name --job-id",
     Commands.promote: "--namespace --tolerance --model-name --probe-only",
     Commands.score_requests: "--namespace --source --model-name --alias --csv",
+    Commands.score_forms: "--namespace --source --model-name --alias",
     Commands.score_uploads: "--namespace --source --model-name --alias",
     Commands.stream: "kept_table --namespace --source --model-name --every",
     Commands.compact: "table --namespace",

@@ -14,8 +14,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def evaluated_once(*columns: Column) -> Column:
     """Select these named columns through a generator, so that Catalyst can't copy them into every later filter."""
     return F.inline(F.array(F.struct(*columns)))
-
-
-def array_sum(numbers: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -3,12 +3,11 @@
 Growing a tree takes one pass per level, so the trees go through the levels as on an assembly line: every pass starts
 a few trees and adds a level to each unfinished one. A tree chooses its splits from the error that the trees before it
 leave as far as they have grown. Trees that start together are kept apart by a random preference among the features.
-
-A last pass fits the leaves to exactly the error that remains. It counts the rows that the leaves of those few trees
-share, which tells how much of a leaf's error the trees just before it take away.
+A last pass fits their leaves to exactly the error that remains.
 """
 
 import math
+import operator
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
@@ -17,7 +16,8 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from hearthline.models.trees.binning import BinnedRows, Block
-from hearthline.models.trees.nodes import add_rows, empty_histograms, leaves, route, seedling, split
+from hearthline.models.trees.histograms import Histograms
+from hearthline.models.trees.nodes import leaves, route, seedling
 
 # A pass first takes the cached errors through the trees that were finished since; this many prompt a new cache.
 _TREES_PER_CACHE = 32
@@ -26,9 +26,6 @@ _CACHES_PER_CHECKPOINT = 4
 # No task, and not the application either, adds up the totals of more tasks than this.
 _FAN_IN = 32
 
-# An array of sums. Those of a single partition are mostly 0, so they travel as shape, filled positions and values.
-Totals = np.ndarray | tuple[tuple[int, ...], np.ndarray, np.ndarray]
-
 
 def boost(
     rows: BinnedRows, trees: int, depth: int, rate: float, leaf_penalty: float, trees_per_pass: int, seed: int
@@ -40,9 +37,9 @@ def boost(
     def started_before(step: int) -> int:
         return min(max(step * trees_per_pass, 0), trees)
 
-    def add_level(tree: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-        preferences = chance.uniform(1 / trees_per_pass, 1, (len(histograms), len(widths)))
-        return split(tree, leaves(tree), widths, histograms, leaf_penalty, preferences)
+    def add_level(tree: np.ndarray, histograms: Histograms) -> np.ndarray:
+        preferences = chance.uniform(1 / trees_per_pass, 1, (len(histograms.nodes), len(widths)))
+        return histograms.split(tree, leaf_penalty, preferences)
 
     line = [seedling(rows.count)] * trees
     with closing(_RemainingErrors(rows.blocks, rate)) as errors:
@@ -50,9 +47,9 @@ def boost(
             full_grown = line[started_before(step - depth) : started_before(step - depth + 1)]
             growing = slice(started_before(step - depth + 1), started_before(step + 1))
             totals = errors.blocks().mapPartitions(partial(_tally, full_grown, line[growing], rate, widths))
-            leaf_errors, shared_rows, *histograms = map(_dense, totals.treeReduce(_add, tiers))
+            leaf_totals, *histograms = totals.treeReduce(_add, tiers)
             line[growing] = map(add_level, line[growing], histograms)
-            finished = _fit_leaves(full_grown, leaf_errors, shared_rows, rate, leaf_penalty)
+            finished = leaf_totals.fit(full_grown, rate, leaf_penalty)
             errors.subtract(finished)
             yield from finished
 
@@ -86,6 +83,43 @@ class _RemainingErrors:
                 cache.unpersist()
 
 
+class _LeafTotals:
+    """For the leaves of a few trees, numbered consecutively: their error, and the rows that any two of them share.
+
+    The shared rows tell how much of a leaf's error the trees just before it take away. So these trees can be fitted
+    one after the other without a pass in between.
+    """
+
+    def __init__(self, trees: Sequence[np.ndarray]):
+        self._leaves = list(map(leaves, trees))
+        self._starts = np.cumsum([0, *map(len, self._leaves)])
+        self._errors, self._shared_rows = np.zeros(self._starts[-1]), np.zeros((self._starts[-1],) * 2)
+
+    def add_rows(self, reached: Sequence[np.ndarray], errors: np.ndarray) -> None:
+        """Count rows by the node that they reach in each of the trees."""
+        size, numbers = len(self._errors), []
+        for start, nodes, at in zip(self._starts, self._leaves, reached, strict=False):
+            number_of_node = start + nodes.searchsorted(np.arange(nodes[-1] + 1))
+            numbers.append(number_of_node.take(at))
+            self._errors += np.bincount(numbers[-1], errors, size)
+            for earlier in numbers:
+                np.add.at(self._shared_rows.ravel(), numbers[-1] * size + earlier, 1.0)
+
+    def __iadd__(self, other: "_LeafTotals") -> "_LeafTotals":
+        self._errors += other._errors
+        self._shared_rows += other._shared_rows
+        return self
+
+    def fit(self, trees: Sequence[np.ndarray], rate: float, penalty: float) -> list[np.ndarray]:
+        """The trees, each with the leaf values that fit what the ones before it leave."""
+        fitted, values = [tree.copy() for tree in trees], np.zeros(len(self._errors))
+        for start, nodes, tree in zip(self._starts, self._leaves, fitted, strict=False):
+            own = start + np.arange(len(nodes))
+            remaining = self._errors[own] - rate * (self._shared_rows[own] * values).sum(axis=1)
+            tree["value"][nodes] = values[own] = remaining / (self._shared_rows[own, own] + penalty)
+        return fitted
+
+
 def _subtract(trees: Sequence[np.ndarray], rate: float, block: Block) -> Block:
     identifier, codes, errors = block
     for tree in trees:
@@ -93,68 +127,21 @@ def _subtract(trees: Sequence[np.ndarray], rate: float, block: Block) -> Block:
     return identifier, codes, errors
 
 
-def _leaf_places(trees: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Number the leaves of all these trees consecutively."""
-    ends = np.cumsum([len(leaves(tree)) for tree in trees], dtype=int)
-    return [np.arange(end - len(leaves(tree)), end) for tree, end in zip(trees, ends, strict=True)]
-
-
 def _tally(
-    full_grown: Sequence[np.ndarray],
-    growing: Sequence[np.ndarray],
-    rate: float,
-    widths: np.ndarray,
-    blocks: Iterable[Block],
-) -> Iterator[list[Totals]]:
-    """One partition's totals: each full-grown leaf's error and shared rows, then each growing tree's histograms."""
-    places = _leaf_places(full_grown)
-    size = sum(map(len, places))
-    leaf_errors, shared_rows = np.zeros(size), np.zeros((size, size))
-    histograms = [empty_histograms(leaves(tree), widths) for tree in growing]
-    for _, codes, exact_errors in blocks:
-        errors, places_of_rows = exact_errors, []
-        for tree, own in zip(full_grown, places, strict=True):
-            at = route(tree, codes)
-            places_of_rows.append(np.bincount(leaves(tree), own).astype(np.intp).take(at))
-            leaf_errors += np.bincount(places_of_rows[-1], exact_errors, size)
-            for earlier in places_of_rows:
-                np.add.at(shared_rows.ravel(), places_of_rows[-1] * size + earlier, 1.0)
-            errors = errors - (rate * tree["value"]).take(at)
+    full_grown: list[np.ndarray], growing: list[np.ndarray], rate: float, widths: np.ndarray, blocks: Iterable[Block]
+) -> Iterator[list]:
+    """One partition's totals: those for the leaves of the full-grown trees, then each growing tree's histograms."""
+    leaf_totals, histograms = _LeafTotals(full_grown), [Histograms.empty(leaves(tree), widths) for tree in growing]
+    for _, codes, errors in blocks:
+        reached = [route(tree, codes) for tree in full_grown]
+        leaf_totals.add_rows(reached, errors)
+        errors = errors - rate * sum(tree["value"].take(at) for tree, at in zip(full_grown, reached, strict=True))
         for tree, own in zip(growing, histograms, strict=True):
             at = route(tree, codes)
-            add_rows(own, leaves(tree), widths, at, codes, 1 + 1j * errors)
+            own.add_rows(at, codes, errors)
             errors = errors - (rate * tree["value"]).take(at)
-    yield list(map(_sparse, [leaf_errors, shared_rows, *histograms]))
-
-
-def _sparse(totals: np.ndarray) -> Totals:
-    filled = np.flatnonzero(totals.real != 0)
-    return totals.shape, filled.astype(np.int32), totals.take(filled)
-
-
-def _dense(totals: Totals) -> np.ndarray:
-    return totals if isinstance(totals, np.ndarray) else _add_to(np.zeros(totals[0], totals[2].dtype), totals)
-
-
-def _add_to(sums: np.ndarray, totals: Totals) -> np.ndarray:
-    if isinstance(totals, np.ndarray):
-        return sums + totals
-    _, filled, values = totals
-    sums.put(filled, sums.take(filled) + values)
-    return sums
-
-
-def _add(these: list[Totals], those: list[Totals]) -> list[Totals]:
-    return list(map(_add_to, map(_dense, these), those))
+    yield [leaf_totals, *histograms]
 
 
-def _fit_leaves(
-    trees: Sequence[np.ndarray], leaf_errors: np.ndarray, shared_rows: np.ndarray, rate: float, penalty: float
-) -> list[np.ndarray]:
-    """Give each tree in turn the leaf values that fit what the ones before it leave."""
-    fitted, values = [tree.copy() for tree in trees], np.zeros(len(leaf_errors))
-    for tree, own in zip(fitted, _leaf_places(trees), strict=True):
-        taken_away = rate * (shared_rows[own] * values).sum(axis=1)
-        values[own] = (leaf_errors[own] - taken_away) / (shared_rows[own, own] + penalty)
-        tree["value"][leaves(tree)] = values[own]
-    return fitted
+def _add(these: list, those: list) -> list:
+    return list(map(operator.iadd, these, those))

@@ -6,6 +6,7 @@ phases try every cut of every feature on all of the node's rows, so the trees do
 """
 
 import math
+import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
@@ -13,7 +14,8 @@ from itertools import groupby
 import numpy as np
 
 from hearthline.models.trees.binning import BinnedRows, Block
-from hearthline.models.trees.nodes import add_rows, empty_histograms, leaves, resized, route, seedling, split
+from hearthline.models.trees.histograms import Histograms
+from hearthline.models.trees.nodes import leaves, resized, route, seedling
 
 # The most rows that a node may have when a task takes it over: about 30 MB, and never a large share of all rows.
 MAX_BRANCH_ROWS, MAX_BRANCH_SHARE = 1_000_000, 0.25
@@ -31,7 +33,7 @@ def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows
     branch_rows = branch_rows or min(MAX_BRANCH_ROWS, math.ceil(rows.count * MAX_BRANCH_SHARE))
     forest = [seedling(rows.count)] * trees
 
-    nodes_per_pass = _PASS_BYTES / empty_histograms(np.ones(1), rows.widths).nbytes
+    nodes_per_pass = _PASS_BYTES / Histograms.empty(np.ones(1), rows.widths).tallies.nbytes
     for level in range(depth):
         large = [_large_nodes(tree, level, branch_rows) for tree in forest]
         for numbers in _passes(list(map(len, large)), nodes_per_pass):
@@ -75,20 +77,20 @@ def _split_by_histograms(rows: BinnedRows, work: Work, seed: int) -> list[tuple[
     """Split the given nodes of each numbered tree. The histograms are added up and searched on the executors."""
     widths = rows.widths
 
-    def tally(blocks: Iterable[Block]) -> Iterable[tuple[int, np.ndarray]]:
-        totals = {number: empty_histograms(nodes, widths) for number, (_, nodes) in work.items()}
+    def tally(blocks: Iterable[Block]) -> Iterable[tuple[int, Histograms]]:
+        totals = {number: Histograms.empty(nodes, widths) for number, (_, nodes) in work.items()}
         for block in blocks:
-            for number, (tree, nodes) in work.items():
+            for number, (tree, _) in work.items():
                 codes, draws, targets = resample(block, seed, number)
-                add_rows(totals[number], nodes, widths, route(tree, codes), codes, draws * (1 + 1j * targets))
+                totals[number].add_rows(route(tree, codes), codes, targets, draws)
         return totals.items()
 
-    def search(total: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+    def search(total: tuple[int, Histograms]) -> tuple[int, np.ndarray]:
         number, histograms = total
-        return number, split(*work[number], widths, histograms)
+        return number, histograms.split(work[number][0])
 
     tasks = min(len(work), rows.blocks.getNumPartitions())
-    return rows.blocks.mapPartitions(tally).reduceByKey(np.add, tasks).map(search).collect()
+    return rows.blocks.mapPartitions(tally).reduceByKey(operator.iadd, tasks).map(search).collect()
 
 
 def _grow_branches(
@@ -127,13 +129,13 @@ def _finish(
     """Grow the branches of one bundle from its rows."""
     (number, _), pieces = bundle
     codes, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
-    tree, tallies = work[number][0], draws * (1 + 1j * targets)
+    tree = work[number][0]
     at = route(tree, codes)
     reached = [np.flatnonzero(np.bincount(at))]
     while len(nodes := _unfinished(tree, reached[-1], depth)):
-        histograms = empty_histograms(nodes, widths)
-        add_rows(histograms, nodes, widths, at, codes, tallies)
-        tree = split(tree, nodes, widths, histograms)
+        histograms = Histograms.empty(nodes, widths)
+        histograms.add_rows(at, codes, targets, draws)
+        tree = histograms.split(tree)
         parents = nodes[tree["gain"][nodes] > 0]
         reached.append(np.concatenate([2 * parents, 2 * parents + 1]))
         at = route(tree, codes, at)

@@ -1,17 +1,15 @@
-"""The arithmetic of one tree level: send rows to their nodes, tally them by bin, and split where it pays most.
+"""A regression tree as an array, and sending a batch of rows through it.
 
-A tree is an array of NODE records. The root is node 1, and the children of node n are 2n and 2n + 1. A tally is a
-complex number, rows + 1j * their total target, so that one scatter-add collects both. A histogram has the tallies
-of all bins of all features side by side; `widths` says how many bins each feature has.
+The root is node 1, and the children of node n are 2n and 2n + 1.
 """
 
 import numpy as np
 
+# A node's training rows and their fitted value. Rows whose bin of `feature` is above `cut` go right, which lowers the
+# squared error by `gain`.
 NODE = np.dtype([("rows", "f8"), ("value", "f8"), ("gain", "f8"), ("feature", "i1"), ("cut", "u1")])
 LEAF = -1
 MAX_BINS = 256
-# A gain below this share of a node's own score is floating-point noise.
-_NOISE = 1e-11
 
 
 def seedling(rows: int) -> np.ndarray:
@@ -39,89 +37,19 @@ def descend(features: np.ndarray, limits: np.ndarray, matrix: np.ndarray, at: np
 
     A row goes right where its value exceeds the node's limit. A leaf's limit must be one that no value exceeds.
     """
-    left = np.arange(len(features)) << (features != LEAF)
-    columns, limits, values = features.clip(0).astype(np.intp), limits.copy(), matrix.ravel()
+    # A leaf is its own left child, so rows that arrive early stay there.
+    left = np.arange(len(features)) * np.where(features == LEAF, 1, 2)
+    columns, limits = features.clip(0).astype(np.intp), np.ascontiguousarray(limits)
+    steps = 1
+    if at is None:
+        depth = (len(features) - 1).bit_length() - 1
+        at, steps = left[1] + (matrix[:, columns[1]] > limits[1]), depth - 1
     row_starts = np.arange(0, matrix.size, matrix.shape[1])
-    steps = (len(features) - 1).bit_length() - 1 if at is None else 1
-    at = np.ones(len(matrix), np.intp) if at is None else at
     for _ in range(steps):
-        at = left.take(at) + (values.take(row_starts + columns.take(at)) > limits.take(at))
+        at = left.take(at) + (matrix.take(row_starts + columns.take(at)) > limits.take(at))
     return at
 
 
 def route(tree: np.ndarray, codes: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
     """`descend` for binned rows."""
     return descend(tree["feature"], tree["cut"], codes, at)
-
-
-def empty_histograms(nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """One histogram for each of the nodes."""
-    return np.zeros((len(nodes), widths.sum()), complex)
-
-
-def add_rows(
-    histograms: np.ndarray,
-    nodes: np.ndarray,
-    widths: np.ndarray,
-    at: np.ndarray,
-    codes: np.ndarray,
-    tallies: np.ndarray,
-) -> None:
-    """Add each row's tally to the histogram of the node it is `at`, if that is one of `nodes`."""
-    starts = np.full(max(at.max(), nodes.max()) + 1, -1)
-    starts[nodes] = np.arange(0, histograms.size, widths.sum())
-    starts = starts.take(at)
-    if len(wanted := np.flatnonzero(starts >= 0)) < len(at):
-        starts, codes, tallies = starts.take(wanted), codes.take(wanted, axis=0), tallies.take(wanted)
-    for column, first_bin in zip(codes.T, widths.cumsum() - widths, strict=True):
-        np.add.at(histograms.ravel()[first_bin:], starts + column, tallies)
-
-
-def split(
-    tree: np.ndarray,
-    nodes: np.ndarray,
-    widths: np.ndarray,
-    histograms: np.ndarray,
-    penalty: float = 0.0,
-    preferences: np.ndarray | None = None,
-) -> np.ndarray:
-    """The tree with each of these leaves fitted to its histogram, and split if any cut lowers the squared error.
-
-    A node's value is its mean target, drawn toward 0 as if it had `penalty` more rows with the target 0. The cut with
-    the greatest gain wins, after gains are multiplied by any `preferences` (nodes by features).
-    """
-
-    def value(tally: np.ndarray) -> np.ndarray:
-        return tally.imag / (np.maximum(tally.real, 1) + penalty)
-
-    def score(tally: np.ndarray) -> np.ndarray:
-        return tally.imag * value(tally)
-
-    # Only cuts after a filled bin are tried, since most bins of a deep node are empty.
-    filled = np.flatnonzero(histograms.real > 0)
-    first_bins = widths.cumsum() - widths
-    starts = filled.searchsorted(np.add.outer(np.arange(0, histograms.size, widths.sum()), first_bins).ravel())
-    cuts = np.diff(starts, append=len(filled))
-    node, feature = (np.repeat(numbers.ravel(), cuts) for numbers in np.indices((len(nodes), len(widths))))
-
-    # Each feature's bins hold all of the node's rows. Taking that away again keeps one running sum small and accurate.
-    whole, steps = histograms[:, : widths[0]].sum(axis=1), histograms.take(filled)
-    steps[starts[1:]] -= np.repeat(whole, len(widths))[:-1]
-    left = steps.cumsum()
-    left -= np.repeat(left[starts] - histograms.take(filled[starts]), cuts)
-    right = whole.take(node) - left
-    gain = score(left) + score(right) - (score(whole) * (1 + _NOISE)).take(node)
-    merit = np.where(right.real > 0, gain if preferences is None else gain * np.repeat(preferences.ravel(), cuts), 0)
-
-    # Of cuts that differ by noise only, the first wins, so the order in which rows were added up doesn't matter.
-    highest = np.maximum.reduceat(merit, starts[:: len(widths)])
-    winners = np.flatnonzero((merit > 0) & (merit >= (highest - _NOISE * (highest + score(whole))).take(node)))
-    best = winners[np.unique(node[winners], return_index=True)[1]]
-
-    parents = nodes[node[best]]
-    tree = resized(tree, 2 * parents.max(initial=0) + 2)
-    tree["feature"][parents], tree["gain"][parents] = feature[best], gain[best]
-    tree["cut"][parents] = filled[best] % widths.sum() - first_bins[feature[best]]
-    for numbers, tallies in ((nodes, whole), (2 * parents, left[best]), (2 * parents + 1, right[best])):
-        tree["rows"][numbers], tree["value"][numbers] = tallies.real, value(tallies)
-    return tree

@@ -3,6 +3,7 @@
 import io
 import posixpath
 import re
+from collections.abc import Iterator
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -56,7 +57,7 @@ def _filled_cells(archive: ZipFile) -> list[dict[int, Cell]]:
     shared = [_text(item) for item in _xml(archive, links["sharedStrings"])] if "sharedStrings" in links else []
 
     rows, row_number = {}, 0
-    for row in _xml(archive, sheet).iterfind("{*}sheetData/{*}row"):
+    for row in _rows(archive, sheet):
         row_number = int(row.get("r", row_number + 1))
         cells, place = rows.setdefault(row_number, {}), -1
         for element in row.iterfind("{*}c"):
@@ -66,6 +67,15 @@ def _filled_cells(archive: ZipFile) -> list[dict[int, Cell]]:
     return [rows[number] for number in sorted(rows)]
 
 
+def _rows(archive: ZipFile, sheet: str) -> Iterator[ElementTree.Element]:
+    """The row elements of a sheet, one at a time. Parsed whole, its XML would take many times its size in memory."""
+    with archive.open(sheet) as xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.rpartition("}")[2] == "row":
+                yield element
+                element.clear()
+
+
 def _links(archive: ZipFile, part: str) -> dict[str, str]:
     """Archive paths of what a part links to, both by link id and by kind."""
     folder, name = posixpath.split(part)

@@ -23,6 +23,7 @@ VALIDATION_LOG = "validation_log"
 # Scoring.
 PREDICTIONS = "predictions"
 PREDICTIONS_CSV = "predictions_csv"
+FORM_PREDICTIONS = "form_predictions"
 UPLOAD_INTAKE = "upload_intake"
 UPLOAD_PREDICTIONS_CSV = "upload_predictions_csv"
 

@@ -73,7 +73,7 @@ def open_upload(upload: dict) -> tuple[dict, list[dict]]:
 def _typed(value: object, kind: str) -> object:
     if kind == "string":
         return value if isinstance(value, str) else None
-    if not DECIMAL.fullmatch(str(value)) or not math.isfinite(number := float(value)):
+    if not DECIMAL.fullmatch(str(value)) or not math.isfinite(number := float(str(value))):
         return None
     if kind == "double":
         return number

@@ -33,6 +33,7 @@ def test_from_files_to_prices_one_task_at_a_time(namespace, command, tmp_path, c
         ["promote"],
         ["score-requests", "--source", tmp_path / "score_requests.parquet"],
         ["score-requests", "--source", tmp_path / "score_requests.parquet", "--csv"],
+        ["score-forms", "--source", tmp_path / "score_requests.parquet"],
         ["score-uploads", "--source", tmp_path / "homes.json"],
     ):
         assert command(*arguments) == 0
@@ -40,6 +41,7 @@ def test_from_files_to_prices_one_task_at_a_time(namespace, command, tmp_path, c
     assert [namespace.read(table).count() for table in (tables.GOLD, tables.QUARANTINE)] == [220, 1]
     (price,) = column(namespace.read(tables.PREDICTIONS), "predicted_price")
     assert column(namespace.read(tables.PREDICTIONS_CSV), "predicted_price") == [price]
+    assert column(namespace.read(tables.FORM_PREDICTIONS), "predicted_price") == [round(price)]
     (answer,) = column(namespace.read(tables.UPLOAD_PREDICTIONS_CSV), "csv_text")
     assert float(answer.rpartition(",")[2]) == price > 0
     assert command("promote", "--tolerance", "-0.5") == 1 and "GateFailed" in capsys.readouterr().err
@@ -52,6 +54,14 @@ def test_streams_catch_up_and_end(namespace, command, tmp_path):
     assert [namespace.read(table).count() for table in (tables.RAW, tables.BRONZE)] == [24, 12]
 
 
+def test_an_audit_names_only_the_faulty_files(spark, tmp_path, capsys):
+    (tmp_path / "sound.csv").write_text(samples.listings_csv([samples.listing()]))
+    (tmp_path / "ragged.csv").write_text(samples.listings_csv([]) + "short,1\n")
+    assert main(["audit", "--source", str(tmp_path)]) == 0
+    shown = capsys.readouterr().out
+    assert "ragged.csv" in shown and "sound.csv" not in shown
+
+
 def test_a_query_is_run_by_name(spark, small_dir, tmp_path):
     assert main(["query", "cleaning_rule_funnel", "--source", small_dir, "--output", str(tmp_path / "funnel")]) == 0
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 12

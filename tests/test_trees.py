@@ -1,11 +1,13 @@
 """Trees grown from distributed histograms are those that trying every cut on the rows themselves gives."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hearthline.models.candidates import Boosting, Forest, Split
-from hearthline.models.trees import forest
+from hearthline.models.trees import boosting, forest
 from hearthline.models.trees.nodes import LEAF, route
 from hearthline.queries import inputs
 from tests import samples
@@ -71,7 +73,7 @@ def test_a_single_boosted_tree_is_the_greedy_tree(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "boosting",
+    "candidate",
     [
         Boosting(trees=3, depth=2, rate=0.05, trees_per_pass=1),
         Boosting(trees=21, depth=5, rate=0.3, leaf_penalty=1.0),
@@ -79,24 +81,38 @@ def test_a_single_boosted_tree_is_the_greedy_tree(spark, tmp_path):
     ],
     ids=["one by one", "penalised", "past a checkpoint"],
 )
-def test_each_boosted_tree_adds_the_rate_times_its_fit_to_the_remaining_error(spark, split, boosting):
+def test_each_boosted_tree_adds_the_rate_times_its_fit_to_the_remaining_error(spark, split, candidate):
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
-    model, (matrix, prices) = boosting.fit(split), as_arrays(split)
-    assert len(model.trees) == boosting.trees and model.intercept == pytest.approx(prices.mean())
+    model, (matrix, prices) = candidate.fit(split), as_arrays(split)
+    assert len(model.trees) == candidate.trees and model.intercept == pytest.approx(prices.mean())
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
 
     errors, curve = prices - model.intercept, []
     for tree in model.trees:
         leaves = np.array([leaf_of(tree, row) for row in matrix])
-        assert leaves.max() < 2 << boosting.depth
-        fit = np.bincount(leaves, errors)[leaves] / (np.bincount(leaves)[leaves] + boosting.leaf_penalty)
-        np.testing.assert_allclose(tree[1][leaves], boosting.rate * fit, atol=1e-3)
-        errors = errors - boosting.rate * fit
+        assert leaves.max() < 2 << candidate.depth
+        fit = np.bincount(leaves, errors)[leaves] / (np.bincount(leaves)[leaves] + candidate.leaf_penalty)
+        np.testing.assert_allclose(tree[1][leaves], candidate.rate * fit, atol=1e-3)
+        errors = errors - candidate.rate * fit
         curve.append(np.sqrt(np.mean(errors**2)))
     assert curve == sorted(curve, reverse=True)
     assert column(model.errors_by_tree_count(split.train).orderBy("tree_count"), "rmse") == pytest.approx(curve)
 
 
+def test_boosting_gives_the_same_trees_from_many_partitions_that_lose_their_caches(spark, split, monkeypatch):
+    rows, options = split.binned("price"), {"depth": 3, "rate": 0.1, "leaf_penalty": 0, "trees_per_pass": 4, "seed": 1}
+    undisturbed = list(boosting.boost(rows, trees=24, **options))
+
+    monkeypatch.setattr(boosting, "_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 4)
+    scattered = replace(rows, blocks=spark.sparkContext.parallelize(rows.blocks.collect(), 8))
+    for tree, expected in zip(boosting.boost(scattered, trees=24, **options), undisturbed, strict=True):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        assert tree[["rows", "feature", "cut"]].tolist() == expected[["rows", "feature", "cut"]].tolist()
+        np.testing.assert_allclose(tree["value"], expected["value"], atol=1e-3)
+
+
 def test_one_rare_value_among_many_can_be_split_off(split):
     rarest = split.train.agg(F.min("house_id")).first()[0]
     is_rare = F.col("house_id") == rarest

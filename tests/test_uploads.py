@@ -105,3 +105,15 @@ def test_a_long_document_by_column_keeps_its_rows_aligned(spark):
     files = samples.frame(spark, "uploads", [samples.upload(1, "long.json", json.dumps(document))])
     rows = request_rows(open_uploads(files)).select("row_no", "area", "age").collect()
     assert sorted(map(tuple, rows)) == [(at + 1, float(at), None if at % 2 else at) for at in range(size)]
+
+
+def test_no_json_document_fails_the_job(spark):
+    home = json.dumps([samples.HOME])
+    # Made-up extremes and damage.
+    areas = ["1e999", "9" * 400, "-0", "1E-400", "0." + "3" * 60, '"\\u0039"', '"\\ud83d"', "[" * 200 + "]" * 200]
+    areas += ["01", "+1", ".5", "1.", "'1'", "1 /* one */", "1,", '"\t"', '"\\x39"', "[" * 900]
+    texts = [*(home.replace("800.0", area) for area in areas), *(home[:end] for end in range(0, len(home), 7))]
+    files = [samples.upload(number, "a.json", text) for number, text in enumerate(texts)]
+    opened, expected = open_uploads(samples.frame(spark, "uploads", files)), list(map(brute_force.open_upload, files))
+    assert_same_rows(opened.drop("file_name", "sheet"), [report for report, _ in expected])
+    assert_same_rows(request_rows(opened).drop("as_written"), [row for _, rows in expected for row in rows], 0)
