@@ -24,7 +24,7 @@ _TREES_PER_CACHE = 32
 # A lost executor's errors are recomputed from a reliable checkpoint, at most this many caches back.
 _CACHES_PER_CHECKPOINT = 4
 # No task, and not the application either, adds up the totals of more tasks than this.
-_FAN_IN = 32
+_FAN_IN = 16
 
 
 def boost(

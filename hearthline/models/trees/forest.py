@@ -8,24 +8,25 @@ phases try every cut of every feature on all of the node's rows, so the trees do
 import math
 import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
 from itertools import groupby
 
 import numpy as np
+from pyspark import RDD
 
 from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
 from hearthline.models.trees.nodes import leaves, resized, route, seedling
 
 # The most rows that a node may have when a task takes it over: about 30 MB, and never a large share of all rows.
-MAX_BRANCH_ROWS, MAX_BRANCH_SHARE = 1_000_000, 0.25
+MAX_BRANCH_ROWS, MAX_BRANCH_SHARE = 1_000_000, 0.2
 # What one pass may take on: the histograms that a task holds, and the rows per core that are shuffled.
 _PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 
 # Bin codes, how often each row was drawn, and targets.
 Resample = tuple[np.ndarray, np.ndarray, np.ndarray]
-# By tree number: the tree so far, and an array that says what a pass is to do with its nodes.
-Work = Mapping[int, tuple[np.ndarray, np.ndarray]]
+# The number of a tree, the numbers of some of its nodes, and their new records.
+Growth = tuple[int, np.ndarray, np.ndarray]
+ByTree = Mapping[int, np.ndarray]
 
 
 def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows: int = 0) -> list[np.ndarray]:
@@ -33,38 +34,25 @@ def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows
     branch_rows = branch_rows or min(MAX_BRANCH_ROWS, math.ceil(rows.count * MAX_BRANCH_SHARE))
     forest = [seedling(rows.count)] * trees
 
+    def graft(growth: RDD[Growth]) -> None:
+        for number, nodes, records in growth.collect():
+            forest[number] = resized(forest[number], nodes.max() + 1)
+            forest[number][nodes] = records
+        growth.cleanShuffleDependencies()
+
     nodes_per_pass = _PASS_BYTES / Histograms.empty(np.ones(1), rows.widths).tallies.nbytes
     for level in range(depth):
         large = [_large_nodes(tree, level, branch_rows) for tree in forest]
         for numbers in _passes(list(map(len, large)), nodes_per_pass):
-            for number, tree in _split_by_histograms(rows, {at: (forest[at], large[at]) for at in numbers}, seed):
-                forest[number] = tree
+            graft(_split_by_histograms(rows, _pick(forest, numbers), _pick(large, numbers), seed))
 
     bundles = [_bundle_numbers(tree, depth, branch_rows) for tree in forest]
-    moving = [tree["rows"][bundle > 0].sum() for tree, bundle in zip(forest, bundles, strict=True)]
-    for numbers in _passes(moving, _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism):
-        work = {at: (forest[at], bundles[at]) for at in numbers}
-        for number, nodes, records in _grow_branches(rows, work, depth, seed, sum(moving[at] for at in numbers)):
-            forest[number] = resized(forest[number], nodes.max() + 1)
-            forest[number][nodes] = records
+    rows_per_pass = _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism
+    for numbers in _passes(list(map(_bundled_rows, forest, bundles)), rows_per_pass):
+        graft(_grow_branches(rows, _pick(forest, numbers), _pick(bundles, numbers), depth, seed))
     return forest
 
 
-def _large_nodes(tree: np.ndarray, level: int, branch_rows: int) -> np.ndarray:
-    nodes = leaves(tree)
-    return nodes[(nodes >= 1 << level) & (tree["rows"][nodes] > branch_rows)]
-
-
-def _unfinished(tree: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
-    return nodes[(nodes < 1 << depth) & (tree["rows"][nodes] > 1)]
-
-
-def _passes(loads: Sequence[float], capacity: float) -> Iterator[list[int]]:
-    """Deal the numbers of the trees that have a load into passes of about this capacity."""
-    pass_of_tree = np.cumsum(loads) // capacity
-    return (list(numbers) for _, numbers in groupby(np.flatnonzero(loads).tolist(), pass_of_tree.take))
-
-
 def resample(block: Block, seed: int, tree: int) -> Resample:
     """Draw as many rows as the block has, with replacement. Every pass and every retry of a task draws the same."""
     identifier, codes, targets = block
@@ -73,45 +61,72 @@ def resample(block: Block, seed: int, tree: int) -> Resample:
     return codes.take(drawn, axis=0), draws.take(drawn).astype(np.uint8), targets.take(drawn)
 
 
-def _split_by_histograms(rows: BinnedRows, work: Work, seed: int) -> list[tuple[int, np.ndarray]]:
-    """Split the given nodes of each numbered tree. The histograms are added up and searched on the executors."""
+def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: int) -> RDD[Growth]:
+    """Split these nodes. Each is a key of its own, so that adding up and searching are spread over the executors."""
     widths = rows.widths
 
-    def tally(blocks: Iterable[Block]) -> Iterable[tuple[int, Histograms]]:
-        totals = {number: Histograms.empty(nodes, widths) for number, (_, nodes) in work.items()}
+    def tally(blocks: Iterable[Block]) -> Iterator[tuple[tuple[int, int], Histograms]]:
+        totals = {number: Histograms.empty(nodes[number], widths) for number in trees}
         for block in blocks:
-            for number, (tree, _) in work.items():
+            for number, tree in trees.items():
                 codes, draws, targets = resample(block, seed, number)
                 totals[number].add_rows(route(tree, codes), codes, targets, draws)
-        return totals.items()
+        return (((number, node), own) for number in trees for node, own in totals[number].by_node())
 
-    def search(total: tuple[int, Histograms]) -> tuple[int, np.ndarray]:
-        number, histograms = total
-        return number, histograms.split(work[number][0])
+    def search(total: tuple[tuple[int, int], Histograms]) -> Growth:
+        (number, _), histograms = total
+        tree = histograms.split(trees[number])
+        changed = np.concatenate([histograms.nodes, _children(tree, histograms.nodes)])
+        return number, changed, tree[changed]
 
-    tasks = min(len(work), rows.blocks.getNumPartitions())
-    return rows.blocks.mapPartitions(tally).reduceByKey(operator.iadd, tasks).map(search).collect()
+    tasks = min(sum(map(len, nodes.values())), rows.blocks.getNumPartitions())
+    return rows.blocks.mapPartitions(tally).reduceByKey(operator.iadd, tasks).map(search)
 
 
-def _grow_branches(
-    rows: BinnedRows, work: Work, depth: int, seed: int, moving_rows: float
-) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Grow everything below the bundled nodes. Returns tree numbers, each with node numbers and their new records."""
+def _grow_branches(rows: BinnedRows, trees: ByTree, bundles: ByTree, depth: int, seed: int) -> RDD[Growth]:
+    """Bring the rows of each bundle together, and grow everything below its nodes."""
+    widths = rows.widths
 
     def scatter(block: Block) -> Iterator[tuple[tuple[int, int], Resample]]:
-        for number, (tree, bundle_of_node) in work.items():
+        for number, tree in trees.items():
             drawn = resample(block, seed, number)
-            bundle_of_row = bundle_of_node.take(route(tree, drawn[0]))
+            bundle_of_row = bundles[number].take(route(tree, drawn[0]))
             pieces = np.split(bundle_of_row.argsort(kind="stable"), np.bincount(bundle_of_row).cumsum())
             for bundle, piece in enumerate(pieces):
                 if bundle and len(piece):
                     yield (number, bundle), tuple(part.take(piece, axis=0) for part in drawn)
 
+    def finish(bundle: tuple[tuple[int, int], Iterable[Resample]]) -> Growth:
+        (number, _), pieces = bundle
+        codes, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
+        tree, at = trees[number], route(trees[number], codes)
+        levels = [np.flatnonzero(np.bincount(at))]
+        while len(nodes := _unfinished(tree, levels[-1], depth)):
+            histograms = Histograms.empty(nodes, widths)
+            histograms.add_rows(at, codes, targets, draws)
+            tree = histograms.split(tree)
+            levels.append(_children(tree, nodes))
+            at = route(tree, codes, at)
+        changed = np.concatenate(levels)
+        return number, changed, tree[changed]
+
+    moving_rows = sum(_bundled_rows(trees[number], bundles[number]) for number in trees)
     tasks = max(rows.blocks.context.defaultParallelism, round(moving_rows / _PASS_ROWS_PER_CORE))
-    branches = rows.blocks.flatMap(scatter).groupByKey(tasks).map(partial(_finish, work, depth, rows.widths))
-    grown = branches.collect()
-    branches.cleanShuffleDependencies()
-    return grown
+    return rows.blocks.flatMap(scatter).groupByKey(tasks).map(finish)
+
+
+def _large_nodes(tree: np.ndarray, level: int, branch_rows: int) -> np.ndarray:
+    nodes = leaves(tree)
+    return nodes[(nodes >= 1 << level) & (tree["rows"][nodes] > branch_rows)]
+
+
+def _unfinished(tree: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
+    return nodes[(nodes < 1 << depth) & (tree["rows"][nodes] > 1)]
+
+
+def _children(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    parents = nodes[tree["gain"][nodes] > 0]
+    return np.concatenate([2 * parents, 2 * parents + 1])
 
 
 def _bundle_numbers(tree: np.ndarray, depth: int, branch_rows: int) -> np.ndarray:
@@ -123,21 +138,15 @@ def _bundle_numbers(tree: np.ndarray, depth: int, branch_rows: int) -> np.ndarra
     return bundles
 
 
-def _finish(
-    work: Work, depth: int, widths: np.ndarray, bundle: tuple[tuple[int, int], Iterable[Resample]]
-) -> tuple[int, np.ndarray, np.ndarray]:
-    """Grow the branches of one bundle from its rows."""
-    (number, _), pieces = bundle
-    codes, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
-    tree = work[number][0]
-    at = route(tree, codes)
-    reached = [np.flatnonzero(np.bincount(at))]
-    while len(nodes := _unfinished(tree, reached[-1], depth)):
-        histograms = Histograms.empty(nodes, widths)
-        histograms.add_rows(at, codes, targets, draws)
-        tree = histograms.split(tree)
-        parents = nodes[tree["gain"][nodes] > 0]
-        reached.append(np.concatenate([2 * parents, 2 * parents + 1]))
-        at = route(tree, codes, at)
-    grown = np.concatenate(reached)
-    return number, grown, tree[grown]
+def _bundled_rows(tree: np.ndarray, bundles: np.ndarray) -> float:
+    return tree["rows"][bundles > 0].sum()
+
+
+def _passes(loads: Sequence[float], capacity: float) -> Iterator[list[int]]:
+    """Deal the numbers of the trees that have a load into passes of about this capacity."""
+    pass_of_tree = np.cumsum(loads) // capacity
+    return (list(numbers) for _, numbers in groupby(np.flatnonzero(loads).tolist(), pass_of_tree.take))
+
+
+def _pick(arrays: Sequence[np.ndarray], numbers: Iterable[int]) -> ByTree:
+    return {number: arrays[number] for number in numbers}

@@ -1,6 +1,7 @@
 """What a partition tells the others about its rows, and the splits that follow from the sum over all partitions."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -40,6 +41,10 @@ class Histograms:
         for column, first_bin in zip(codes.T, self.first_bins, strict=True):
             np.add.at(self.tallies.ravel()[first_bin:], starts + column, tallies)
 
+    def by_node(self) -> Iterator[tuple[int, "Histograms"]]:
+        for line, node in enumerate(self.nodes.tolist()):
+            yield node, replace(self, nodes=self.nodes[line : line + 1], tallies=self.tallies[line : line + 1])
+
     def __iadd__(self, other: "Histograms") -> "Histograms":
         self.tallies += other.tallies
         return self

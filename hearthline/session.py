@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job compiles several hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Parquet keeps no statistics for Spark's default timestamp type, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

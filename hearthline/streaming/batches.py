@@ -3,7 +3,7 @@
 Rows may arrive any amount late and none may be dropped, so no job here has a watermark.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +22,22 @@ def start(writer: DataStreamWriter, namespace: Namespace, table: str, every: str
     return triggered.option("checkpointLocation", namespace.path(table, "checkpoint")).start()
 
 
-def unseen(namespace: Namespace, table: str, batch: DataFrame, key: Sequence[str], time_column: str) -> DataFrame:
-    """One row for each key of the batch that the table doesn't hold yet, null equal to null.
+def unseen(namespace: Namespace, table: str, batch: DataFrame, time_column: str, key: str | None = None) -> DataFrame:
+    """The distinct rows of the batch that the table doesn't hold yet, going by `key` or else by all columns.
 
     The table itself is the memory of what was seen. So there is no state to grow beside it, rows that a batch job
     stored count too, and a replayed batch adds nothing. Copies share their `time_column`, which lets the scan skip
     the stored row groups outside the batch's time span.
     """
-    distinct = batch.dropDuplicates(list(key))
     if not namespace.exists(table):
-        return distinct
+        return batch.distinct()
     span = batch.agg(F.unix_micros(F.min(time_column)), F.unix_micros(F.max(time_column))).first()
     first, last = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in span)
     stored = namespace.read(table).where(F.col(time_column).between(first, last))
-    return distinct.join(stored.select(F.struct(*key).alias("_seen")), F.struct(*key) == F.col("_seen"), "left_anti")
+    if key:
+        return batch.distinct().join(stored, key, "left_anti")
+    both = batch.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy(*batch.columns).agg(F.count("_stored").alias("_stored")).where("_stored = 0").drop("_stored")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from hearthline.errors import HearthlineError
 from hearthline.functions.features import unit_price
 from hearthline.operators.cleaning import conform, is_valid, stamp_ingest_time
 from hearthline.plans.incremental import merge_into_silver
-from hearthline.schema import BRONZE_COLUMNS, LISTING_KEY
+from hearthline.schema import LISTING_KEY
 from hearthline.sources.folders import Location
 from hearthline.sources.landing import LandingFolder
 from hearthline.sources.listing_files import listing_rows, records_of_files
@@ -45,8 +45,7 @@ def bronze_stream(namespace: Namespace, raw: DataFrame, every: str | None = None
     """Type arriving listings and append those that bronze doesn't hold yet."""
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        new_rows = unseen(namespace, tables.BRONZE, conform(batch), BRONZE_COLUMNS, "_ingested_at")
-        namespace.append(tables.BRONZE, new_rows)
+        namespace.append(tables.BRONZE, unseen(namespace, tables.BRONZE, conform(batch), "_ingested_at"))
 
     return start(raw.writeStream.foreachBatch(append), namespace, tables.BRONZE, every)
 

@@ -33,7 +33,7 @@ def scoring_stream(
     champion = Registry(namespace).load(model_name)
 
     def answer(batch: DataFrame, _batch_id: int) -> None:
-        waiting = unseen(namespace, tables.LIVE_PREDICTIONS, batch, ["request_id"], "requested_at")
+        waiting = unseen(namespace, tables.LIVE_PREDICTIONS, batch, "requested_at", key="request_id")
         answers = price(waiting, lookup, champion.model).select(
             "request_id", "requested_at", F.lit(champion.version).cast("bigint").alias("version"), "predicted_price"
         )
