@@ -88,11 +88,16 @@ def publish_lookup(namespace: Namespace) -> LocalityLookup:
     return LocalityLookup.from_summary(stored)
 
 
+def gold_lookup(namespace: Namespace) -> LocalityLookup:
+    """The locality lookup that gold's counts were taken from."""
+    return LocalityLookup.from_summary(namespace.read(tables.LOCALITY_LOOKUP))
+
+
 def current_lookup(namespace: Namespace) -> LocalityLookup:
     """The locality lookup of the present silver: the stored one, unless silver has changed since."""
     silver = namespace.snapshot(tables.SILVER)
     if namespace.tag(tables.LOCALITY_LOOKUP, "silver_version") == silver.version:
-        return LocalityLookup.from_summary(namespace.read(tables.LOCALITY_LOOKUP))
+        return gold_lookup(namespace)
     return LocalityLookup.from_silver(silver.read(namespace.spark))
 
 

@@ -16,7 +16,7 @@ from hearthline.plans.registry import LIVE_MODEL, Registry
 from hearthline.sources.exports import export_csv_per_upload
 from hearthline.sources.namespace import Namespace
 from hearthline.sources.scratch import materialize, materialize_columnar
-from hearthline.sources.uploads import accepted, intake_report, open_uploads, request_rows
+from hearthline.sources.uploads import FILE_FORMATS, accepted, intake_report, open_uploads, request_rows
 
 
 def score_requests(
@@ -84,13 +84,14 @@ def score_uploads(
     lookup: LocalityLookup,
     model_name: str = LIVE_MODEL,
     alias: str = CHAMPION,
+    formats: Sequence[str] = FILE_FORMATS,
 ) -> DataFrame:
     """Price every row of the acceptable uploads, and return those rows.
 
     Also publishes the verdict on every upload, and one CSV file for each accepted upload with all its columns as they
     were written and then predicted_price.
     """
-    opened = materialize(open_uploads(uploads))
+    opened = materialize(open_uploads(uploads, formats))
     namespace.overwrite(tables.UPLOAD_INTAKE, intake_report(opened).hint("rebalance"))
     priced = materialize_columnar(price_upload_rows(opened, lookup, Registry(namespace).load(model_name, alias).model))
 

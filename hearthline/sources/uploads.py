@@ -19,6 +19,8 @@ from hearthline.sources.landing import LandingFolder
 from hearthline.sources.workbooks import workbook_sheet
 
 FILE_FORMATS = ("csv", "json", "xlsx")
+# Old binary workbooks are read only on request.
+ALL_FORMATS = (*FILE_FORMATS, "xls")
 
 
 def upload_path(upload_id: Column, file_name: Column) -> Column:
@@ -40,9 +42,9 @@ def uploads_in(folder: LandingFolder) -> DataFrame:
     )
 
 
-def file_format(file_name: Column) -> Column:
-    """The supported format that the name's ending announces, in any case; otherwise null."""
-    ending = F.regexp_extract(file_name, rf"(?i)\.({'|'.join(FILE_FORMATS)})\z", 1)
+def file_format(file_name: Column, formats: Collection[str] = FILE_FORMATS) -> Column:
+    """The one of these formats that the name's ending announces, in any case; otherwise null."""
+    ending = F.regexp_extract(file_name, rf"(?i)\.({'|'.join(formats)})\z", 1)
     return F.when(ending != "", F.lower(ending))
 
 
@@ -54,13 +56,13 @@ def open_uploads(uploads: DataFrame, formats: Collection[str] = FILE_FORMATS) ->
     """
     decoded = F.coalesce(*map(_sheet_if_format, formats))
     sheets = (
-        uploads.withColumn("file_format", file_format(F.col("file_name")))
+        uploads.withColumn("file_format", file_format(F.col("file_name"), formats))
         .withColumn("text", without_byte_order_mark(F.try_validate_utf8(F.col("file_bytes").cast("string"))))
         .select("upload_id", "file_name", "file_format", evaluated_once(decoded.alias("sheet")))
     )
     missing = F.array_except(F.lit(sorted(REQUEST_COLUMNS)), "sheet.header")
     status = (
-        F.when(F.isnull("file_format") | ~F.col("file_format").isin(*formats), "unsupported")
+        F.when(F.isnull("file_format"), "unsupported")
         .when(F.isnull("sheet"), "unreadable")
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise("ok")
@@ -108,14 +110,14 @@ def request_rows(opened: DataFrame) -> DataFrame:
 
 def read_requests(folder: LandingFolder, formats: Collection[str] = FILE_FORMATS) -> DataFrame:
     """The typed request rows in a folder's acceptable files of the given formats."""
-    uploads = uploads_in(folder).where(file_format(F.col("file_name")).isin(*formats))
+    uploads = uploads_in(folder).where(file_format(F.col("file_name"), formats).isNotNull())
     return request_rows(open_uploads(uploads, formats)).drop("as_written")
 
 
 def _sheet_if_format(name: str) -> Column:
     has_format = F.col("file_format") == name
-    if name == "xlsx":
-        return workbook_sheet(F.when(has_format, F.col("file_bytes")))
+    if name in ("xlsx", "xls"):
+        return workbook_sheet(F.when(has_format, F.col("file_bytes")), may_be_xls=name == "xls")
     return F.when(has_format, _sheet_of_text(name))
 
 

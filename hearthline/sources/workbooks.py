@@ -1,115 +1,43 @@
-"""The first sheet of an .xlsx workbook. Spark can't open the archive, so executors do it in Python."""
-
-import io
-import posixpath
-import re
-from collections.abc import Iterator
-from xml.etree import ElementTree
-from zipfile import ZipFile
+"""The first sheet of a workbook. Spark has no reader for workbooks, so executors open them in Python."""
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from hearthline.sources.xls import is_xls, xls_cells
+from hearthline.sources.xlsx import xlsx_cells
 from hearthline.workers import send_code_with_tasks
 
 _CELL = pa.struct({"text": pa.string(), "is_text": pa.bool_()})
 _SHEET = pa.struct({"header": pa.list_(pa.string()), "rows": pa.list_(pa.list_(_CELL))})
-# How the format writes control characters and a literal underscore.
-_ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
-Cell = tuple[str, bool]
 
+def workbook_sheet(content: Column, may_be_xls: bool = False) -> Column:
+    """The sheet (see `functions.sheets`) that a workbook lists first; null if the workbook is damaged.
 
-def workbook_sheet(content: Column) -> Column:
-    """The sheet (see `functions.sheets`) that a workbook lists first; null if the workbook is damaged."""
+    With `may_be_xls` the content decides between the old and the new format, since new files often keep an old name.
+    """
 
     def decode(contents: pa.Array) -> pa.Array:
-        return pa.array([_first_sheet(content.as_py()) if content.is_valid else None for content in contents], _SHEET)
+        sheets = [_first_sheet(file.as_py(), may_be_xls) if file.is_valid else None for file in contents]
+        return pa.array(sheets, _SHEET)
 
     send_code_with_tasks()
     return F.arrow_udf(decode, from_arrow_type(_SHEET))(content)
 
 
-def _first_sheet(content: bytes) -> dict | None:
+def _first_sheet(content: bytes, may_be_xls: bool) -> dict | None:
+    read_cells = xls_cells if may_be_xls and is_xls(content) else xlsx_cells
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            header, *rows = _filled_cells(archive) or [{}]
+        header, *rows = read_cells(content) or [{}]
     except MemoryError:
         raise
     except Exception:
-        # Damage surfaces as almost any error of zipfile, zlib or the XML parser.
+        # Damage surfaces as almost any error of zipfile, zlib, struct or the XML parser.
         return None
     places = range(max(header, default=-1) + 1)
     return {
         "header": [header[place][0] if place in header else None for place in places],
         "rows": [[row.get(place) for place in places] for row in rows if row],
     }
-
-
-def _filled_cells(archive: ZipFile) -> list[dict[int, Cell]]:
-    """For each row of the first sheet, top to bottom, its non-empty cells by column number."""
-    book = _links(archive, "")["officeDocument"]
-    links = _links(archive, book)
-    first = _xml(archive, book).find("{*}sheets/{*}sheet")
-    sheet = next(links[value] for name, value in first.items() if name.endswith("}id"))
-    shared = [_text(item) for item in _xml(archive, links["sharedStrings"])] if "sharedStrings" in links else []
-
-    rows, row_number = {}, 0
-    for row in _rows(archive, sheet):
-        row_number = int(row.get("r", row_number + 1))
-        cells, place = rows.setdefault(row_number, {}), -1
-        for element in row.iterfind("{*}c"):
-            place = _column_number(element.get("r")) if element.get("r") else place + 1
-            if (cell := _cell(element, shared))[0]:
-                cells[place] = cell
-    return [rows[number] for number in sorted(rows)]
-
-
-def _rows(archive: ZipFile, sheet: str) -> Iterator[ElementTree.Element]:
-    """The row elements of a sheet, one at a time. Parsed whole, its XML would take many times its size in memory."""
-    with archive.open(sheet) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == "row":
-                yield element
-                element.clear()
-
-
-def _links(archive: ZipFile, part: str) -> dict[str, str]:
-    """Archive paths of what a part links to, both by link id and by kind."""
-    folder, name = posixpath.split(part)
-    links = {}
-    for link in _xml(archive, posixpath.join(folder, "_rels", f"{name}.rels")):
-        target = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-        links[link.get("Id")] = links[link.get("Type", "").rpartition("/")[2]] = target
-    return links
-
-
-def _cell(element: ElementTree.Element, shared: list[str]) -> Cell:
-    kind, value = element.get("t"), element.findtext("{*}v", "")
-    if kind == "inlineStr":
-        return "".join(_text(item) for item in element.iterfind("{*}is")), True
-    if kind == "s" and value:
-        return shared[int(value)], True
-    if kind == "b" and value:
-        return ("TRUE" if value == "1" else "FALSE"), False
-    return value, kind == "str"
-
-
-def _text(item: ElementTree.Element) -> str:
-    """A plain or formatted string, without its phonetic hints."""
-    text = "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _column_number(address: str) -> int:
-    """0 for 'A7', 26 for 'AA7'."""
-    number = 0
-    for letter in re.fullmatch(r"([A-Z]{1,3})[0-9]*", address)[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
-
-
-def _xml(archive: ZipFile, part: str) -> ElementTree.Element:
-    return ElementTree.fromstring(archive.read(part))

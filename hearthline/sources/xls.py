@@ -1,0 +1,129 @@
+"""The cell values of an old binary .xls workbook (Excel 97 to 2003), as [MS-XLS] and [MS-CFB] specify them."""
+
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from io import BytesIO
+from itertools import accumulate
+from struct import iter_unpack, pack, unpack, unpack_from
+
+from hearthline.sources.xlsx import Cell
+
+# How every compound file begins, and how the workbook stream in it does.
+_FILE_SIGNATURE, _BOOK_START = bytes.fromhex("d0cf11e0a1b11ae1"), (0x0809, 0x0600)
+# Record types: those that give the workbook its structure, and those that hold the values of cells.
+_END, _PASSWORD, _CONTINUE, _SHEET, _STRINGS = 0x000A, 0x002F, 0x003C, 0x0085, 0x00FC
+_FORMULA, _SHORT_NUMBERS, _SHARED_TEXT, _NUMBER = 0x0006, 0x00BD, 0x00FD, 0x0203
+_TEXT, _FLAG, _FORMULA_TEXT, _SHORT_NUMBER = 0x0204, 0x0205, 0x0207, 0x027E
+
+
+def is_xls(content: bytes) -> bool:
+    return content.startswith(_FILE_SIGNATURE)
+
+
+def xls_cells(content: bytes) -> list[dict[int, Cell]]:
+    """For each row of the first worksheet, top to bottom, its non-empty cells by column number."""
+    book = _workbook_stream(content)
+    first = {}
+    for kind, parts in _records(book, 0):
+        is_chart_or_macro = kind == _SHEET and parts[0][5] != 0
+        if not is_chart_or_macro:
+            first.setdefault(kind, parts)
+    if unpack_from("<H2xH", book) != _BOOK_START or _PASSWORD in first:
+        raise ValueError("the workbook is encrypted or older than 1997")
+    shared = list(_texts(first[_STRINGS], 8, *unpack_from("<4xI", first[_STRINGS][0]))) if _STRINGS in first else []
+
+    rows = defaultdict(dict)
+    for row, place, cell in _cells(_records(book, *unpack_from("<I", first[_SHEET][0])), shared):
+        if cell[0]:
+            rows[row][place] = cell
+    return [rows[number] for number in sorted(rows)]
+
+
+def _workbook_stream(content: bytes) -> bytes:
+    """A compound file keeps each stream as a chain of sectors, and its small streams inside the root entry's."""
+    shift, table_sectors, directory, small_below, small_table, more = unpack_from("<H12xIi4xIi4xi", content, 30)
+    if shift not in (9, 12):
+        raise ValueError("sectors have 512 or 4096 bytes")
+
+    def cut(data: bytes, size: int) -> list[bytes]:
+        return [data[start : start + size] for start in range(0, len(data), size)]
+
+    def numbers(data: bytes) -> list[int]:
+        return [number for (number,) in iter_unpack("<i", data)]
+
+    def chain(sectors: list[bytes], successors: list[int], at: int) -> bytes:
+        unvisited, pieces = dict(enumerate(sectors)), []
+        while at >= 0:
+            pieces.append(unvisited.pop(at))
+            at = successors[at]
+        return b"".join(pieces)
+
+    sectors, table_places = cut(content, 1 << shift)[1:], numbers(content[76:512])
+    while len(table_places) < min(table_sectors, len(sectors)):
+        *places, more = numbers(sectors[more])
+        table_places += places
+    table = numbers(b"".join(sectors[at] for at in table_places[:table_sectors]))
+    root, *entries = iter_unpack("<64sH50xiI4x", chain(sectors, table, directory))
+    start, size = next(entry[2:] for entry in entries if entry[0][: entry[1]].decode("utf-16-le") == "Workbook\0")
+    if size < small_below:
+        sectors, table = cut(chain(sectors, table, root[2]), 64), numbers(chain(sectors, table, small_table))
+    return chain(sectors, table, start)[:size]
+
+
+def _records(book: bytes, at: int) -> list[tuple[int, list[bytes]]]:
+    """The type and parts of each record from here to the matching end, without the charts nested in between."""
+    records, depth = [], 0
+    while depth or not records:
+        kind, size = unpack_from("<HH", book, at)
+        body, at = book[at + 4 : at + 4 + size], at + 4 + size
+        depth += (kind == _BOOK_START[0]) - (kind == _END)
+        if depth == 1 and kind == _CONTINUE:
+            records[-1][1].append(body)
+        elif depth == 1:
+            records.append((kind, [body]))
+    return records
+
+
+def _cells(records: list[tuple[int, list[bytes]]], shared: list[str]) -> Iterator[tuple[int, int, Cell]]:
+    """Row, column and value of each cell. A formula counts as its stored result."""
+    for kind, (body, *rest) in records:
+        if kind in (_FORMULA, _SHORT_NUMBERS, _SHARED_TEXT, _NUMBER, _TEXT, _FLAG, _SHORT_NUMBER):
+            row, place = unpack_from("<HH", body)
+        if kind == _SHARED_TEXT:
+            yield row, place, (shared[unpack_from("<6xI", body)[0]], True)
+        elif kind in (_TEXT, _FORMULA_TEXT):
+            yield row, place, (next(_texts([body, *rest], 6 if kind == _TEXT else 0, 1)), True)
+        elif kind == _NUMBER or (kind == _FORMULA and body[12:14] != b"\xff\xff"):
+            yield row, place, _number(*unpack_from("<6xd", body))
+        elif kind in (_SHORT_NUMBER, _SHORT_NUMBERS):
+            for step, (code,) in enumerate(iter_unpack("<2xi", body[4:] if kind == _SHORT_NUMBER else body[4:-2])):
+                value = code >> 2 if code & 2 else unpack("<d", pack("<4xi", code & ~3))[0]
+                yield row, place + step, _number(value / 100 if code & 1 else value)
+        elif kind == _FLAG or (kind == _FORMULA and body[6] in (1, 2)):
+            is_true, is_error = body[6:8] if kind == _FLAG else (body[8], body[6] == 2)
+            yield row, place, ("#ERROR" if is_error else "TRUE" if is_true else "FALSE", False)
+
+
+def _number(value: float) -> Cell:
+    return repr(value).removesuffix(".0"), False
+
+
+def _texts(parts: list[bytes], start: int, count: int) -> Iterator[str]:
+    """Read texts that may run on from part to part; each new part says anew whether its characters are wide."""
+    data, part_ends = BytesIO(b"".join(parts)), list(accumulate(map(len, parts)))
+    data.seek(start)
+    for _ in range(count):
+        length, flags = unpack("<HB", data.read(3))
+        formatting = 4 * unpack("<H", data.read(2))[0] if flags & 8 else 0
+        phonetics = unpack("<I", data.read(4))[0] if flags & 4 else 0
+        units = b""
+        for part in range(bisect_left(part_ends, data.tell()), len(part_ends)):
+            width = 2 if flags & 1 else 1
+            piece = data.read(min(width * (length - len(units) // 2), part_ends[part] - data.tell()))
+            units += piece if width == 2 else piece.decode("latin-1").encode("utf-16-le")
+            if len(units) == 2 * length:
+                break
+            (flags,) = data.read(1)
+        data.read(formatting + phonetics)
+        yield units.decode("utf-16-le", "replace")

@@ -1,0 +1,118 @@
+"""Old binary workbooks. The files are made up for the tests, record by record from the format's specification."""
+
+import random
+from struct import pack
+
+from hearthline.schema import REQUEST_COLUMNS
+from hearthline.sources.uploads import ALL_FORMATS, open_uploads, request_rows
+from hearthline.sources.xls import xls_cells
+from tests import samples
+from tests.compare import as_dicts, column
+
+
+def record(kind: int, body: bytes = b"") -> bytes:
+    return pack("<HH", kind, len(body)) + body
+
+
+def cell(kind: int, row: int, place: int, value: bytes) -> bytes:
+    return record(kind, pack("<HHH", row, place, 15) + value)
+
+
+def label(row: int, place: int, text: str) -> bytes:
+    return cell(0x0204, row, place, pack("<HB", len(text), 0) + text.encode("latin-1"))
+
+
+def substream(kind: int, *records: bytes) -> bytes:
+    return b"".join([record(0x0809, pack("<HH12x", 0x0600, kind)), *records, record(0x000A)])
+
+
+def xls(cells: list[bytes], shared: bytes = b"") -> bytes:
+    """A small workbook that lists a chart, then the sheet with these cells, then a sheet that is stored before it."""
+    other = substream(0x10, label(0, 0, "other"))
+
+    def overview(size: int) -> bytes:
+        sheets = [(size, 2), (size + len(other), 0), (size, 0)]
+        return substream(0x05, *[record(0x85, pack("<IxBBx", at, kind, 1) + b"S") for at, kind in sheets], shared)
+
+    book = overview(len(overview(0))) + other + substream(0x10, *cells)
+
+    def entry(name: str, start: int, size: int) -> bytes:
+        return pack("<64sH50xiQ", name.encode("utf-16-le"), 2 * len(name) + 2, start, size)
+
+    def table(*successors: int) -> bytes:
+        return pack(f"<{len(successors)}i", *successors).ljust(512, b"\xff")
+
+    # Sector 0 is the table, 1 the directory, 2 the small streams' table; the small streams lie in 10 down to 3.
+    header = bytes.fromhex("d0cf11e0a1b11ae1") + pack("<16x5H6x", 0x3E, 3, 0xFFFE, 9, 6)
+    header += pack("<10i", 0, 1, 1, 0, 4096, 2, 1, -2, 0, 0)
+    directory = entry("Root Entry", 10, 4096) + entry("Notes", -2, 0) + entry("Workbook", 0, len(book)) + bytes(128)
+    sectors = [table(-3, -2, -2, -2, *range(3, 10)), directory, table(*range(1, 64), -2)]
+    sectors += [book[start : start + 512].ljust(512, b"\0") for start in reversed(range(0, 4096, 512))]
+    return b"".join([header.ljust(512, b"\xff"), *sectors])
+
+
+def home_workbook(shared: bytes = b"") -> bytes:
+    rows = [REQUEST_COLUMNS, samples.HOME.values()]
+    return xls([label(row, at, str(value)) for row in (0, 1) for at, value in enumerate(rows[row])], shared)
+
+
+def test_every_kind_of_cell():
+    def formula(place: int, result: bytes) -> bytes:
+        return cell(0x0006, 7, place, result + bytes(8))
+
+    short_numbers = b"".join(pack("<Hi", 15, code) for code in (-7 << 2 | 2, 1234 << 2 | 3, 0x3FF80000, 0x3FF00001))
+    cells = [
+        formula(0, pack("<d", 2.5)),
+        formula(1, bytes(6) + b"\xff\xff") + record(0x04BC, bytes(10)) + record(0x0207, pack("<HB", 2, 0) + b"ab"),
+        formula(2, bytes([1, 0, 1, 0, 0, 0, 255, 255])),
+        formula(3, bytes([3, 0, 0, 0, 0, 0, 255, 255])),
+        substream(0x20, cell(0x0203, 0, 0, pack("<d", 99))),
+        cell(0x0201, 1, 0, b""),
+        record(0x00BD, pack("<HH", 2, 1) + short_numbers + pack("<H", 4)),
+        cell(0x027E, 2, 6, pack("<i", 800 << 2 | 2)),
+        cell(0x0203, 3, 0, pack("<d", 0.1 + 0.2)),
+        cell(0x0205, 3, 1, bytes([0, 0])),
+        cell(0x0205, 3, 2, bytes([7, 1])),
+        label(3, 3, " Café "),
+    ]
+    assert xls_cells(xls(cells)) == [
+        {1: ("-7", False), 2: ("12.34", False), 3: ("1.5", False), 4: ("0.01", False), 6: ("800", False)},
+        {0: (repr(0.1 + 0.2), False), 1: ("FALSE", False), 2: ("#ERROR", False), 3: (" Café ", True)},
+        {0: ("2.5", False), 1: ("ab", True), 2: ("TRUE", False)},
+    ]
+
+
+def test_shared_texts_run_on_between_records():
+    house = "🏠".encode("utf-16-le")
+    parts = [
+        pack("<IIHB", 4, 4, 5, 0) + b"a\xe9",
+        b"\x01" + house[:2],
+        b"\x01" + house[2:],
+        b"\x00z" + pack("<HBHI", 4, 12, 1, 3) + b"bold" + bytes(2),
+        bytes(5) + pack("<HB", 0, 0),
+        pack("<HB", 4, 0) + b"last",
+    ]
+    shared = b"".join(record(0x003C if at else 0x00FC, part) for at, part in enumerate(parts))
+    (row,) = xls_cells(xls([cell(0x00FD, 0, at, pack("<I", at)) for at in range(4)], shared))
+    assert row == {0: ("aé🏠z", True), 1: ("bold", True), 3: ("last", True)}
+
+
+def test_xls_uploads_are_read_on_request_whichever_format_is_inside(spark):
+    renamed = samples.workbook([REQUEST_COLUMNS, list(samples.HOME.values())])
+    contents = [home_workbook(), renamed, home_workbook(record(0x002F, bytes(6))), home_workbook()[:-600], b""]
+    files = samples.frame(spark, "uploads", [samples.upload(at, "old.XLS", file) for at, file in enumerate(contents)])
+    assert set(column(open_uploads(files), "status")) == {"unsupported"}
+    opened = open_uploads(files, ALL_FORMATS).orderBy("upload_id")
+    assert column(opened, "status") == ["ok", "ok", "unreadable", "unreadable", "unreadable"]
+    assert as_dicts(request_rows(opened).select(*REQUEST_COLUMNS)) == [samples.HOME] * 2
+
+
+def test_no_damage_fails_or_hangs_the_job(spark):
+    chance, sound, files = random.Random(0), home_workbook(), []
+    for number in range(3000):
+        damaged = bytearray(sound)
+        for start in chance.choices([8, 512, 1024, 1280, 1536, len(sound) - 512], k=3):
+            damaged[start + chance.randrange(128)] = chance.choice([0, 1, 2, 3, 10, 127, 255])
+        files.append(samples.upload(number, "old.xls", bytes(damaged)))
+    statuses = column(open_uploads(samples.frame(spark, "uploads", files), ["xls"]).select("status"), "status")
+    assert len(statuses) == len(files) and {"ok", "unreadable"} <= set(statuses)
