@@ -16,6 +16,7 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+{_BARE_TEXT}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_BARE_TEXT}'
 _CLOSED_TEXT = rf"\A{_CLOSED_FIELD}(?:(?:,|\r?\n){_CLOSED_FIELD})*+\z"
+_QUOTES_WITHIN_FIELD = r'"(?<=[^,"]")(?<!\A\uFEFF")"*+(?!,|\r?\z)'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -28,6 +29,15 @@ def quotes_are_closed(text: Column) -> Column:
     return text.rlike(_CLOSED_TEXT)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """True if the line opens or closes a multi-line record. Stray quotes within a field, as in 12" tiles, don't."""
+
+    def is_odd(text: Column) -> Column:
+        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+    return is_odd(F.when(line.contains('"'), F.regexp_replace(line, _QUOTES_WITHIN_FIELD, "")).otherwise(""))
+
+
 def split_records(text: Column) -> Column:
     """The records of a text in order, without their endings. Empty lines are not records."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

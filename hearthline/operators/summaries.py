@@ -1,8 +1,9 @@
 """What the market looks like: summaries of silver, and sketches of the feed before it is cleaned."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import utc_month
@@ -10,6 +11,7 @@ from hearthline.functions.features import distance_km
 from hearthline.functions.statistics import pearson, varies
 from hearthline.operators.cleaning import listing_hash
 from hearthline.operators.ordering import exact_medians
+from hearthline.sources.scratch import literal_rows, materialize
 
 # Localities in the market summary, and the attributes that it correlates with price.
 TOP_LOCALITIES = 30
@@ -91,18 +93,21 @@ def unit_price_quartiles(silver: DataFrame) -> DataFrame:
 def tail_percentiles(
     bronze: DataFrame, columns: Sequence[str] = ("price", "area"), per_mille: Sequence[int] = TAIL_PER_MILLE
 ) -> DataFrame:
-    """Estimated percentiles of the columns over valid and invalid rows alike, as a basis for choosing caps."""
-
-    def sketch(name: str) -> Column:
-        estimates = F.percentile_approx(name, [point / 1000 for point in per_mille], TAIL_ACCURACY)
-        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("value_count"), estimates.alias("all"))
-
-    return (
-        bronze.agg(F.array(*map(sketch, columns)).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("*", F.posexplode(F.lit(list(per_mille))).alias("place", "per_mille"))
-        .select("column_name", "per_mille", "value_count", F.get("all", "place").alias("estimate"))
-    )
+    """Estimated percentiles of the columns over valid and invalid rows alike, as a basis for choosing caps.
+
+    Sketches this fine take megabytes each. `approxQuantile` merges them in a tree, where an aggregate would send those
+    of all partitions to one task.
+    """
+    values = materialize(bronze.select(*columns))
+    counts = values.agg(*map(F.count, columns)).first()
+    estimates = values.approxQuantile(list(columns), [point / 1000 for point in per_mille], 1 / TAIL_ACCURACY)
+    rows = [
+        (name, point, count, estimate)
+        for name, count, own in zip(columns, counts, estimates, strict=True)
+        for point, estimate in zip_longest(per_mille, own)
+    ]
+    schema = "column_name string, per_mille int, value_count bigint, estimate double"
+    return literal_rows(bronze.sparkSession, rows, schema)
 
 
 def monthly_distincts(valid_bronze: DataFrame) -> DataFrame:

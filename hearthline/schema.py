@@ -1,7 +1,5 @@
 """Columns and types of the tables that flow through the library, each in table order."""
 
-from collections.abc import Mapping
-
 # One scraped advert.
 LISTING_TYPES = {
     "title": "string",
@@ -84,8 +82,3 @@ NUMERIC_FEATURES = (
     "longitude",
 )
 MODEL_INPUTS = (*NUMERIC_FEATURES, "property_type")
-
-
-def ddl(types: Mapping[str, str]) -> str:
-    """Spell a column-to-type mapping as a schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())

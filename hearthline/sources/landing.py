@@ -57,14 +57,15 @@ class LandingFolder:
         return listed.select(self._name(F.col("uri")).alias("file_path"))
 
     def lines(self, larger_than: int) -> DataFrame:
-        """file_path, position and line for the files above a size, each file read by many tasks.
+        """file_path, block, index and line for the files above a size, each file read by many tasks.
 
-        Lines end at LF. `position` orders the lines of a file.
+        Lines end at LF. A block is the part of a file that one task reads; the unique index orders its lines.
         """
         scan = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
         return scan.where(F.col("_metadata.file_size") > larger_than).select(
             self._name(F.col("_metadata.file_path")).alias("file_path"),
-            F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("index"),
             F.col("value").alias("line"),
         )
 

@@ -77,7 +77,8 @@ def test_random_records_survive_whole_or_split_between_tasks(spark, tmp_path, la
         files.append({"file_path": f"part {number}.csv", "csv_text": text})
         (tmp_path / files[-1]["file_path"]).write_bytes(text.encode())
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, {**small_pieces, "spark.sql.files.openCostInBytes": "0"}):
         rows = listing_rows(read_records(LandingFolder(spark, str(tmp_path)), large_file_bytes))
         assert_same_rows(rows, brute_force.raw_rows(files))
 
@@ -95,6 +96,13 @@ def test_a_huge_field_and_an_unclosed_quote_cost_no_other_record(spark, tmp_path
     assert {row.price: row.title for row in rows.collect()} == {"1": 'a"\n' * 50_000, "2": '"cut off', "3": "last"}
 
 
+@pytest.mark.parametrize("large_file_bytes", [0, 1 << 20])
+def test_a_stray_quote_does_not_disturb_later_multi_line_records(spark, tmp_path, large_file_bytes):
+    (tmp_path / "feed.csv").write_text(f'{samples.BOM}"ti\ntle"\n12" tiles,1\n"a ""b"" c\nd",2\n"e\nf",3\n')
+    rows = listing_rows(read_records(LandingFolder(spark, str(tmp_path)), large_file_bytes))
+    assert {row.price: row.title for row in rows.collect()} == {"1": '12" tiles', "2": 'a "b" c\nd', "3": "e\nf"}
+
+
 def test_lineage_is_the_path_below_the_source_and_one_instant(namespace, tmp_path):
     source = tmp_path / "in box+%20"
     (source / "2024" / "a b").mkdir(parents=True)
