@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from hearthline.sources.scratch import materialize
 
@@ -45,10 +46,18 @@ class Dimension:
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate that bounds the memory taken by rows of texts and fixed-width values."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
-    return F.coalesce(F.sum(row_size), F.lit(0))
+    """An aggregate that bounds the memory taken by rows of texts, fixed-width values and arrays of these."""
+    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema]
+    return F.coalesce(F.sum(sum(sizes)), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    nothing = content = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, element: total + _value_bytes(element, kind.elementType))
+    return F.coalesce(content, nothing) + _BYTES_PER_FIELD
 
 
 def broadcast_threshold(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from hearthline.errors import HearthlineError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,20 @@ def materialize_columnar(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like `materialize_columnar` for the result of large shuffles, whose files Spark then frees at once.
+
+    Otherwise they stay on the executors' disks until a garbage collection, beside those of the next step.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize_columnar(frame.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of parameters or results as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -1,10 +1,10 @@
 """Getting the library's few Python helpers to the executors."""
 
-from pyspark import cloudpickle
+import sys
 
-import hearthline
+from pyspark import cloudpickle
 
 
 def send_code_with_tasks() -> None:
     """Have tasks carry the library functions that they call, so that executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(hearthline)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
