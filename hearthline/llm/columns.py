@@ -36,11 +36,6 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` applied to `value`, which is computed once even if `body` reads it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names; all others stay."""
     holder = spare_name()

@@ -5,21 +5,21 @@ against all others. A document fails if its own histogram is too far from either
 """
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.llm.columns import let, named, text_or_empty
+from hearthline.functions.arrays import let
+from hearthline.llm.columns import named, text_or_empty
 from hearthline.llm.words import WHITE_SPACE, words_of
 from hearthline.operators.dimension import Dimension
 
-# Small or caseless letters and white space are counted by subtraction. These classes follow, and then all the rest.
+# The character classes are word breaks, small or caseless letters, these three, and all the rest.
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r"""[.,;:'"()\-]""")
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
+# Listed one by one, these are matched by a table lookup, several times faster than by their Unicode category.
+_SMALL_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.islower())
 
 
 @dataclass(frozen=True)
@@ -60,16 +60,26 @@ def language_references(
     The columns are language, reference_classes, common_words (ties go to the smaller word) and reference_words, which
     has the counts of those words and then that of all others. Words are compared as they are written.
     """
-    texts = _with_words(documents, text_column, named(language_column).alias("language")).where(F.isnotnull("language"))
-    sums = [F.sum(F.col("classes")[number]) for number in range(_CLASS_COUNT)]
-    totals = texts.groupBy("language").agg(F.array(*sums).alias("reference_classes"), F.sum("n_words").alias("n_words"))
-
-    counts = texts.select("language", F.explode_outer("words").alias("word")).groupBy("language", "word").count()
+    word, count = F.col("word"), F.col("count")
+    counts = (
+        documents.select(named(language_column).alias("language"), F.explode(words_of(text_or_empty(text_column))))
+        .where(F.isnotnull("language"))
+        .groupBy("language", F.col("col").alias("word"))
+        .count()
+    )
+    # Characters are classified once per distinct word.
+    sums = [F.sum(F.col("classes")[number] * count) for number in range(_CLASS_COUNT)]
+    totals = (
+        counts.withColumn("marks", _marks(word))
+        .withColumn("classes", _classes(F.lit(1), F.length(word), F.col("marks")))
+        .groupBy("language")
+        .agg(F.array(*sums).alias("reference_classes"), F.sum(count).alias("n_words"))
+    )
     # Spark keeps only the leading rows of each language in every task before it shuffles them for this window.
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.isnull("word"), F.desc("count"), "word"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(count.desc(), word))
     leaders = (
         counts.withColumn("place", place)
-        .where((F.col("place") <= common_words) & F.isnotnull("word"))
+        .where(F.col("place") <= common_words)
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("leaders"))
     )
@@ -102,19 +112,23 @@ def apply_divergence_rules(
     """
     if references is None:
         references = language_references(documents, text_column, language_column)
-    rows = documents.select(
-        named(id_column).alias("id"), named(language_column).alias("language"), named(text_column).alias("text")
-    )
-    rows = Dimension.of(references, ["language"]).attach_to(rows)
-    words, n_words = F.col("words"), F.col("n_words")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    measured = _with_words(rows, "text", "id", "reference_classes", "common_words", "reference_words").withColumns(
-        {
-            "n_symbols": F.regexp_count("marks", F.lit("[#*$%&|<>]")),
-            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
-            "n_repeat_words": _words_in_repeated_triples(words),
-            "word_counts": _with_rest(_occurrences(words, F.col("common_words")), n_words),
-        }
+    text, words, n_words, marks = map(F.col, ("text", "words", "n_words", "marks"))
+    rows = documents.select(named(id_column), named(language_column), text_or_empty(text_column))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    measured = (
+        Dimension.of(references, ["language"])
+        .attach_to(rows.toDF("id", "language", "text"))
+        .withColumns({"words": words_of(text), "marks": _marks(text)})
+        .withColumns({"n_words": F.size(words).cast("long"), "word_chars": F.length(F.array_join(words, ""))})
+        .transform(_with_repeat_words)
+        .withColumns(
+            {
+                "n_symbols": _characters_in(marks, "[#*$%&|<>]"),
+                "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+                "classes": _classes(n_words, F.col("word_chars"), marks),
+                "word_counts": _with_rest(_occurrences(words, F.col("common_words")), n_words),
+            }
+        )
     )
     compared = measured.withColumns(
         {
@@ -142,19 +156,19 @@ def apply_divergence_rules(
     )
 
 
-def _with_words(documents: DataFrame, text_column: str, *others: Column | str) -> DataFrame:
-    """The other columns, and text, words, n_words, word_chars, marks (all but small letters and spaces) and classes."""
-    text, marks, word_chars = F.col("text"), F.col("marks"), F.col("word_chars")
-    # The few marks are all that the remaining patterns have to read.
-    rare = [F.regexp_count(marks, F.lit(pattern)) for pattern in _RARE_CLASSES]
-    known_classes = F.array(word_chars - F.length(marks), F.length(text) - word_chars, *rare)
-    return (
-        documents.select(text_or_empty(text_column).alias("text"), *others)
-        .withColumn("words", words_of(text))
-        .withColumn("marks", F.regexp_replace(text, rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}]+", ""))
-        .withColumns({"n_words": F.size("words").cast("long"), "word_chars": F.length(F.concat_ws("", "words"))})
-        .withColumn("classes", _with_rest(known_classes, F.length(text)))
-    )
+def _marks(text: Column) -> Column:
+    """The text without white space and small or caseless letters: the little that other patterns have to read."""
+    rest = F.regexp_replace(text, f"[ {_SMALL_LATIN_LETTERS}]+", "")
+    return F.regexp_replace(rest, rf"[{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}]+", "")
+
+
+def _characters_in(text: Column, character_class: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
+
+
+def _classes(words: Column, word_chars: Column, marks: Column) -> Column:
+    known = F.array(words, word_chars - F.length(marks), *[_characters_in(marks, each) for each in _RARE_CLASSES])
+    return _with_rest(known, words + word_chars)
 
 
 def _total(numbers: Column) -> Column:
@@ -176,19 +190,29 @@ def _occurrences(words: Column, wanted: Column) -> Column:
     return let(hits, count_each)
 
 
-def _words_in_repeated_triples(words: Column) -> Column:
-    """Equal triples become neighbours when sorted, so no triple is compared with all others."""
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add n_repeat_words to rows with words and n_words, without comparing each triple of words with all others.
 
-    def triple(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
+    A triple becomes one long, with a hash in the high bits and its place in the low ones. Sorting those makes equal
+    triples neighbours, and neighbours with equal hashes are then compared word by word.
+    """
+    words, n_words, places, ordered = map(F.col, ("words", "n_words", "places", "ordered"))
+
+    def key(at: Column) -> Column:
+        return F.xxhash64(words[at], words[at + 1], words[at + 2]).bitwiseOR(places) - at
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(each: Column, rank: Column) -> Column:
-            neighbours = [F.get(ordered, rank - 1), each, F.get(ordered, rank + 1)]
-            return reduce(operator.or_, (left["words"] == right["words"] for left, right in pairwise(neighbours)))
+    def same_hash(pair: Column) -> Column:
+        return pair["ordered"].bitwiseOR(places) == pair["next"].bitwiseOR(places)
 
-        places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def covered(pair: Column) -> Column:
+        first, second = ((places - pair[name].bitwiseAND(places)).cast("int") for name in ("ordered", "next"))
+        both = F.array(*[at + step for at in (first, second) for step in range(3)])
+        return F.when(F.slice(words, first + 1, 3) == F.slice(words, second + 1, 3), both).otherwise(F.array())
 
-    triples = F.transform(F.sequence(F.lit(0), F.size(words) - 3), triple)
-    return F.when(F.size(words) > 3, let(F.sort_array(triples), covered)).otherwise(0).cast("long")
+    starts = F.when(n_words > 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    twins = F.filter(F.arrays_zip(ordered, F.slice(ordered, 2, F.size(ordered)).alias("next")), same_hash)
+    return (
+        rows.withColumn("places", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
+        .withColumn("ordered", F.sort_array(F.transform(starts, lambda at: F.coalesce(key(at), F.lit(0)))))
+        .withColumn("n_repeat_words", F.size(F.array_distinct(F.flatten(F.transform(twins, covered)))).cast("long"))
+    )

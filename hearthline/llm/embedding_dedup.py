@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.columns import Arrays, let, named, per_partition
+from hearthline.functions.arrays import let
+from hearthline.llm.columns import Arrays, named, per_partition
 from hearthline.llm.components import smallest_reachable, with_component_id
 from hearthline.llm.product_grid import ProductGrid, unit
 from hearthline.llm.tiles import Tiles, compare_in_tiles

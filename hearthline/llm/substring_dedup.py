@@ -18,7 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.columns import Arrays, let, named, per_text, spare_name, text_or_empty, with_fields
+from hearthline.functions.arrays import let
+from hearthline.llm.columns import Arrays, named, per_text, spare_name, text_or_empty, with_fields
 from hearthline.llm.ragged import Ragged, offsets_of, ranges
 from hearthline.llm.window_index import earlier_blocks
 from hearthline.llm.words import Words, scramble, window_hashes, words_of

@@ -16,8 +16,8 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text as an array, which is empty for a null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    """The words of a text as an array, which is empty for a null. Splitting at one character is the quickest way."""
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "), " "), "")
 
 
 def in_word(data: np.ndarray) -> np.ndarray:
