@@ -23,7 +23,7 @@ from hearthline.sources.exports import export_csv, export_folder
 from hearthline.sources.landing import LandingFolder
 from hearthline.sources.listing_files import audit_records
 from hearthline.sources.namespace import Namespace
-from hearthline.sources.uploads import ALL_FORMATS, FILE_FORMATS, uploads_in
+from hearthline.sources.uploads import FILE_FORMATS, uploads_in
 from hearthline.streaming import listings as listing_streams
 from hearthline.streaming import requests as request_streams
 from hearthline.streaming.sources import parquet_stream
@@ -58,7 +58,7 @@ OPTIONS = {
     "--alias": {"default": CHAMPION, "help": "alias of the version to price with"},
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "how much worse a challenger's RMSE may be"},
     "--probe-only": {"action": "store_true", "help": "check predictions on 20 rows instead of all of gold"},
-    "--formats": {"nargs": "+", "choices": ALL_FORMATS, "default": FILE_FORMATS, "help": "file endings to accept"},
+    "--formats": {"nargs": "+", "choices": FILE_FORMATS, "default": FILE_FORMATS, "help": "file endings to accept"},
     "--csv": {"action": "store_true", "help": "export CSV files instead of writing a table"},
     "--every": {"help": "keep running with this interval, such as '1 minute', instead of ending when caught up"},
     "--database": {"required": True, "help": "existing schema in Spark's catalog"},

@@ -19,8 +19,6 @@ from hearthline.sources.landing import LandingFolder
 from hearthline.sources.workbooks import workbook_sheet
 
 FILE_FORMATS = ("csv", "json", "xlsx")
-# Old binary workbooks are read only on request.
-ALL_FORMATS = (*FILE_FORMATS, "xls")
 
 
 def upload_path(upload_id: Column, file_name: Column) -> Column:
@@ -116,8 +114,8 @@ def read_requests(folder: LandingFolder, formats: Collection[str] = FILE_FORMATS
 
 def _sheet_if_format(name: str) -> Column:
     has_format = F.col("file_format") == name
-    if name in ("xlsx", "xls"):
-        return workbook_sheet(F.when(has_format, F.col("file_bytes")), may_be_xls=name == "xls")
+    if name == "xlsx":
+        return workbook_sheet(F.when(has_format, F.col("file_bytes")))
     return F.when(has_format, _sheet_of_text(name))
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hearthline.sources.xls import is_xls, xls_cells
 from hearthline.sources.xlsx import xlsx_cells
 from hearthline.workers import send_code_with_tasks
 
@@ -13,28 +12,24 @@ _CELL = pa.struct({"text": pa.string(), "is_text": pa.bool_()})
 _SHEET = pa.struct({"header": pa.list_(pa.string()), "rows": pa.list_(pa.list_(_CELL))})
 
 
-def workbook_sheet(content: Column, may_be_xls: bool = False) -> Column:
-    """The sheet (see `functions.sheets`) that a workbook lists first; null if the workbook is damaged.
-
-    With `may_be_xls` the content decides between the old and the new format, since new files often keep an old name.
-    """
+def workbook_sheet(content: Column) -> Column:
+    """The sheet (see `functions.sheets`) that a workbook lists first; null if the workbook is damaged."""
 
     def decode(contents: pa.Array) -> pa.Array:
-        sheets = [_first_sheet(file.as_py(), may_be_xls) if file.is_valid else None for file in contents]
+        sheets = [_first_sheet(file.as_py()) if file.is_valid else None for file in contents]
         return pa.array(sheets, _SHEET)
 
     send_code_with_tasks()
     return F.arrow_udf(decode, from_arrow_type(_SHEET))(content)
 
 
-def _first_sheet(content: bytes, may_be_xls: bool) -> dict | None:
-    read_cells = xls_cells if may_be_xls and is_xls(content) else xlsx_cells
+def _first_sheet(content: bytes) -> dict | None:
     try:
-        header, *rows = read_cells(content) or [{}]
+        header, *rows = xlsx_cells(content) or [{}]
     except MemoryError:
         raise
     except Exception:
-        # Damage surfaces as almost any error of zipfile, zlib, struct or the XML parser.
+        # Damage surfaces as almost any error of zipfile, zlib or the XML parser.
         return None
     places = range(max(header, default=-1) + 1)
     return {
