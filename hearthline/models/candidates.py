@@ -103,16 +103,14 @@ class Forest(_Trees):
 class Boosting(_Trees):
     """Gradient boosting on squared error: each tree adds `rate` times its fit to the remaining error.
 
-    Every split and every leaf is fitted on all training rows. `leaf_penalty` is an L2 penalty on the leaves. With
-    `trees_per_pass=1` each split is simply the best one; more trees per pass save most of the passes.
+    Every split is the best one over all training rows, so nothing is left to chance. `leaf_penalty` is an L2 penalty on
+    the leaves.
     """
 
     max_depth = 10
 
     rate: float
     leaf_penalty: float = 0.0
-    trees_per_pass: int = 8
-    seed: int = SEED
     label: str = "price"
 
     def fit(self, split: Split) -> TreeEnsemble:
@@ -122,7 +120,7 @@ class Boosting(_Trees):
     def fit_in_stages(self, split: Split, trees_per_stage: int) -> Iterator[TreeEnsemble]:
         """The model so far, each time that it has so many more trees. A caller who has seen enough saves the rest."""
         rows, grown = split.binned(self.label), []
-        trees = boost(rows, self.trees, self.depth, self.rate, self.leaf_penalty, self.trees_per_pass, self.seed)
+        trees = boost(rows, self.trees, self.depth, self.rate, self.leaf_penalty)
         with closing(trees):
             while stage := list(islice(trees, trees_per_stage)):
                 grown += stage

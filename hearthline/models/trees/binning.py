@@ -15,14 +15,14 @@ from hearthline.models.trees.nodes import MAX_BINS
 from hearthline.sources.scratch import materialize
 from hearthline.workers import send_code_with_tasks
 
-# A few thousand rows: a number that identifies them, their bin codes (rows by features), and their targets.
-Block = tuple[int, np.ndarray, np.ndarray]
+# A few thousand rows: their house ids, their bin codes (rows by features), and their targets.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Bin edges, and guesses at boosted trees, come from at most this many rows, chosen by a hash of their id.
+SAMPLE_ROWS = 100_000
 # Every pass ships a set of histograms from each partition. Below the lower bound that costs more than the
 # partition's rows do; the upper bound keeps a cached partition at a few hundred megabytes.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 4_000, 10_000_000
-# Bin edges are off by at most a quarter of a bin.
-_EDGE_ACCURACY = 4 * MAX_BINS
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class BinnedRows:
     """Cached blocks whose targets are the label less its `mean`. Bin c of a feature ends at its edge c, inclusive."""
 
     blocks: RDD[Block]
+    sample: Block
     encoder: Encoder
     edges: Sequence[np.ndarray]
     count: int
@@ -47,37 +48,42 @@ def bin_rows(listings: DataFrame, count: int, encoder: Encoder, label: str) -> B
     """Cut every feature of these `count` listings at its quantiles, and cache all of them in that form."""
     features = {f"feature_{at}": column for at, column in enumerate(encoder.columns())}
     encoded = _evenly_spread(listings.withColumns(features).select("house_id", label, *features), count)
-    mean, lowest, highest = encoded.agg(F.avg(label), F.min(label), F.max(label)).first()
-    edges = _bin_edges(encoded.select(*features))
+    least_values = F.array(*map(F.min, features))
+    mean, lowest, highest, least = encoded.agg(F.avg(label), F.min(label), F.max(label), least_values).first()
+    sample = _sample(encoded, count)
+    edges = [_bin_edges(sample[name].to_numpy(), value) for name, value in zip(features, least, strict=True)]
+
+    def binned(batch: pa.RecordBatch | pa.Table) -> Block:
+        ids, labels, *values = (column.to_numpy() for column in batch.columns)
+        return ids, np.column_stack(list(map(np.searchsorted, edges, values))).astype(np.uint8), labels - mean
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, *values = (column.to_numpy() for column in batch.columns)
-            codes = np.column_stack(list(map(np.searchsorted, edges, values))).astype(np.uint8)
-            yield pa.record_batch({"id": ids[:1], "codes": [codes.tobytes()], "targets": [(labels - mean).tobytes()]})
+            yield pa.record_batch([[part.tobytes()] for part in binned(batch)], ["ids", "codes", "targets"])
 
     def unpack(row: Row) -> Block:
-        return abs(row.id), np.frombuffer(row.codes, np.uint8).reshape(-1, len(edges)), np.frombuffer(row.targets)
+        codes = np.frombuffer(row.codes, np.uint8).reshape(-1, len(edges))
+        return np.frombuffer(row.ids, np.int64), codes, np.frombuffer(row.targets)
 
     send_code_with_tasks()
-    blocks = encoded.mapInArrow(pack, "id bigint, codes binary, targets binary").rdd.map(unpack)
+    blocks = encoded.mapInArrow(pack, "ids binary, codes binary, targets binary").rdd.map(unpack)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    return BinnedRows(blocks, encoder, edges, count, label, mean, (lowest, highest))
+    return BinnedRows(blocks, binned(sample), encoder, edges, count, label, mean, (lowest, highest))
 
 
 def _evenly_spread(rows: DataFrame, count: int) -> DataFrame:
-    """Equal partitions, since every pass waits for the largest; in a fixed order, which makes a seed repeatable."""
+    """Equal partitions, since every pass waits for the largest."""
     useful = min(math.ceil(count / _MIN_PARTITION_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
-    partitions = max(2, useful, math.ceil(count / _MAX_PARTITION_ROWS))
-    return materialize(rows.repartition(partitions, "house_id").sortWithinPartitions("house_id"))
-
-
-def _bin_edges(features: DataFrame) -> list[np.ndarray]:
-    """The quantiles of each column. They include its least value, so that even a rare indicator can be split on."""
-    shares = ", ".join(f"{step / (MAX_BINS - 1)}D" for step in range(MAX_BINS - 1))
-    quantiles = (
-        features.select(F.posexplode(F.array("*")).alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.percentile_approx("value", F.expr(f"array({shares})"), _EDGE_ACCURACY))
-    )
-    return [np.unique(values) for _, values in sorted(quantiles.collect())]
+    return materialize(rows.repartition(max(2, useful, math.ceil(count / _MAX_PARTITION_ROWS)), "house_id"))
+
+
+def _sample(rows: DataFrame, count: int) -> pa.Table:
+    """The same rows for any layout. The filter spares each task sending a whole sample of its own."""
+    draw = F.xxhash64("house_id", F.lit("sample")) / 2.0**64 + 0.5
+    return rows.where(draw <= 2 * SAMPLE_ROWS / count).orderBy(draw, "house_id").limit(SAMPLE_ROWS).toArrow()
+
+
+def _bin_edges(values: np.ndarray, least: float) -> np.ndarray:
+    """Quantiles below the greatest value, and the least of all rows, so that even a rare indicator can be split on."""
+    quantiles = np.quantile(values, np.arange(1, MAX_BINS - 1) / (MAX_BINS - 1), method="inverted_cdf")
+    return np.unique([least, *quantiles[quantiles < values.max()]])

@@ -1,59 +1,122 @@
-"""Gradient boosting that finishes several trees with every pass over the rows.
+"""Gradient boosting in which every split is the best one on the true remaining error of all rows.
 
-Growing a tree takes one pass per level, so the trees go through the levels as on an assembly line: every pass starts
-a few trees and adds a level to each unfinished one. A tree chooses its splits from the error that the trees before it
-leave as far as they have grown. Trees that start together are kept apart by a random preference among the features.
-A last pass fits their leaves to exactly the error that remains.
+Growing a tree plainly takes one pass over the rows per level. Here its splits are first guessed on a bounded sample,
+and one pass tallies all rows by the guessed nodes (Gehrke et al., "BOAT", 1999). The true splits follow from those
+tallies, from the root down for as long as they agree with the guess; below a wrong guess the next pass goes on. So
+every pass settles at least one level, and the sample decides only how many passes are needed, never what the trees are.
 """
 
 import math
 import operator
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
 from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
-from hearthline.models.trees.nodes import leaves, route, seedling
+from hearthline.models.trees.nodes import children, leaves, route, seedling, unfinished
 
 # A pass first takes the cached errors through the trees that were finished since; this many prompt a new cache.
-_TREES_PER_CACHE = 32
+_TREES_PER_CACHE = 4
 # A lost executor's errors are recomputed from a reliable checkpoint, at most this many caches back.
-_CACHES_PER_CHECKPOINT = 4
+_CACHES_PER_CHECKPOINT = 8
 # No task, and not the application either, adds up the totals of more tasks than this.
 _FAN_IN = 16
+# The most that the histograms of one pass take in a task.
+_PASS_BYTES = 16 << 20
 
+_ROOT = np.array([1])
 
-def boost(
-    rows: BinnedRows, trees: int, depth: int, rate: float, leaf_penalty: float, trees_per_pass: int, seed: int
-) -> Iterator[np.ndarray]:
-    """Yield the trees as they are finished. The model is the mean label plus `rate` times each tree's leaf value."""
-    widths, chance = rows.widths, np.random.default_rng(seed)
-    tiers = max(1, math.ceil(math.log(rows.blocks.getNumPartitions(), _FAN_IN)))
-
-    def started_before(step: int) -> int:
-        return min(max(step * trees_per_pass, 0), trees)
 
-    def add_level(tree: np.ndarray, histograms: Histograms) -> np.ndarray:
-        preferences = chance.uniform(1 / trees_per_pass, 1, (len(histograms.nodes), len(widths)))
-        return histograms.split(tree, leaf_penalty, preferences)
+def boost(rows: BinnedRows, trees: int, depth: int, rate: float, leaf_penalty: float) -> Iterator[np.ndarray]:
+    """Yield the trees as they are finished. The model is the mean label plus `rate` times each tree's leaf value.
 
-    line = [seedling(rows.count)] * trees
+    While guesses prove right down to their leaf values, as on small tables, a pass checks several trees in a row.
+    """
+    grower, sample = _Grower(rows.count, rows.widths, depth, rate, leaf_penalty), rows.sample
+    tiers = max(1, math.ceil(math.log(rows.blocks.getNumPartitions(), _FAN_IN)))
+    most_ahead = max(1, _PASS_BYTES // Histograms.empty(np.ones(1 << depth - 1), rows.widths).tallies.nbytes)
+    tree, open_nodes, ahead = seedling(rows.count), _ROOT, 1
     with closing(_RemainingErrors(rows.blocks, rate)) as errors:
-        for step in range(math.ceil(trees / trees_per_pass) + depth):
-            full_grown = line[started_before(step - depth) : started_before(step - depth + 1)]
-            growing = slice(started_before(step - depth + 1), started_before(step + 1))
-            totals = errors.blocks().mapPartitions(partial(_tally, full_grown, line[growing], rate, widths))
-            leaf_totals, *histograms = totals.treeReduce(_add, tiers)
-            line[growing] = map(add_level, line[growing], histograms)
-            finished = leaf_totals.fit(full_grown, rate, leaf_penalty)
+        while trees:
+            guesses = list(islice(grower.guesses(tree, open_nodes, sample), min(ahead, most_ahead, trees)))
+            tallies = errors.blocks().mapPartitions(partial(grower.tally, guesses)).treeReduce(_add, tiers)
+            finished, ahead = [], 1
+            for guess, histograms in zip(guesses, tallies, strict=True):
+                tree, open_nodes = grower.settle(tree, open_nodes, guess, histograms)
+                if len(open_nodes):
+                    break
+                finished.append(tree)
+                tree, open_nodes = seedling(rows.count), _ROOT
+                if not _same_predictions(finished[-1], guess):
+                    break
+                ahead += 2
             errors.subtract(finished)
+            sample, trees = _subtract(finished, rate, sample), trees - len(finished)
             yield from finished
 
 
+@dataclass(frozen=True)
+class _Grower:
+    """A tree under way comes with its open nodes: the leaves whose split is not yet known."""
+
+    count: int
+    widths: np.ndarray
+    depth: int
+    rate: float
+    leaf_penalty: float
+
+    def guesses(self, tree: np.ndarray, open_nodes: np.ndarray, sample: Block) -> Iterator[np.ndarray]:
+        """The tree as the sample would finish it, and then the trees that the sample would add."""
+        _, codes, errors = sample
+        while True:
+            at = route(tree, codes)
+            nodes = open_nodes[np.isin(open_nodes, at)]
+            while len(nodes):
+                histograms = Histograms.empty(nodes, self.widths)
+                histograms.add_rows(at, codes, errors)
+                tree = histograms.split(tree, self.leaf_penalty)
+                at, nodes = route(tree, codes, at), unfinished(tree, children(tree, nodes), self.depth)
+            yield tree
+            errors = errors - (self.rate * tree["value"]).take(at)
+            tree, open_nodes = seedling(self.count), _ROOT
+
+    def tally(self, guesses: Sequence[np.ndarray], blocks: Iterable[Block]) -> Iterator[list[Histograms]]:
+        """One partition's histograms for the lowest nodes of each guess that could be split."""
+        lowest = [np.arange(len(guess)) >> (np.arange(len(guess)) >> self.depth) for guess in guesses]
+        totals = [Histograms.empty(np.unique(own[leaves(guess)]), self.widths) for guess, own in zip(guesses, lowest)]
+        for _, codes, errors in blocks:
+            for guess, own, histograms in zip(guesses, lowest, totals, strict=True):
+                at = route(guess, codes)
+                histograms.add_rows(own.take(at), codes, errors)
+                errors = errors - (self.rate * guess["value"]).take(at)
+        yield totals
+
+    def settle(
+        self, tree: np.ndarray, open_nodes: np.ndarray, guess: np.ndarray, histograms: Histograms
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tree with every true split that the tallies of this guess reveal, and the nodes that remain open."""
+        still_open = [open_nodes[:0]]
+        for level in range(self.depth):
+            if len(nodes := open_nodes[open_nodes >> level == 1]):
+                tree = histograms.rolled_up(nodes).split(tree, self.leaf_penalty)
+                as_guessed = tree[["feature", "cut"]][nodes] == guess[["feature", "cut"]][nodes]
+                open_nodes = np.append(open_nodes, unfinished(tree, children(tree, nodes[as_guessed]), self.depth))
+                still_open.append(unfinished(tree, children(tree, nodes[~as_guessed]), self.depth))
+        return tree, np.concatenate(still_open)
+
+
+def _same_predictions(tree: np.ndarray, guess: np.ndarray) -> bool:
+    """Whether the two differ by nothing but the order in which their rows were added up."""
+    same_splits = np.array_equal(tree[["feature", "cut"]], guess[["feature", "cut"]])
+    return same_splits and np.abs(tree["value"] - guess["value"]).max() <= 1e-11 * np.abs(tree["value"]).max()
+
+
 class _RemainingErrors:
     """The blocks, with the errors that the finished trees leave as their targets. The given blocks stay cached."""
 
@@ -83,64 +146,11 @@ class _RemainingErrors:
                 cache.unpersist()
 
 
-class _LeafTotals:
-    """For the leaves of a few trees, numbered consecutively: their error, and the rows that any two of them share.
-
-    The shared rows tell how much of a leaf's error the trees just before it take away. So these trees can be fitted
-    one after the other without a pass in between.
-    """
-
-    def __init__(self, trees: Sequence[np.ndarray]):
-        self._leaves = list(map(leaves, trees))
-        self._starts = np.cumsum([0, *map(len, self._leaves)])
-        self._errors, self._shared_rows = np.zeros(self._starts[-1]), np.zeros((self._starts[-1],) * 2)
-
-    def add_rows(self, reached: Sequence[np.ndarray], errors: np.ndarray) -> None:
-        """Count rows by the node that they reach in each of the trees."""
-        size, numbers = len(self._errors), []
-        for start, nodes, at in zip(self._starts, self._leaves, reached, strict=False):
-            number_of_node = start + nodes.searchsorted(np.arange(nodes[-1] + 1))
-            numbers.append(number_of_node.take(at))
-            self._errors += np.bincount(numbers[-1], errors, size)
-            for earlier in numbers:
-                np.add.at(self._shared_rows.ravel(), numbers[-1] * size + earlier, 1.0)
-
-    def __iadd__(self, other: "_LeafTotals") -> "_LeafTotals":
-        self._errors += other._errors
-        self._shared_rows += other._shared_rows
-        return self
-
-    def fit(self, trees: Sequence[np.ndarray], rate: float, penalty: float) -> list[np.ndarray]:
-        """The trees, each with the leaf values that fit what the ones before it leave."""
-        fitted, values = [tree.copy() for tree in trees], np.zeros(len(self._errors))
-        for start, nodes, tree in zip(self._starts, self._leaves, fitted, strict=False):
-            own = start + np.arange(len(nodes))
-            remaining = self._errors[own] - rate * (self._shared_rows[own] * values).sum(axis=1)
-            tree["value"][nodes] = values[own] = remaining / (self._shared_rows[own, own] + penalty)
-        return fitted
-
-
 def _subtract(trees: Sequence[np.ndarray], rate: float, block: Block) -> Block:
-    identifier, codes, errors = block
+    ids, codes, errors = block
     for tree in trees:
         errors = errors - (rate * tree["value"]).take(route(tree, codes))
-    return identifier, codes, errors
-
-
-def _tally(
-    full_grown: list[np.ndarray], growing: list[np.ndarray], rate: float, widths: np.ndarray, blocks: Iterable[Block]
-) -> Iterator[list]:
-    """One partition's totals: those for the leaves of the full-grown trees, then each growing tree's histograms."""
-    leaf_totals, histograms = _LeafTotals(full_grown), [Histograms.empty(leaves(tree), widths) for tree in growing]
-    for _, codes, errors in blocks:
-        reached = [route(tree, codes) for tree in full_grown]
-        leaf_totals.add_rows(reached, errors)
-        errors = errors - rate * sum(tree["value"].take(at) for tree, at in zip(full_grown, reached, strict=True))
-        for tree, own in zip(growing, histograms, strict=True):
-            at = route(tree, codes)
-            own.add_rows(at, codes, errors)
-            errors = errors - (rate * tree["value"]).take(at)
-    yield [leaf_totals, *histograms]
+    return ids, codes, errors
 
 
 def _add(these: list, those: list) -> list:

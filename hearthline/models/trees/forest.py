@@ -1,8 +1,9 @@
 """A random forest, grown in the two phases of PLANET (Panda et al., VLDB 2009).
 
 Large nodes are split level by level from histograms that all partitions add up, for many trees in the same pass.
-Once a node's counted rows are few enough, they are shuffled to one task, which grows the rest of that branch. Both
-phases try every cut of every feature on all of the node's rows, so the trees don't depend on where the line is drawn.
+Once a node's rows fit one task, and are fewer bytes than the histograms of its remaining levels would be, they are
+shuffled to a task that grows the rest of that branch. Both phases try every cut of every feature on all of the node's
+rows, so the trees don't depend on where the line is drawn.
 """
 
 import math
@@ -15,13 +16,18 @@ from pyspark import RDD
 
 from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
-from hearthline.models.trees.nodes import leaves, resized, route, seedling
+from hearthline.models.trees.nodes import children, leaves, resized, route, seedling, unfinished
 
 # The most rows that a node may have when a task takes it over: about 30 MB, and never a large share of all rows.
 MAX_BRANCH_ROWS, MAX_BRANCH_SHARE = 1_000_000, 0.2
 # What one pass may take on: the histograms that a task holds, and the rows per core that are shuffled.
 _PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 
+# A filled bin travels as its number and a complex tally; a row as its codes, its number of draws and its target.
+_BIN_BYTES, _ROW_BYTES_BESIDE_CODES = 20, 9
+# The chance that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
+_POISSON_STEPS = np.cumsum([1 / math.e / math.factorial(draws) for draws in range(12)])
+
 # Bin codes, how often each row was drawn, and targets.
 Resample = tuple[np.ndarray, np.ndarray, np.ndarray]
 # The number of a tree, the numbers of some of its nodes, and their new records.
@@ -41,12 +47,20 @@ def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows
         growth.cleanShuffleDependencies()
 
     nodes_per_pass = _PASS_BYTES / Histograms.empty(np.ones(1), rows.widths).tallies.nbytes
+    branches = [np.empty(0, int)] * trees
     for level in range(depth):
-        large = [_large_nodes(tree, level, branch_rows) for tree in forest]
-        for numbers in _passes(list(map(len, large)), nodes_per_pass):
-            graft(_split_by_histograms(rows, _pick(forest, numbers), _pick(large, numbers), seed))
-
-    bundles = [_bundle_numbers(tree, depth, branch_rows) for tree in forest]
+        searched = []
+        for number, tree in enumerate(forest):
+            nodes = unfinished(tree, leaves(tree), depth)
+            nodes = nodes[nodes >= 1 << level]
+            sizes = tree["rows"][nodes]
+            handed_over = (sizes <= branch_rows) & _rows_are_smaller(rows, sizes, depth - level)
+            branches[number] = np.append(branches[number], nodes[handed_over])
+            searched.append(nodes[~handed_over])
+        for numbers in _passes(list(map(len, searched)), nodes_per_pass):
+            graft(_split_by_histograms(rows, _pick(forest, numbers), _pick(searched, numbers), seed))
+
+    bundles = [_bundle_numbers(tree, nodes, branch_rows) for tree, nodes in zip(forest, branches, strict=True)]
     rows_per_pass = _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism
     for numbers in _passes(list(map(_bundled_rows, forest, bundles)), rows_per_pass):
         graft(_grow_branches(rows, _pick(forest, numbers), _pick(bundles, numbers), depth, seed))
@@ -54,11 +68,35 @@ def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows
 
 
 def resample(block: Block, seed: int, tree: int) -> Resample:
-    """Draw as many rows as the block has, with replacement. Every pass and every retry of a task draws the same."""
-    identifier, codes, targets = block
-    draws = np.bincount(np.random.default_rng([seed, tree, identifier]).integers(len(codes), size=len(codes)))
+    """The rows that a tree draws, each a Poisson number of times that only its id, the tree and the seed decide."""
+    ids, codes, targets = block
+    mixed = ids.view(np.uint64)
+    for multiplier in np.random.default_rng([seed, tree]).integers(1 << 64, size=2, dtype=np.uint64) | 1:
+        mixed = (mixed ^ mixed >> 32) * multiplier
+    chances = (mixed >> 32).astype(np.uint32)
+    draws = sum((chances > step).view(np.uint8) for step in (_POISSON_STEPS * 2**32).astype(np.uint32))
     drawn = np.flatnonzero(draws > 0)
-    return codes.take(drawn, axis=0), draws.take(drawn).astype(np.uint8), targets.take(drawn)
+    return codes.take(drawn, axis=0), draws.take(drawn), targets.take(drawn)
+
+
+def _rows_are_smaller(rows: BinnedRows, sizes: np.ndarray, levels_left: int) -> np.ndarray:
+    """For nodes with so many draws: whether sending their rows once beats sending filled bins for every level left."""
+    distinct = sizes * (1 - _POISSON_STEPS[0])
+    row_bytes = _packed(np.zeros((1, len(rows.widths)), np.uint8), rows.widths).size + _ROW_BYTES_BESIDE_CODES
+    bins = np.outer(rows.blocks.getNumPartitions() << np.arange(levels_left), rows.widths).ravel()
+    return distinct * row_bytes < np.minimum.outer(distinct, bins).sum(axis=1) * _BIN_BYTES
+
+
+def _packed(codes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The codes with the features of two bins, such as indicators, eight to a byte."""
+    return np.hstack([codes[:, widths > 2], np.packbits(codes[:, widths <= 2], axis=1)])
+
+
+def _unpacked(packed: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    codes, wide = np.empty((len(packed), len(widths)), np.uint8), np.count_nonzero(widths > 2)
+    codes[:, widths > 2] = packed[:, :wide]
+    codes[:, widths <= 2] = np.unpackbits(packed[:, wide:], axis=1, count=len(widths) - wide)
+    return codes
 
 
 def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: int) -> RDD[Growth]:
@@ -70,13 +108,15 @@ def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: i
         for block in blocks:
             for number, tree in trees.items():
                 codes, draws, targets = resample(block, seed, number)
-                totals[number].add_rows(route(tree, codes), codes, targets, draws)
-        return (((number, node), own) for number in trees for node, own in totals[number].by_node())
+                if len(codes):
+                    totals[number].add_rows(route(tree, codes), codes, targets, draws)
+        for number in trees:
+            yield from (((number, node), own) for node, own in totals[number].by_node() if own.tallies.any())
 
     def search(total: tuple[tuple[int, int], Histograms]) -> Growth:
         (number, _), histograms = total
         tree = histograms.split(trees[number])
-        changed = np.concatenate([histograms.nodes, _children(tree, histograms.nodes)])
+        changed = np.concatenate([histograms.nodes, children(tree, histograms.nodes)])
         return number, changed, tree[changed]
 
     tasks = min(sum(map(len, nodes.values())), rows.blocks.getNumPartitions())
@@ -89,8 +129,8 @@ def _grow_branches(rows: BinnedRows, trees: ByTree, bundles: ByTree, depth: int,
 
     def scatter(block: Block) -> Iterator[tuple[tuple[int, int], Resample]]:
         for number, tree in trees.items():
-            drawn = resample(block, seed, number)
-            bundle_of_row = bundles[number].take(route(tree, drawn[0]))
+            codes, draws, targets = resample(block, seed, number)
+            drawn, bundle_of_row = (_packed(codes, widths), draws, targets), bundles[number].take(route(tree, codes))
             pieces = np.split(bundle_of_row.argsort(kind="stable"), np.bincount(bundle_of_row).cumsum())
             for bundle, piece in enumerate(pieces):
                 if bundle and len(piece):
@@ -98,14 +138,15 @@ def _grow_branches(rows: BinnedRows, trees: ByTree, bundles: ByTree, depth: int,
 
     def finish(bundle: tuple[tuple[int, int], Iterable[Resample]]) -> Growth:
         (number, _), pieces = bundle
-        codes, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
+        packed, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
+        codes = _unpacked(packed, widths)
         tree, at = trees[number], route(trees[number], codes)
         levels = [np.flatnonzero(np.bincount(at))]
-        while len(nodes := _unfinished(tree, levels[-1], depth)):
+        while len(nodes := unfinished(tree, levels[-1], depth)):
             histograms = Histograms.empty(nodes, widths)
             histograms.add_rows(at, codes, targets, draws)
             tree = histograms.split(tree)
-            levels.append(_children(tree, nodes))
+            levels.append(children(tree, nodes))
             at = route(tree, codes, at)
         changed = np.concatenate(levels)
         return number, changed, tree[changed]
@@ -115,26 +156,10 @@ def _grow_branches(rows: BinnedRows, trees: ByTree, bundles: ByTree, depth: int,
     return rows.blocks.flatMap(scatter).groupByKey(tasks).map(finish)
 
 
-def _large_nodes(tree: np.ndarray, level: int, branch_rows: int) -> np.ndarray:
-    nodes = leaves(tree)
-    return nodes[(nodes >= 1 << level) & (tree["rows"][nodes] > branch_rows)]
-
-
-def _unfinished(tree: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
-    return nodes[(nodes < 1 << depth) & (tree["rows"][nodes] > 1)]
-
-
-def _children(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    parents = nodes[tree["gain"][nodes] > 0]
-    return np.concatenate([2 * parents, 2 * parents + 1])
-
-
-def _bundle_numbers(tree: np.ndarray, depth: int, branch_rows: int) -> np.ndarray:
-    """Pack a tree's small, unfinished leaves into bundles of less than twice `branch_rows`; 0 for its other nodes."""
-    nodes = _unfinished(tree, leaves(tree), depth)
-    small = nodes[tree["rows"][nodes] <= branch_rows]
+def _bundle_numbers(tree: np.ndarray, nodes: np.ndarray, branch_rows: int) -> np.ndarray:
+    """Pack these leaves of a tree into bundles of less than twice `branch_rows`; 0 for its other nodes."""
     bundles = np.zeros(len(tree), np.uint16)
-    bundles[small] = np.ceil(tree["rows"][small].cumsum() / branch_rows)
+    bundles[nodes] = np.ceil(tree["rows"][nodes].cumsum() / branch_rows)
     return bundles
 
 

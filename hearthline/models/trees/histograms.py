@@ -45,6 +45,13 @@ class Histograms:
         for line, node in enumerate(self.nodes.tolist()):
             yield node, replace(self, nodes=self.nodes[line : line + 1], tallies=self.tallies[line : line + 1])
 
+    def rolled_up(self, ancestors: np.ndarray) -> "Histograms":
+        """The histograms of some nodes of one level, each the sum over those of these nodes at or below it."""
+        levels_apart = np.frexp(self.nodes)[1] - int(ancestors[0]).bit_length()
+        ancestor_of_line = np.where(levels_apart >= 0, self.nodes >> levels_apart.clip(0), 0)
+        tallies = [self.tallies[ancestor_of_line == ancestor].sum(axis=0) for ancestor in ancestors]
+        return Histograms(ancestors, self.widths, np.array(tallies))
+
     def __iadd__(self, other: "Histograms") -> "Histograms":
         self.tallies += other.tallies
         return self
@@ -59,11 +66,11 @@ class Histograms:
         self.tallies = self.empty(self.nodes, self.widths).tallies
         self.tallies.put(filled, tallies)
 
-    def split(self, tree: np.ndarray, penalty: float = 0.0, preferences: np.ndarray | None = None) -> np.ndarray:
+    def split(self, tree: np.ndarray, penalty: float = 0.0) -> np.ndarray:
         """The tree with each of these nodes fitted to its rows, and split if any cut lowers the squared error.
 
         A node's value is its mean target, drawn toward 0 as if it had `penalty` more rows with the target 0. The cut
-        with the greatest gain wins, after gains are multiplied by any `preferences` (nodes by features).
+        with the greatest gain wins.
         """
 
         def value(tally: np.ndarray) -> np.ndarray:
@@ -76,7 +83,7 @@ class Histograms:
         line, feature, cut, left = self._cuts(whole)
         right = whole.take(line) - left
         gain = np.where(right.real > 0, score(left) + score(right) - score(whole).take(line), 0)
-        best = _first_highest(gain if preferences is None else gain * preferences[line, feature], line, score(whole))
+        best = _first_highest(gain, line, score(whole))
 
         parents = self.nodes[line[best]]
         tree = resized(tree, 2 * parents.max(initial=0) + 2)

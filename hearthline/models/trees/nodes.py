@@ -32,6 +32,17 @@ def leaves(tree: np.ndarray) -> np.ndarray:
     return np.flatnonzero((tree["rows"] > 0) & (tree["feature"] == LEAF))
 
 
+def children(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The children of those of the nodes that are split."""
+    parents = nodes[tree["feature"][nodes] != LEAF]
+    return np.concatenate([2 * parents, 2 * parents + 1])
+
+
+def unfinished(tree: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
+    """Those of the nodes that may still be split."""
+    return nodes[(nodes < 1 << depth) & (tree["rows"][nodes] > 1)]
+
+
 def descend(features: np.ndarray, limits: np.ndarray, matrix: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
     """The leaf that each row of the matrix reaches; or, given the node it is `at`, the next node on its way.
 

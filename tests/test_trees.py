@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.models.candidates import Boosting, Forest, Split
-from hearthline.models.trees import boosting, forest
+from hearthline.models.trees import binning, boosting, forest
 from hearthline.models.trees.nodes import LEAF, route
 from hearthline.queries import inputs
 from tests import samples
@@ -58,16 +58,50 @@ def test_each_forest_tree_is_the_greedy_tree_of_its_resample(split, monkeypatch,
     trees, blocks = forest.grow_forest(rows, 2, 4, seed=7, branch_rows=branch_rows), rows.blocks.collect()
     for number, tree in enumerate(trees):
         codes, draws, targets = map(np.concatenate, zip(*[forest.resample(block, 7, number) for block in blocks]))
-        assert draws.sum() == split.train_rows and 0.55 < len(draws) / split.train_rows < 0.7
+        assert int(draws.sum()) == pytest.approx(split.train_rows, abs=4 * split.train_rows**0.5)
+        assert 0.55 < len(draws) / split.train_rows < 0.7
         codes, targets = codes.repeat(draws, axis=0), targets.repeat(draws)
         np.testing.assert_allclose(tree["value"][route(tree, codes)], greedy_fit(codes, targets, 4), atol=1e-3)
 
 
+def test_a_seed_fixes_the_forest_for_any_batch_size_and_partition_count(spark, medium_dir, monkeypatch):
+    listings, predictions, layouts = inputs.featured_listings(spark, medium_dir)[0], [], set()
+    monkeypatch.setattr(binning, "SAMPLE_ROWS", 2_000)
+    for batch_rows, partition_rows in ((10_000, 10_000), (333, 10_000), (10_000, 1_500)):
+        monkeypatch.setattr(binning, "_MAX_PARTITION_ROWS", partition_rows)
+        batches = settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        with batches, Split.of(listings) as split:
+            model, blocks = Forest(trees=20, depth=12).fit(split), split.binned("price").blocks
+            layouts.add((blocks.getNumPartitions(), blocks.count()))
+        predictions.append(column(listings.select("house_id", model.price().alias("p")).orderBy("house_id"), "p"))
+    assert len(layouts) == 3
+    np.testing.assert_allclose(predictions[1:], predictions[:1] * 2, rtol=1e-9)
+
+
+def test_a_large_node_near_the_last_level_sends_histograms_instead_of_rows(split):
+    rows, sizes = split.binned("price"), np.array([100.0, 900_000.0])
+    assert list(forest._rows_are_smaller(rows, sizes, levels_left=1)) == [True, False]
+    assert list(forest._rows_are_smaller(rows, sizes, levels_left=10)) == [True, True]
+
+
+@pytest.mark.parametrize("sample_rows", [1, 300, None], ids=["useless sample", "partial sample", "whole sample"])
+def test_boosted_trees_equal_a_sequential_greedy_fit_whatever_the_sample(split, sample_rows):
+    rows = split.binned("price")
+    _, codes, errors = map(np.concatenate, zip(*rows.blocks.collect()))
+    guessing = replace(rows, sample=tuple(part[:sample_rows] for part in rows.sample))
+    trees = list(boosting.boost(guessing, trees=20, depth=3, rate=0.2, leaf_penalty=0))
+    assert len(trees) == 20
+    for tree in trees:
+        fit = greedy_fit(codes, errors, 3)
+        np.testing.assert_allclose(tree["value"][route(tree, codes)], fit, atol=1e-3)
+        errors = errors - 0.2 * fit
+
+
 def test_a_single_boosted_tree_is_the_greedy_tree(spark, tmp_path):
     # Fewer listings than bins, so that binning loses no cut.
     listings = [*samples.market(200), samples.listing(property_type="Studio Apartment", price="400000000")]
     split = Split.of(inputs.featured_listings(spark, samples.write_tables(tmp_path, listings=listings))[0])
-    model = Boosting(trees=1, depth=3, rate=1.0, trees_per_pass=1).fit(split)
+    model = Boosting(trees=1, depth=3, rate=1.0).fit(split)
     predictions = column(split.train.select(model.price().alias("prediction")), "prediction")
     np.testing.assert_allclose(predictions, greedy_fit(*as_arrays(split), 3))
 
@@ -75,11 +109,11 @@ def test_a_single_boosted_tree_is_the_greedy_tree(spark, tmp_path):
 @pytest.mark.parametrize(
     "candidate",
     [
-        Boosting(trees=3, depth=2, rate=0.05, trees_per_pass=1),
+        Boosting(trees=3, depth=2, rate=0.05),
         Boosting(trees=21, depth=5, rate=0.3, leaf_penalty=1.0),
-        Boosting(trees=170, depth=2, rate=0.05, trees_per_pass=16),
+        Boosting(trees=170, depth=2, rate=0.05),
     ],
-    ids=["one by one", "penalised", "past a checkpoint"],
+    ids=["few", "penalised", "past a checkpoint"],
 )
 def test_each_boosted_tree_adds_the_rate_times_its_fit_to_the_remaining_error(spark, split, candidate):
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
@@ -100,11 +134,11 @@ def test_each_boosted_tree_adds_the_rate_times_its_fit_to_the_remaining_error(sp
 
 
 def test_boosting_gives_the_same_trees_from_many_partitions_that_lose_their_caches(spark, split, monkeypatch):
-    rows, options = split.binned("price"), {"depth": 3, "rate": 0.1, "leaf_penalty": 0, "trees_per_pass": 4, "seed": 1}
+    rows, options = split.binned("price"), {"depth": 3, "rate": 0.1, "leaf_penalty": 0}
     undisturbed = list(boosting.boost(rows, trees=24, **options))
 
     monkeypatch.setattr(boosting, "_FAN_IN", 3)
-    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 4)
+    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
     scattered = replace(rows, blocks=spark.sparkContext.parallelize(rows.blocks.collect(), 8))
     for tree, expected in zip(boosting.boost(scattered, trees=24, **options), undisturbed, strict=True):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
