@@ -13,16 +13,17 @@ from hearthline.models.candidates import CANDIDATES
 from hearthline.operators.registry import CHAMPION, TOLERANCE, leaderboard
 from hearthline.operators.requests import drop_retries, price_forms
 from hearthline.plans import incremental, promotion, refresh, scoring
-from hearthline.plans.price_job import run_price_job
-from hearthline.plans.registry import LIVE_MODEL, Registry
+from hearthline.plans.price_job import GATE, REGISTER, TRAIN, run_price_job
+from hearthline.plans.registry import Registry
 from hearthline.plans.training import DEFAULT_EXPERIMENT, train
 from hearthline.queries import layers, market, monitoring, quality, registry, serving, streams, training, uploads
+from hearthline.schema import REQUEST_COLUMNS
 from hearthline.session import build_session
-from hearthline.sources.catalog import expose
 from hearthline.sources.exports import export_csv, export_folder
 from hearthline.sources.landing import LandingFolder
 from hearthline.sources.listing_files import audit_records
 from hearthline.sources.namespace import Namespace
+from hearthline.sources.scratch import literal_rows
 from hearthline.sources.uploads import FILE_FORMATS, uploads_in
 from hearthline.streaming import listings as listing_streams
 from hearthline.streaming import requests as request_streams
@@ -54,14 +55,16 @@ OPTIONS = {
     "--infer-types": {"action": "store_true", "help": "infer the raw table's types instead of keeping text"},
     "--families": {"nargs": "+", "choices": CANDIDATES, "default": list(CANDIDATES), "help": "candidates to train"},
     "--experiment": {"default": DEFAULT_EXPERIMENT, "help": "runs of one experiment compete with each other"},
-    "--model-name": {"default": LIVE_MODEL, "help": "name in the registry"},
+    "--model-name": {"help": "name in the registry; by default the namespace's name and '.price_model'"},
     "--alias": {"default": CHAMPION, "help": "alias of the version to price with"},
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "how much worse a challenger's RMSE may be"},
     "--probe-only": {"action": "store_true", "help": "check predictions on 20 rows instead of all of gold"},
     "--formats": {"nargs": "+", "choices": FILE_FORMATS, "default": FILE_FORMATS, "help": "file endings to accept"},
     "--csv": {"action": "store_true", "help": "export CSV files instead of writing a table"},
     "--every": {"help": "keep running with this interval, such as '1 minute', instead of ending when caught up"},
-    "--database": {"required": True, "help": "existing schema in Spark's catalog"},
+    "--database": {"help": "existing schema or catalog.schema in which all tables are kept current by name"},
+    "--until": {"choices": (TRAIN, REGISTER, GATE), "default": GATE, "help": "last task to run"},
+    **{f"--{name}": {"help": "one of the home's values; by default the form's"} for name in REQUEST_COLUMNS},
     "--output": {"help": "new Parquet folder for the result"},
     "table": {"help": "table of the namespace"},
     "kept_table": {"choices": [tables.RAW, *LISTING_STREAMS, *REQUEST_STREAMS], "help": "table to keep current"},
@@ -77,7 +80,7 @@ class Commands:
 
     @property
     def namespace(self) -> Namespace:
-        return Namespace(self.spark, self.options.namespace)
+        return Namespace(self.spark, self.options.namespace, database=self.options.database)
 
     @property
     def source(self) -> LandingFolder:
@@ -89,8 +92,9 @@ class Commands:
         """The whole job, from CSV files (or the stored raw table) to a gated champion."""
         given = self.options
         source = self.source if given.source else None
-        job = run_price_job(self.namespace, source, given.experiment, given.tolerance, given.model_name, given.job_id)
-        return job.by_family()
+        settings = given.experiment, given.tolerance, given.model_name, given.job_id
+        job = run_price_job(self.namespace, source, *settings, until=given.until)
+        return job.by_family() if given.until == GATE else job.runs
 
     def refresh(self) -> DataFrame:
         """Rebuild the layers and the market summaries."""
@@ -150,6 +154,13 @@ class Commands:
         priced = price_forms(requests, refresh.current_lookup(namespace), model)
         return namespace.overwrite(tables.FORM_PREDICTIONS, priced)
 
+    def price_home(self) -> DataFrame:
+        """Price one home from its values, as the form does."""
+        given = self.options
+        values = {name: getattr(given, name) for name in REQUEST_COLUMNS}
+        answer = scoring.price_home(self.namespace, given.model_name, given.alias, **values)
+        return literal_rows(self.spark, [answer], scoring.HOME_PRICE_SCHEMA)
+
     def score_uploads(self) -> DataFrame:
         """Price a folder of CSV, JSON and workbook files, writing one CSV file for each."""
         namespace, given = self.namespace, self.options
@@ -178,8 +189,10 @@ class Commands:
         return self.namespace.compact(self.options.table)
 
     def expose(self) -> DataFrame:
-        """Make a table readable by name in Spark SQL."""
-        return expose(self.namespace, self.options.table, self.options.database)
+        """Make a table that was written without --database readable by name in Spark SQL."""
+        if not self.options.database:
+            raise HearthlineError("this command needs --database")
+        return self.namespace.publish(self.options.table, self.namespace.snapshot(self.options.table))
 
     def query(self) -> DataFrame:
         """Run a ready-made job or report on a folder of input tables."""
@@ -195,7 +208,7 @@ class Commands:
 
 
 COMMANDS = {
-    Commands.run: "--namespace --source --experiment --tolerance --model-name --job-id",
+    Commands.run: "--namespace --source --experiment --tolerance --model-name --job-id --until",
     Commands.refresh: "--namespace --source --only --job-id --strict --infer-types",
     Commands.audit: "--source",
     Commands.quarantine: "--namespace",
@@ -205,10 +218,11 @@ COMMANDS = {
     Commands.promote: "--namespace --tolerance --model-name --probe-only",
     Commands.score_requests: "--namespace --source --model-name --alias --csv",
     Commands.score_forms: "--namespace --source --model-name --alias",
+    Commands.price_home: "--namespace --model-name --alias " + " ".join(f"--{name}" for name in REQUEST_COLUMNS),
     Commands.score_uploads: "--namespace --source --model-name --alias --formats",
     Commands.stream: "kept_table --namespace --source --model-name --every",
     Commands.compact: "table --namespace",
-    Commands.expose: "table --namespace --database",
+    Commands.expose: "table --namespace",
     Commands.query: "query --source --output",
 }
 
@@ -220,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = method.__doc__
         command = commands.add_parser(method.__name__.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(method=method)
-        for name in names.split():
+        for name in names.replace("--namespace", "--namespace --database").split():
             command.add_argument(name, **OPTIONS[name])
     return parser
 

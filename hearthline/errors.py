@@ -24,7 +24,7 @@ class KeyViolation(HearthlineError):
 
 
 class ConcurrentWrite(HearthlineError):
-    """Another writer changed a table while this one was preparing its change."""
+    """A second writer was noticed. Tables expect one writer at a time, and not every other one is noticed."""
 
 
 class EmptySplit(HearthlineError):

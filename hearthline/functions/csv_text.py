@@ -3,6 +3,9 @@
 Records end at LF or CRLF. A double-quoted field may hold commas, line breaks and doubled quotes; no other
 character is special. Spark's multi-line CSV reader can't serve here: it guesses one line ending per file, rewrites
 the line breaks inside fields, and hides how many fields a record had.
+
+Stray quotes are ordinary text, so that the records after them survive. A quote opens a field only at the field's start,
+and that field runs over a line break only if its closing quote is followed by a comma or the end of a record.
 """
 
 from pyspark.sql import Column
@@ -11,12 +14,12 @@ from pyspark.sql import functions as F
 # All quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-# A quote that never closes is read as ordinary text, so that the records after it survive.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+{_BARE_TEXT}'
+_FIELD = rf'(?:"(?:[^"\n]++|"")*+"|"{_INSIDE_QUOTES}"(?=,|\r?\n|\r?\z))?+{_BARE_TEXT}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_BARE_TEXT}'
 _CLOSED_TEXT = rf"\A{_CLOSED_FIELD}(?:(?:,|\r?\n){_CLOSED_FIELD})*+\z"
-_QUOTES_WITHIN_FIELD = r'"(?<=[^,"]")(?<!\A\uFEFF")"*+(?!,|\r?\z)'
+_LEAVES_OPEN = rf'(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_CLOSES = rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -29,13 +32,16 @@ def quotes_are_closed(text: Column) -> Column:
     return text.rlike(_CLOSED_TEXT)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """True if the line opens or closes a multi-line record. Stray quotes within a field, as in 12" tiles, don't."""
-
-    def is_odd(text: Column) -> Column:
-        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+def quote_effects(line: Column) -> dict[str, Column]:
+    """What a single line does to a quoted field, by the same rule as `split_records`.
 
-    return is_odd(F.when(line.contains('"'), F.regexp_replace(line, _QUOTES_WITHIN_FIELD, "")).otherwise(""))
+    `decides`: it has an undoubled quote, and so settles a field that an earlier line left open. `closes`: it settles
+    that field by closing it properly. `opens`: it leaves a field open, if none was. `reopens`: likewise, if one was.
+    """
+    decides = F.when(line.contains('"'), F.replace(line, F.lit('""')).contains('"')).otherwise(False)
+    closes, opens = decides & line.rlike(_CLOSES), decides & line.rlike(rf"\A{_LEAVES_OPEN}")
+    reopens = F.when(closes, line.rlike(_CLOSES + _LEAVES_OPEN)).otherwise(opens | ~decides)
+    return {"decides": decides, "closes": closes, "opens": opens, "reopens": reopens}
 
 
 def split_records(text: Column) -> Column:

@@ -1,44 +1,50 @@
-"""Turning the text of a CSV or JSON upload into a sheet.
+"""Turning the text of an upload into cells.
 
-A sheet is the one shape that every upload format is read into: a `header` of column names and `rows` of cells in
-header order. A cell has its `text`, null if it is empty, and `is_text`, which is false where the format marks the
-value as a number or anything else. Text that can't be read gives a null sheet.
+A sheet is a `header` of column names and `rows` of cells in header order. A cell has its `text`, null if it is empty,
+and `is_text`, which is false where the format marks the value as a number or anything else. JSON is read into a sheet
+as a whole. CSV is cut into records first, and each record into cells by itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline.functions.arrays import let
-from hearthline.functions.csv_text import quotes_are_closed, split_fields, split_records
+from hearthline.functions.csv_text import quotes_are_closed, split_records
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def csv_sheet(text: Column) -> Column:
-    """The sheet of a CSV text; null if it has no header or a quote that never closes."""
-
-    def cells(record: Column) -> Column:
-        return F.transform(split_fields(record), lambda field: _cell(field, F.lit(True)))
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text, the header first; null if it has no header or a quote that never closes."""
+    return F.when(quotes_are_closed(text), let(split_records(text), lambda found: F.when(F.size(found) > 0, found)))
 
-    def from_records(records: Column) -> Column:
-        header = split_fields(F.get(records, 0))
-        rows = F.transform(F.slice(records, 2, F.size(records)), cells)
-        return F.when(F.size(records) > 0, _sheet(header, rows))
 
-    return F.when(quotes_are_closed(text), let(split_records(text), from_records))
+def text_cells(texts: Column) -> Column:
+    return F.transform(texts, lambda text: _cell(text, F.lit(True)))
 
 
 def json_sheet(text: Column) -> Column:
     """The sheet of a JSON document laid out by record or by column; null for any other text."""
-    by_record = let(_parse_json(text, "array<map<string, variant>>"), _sheet_of_records)
-    by_column = let(_parse_json(text, "map<string, map<string, variant>>"), _sheet_of_columns)
-    return F.when(text.rlike(r"\A\s*+\["), by_record).otherwise(by_column)
+    records = _parse_json(text, "array<map<string, variant>>", '[{"%s":null}]', lambda marker: F.get(marker, 0))
+    columns = _parse_json(text, "map<string, map<string, variant>>", '{"%s":null}', lambda marker: marker)
+    return F.when(text.rlike(r"\A\s*+\["), let(records, _sheet_of_records)).otherwise(let(columns, _sheet_of_columns))
+
+
+def _parse_json(text: Column, kind: str, marker_form: str, marker_map: Callable[[Column], Column]) -> Column:
+    """Parse one whole document, although Spark ignores whatever follows the first value of a text.
+
+    The text is read as the first of two elements. The second holds the text's digest, which no text can supply.
+    """
+    digest = F.sha2(text, 256)
+    pair = F.concat(F.lit("["), text, F.format_string(f",{marker_form}]", digest))
 
+    def document(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & F.map_contains_key(marker_map(F.get(values, 1)), digest)
+        return F.when(is_whole, F.get(values, 0))
 
-def _parse_json(text: Column, kind: str) -> Column:
-    """Parse one whole document. Spark ignores what follows the first value, unless that lies inside an array."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", _STRICT_JSON)
-    return let(wrapped, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+    return let(F.from_json(pair, f"array<{kind}>", _STRICT_JSON), document)
 
 
 def _sheet_of_records(records: Column) -> Column:

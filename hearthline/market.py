@@ -26,3 +26,16 @@ FORM_BOUNDS = {
     "total_floors": (1, 100),
     "age": (0, 100),
 }
+
+# What the form offers before anything is typed in. Its locality is the first in order, and the position that of the
+# chosen locality.
+FORM_DEFAULTS = {
+    "area": 800.0,
+    "bedroom_num": 2,
+    "bathroom_num": 2,
+    "balcony_num": 1,
+    "total_floors": 10,
+    "age": 5,
+    "property_type": "Apartment",
+    "furnished": "Unfurnished",
+}

@@ -60,7 +60,7 @@ def price_forms(requests: DataFrame, lookup: LocalityLookup, model: PriceModel)
     priced = _derive_inputs(checked.withColumns(_position_or_default()), lookup).withColumn("prediction", model.price())
     prediction = F.when(F.col("accepted"), F.col("prediction"))
     return priced.select(
-        "request.request_id",
+        *(["request.request_id"] if "request_id" in requests.columns else []),
         "accepted",
         "latitude",
         "longitude",
@@ -86,6 +86,17 @@ def check(requests: DataFrame, lookup: LocalityLookup) -> DataFrame:
     return _derive_inputs(checked, lookup).select("request.*", "violations", is_complete)
 
 
+def check_values(requests: DataFrame, *keep: str) -> DataFrame:
+    """What `check` can tell without a lookup: the `keep` columns, locality, in_bounds and is_complete."""
+    typed = [value.alias(name) for name, value in typed_columns(requests, REQUEST_TYPES).items()]
+    return (
+        requests.select(*keep, *typed, F.lit(1).alias("locality_listing_count"))
+        .withColumn("in_bounds", holds(all_of(_form_rules().values())))
+        .withColumns(home_features())
+        .select(*keep, "locality", "in_bounds", all_present(NUMERIC_FEATURES).alias("is_complete"))
+    )
+
+
 def default_positions(requests: DataFrame, lookup: LocalityLookup) -> DataFrame:
     """Each request's coordinates, a missing one taken from its locality's mean, and whether that happened."""
     position = _position_or_default()

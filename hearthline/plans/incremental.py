@@ -33,7 +33,8 @@ def merge_into_gold(namespace: Namespace) -> DataFrame:
     """Merge into gold whatever differs from the present silver, and return the changed rows with their change_type.
 
     One new listing changes the count of every listing in its locality. So all features are compared, which also
-    catches up after any number of silver merges, or after a gold merge that stopped.
+    catches up after any number of silver merges, or after a gold merge that stopped. Most rows usually differ, and
+    gold is then simply written anew.
     """
     if not namespace.exists(tables.GOLD):
         return refresh_gold(namespace).withColumn("change_type", F.lit(INSERTED))

@@ -1,8 +1,7 @@
 """Rebuilding the layers and the market summaries. Each task can run alone on the stored tables."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,9 @@ from hearthline.operators.cleaning import stamp_ingest_time, to_bronze, to_silve
 from hearthline.operators.features import to_gold
 from hearthline.operators.keys import settle_ids
 from hearthline.operators.localities import LocalityLookup, summarize_localities
+from hearthline.plans.attempts import Attempt
 from hearthline.schema import LISTING_KEY
 from hearthline.sources import listing_files
-from hearthline.sources.folders import Journal
 from hearthline.sources.landing import LandingFolder
 from hearthline.sources.namespace import Namespace
 from hearthline.sources.scratch import literal_rows
@@ -30,6 +29,14 @@ SUMMARIES = {
 }
 ALL_TABLES = (*LAYERS, *SUMMARIES)
 
+_CONTROL_COLUMNS = {
+    tables.SILVER: "price",
+    tables.GOLD: "price",
+    tables.BY_LOCALITY: "listing_count",
+    tables.BY_PROPERTY_TYPE: "listing_count",
+    tables.CORRELATIONS: "correlation_with_price",
+}
+
 GOLD_DESCRIPTION = "One row per valid listing: its price and the features that price models learn from."
 
 
@@ -120,17 +127,13 @@ def refresh_tables(
     job_id: str | None = None,
     strict: bool = False,
     infer_types: bool = False,
-) -> None:
+) -> Attempt:
     """Rebuild the chosen tables in dependency order. No task starts after the one it reads from has failed.
 
     Each table records the job and attempt that wrote it in the same step that publishes it. Calling this again with
     the same `job_id` therefore resumes at the first unfinished table.
     """
-    job_id = job_id or uuid.uuid4().hex
-    attempts = Journal(namespace.spark, namespace.path("_jobs", job_id))
-    attempt = attempts.last_number() + 1
-    attempts.add(attempt, {"started_at": datetime.now(UTC).isoformat()})
-
+    attempt = Attempt.begin(namespace, job_id)
     tasks: dict[str, Callable[[Namespace], DataFrame]] = {
         tables.RAW: partial(ingest, source=source, infer_types=infer_types),
         tables.BRONZE: partial(refresh_bronze, strict=strict),
@@ -140,12 +143,13 @@ def refresh_tables(
     }
 
     def rebuild(table: str) -> None:
-        if table in only and namespace.tag(table, "job_id") != job_id:
-            tasks[table](namespace.tagged(job_id=job_id, attempt=attempt))
+        if table in only and namespace.tag(table, "job_id") != attempt.job_id:
+            tasks[table](namespace.tagged(job_id=attempt.job_id, attempt=attempt.number))
 
     for layer in (tables.RAW, tables.BRONZE, tables.SILVER):
         rebuild(layer)
     run_side_by_side(namespace.spark, rebuild, [tables.GOLD, *SUMMARIES])
+    return attempt
 
 
 def refresh_status(namespace: Namespace) -> DataFrame:
@@ -160,3 +164,18 @@ def refresh_status(namespace: Namespace) -> DataFrame:
 
     nothing = literal_rows(namespace.spark, [], "table_name string, row_count bigint, attempt int")
     return reduce(DataFrame.unionByName, map(status, filter(namespace.exists, ALL_TABLES)), nothing)
+
+
+def describe_tables(namespace: Namespace) -> DataFrame:
+    """table_name, row_count, sorted column_names and a control total of each layer and summary, as readers see them."""
+
+    def describe(table: str) -> DataFrame:
+        rows = namespace.read(table)
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(sorted(rows.columns)).alias("column_names"),
+            F.sum(_CONTROL_COLUMNS.get(table, F.lit(None))).cast("double").alias("total"),
+        )
+
+    return reduce(DataFrame.unionByName, map(describe, ALL_TABLES))

@@ -19,9 +19,6 @@ from hearthline.sources.scratch import literal_rows
 
 log = logging.getLogger(__name__)
 
-# The model that prices homes in production.
-LIVE_MODEL = "estate.prod.price_model"
-
 _VERSIONS_SCHEMA = (
     "model_name string, version bigint, run_id string, registered_at timestamp, model_family string, test_rmse string"
 )
@@ -60,9 +57,9 @@ class Registry:
     def model_folder(self, run_id: str) -> str:
         return self.namespace.path("models", f"run-{quote(run_id, safe='')}")
 
-    def load(self, model_name: str = LIVE_MODEL, alias: str = CHAMPION) -> ModelVersion:
-        """The version and model behind one alias."""
-        return self.load_aliases(model_name, alias)[0]
+    def load(self, model_name: str | None = None, alias: str = CHAMPION) -> ModelVersion:
+        """The version and model behind one alias, by default of the namespace's own model."""
+        return self.load_aliases(model_name or self.namespace.model_name, alias)[0]
 
     def load_aliases(self, model_name: str, *aliases: str) -> list[ModelVersion]:
         """The versions and models behind these aliases of one model, as of one moment."""

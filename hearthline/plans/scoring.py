@@ -1,4 +1,4 @@
-"""Pricing tables of requests and uploaded files with registered models."""
+"""Pricing single homes, tables of requests and uploaded files with registered models."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -7,29 +7,56 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthline import tables
+from hearthline.market import FORM_DEFAULTS
 from hearthline.models.interface import ModelSwitch, PriceModel
 from hearthline.models.store import load_lookup, load_model
 from hearthline.operators.localities import LocalityLookup
 from hearthline.operators.registry import CHAMPION
-from hearthline.operators.requests import price, request_column
-from hearthline.plans.registry import LIVE_MODEL, Registry
+from hearthline.operators.requests import price, price_forms, request_column
+from hearthline.plans.refresh import current_lookup
+from hearthline.plans.registry import Registry
+from hearthline.schema import REQUEST_COLUMNS
 from hearthline.sources.exports import export_csv_per_upload
 from hearthline.sources.namespace import Namespace
-from hearthline.sources.scratch import materialize, materialize_columnar
-from hearthline.sources.uploads import FILE_FORMATS, accepted, intake_report, open_uploads, request_rows
+from hearthline.sources.scratch import literal_rows, materialize_columnar
+from hearthline.sources.uploads import FILE_FORMATS, accepted_headers, intake_report, open_uploads, request_rows
+
+HOME_PRICE_SCHEMA = """
+    locality string, accepted boolean, latitude double, longitude double,
+    predicted_price double, predicted_price_per_sqft double
+"""
 
 
 def score_requests(
     namespace: Namespace,
     requests: DataFrame,
     lookup: LocalityLookup,
-    model_name: str = LIVE_MODEL,
+    model_name: str | None = None,
     alias: str = CHAMPION,
 ) -> DataFrame:
     """Every request with its predicted_price; null for an incomplete request or without a loadable model."""
     return price(requests, lookup, Registry(namespace).load(model_name, alias).model)
 
 
+def price_home(
+    namespace: Namespace, model_name: str | None = None, alias: str = CHAMPION, **values: str | float | None
+) -> Row:
+    """Price one home from any of its request values, as the form does. Omitted values take the form's defaults.
+
+    Gives a row of HOME_PRICE_SCHEMA. A home outside the form's bounds and choices isn't accepted and has no price.
+    """
+    if unknown := sorted(set(values) - set(REQUEST_COLUMNS)):
+        raise TypeError(f"a home has no {', '.join(unknown)}")
+    lookup = current_lookup(namespace)
+    home = FORM_DEFAULTS | {name: value for name, value in values.items() if value is not None}
+    if "locality" not in home:
+        home["locality"] = lookup.summary.agg(F.min("locality")).first()[0]
+    texts = [None if home.get(name) is None else str(home[name]) for name in REQUEST_COLUMNS]
+    request = literal_rows(namespace.spark, [texts], ", ".join(f"{name} string" for name in REQUEST_COLUMNS))
+    priced = price_forms(request, lookup, Registry(namespace).load(model_name, alias).model)
+    return Row(locality=home["locality"], **priced.first().asDict())
+
+
 def score_from_folder(requests: DataFrame, model_folder: str) -> DataFrame:
     """Price with nothing but a saved model's files, and so with the locality counts that it was trained on."""
     spark = requests.sparkSession
@@ -37,14 +64,14 @@ def score_from_folder(requests: DataFrame, model_folder: str) -> DataFrame:
 
 
 def score_as_of(
-    namespace: Namespace, requests: DataFrame, lookup: LocalityLookup, model_name: str = LIVE_MODEL
+    namespace: Namespace, requests: DataFrame, lookup: LocalityLookup, model_name: str | None = None
 ) -> DataFrame:
     """Every request with the version that was champion at its requested_at, and that version's predicted_price.
 
     The champion's history has one entry per promotion, and its models have to be loaded anyway. So it becomes a binary
     search inside the projection, and the requests need no range join.
     """
-    registry = Registry(namespace)
+    registry, model_name = Registry(namespace), model_name or namespace.model_name
     history = (
         registry.events()
         .where((F.col("model_name") == model_name) & (F.col("alias_name") == CHAMPION))
@@ -82,7 +109,7 @@ def score_uploads(
     namespace: Namespace,
     uploads: DataFrame,
     lookup: LocalityLookup,
-    model_name: str = LIVE_MODEL,
+    model_name: str | None = None,
     alias: str = CHAMPION,
     formats: Sequence[str] = FILE_FORMATS,
 ) -> DataFrame:
@@ -91,13 +118,13 @@ def score_uploads(
     Also publishes the verdict on every upload, and one CSV file for each accepted upload with all its columns as they
     were written and then predicted_price.
     """
-    opened = materialize(open_uploads(uploads, formats))
+    opened = materialize_columnar(open_uploads(uploads, formats))
     namespace.overwrite(tables.UPLOAD_INTAKE, intake_report(opened).hint("rebalance"))
     priced = materialize_columnar(price_upload_rows(opened, lookup, Registry(namespace).load(model_name, alias).model))
 
-    header = F.concat("sheet.header", F.lit(["predicted_price"]))
+    header = F.concat("header", F.lit(["predicted_price"]))
     values = F.concat("as_written", F.array(F.col("predicted_price").cast("string")))
-    headers = accepted(opened).select("upload_id", F.lit(0).alias("row_no"), header.alias("values"))
+    headers = accepted_headers(opened).select("upload_id", F.lit(0).alias("row_no"), header.alias("values"))
     records = headers.unionByName(priced.select("upload_id", "row_no", values.alias("values")))
     export_csv_per_upload(namespace, tables.UPLOAD_PREDICTIONS_CSV, records)
     return priced.drop("as_written")

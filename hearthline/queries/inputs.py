@@ -3,7 +3,7 @@
 The folder holds one Parquet table `<name>.parquet` for each of:
 
 - listings: raw adverts with their lineage
-- listing_files: an archive of CSV files of adverts (file_path, csv_text)
+- listing_files: an archive of CSV files of adverts (file_path, landed_at, csv_text)
 - score_requests: homes to be priced (request_id, requested_at and the request columns)
 - uploads: an archive of files of homes to be priced (upload_id, file_name, file_bytes)
 - training_runs, model_versions, alias_events, saved_models: the model registry
@@ -23,7 +23,6 @@ from hearthline.operators.requests import drop_retries
 from hearthline.plans.refresh import publish_silver, refresh_gold
 from hearthline.plans.registry import Registry
 from hearthline.schema import POSITION, SILVER_COLUMNS
-from hearthline.sources.folders import input_files
 from hearthline.sources.landing import LandingFolder, UnpackedArchive
 from hearthline.sources.namespace import Namespace
 from hearthline.sources.scratch import materialize_columnar, scratch_folder
@@ -32,6 +31,9 @@ from hearthline.sources.uploads import upload_path
 # The incremental and retraining jobs take earlier listings as already stored, and the rest as new.
 BACKLOG_END = datetime(2024, 10, 1, tzinfo=UTC)
 
+# Two of the environments that share the registry. Homes are priced with production's model.
+PRODUCTION, STAGING = "estate.prod", "estate.staging"
+
 RUN_TABLES = (tables.TRAINING_RUNS, tables.MODEL_VERSIONS, tables.ALIAS_EVENTS)
 MODEL_TABLES = (tables.MODEL_VERSIONS, tables.ALIAS_EVENTS, tables.SAVED_MODELS)
 
@@ -84,7 +86,8 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of whole files. Each row is much work, so one that is stored in few pieces is spread over all cores."""
     files = table(spark, data_dir, name)
-    return spread(files, files.columns[0]) if len(input_files(files)) < spark.sparkContext.defaultParallelism else files
+    few_pieces = files.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    return spread(files, files.columns[0]) if few_pieces else files
 
 
 def listing_archive(files: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def landed_uploads(uploads: DataFrame) -> LandingFolder:
 
 def namespace_with(spark: SparkSession, data_dir: str, *names: str) -> Namespace:
     """A fresh namespace in which these input tables can be read and appended to, with the originals untouched."""
-    namespace = Namespace.scratch(spark)
+    namespace = Namespace.scratch(spark, PRODUCTION)
     run_side_by_side(spark, lambda name: namespace.link(name, table_path(data_dir, name)), names)
     return namespace
 

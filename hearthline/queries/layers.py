@@ -1,12 +1,14 @@
 """Building and updating the raw, bronze, silver and gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline import tables
 from hearthline.operators.upserts import label_changes
 from hearthline.plans import refresh
 from hearthline.plans.incremental import merge_into_gold, merge_into_silver
 from hearthline.queries import inputs
+from hearthline.schema import LISTING_COLUMNS
 from hearthline.sources.namespace import Namespace
 
 
@@ -15,6 +17,18 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.ingest(Namespace.scratch(spark), inputs.landed_listing_files(spark, data_dir)).drop("_ingested_at")
 
 
+def raw_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files with column types inferred from all values; each stored row as its types, texts and numbers."""
+    raw = refresh.ingest(Namespace.scratch(spark), inputs.landed_listing_files(spark, data_dir), infer_types=True)
+    types = dict(raw.select(*LISTING_COLUMNS).dtypes)
+    return raw.select(
+        "_source_file",
+        F.lit(list(types.values())).alias("column_types"),
+        F.array(*[name for name in types if types[name] == "string"]).cast("array<string>").alias("texts"),
+        F.array(*[name for name in types if types[name] != "string"]).cast("array<double>").alias("numbers"),
+    )
+
+
 def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze: the raw listings trimmed, typed and freed of exact repeats."""
     return refresh.refresh_bronze(inputs.namespace_with_raw(spark, data_dir))

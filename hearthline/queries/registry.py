@@ -38,4 +38,21 @@ def select_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate each challenger on its predictions and its RMSE, and promote it if it passes, in a copy of the registry."""
     namespace = inputs.namespace_with_gold(spark, data_dir, *inputs.MODEL_TABLES)
-    return promotion.validate_and_promote(namespace, raise_on_failure=False).drop("bad_predictions", "validated_at")
+    decisions = promotion.validate_and_promote(namespace, raise_on_failure=False)
+    return decisions.drop("bad_predictions", "checked_rows", "validated_at")
+
+
+def validate_probe_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same gate with its evidence: how many gold rows each challenger was probed on, and how many it got wrong."""
+    namespace = inputs.namespace_with_gold(spark, data_dir, *inputs.MODEL_TABLES)
+    return promotion.validate_and_promote(namespace, raise_on_failure=False).select(
+        "model_name",
+        "version",
+        "checked_rows",
+        "bad_predictions",
+        "sanity",
+        "challenger_rmse",
+        "champion_rmse",
+        "passed",
+        "champion_after",
+    )

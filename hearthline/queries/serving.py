@@ -1,17 +1,20 @@
 """Checking and pricing the homes that were sent in. A retried request counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline import tables
+from hearthline.concurrency import run_side_by_side
 from hearthline.models.encoding import Encoder
 from hearthline.operators import requests
 from hearthline.operators.localities import LocalityLookup
 from hearthline.operators.registry import CHALLENGER, CHAMPION
 from hearthline.plans import scoring
-from hearthline.plans.registry import LIVE_MODEL
+from hearthline.plans.refresh import publish_lookup
 from hearthline.queries import inputs
 from hearthline.sources.exports import export_csv
 from hearthline.sources.namespace import Namespace
+from hearthline.sources.scratch import literal_rows
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,18 @@ def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.price_forms(inputs.requests(spark, data_dir), lookup, champion.model)
 
 
+def price_one_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three quotes from the champion: for the form's defaults, a villa in the busiest locality, and too small a home."""
+    namespace = inputs.namespace_with_silver(spark, data_dir, *inputs.MODEL_TABLES)
+    named = publish_lookup(namespace).summary.where(F.isnotnull("locality"))
+    busiest = named.agg(F.min_by("locality", F.struct(-F.col("locality_listing_count"), "locality"))).first()[0]
+    villa = {"area": 2400, "bedroom_num": 4, "bathroom_num": 3, "property_type": "Villa", "furnished": "Furnished"}
+    homes = [{}, {**villa, "latitude": 19.1, "locality": busiest}, {"area": 99}]
+    quotes = run_side_by_side(spark, lambda home: scoring.price_home(namespace, **home), homes)
+    numbered = [(number, *quote) for number, quote in enumerate(quotes, 1)]
+    return literal_rows(spark, numbered, f"call_no int, {scoring.HOME_PRICE_SCHEMA}")
+
+
 def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all priced requests as CSV files, and return them as read back from those files."""
     priced = score_request_batch(spark, data_dir).drop("requested_at")
@@ -64,7 +79,8 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def challenger_shadow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request priced by both champion and challenger, to see what a promotion would change."""
-    champion, challenger = inputs.registry(spark, data_dir).load_aliases(LIVE_MODEL, CHAMPION, CHALLENGER)
+    registry = inputs.registry(spark, data_dir)
+    champion, challenger = registry.load_aliases(registry.namespace.model_name, CHAMPION, CHALLENGER)
     homes, lookup = inputs.requests(spark, data_dir), inputs.lookup(spark, data_dir)
     return requests.shadow_prices(homes, lookup, champion.model, challenger.model)
 

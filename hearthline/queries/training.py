@@ -11,7 +11,7 @@ from hearthline.models.candidates import CANDIDATES, Candidate, Split
 from hearthline.models.encoding import Encoder
 from hearthline.operators.features import is_held_out, probe_rows
 from hearthline.operators.registry import leaderboard
-from hearthline.plans.price_job import run_price_job
+from hearthline.plans.price_job import GATE, REGISTER, TRAIN, run_price_job
 from hearthline.plans.registry import Registry
 from hearthline.plans.scoring import score_from_folder
 from hearthline.plans.training import train, train_on
@@ -92,6 +92,21 @@ def files_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_price_job(Namespace.scratch(spark), source, raise_on_failure=False).by_family()
 
 
+def resume_stopped_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job in three attempts that stop after training and after registration, and which attempt did what."""
+    namespace, source = Namespace.scratch(spark), inputs.landed_listing_files(spark, data_dir)
+    for task in (TRAIN, REGISTER, GATE):
+        outcome = run_price_job(namespace, source, job_id="in-three-attempts", raise_on_failure=False, until=task)
+    return outcome.history()
+
+
+def namespace_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job for staging, in a copy of the registry that it shares with production; and that registry after."""
+    shared = inputs.namespace_with(spark, data_dir, tables.MODEL_VERSIONS, tables.ALIAS_EVENTS)
+    source = inputs.landed_listing_files(spark, data_dir)
+    return run_price_job(replace(shared, name=inputs.STAGING), source, raise_on_failure=False).registry_by_model()
+
+
 def retrain_against_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the backlog and again on all listings, when its challenger meets a standing champion."""
     namespace = Namespace.scratch(spark)

@@ -1,32 +1,41 @@
-"""Making a namespace's tables readable by name in Spark SQL."""
+"""Keeping a namespace's tables readable by name in Spark SQL."""
 
-from pyspark.sql import DataFrame
+import uuid
+from typing import TYPE_CHECKING
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from hearthline.sources.namespace import Namespace
+if TYPE_CHECKING:
+    from hearthline.sources.namespace import Snapshot
 
 
-def expose(namespace: Namespace, table: str, database: str) -> DataFrame:
-    """Point the catalog table `<database>.<table>` at the table's present state, and return it.
+def table_name(database: str, table: str) -> str:
+    return ".".join(f"`{part}`" for part in [*database.split("."), table])
 
-    `database` is an existing 'schema' or 'catalog.schema'. The catalog table is external and carries the description
-    and the primary key. Call this again after a change; the table is repointed, never dropped, so readers always find
-    it. A catalog table has a single location, so a table that lies in several is compacted first.
-    """
-    spark, name = namespace.spark, ".".join(f"`{part}`" for part in [*database.split("."), table])
-    if len(namespace.snapshot(table).paths) > 1:
-        namespace.compact(table)
-    snapshot = namespace.snapshot(table)
-    (location,) = snapshot.paths
 
+def point(spark: SparkSession, database: str, table: str, snapshot: "Snapshot") -> None:
+    """Give the catalog table the snapshot's folder, columns, description and primary key.
+
+    The table is external, so no change to it removes data. It is repointed and widened in place, and made anew only
+    when it loses or changes a column. A managed table of the same name is set aside, since dropping would delete it.
+    """
+    name, columns = table_name(database, table), snapshot.columns.toNullable()
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-    else:
-        schema = StructType.fromJson(snapshot.schema)
-        spark.catalog.createTable(name, location, snapshot.file_format, schema, **snapshot.options)
+        known = spark.table(name).schema
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            aside = table_name(database.rpartition(".")[2], f"{table}_replaced_{uuid.uuid4().hex[:8]}")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        elif known.simpleString() != columns[: len(known)].simpleString():
+            spark.sql(f"DROP TABLE {name}")
+        else:
+            if added := columns.fields[len(known) :]:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(snapshot.folder)}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, snapshot.folder, snapshot.file_format, columns, **snapshot.options)
     properties = f"comment = {_quoted(snapshot.description)}, primary_key = {_quoted(','.join(snapshot.primary_key))}"
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
-    return spark.table(name)
 
 
 def _quoted(text: str) -> str:

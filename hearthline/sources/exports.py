@@ -24,7 +24,7 @@ def export_csv(namespace: Namespace, name: str, rows: DataFrame) -> DataFrame:
     """Publish the rows as a folder of CSV files with headers, and return them as read back from it."""
     folder = namespace.new_folder(name)
     rows.write.options(**CSV_OPTIONS).csv(folder)
-    return namespace.publish(name, Snapshot([folder], rows.schema.jsonValue(), "csv", CSV_OPTIONS))
+    return namespace.publish(name, Snapshot(folder, rows.schema.jsonValue(), "csv", CSV_OPTIONS))
 
 
 def export_csv_per_upload(namespace: Namespace, name: str, records: DataFrame) -> None:
@@ -37,9 +37,9 @@ def export_csv_per_upload(namespace: Namespace, name: str, records: DataFrame) -
     in_order = lines.repartition("upload_id").sortWithinPartitions("upload_id", "row_no")
     write_files(in_order.withColumn("file_path", F.format_string("%d.csv", "upload_id")), folder)
     whole_files = lines.select(F.col("file_bytes").alias("csv_text")).schema
-    namespace.publish(name, Snapshot([folder], whole_files.jsonValue(), "text", {"wholetext": "true"}))
+    namespace.publish(name, Snapshot(folder, whole_files.jsonValue(), "text", {"wholetext": "true"}))
 
 
 def export_folder(namespace: Namespace, name: str) -> str:
     """The folder that holds the present export."""
-    return namespace.snapshot(name).paths[0]
+    return namespace.snapshot(name).folder

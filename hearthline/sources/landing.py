@@ -4,7 +4,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -14,13 +14,14 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.sources.folders import Location, input_files
-from hearthline.sources.scratch import literal_rows
+from hearthline.sources.folders import Location
 from hearthline.workers import send_code_with_tasks
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark gives a task only a few dozen files however tiny they are. Files up to this size go in larger numbers.
-_SMALL_FILE_BYTES, _SMALL_FILES_PER_TASK = 128 << 10, 1_000
+_SMALL_FILE_BYTES, _SMALL_FILE_TASKS_JOINED = 128 << 10, 32
+_BYTES_PER_BATCH = 16 << 20
+_LISTING_SCHEMA = "path string, stored_as string, is_file boolean"
+_DRAFT_ENDING = ".hearthline-draft"
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -29,66 +30,80 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 class LandingFolder:
     """A folder, subfolders included, or a single file. Each file goes by its path relative to the folder.
 
-    The folder is listed once, on the first batch read. Make a new object to see files that land later.
+    Spark's readers skip empty files, and names that start with '_' or '.'. So do `files`, `lines` and `new_lines`, and
+    `files` sees the folder as it was on its first call. `all_paths` and `all_files` skip nothing.
     """
 
     spark: SparkSession
     path: str
 
-    def files(self, up_to_bytes: int | None = None) -> DataFrame:
-        """file_path, file_size and file_bytes of each file that isn't empty, or of those up to a size."""
-        files, size = self._describe(self._scan), F.col("file_size")
-        files = files if up_to_bytes is None else files.where(size <= up_to_bytes)
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(len(self._uris) / _SMALL_FILES_PER_TASK))
-        return files.where(size <= _SMALL_FILE_BYTES).coalesce(tasks).union(files.where(size > _SMALL_FILE_BYTES))
+    def files(self, up_to_bytes: int) -> DataFrame:
+        """file_path and file_bytes of each file up to a size."""
+        cores, size = self.spark.sparkContext.defaultParallelism, F.col("_metadata.file_size")
+        tasks = max(cores, math.ceil(self._scan.rdd.getNumPartitions() / _SMALL_FILE_TASKS_JOINED))
+        columns = self._name(F.col("_metadata.file_path")).alias("file_path"), F.col("content").alias("file_bytes")
+        small, others = (
+            self._scan.where((size <= up_to_bytes) & kind).select(*columns)
+            for kind in (size <= _SMALL_FILE_BYTES, size > _SMALL_FILE_BYTES)
+        )
+        return small.coalesce(tasks).union(others)
 
     def has_file_above(self, size_bytes: int) -> bool:
         """Answered from the listing, without opening any file."""
         return not self._scan.where(F.col("_metadata.file_size") > size_bytes).isEmpty()
 
-    def new_files(self, **options: str) -> DataFrame:
-        """`files` as a stream that delivers each path once."""
-        reader = self.spark.readStream.options(recursiveFileLookup="true", **options)
-        return self._describe(reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA))
-
-    def paths(self) -> DataFrame:
-        """file_path of every file, including the empty ones, which Spark lists but never scans."""
-        listed = literal_rows(self.spark, [(uri,) for uri in self._uris], "uri string")
-        return listed.select(self._name(F.col("uri")).alias("file_path"))
-
     def lines(self, larger_than: int) -> DataFrame:
-        """file_path, block, index and line for the files above a size, each file read by many tasks.
+        """file_path, file_size, block and line for the files above a size, each file read by many tasks.
 
-        Lines end at LF. A block is the part of a file that one task reads; the unique index orders its lines.
+        Lines end at LF. A block is the part of a file that one task reads, in order.
         """
         scan = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        return scan.where(F.col("_metadata.file_size") > larger_than).select(
-            self._name(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("index"),
-            F.col("value").alias("line"),
-        )
+        return self._located(scan.where(F.col("_metadata.file_size") > larger_than))
+
+    def new_lines(self, **options: str) -> DataFrame:
+        """The `lines` of all files, as a stream that delivers each path once."""
+        reader = self.spark.readStream.options(**options)
+        return self._located(reader.text(self.path, lineSep="\n", recursiveFileLookup=True))
+
+    def all_paths(self) -> DataFrame:
+        """file_path of every file, and is_hidden: whether its name hides it from Spark's readers."""
+        is_hidden = F.col("stored_as").rlike(r"(?:\A|/)(?:\.|_(?![^/]*=))")
+        return self._listing().select(self._known_as(F.col("stored_as")).alias("file_path"), is_hidden.alias("is_hidden"))
+
+    def all_files(self) -> DataFrame:
+        """file_path and file_bytes of every file, dealt evenly over the tasks that read them."""
+        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        read = partial(_read_files, _arrow_uri(Location(self.spark, self.path)))
+        files = self._listing().repartition(tasks, "path").mapInArrow(read, "stored_as string, file_bytes binary")
+        return files.select(self._known_as(F.col("stored_as")).alias("file_path"), "file_bytes")
+
+    def _listing(self) -> DataFrame:
+        """path and stored_as of every file. One task lists the folder, and many list its subfolders."""
+        send_code_with_tasks()
+        uri, cores = _arrow_uri(Location(self.spark, self.path)), self.spark.sparkContext.defaultParallelism
+        top = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, uri), _LISTING_SCHEMA)
+        return top.repartition(cores, "path").mapInArrow(partial(_list_below, uri), _LISTING_SCHEMA).where("is_file")
 
     @cached_property
     def _scan(self) -> DataFrame:
         return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
 
-    @cached_property
-    def _uris(self) -> list[str]:
-        return input_files(self._scan)
-
-    def _describe(self, scan: DataFrame) -> DataFrame:
+    def _located(self, scan: DataFrame) -> DataFrame:
         return scan.select(
             self._name(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_size").alias("file_size"),
-            F.col("content").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
         )
 
+    def _known_as(self, stored_as: Column) -> Column:
+        return stored_as
+
     def _name(self, uri: Column) -> Column:
         root = Location(self.spark, self.path)
         depth = len([part for part in root.uri.split("/") if part]) - root.is_file()
         relative = F.regexp_replace(uri, rf"\A(?:[^/]++/++){{{depth}}}", "")
-        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+        return self._known_as(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
 
 
 class UnpackedArchive(LandingFolder):
@@ -106,8 +121,8 @@ class UnpackedArchive(LandingFolder):
         write_files(files.select(visible.alias("file_path"), "file_bytes"), self.path)
         return self
 
-    def _name(self, uri: Column) -> Column:
-        return F.url_decode(F.translate(super()._name(uri), "~/", ""))
+    def _known_as(self, stored_as: Column) -> Column:
+        return F.url_decode(F.translate(stored_as, "~/", ""))
 
 
 def write_files(pieces: DataFrame, folder: str) -> None:
@@ -118,20 +133,60 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     """
     target = Location(pieces.sparkSession, folder)
     target.make_folder()
-    scheme, _, rest = target.uri.partition(":")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    uri = _arrow_uri(target)
     send_code_with_tasks()
     rows = pieces.select("file_path", F.col("file_bytes").cast("binary"))
     written = rows.mapInArrow(lambda batches: _write_partition(batches, uri), "files bigint")
     written.write.format("noop").mode("append").save()
 
 
+def _arrow_uri(location: Location) -> str:
+    scheme, _, rest = location.uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def _listing_batch(root: str, entries: list[pyarrow.fs.FileInfo]) -> pa.RecordBatch:
+    entries = [entry for entry in entries if not entry.path.endswith(_DRAFT_ENDING)]
+    names = [entry.path[len(root) :].lstrip("/") or entry.base_name for entry in entries]
+    columns = [[entry.path for entry in entries], names, [entry.is_file for entry in entries]]
+    return pa.record_batch(columns, pa.schema({"path": pa.string(), "stored_as": pa.string(), "is_file": pa.bool_()}))
+
+
+def _list_top(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+    itself = filesystem.get_file_info(root)
+    yield _listing_batch(root, [itself] if itself.is_file else filesystem.get_file_info(pyarrow.fs.FileSelector(root)))
+
+
+def _list_below(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        yield batch
+        for path, is_file in zip(batch["path"].to_pylist(), batch["is_file"].to_pylist(), strict=True):
+            if not is_file:
+                yield _listing_batch(root, filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True)))
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, _ = pyarrow.fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        contents, size = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), 1):
+            with filesystem.open_input_file(path) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BYTES_PER_BATCH or done == len(batch):
+                names = batch["stored_as"][done - len(contents) : done]
+                yield pa.record_batch({"stored_as": names, "file_bytes": contents})
+                contents, size = [], 0
+
+
 def _write_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
     rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True))
     count = 0
     for name, pieces in groupby(rows, key=itemgetter(0)):
-        draft, final = f"{root}/.{uuid.uuid4().hex}", f"{root}/{name}"
+        draft, final = f"{root}/.{uuid.uuid4().hex}{_DRAFT_ENDING}", f"{root}/{name}"
         with filesystem.open_output_stream(draft, buffer_size=1 << 16) as stream:
             for _, content in pieces:
                 stream.write(content)

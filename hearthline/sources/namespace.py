@@ -1,55 +1,92 @@
 """Named Parquet tables under one root folder, changed by write, check, publish.
 
 Spark's overwrite mode empties a folder before it fills it, so a reader or a crash can meet half a table. Here every
-write goes to a new folder, and counts only once a small journal entry points the table at it. Nothing is ever
-deleted. A table expects one writer at a time.
+write goes to a new folder. It counts once a small journal entry points the table at it or, for an append, once it is
+renamed into the table's folder. Nothing is ever deleted. A table expects one writer at a time.
 """
 
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.errors import MissingTable
+from hearthline.errors import ConcurrentWrite, MissingTable
 from hearthline.operators.keys import require_key
-from hearthline.sources.folders import Journal, Location, input_files
+from hearthline.sources import catalog
+from hearthline.sources.folders import Journal, Location
 from hearthline.sources.scratch import scratch_folder
 
+# Upserted rows are folded into the table once they exceed this share of it.
+MAX_CHANGED_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: where its rows lie, how to read them, and what is known about them."""
+    """One state of a table: where its rows lie, how to read them, and what is known about them.
+
+    The rows are those in and below `folder`, and any in `linked`, which is someone else's data. Rows in `changes` take
+    the place of those with the same `change_key`. `arriving` is where the latest append was written before its rename.
+    """
 
-    paths: Sequence[str]
+    folder: str
     schema: Mapping[str, Any]
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=lambda: {"recursiveFileLookup": "true"})
+    linked: str = ""
+    changes: str = ""
+    change_key: Sequence[str] = ()
+    arriving: str = ""
     primary_key: Sequence[str] = ()
     description: str = ""
     tags: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(list(self.paths), self.file_format, StructType.fromJson(self.schema), **self.options)
+        rows = spark.read.load(self.folder, self.file_format, self.columns, **self.options)
+        if self.linked:
+            rows = spark.read.schema(self.columns).parquet(self.linked).unionByName(rows)
+        if self.changes:
+            rows = _overlaid(rows, spark.read.schema(self.columns).parquet(self.changes), self.change_key)
+        return rows
+
+
+def _overlaid(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    newer_keys = newer.select(F.struct(*key).alias("_key"))
+    return stored.join(newer_keys, F.struct(*key) == F.col("_key"), "left_anti").unionByName(newer)
 
 
 @dataclass(frozen=True)
 class Namespace:
-    """The tables and models of one environment, such as production or one developer's sandbox."""
+    """The tables and models of one environment, such as production or one developer's sandbox.
+
+    With a `database`, an existing 'schema' or 'catalog.schema', every table is also kept current under its name there
+    and is read by that name. `name` tells the environment's model from others in a shared registry; it defaults to the
+    database, or else to the last part of `root`.
+    """
 
     spark: SparkSession
     root: str
     tags: Mapping[str, Any] = field(default_factory=dict)
+    name: str | None = None
+    database: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Namespace":
+    def scratch(cls, spark: SparkSession, name: str | None = None, database: str | None = None) -> "Namespace":
         """An empty namespace in the shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "namespace"))
+        return cls(spark, scratch_folder(spark, "namespace"), name=name, database=database)
+
+    @property
+    def model_name(self) -> str:
+        """What jobs in this namespace train, register and price with, unless they are given another name."""
+        return f"{self.name or self.database or self.path().rpartition('/')[2]}.price_model"
 
     def tagged(self, **tags: Any) -> "Namespace":
         """The same namespace, recording these tags in the same step as each change that is made through it."""
@@ -73,7 +110,9 @@ class Namespace:
         return self.snapshot(name).tags.get(tag, default) if self.exists(name) else default
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned frame."""
+        """The table as it is now. Replacing it later doesn't affect the returned frame."""
+        if self.database and self.spark.catalog.tableExists(full_name := catalog.table_name(self.database, name)):
+            return self.spark.table(full_name)
         return self.snapshot(name).read(self.spark)
 
     def new_folder(self, name: str) -> str:
@@ -84,25 +123,37 @@ class Namespace:
         """Write rows where no reader of the table sees them yet."""
         folder = self.new_folder(name)
         rows.write.parquet(folder)
-        return Snapshot([folder], rows.schema.jsonValue())
+        return Snapshot(folder, rows.schema.jsonValue())
 
-    def publish(self, name: str, snapshot: Snapshot) -> DataFrame:
-        """Check the snapshot's primary key, make it the table's state, and return the table.
+    def publish(self, name: str, snapshot: Snapshot, added: Snapshot | None = None) -> DataFrame:
+        """Check the primary key, and make the snapshot, with any staged rows `added` to it, the table's state.
 
-        A snapshot derived from an earlier state is refused with ConcurrentWrite if the table has moved on since.
+        Returns the table. A snapshot derived from an earlier state is refused with ConcurrentWrite if the table has
+        moved on since. That catches most second writers, but it is no lock.
         """
-        rows = snapshot.read(self.spark)
         if snapshot.primary_key:
+            rows = snapshot.read(self.spark)
+            if added:
+                rows = rows.unionByName(added.read(self.spark), allowMissingColumns=True)
             require_key(rows, snapshot.primary_key)
+        if self.database and (snapshot.linked or snapshot.changes):
+            # A catalog table has a single location.
+            snapshot = self._folded(name, snapshot)
         journal = self._journal(name)
         version = (snapshot.version or journal.last_number()) + 1
-        journal.add(version, asdict(replace(snapshot, version=version, tags={**snapshot.tags, **self.tags})))
-        return rows
-
-    def link(self, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+        arriving = added.folder if added else snapshot.arriving
+        snapshot = replace(snapshot, version=version, arriving=arriving, tags={**snapshot.tags, **self.tags})
+        journal.add(version, asdict(snapshot))
+        if added and not Location(self.spark, arriving).move_to(Location(self.spark, _place_in(snapshot, added))):
+            raise ConcurrentWrite(f"could not move {arriving} into {snapshot.folder}")
+        if self.database:
+            catalog.point(self.spark, self.database, name, snapshot)
+        return snapshot.read(self.spark)
+
+    def link(self, name: str, path: str) -> DataFrame:
         """Make existing Parquet data the table's content without copying it. Later changes leave it untouched."""
-        schema = schema or self.spark.read.parquet(path).schema
-        return self.publish(name, Snapshot([Location(self.spark, path).uri], schema.jsonValue()))
+        empty = self._empty(name, self.spark.read.parquet(path).schema)
+        return self.publish(name, replace(empty, linked=Location(self.spark, path).uri))
 
     def overwrite(
         self, name: str, rows: DataFrame, primary_key: Sequence[str] = (), description: str = ""
@@ -112,39 +163,57 @@ class Namespace:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored. A column that is new to the table is null in its older rows."""
-        current = self.snapshot(name) if self.exists(name) else Snapshot([], rows.schema.jsonValue())
-        added = self.stage(name, rows)
-        known = StructType.fromJson(current.schema)
+        current = self.snapshot(name) if self.exists(name) else self._empty(name, rows.schema)
+        current = self._folded(name, current) if current.changes else current
+        added, known = self.stage(name, rows), current.columns
         widened = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
-        self.publish(name, replace(current, paths=[*current.paths, *added.paths], schema=widened.jsonValue()))
-        return added.read(self.spark)
+        self.publish(name, replace(current, schema=widened.jsonValue()), added)
+        return replace(added, folder=_place_in(self.snapshot(name), added)).read(self.spark)
+
+    def last_append_arrived(self, name: str) -> bool:
+        """False if the latest append stopped after its journal entry, which then has its tags but not its rows."""
+        arriving = self.snapshot(name).arriving
+        return not (arriving and Location(self.spark, arriving).exists())
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert the rows, replacing stored ones with the same key (null equals null), and return the table.
 
-        Only files that hold a replaced row are written again. `rows` is read three times, so materialize it first.
+        Only changed rows are written, until there are enough of them to be worth folding in. `rows` is read more than
+        once, so materialize it first.
         """
         if not self.exists(name):
             return self.overwrite(name, rows)
+        if rows.isEmpty():
+            return self.read(name)
         current = self.snapshot(name)
-        stored = current.read(self.spark)
-        incoming = rows.select(F.struct(*key).alias("_key"))
-        same_key = F.struct(*key) == F.col("_key")
-
-        located = stored.select(*key, F.col("_metadata.file_name").alias("_file"))
-        touched = {row[0] for row in located.join(incoming, same_key, "left_semi").select("_file").distinct().collect()}
-        files = {unquote(uri): uri.rpartition("/")[2] in touched for uri in input_files(stored)}
-        rewritten = replace(current, paths=[path for path, is_touched in files.items() if is_touched]).read(self.spark)
-        kept = [path for path, is_touched in files.items() if not is_touched]
-
-        staged = self.stage(name, rewritten.join(incoming, same_key, "left_anti").unionByName(rows))
-        return self.publish(name, replace(current, paths=[*kept, *staged.paths]))
+        if current.changes and list(current.change_key) != list(key):
+            current = self._folded(name, current)
+        if current.changes:
+            rows = _overlaid(Snapshot(current.changes, current.schema).read(self.spark), rows, key)
+        settled = replace(current, changes="").read(self.spark)
+        if rows.count() > MAX_CHANGED_SHARE * settled.count():
+            return self.publish(name, self._folded(name, current, _overlaid(settled, rows, key)))
+        changes = self.stage(name, rows.hint("rebalance")).folder
+        return self.publish(name, replace(current, changes=changes, change_key=key))
 
     def compact(self, name: str) -> DataFrame:
-        """Rewrite a Parquet table that many small changes have scattered into evenly sized files."""
+        """Rewrite a Parquet table that many small changes have scattered into one folder of evenly sized files."""
         current = self.snapshot(name)
-        staged = self.stage(name, current.read(self.spark).hint("rebalance"))
-        return self.publish(name, replace(current, paths=staged.paths))
+        return self.publish(name, self._folded(name, current, current.read(self.spark).hint("rebalance")))
+
+    def _folded(self, name: str, snapshot: Snapshot, rows: DataFrame | None = None) -> Snapshot:
+        """The snapshot with its rows, or else with these, in a single new folder."""
+        staged = self.stage(name, snapshot.read(self.spark) if rows is None else rows)
+        return replace(snapshot, folder=staged.folder, linked="", changes="")
+
+    def _empty(self, name: str, columns: StructType) -> Snapshot:
+        folder = Location(self.spark, self.new_folder(name))
+        folder.make_folder()
+        return Snapshot(folder.uri, columns.jsonValue())
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path(name, "journal"))
+
+
+def _place_in(table: Snapshot, added: Snapshot) -> str:
+    return f"{table.folder}/{added.folder.rpartition('/')[2]}"

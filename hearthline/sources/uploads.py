@@ -9,17 +9,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.concurrency import spread
 from hearthline.functions.arrays import evaluated_once
-from hearthline.functions.csv_text import without_byte_order_mark
+from hearthline.functions.csv_text import split_fields, without_byte_order_mark
 from hearthline.functions.numbers import parse_number
-from hearthline.functions.sheets import csv_sheet, json_sheet
+from hearthline.functions.sheets import csv_records, json_sheet, text_cells
 from hearthline.schema import REQUEST_COLUMNS, REQUEST_TYPES
 from hearthline.sources.landing import LandingFolder
 from hearthline.sources.workbooks import workbook_sheet
 
 FILE_FORMATS = ("csv", "json", "xlsx")
 
+_VERDICT = ("file_name", "file_format", "status", "missing_columns", "row_count")
+
 
 def upload_path(upload_id: Column, file_name: Column) -> Column:
     """Where an upload lies in a folder of uploads."""
@@ -28,12 +29,8 @@ def upload_path(upload_id: Column, file_name: Column) -> Column:
 
 def uploads_in(folder: LandingFolder) -> DataFrame:
     """Every file of the folder as an upload. One that isn't stored under its `upload_path` gets an id from its path."""
-    files = folder.files()
-    empty = folder.paths().join(files.select("file_path"), "file_path", "left_anti")
     stated_id = F.regexp_extract("file_path", r"\Aupload_id=(-?[0-9]++)/", 1).try_cast("bigint")
-    # A scan has its files in order of size, and decoding one costs far more than moving it.
-    filled = spread(files.select("file_path", "file_bytes"), "file_path")
-    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b""))).select(
+    return folder.all_files().select(
         F.coalesce(stated_id, F.xxhash64("file_path")).alias("upload_id"),
         F.col("file_path").alias("file_name"),
         "file_bytes",
@@ -47,43 +44,55 @@ def file_format(file_name: Column, formats: Collection[str] = FILE_FORMATS) -> C
 
 
 def open_uploads(uploads: DataFrame, formats: Collection[str] = FILE_FORMATS) -> DataFrame:
-    """Decode each upload once: upload_id, file_name, file_format, status, missing_columns, row_count and its sheet.
+    """Decode each upload once, into small rows of upload_id, row_no, verdict, places, width and cells.
 
-    The status is 'unsupported' (its format isn't among `formats`), 'unreadable', 'missing_columns' or 'ok'. No file
-    makes this fail.
+    Every upload has a row 0 with its verdict and its header as cells, and an accepted one also has its data rows. The
+    status is 'unsupported' (its format isn't among `formats`), 'unreadable', 'missing_columns' or 'ok'. No file makes
+    this fail.
     """
-    decoded = F.coalesce(*map(_sheet_if_format, formats))
-    sheets = (
-        uploads.withColumn("file_format", file_format(F.col("file_name"), formats))
-        .withColumn("text", without_byte_order_mark(F.try_validate_utf8(F.col("file_bytes").cast("string"))))
-        .select("upload_id", "file_name", "file_format", evaluated_once(decoded.alias("sheet")))
-    )
-    missing = F.array_except(F.lit(sorted(REQUEST_COLUMNS)), "sheet.header")
+
+    def of_format(name: str, column: str) -> Column:
+        return F.when(F.col("file_format") == name, F.col(column))
+
+    sheet = _json_sheet_of_text()
+    if "xlsx" in formats:
+        sheet = F.coalesce(sheet, workbook_sheet(of_format("xlsx", "file_bytes")))
+    header, missing = F.col("header"), F.array_except(F.lit(sorted(REQUEST_COLUMNS)), "header")
     status = (
         F.when(F.isnull("file_format"), "unsupported")
-        .when(F.isnull("sheet"), "unreadable")
+        .when(header.isNull(), "unreadable")
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise("ok")
     )
-    return sheets.select(
-        "upload_id",
-        "file_name",
-        "file_format",
-        status.alias("status"),
-        missing.alias("missing_columns"),
-        F.array_size("sheet.rows").cast("bigint").alias("row_count"),
-        "sheet",
+    row_count = F.coalesce(F.array_size("sheet.rows"), F.array_size("records") - 1).cast("bigint")
+    places = F.struct(*[F.array_position(header, name).cast("int").alias(name) for name in REQUEST_COLUMNS])
+    # A line is a row of a sheet or a CSV record that has yet to be split.
+    sheet_rows = F.concat(F.array(text_cells(header)), F.coalesce("sheet.rows", F.array())).alias("cells")
+    lines = F.arrays_zip(sheet_rows, F.coalesce("records", F.array()).alias("record"))
+    wanted = F.slice(lines, 1, F.when(F.col("status") == "ok", F.col("row_count") + 1).otherwise(1).cast("int"))
+    records = csv_records(of_format("csv", "text")).alias("records")
+    return (
+        uploads.withColumn("file_format", file_format(F.col("file_name"), formats))
+        .withColumn("text", without_byte_order_mark(F.try_validate_utf8(F.col("file_bytes").cast("string"))))
+        .select("upload_id", "file_name", "file_format", evaluated_once(sheet.alias("sheet"), records))
+        .withColumn("header", F.coalesce("sheet.header", split_fields(F.get("records", 0))))
+        .withColumns({"status": status, "missing_columns": missing, "row_count": row_count})
+        .withColumns({"verdict": F.struct(*_VERDICT), "places": places, "width": F.array_size(header)})
+        .select("upload_id", "verdict", "places", "width", F.posexplode(wanted).alias("row_no", "line"))
+        .withColumn("verdict", F.when(F.col("row_no") == 0, F.col("verdict")))
+        .withColumn("cells", F.coalesce("line.cells", text_cells(split_fields(F.col("line.record")))))
+        .drop("line")
     )
 
 
 def intake_report(opened: DataFrame) -> DataFrame:
-    """The verdict on each opened upload."""
-    return opened.drop("sheet")
+    """The verdict on each opened upload: upload_id, file_name, file_format, status, missing_columns and row_count."""
+    return opened.where(F.col("row_no") == 0).select("upload_id", "verdict.*")
 
 
-def accepted(opened: DataFrame) -> DataFrame:
-    """The opened uploads that can be priced."""
-    return opened.where(F.col("status") == "ok")
+def accepted_headers(opened: DataFrame) -> DataFrame:
+    """upload_id and header of the opened uploads that can be priced."""
+    return opened.where(F.col("verdict.status") == "ok").select("upload_id", F.col("cells.text").alias("header"))
 
 
 def request_rows(opened: DataFrame) -> DataFrame:
@@ -91,16 +100,10 @@ def request_rows(opened: DataFrame) -> DataFrame:
 
     Of two columns with the same name the first counts. `as_written` keeps the row's text under every header.
     """
-    places = F.struct(*[F.array_position("sheet.header", name).cast("int").alias(name) for name in REQUEST_COLUMNS])
-    rows = (
-        accepted(opened)
-        .select("upload_id", places.alias("places"), F.size("sheet.header").alias("width"), "sheet.rows")
-        .select("upload_id", "places", "width", F.posexplode("rows").alias("index", "cells"))
-    )
     padded = F.concat("cells.text", F.array_repeat(F.lit(None).cast("string"), "width"))
-    return rows.select(
+    return opened.where(F.col("row_no") > 0).select(
         "upload_id",
-        (F.col("index") + 1).alias("row_no"),
+        "row_no",
         *map(_request_value, REQUEST_COLUMNS),
         F.slice(padded, 1, F.col("width")).alias("as_written"),
     )
@@ -112,16 +115,9 @@ def read_requests(folder: LandingFolder, formats: Collection[str] = FILE_FORMATS
     return request_rows(open_uploads(uploads, formats)).drop("as_written")
 
 
-def _sheet_if_format(name: str) -> Column:
-    has_format = F.col("file_format") == name
-    if name == "xlsx":
-        return workbook_sheet(F.when(has_format, F.col("file_bytes")))
-    return F.when(has_format, _sheet_of_text(name))
-
-
 @cache
-def _sheet_of_text(name: str) -> Column:
-    return {"csv": csv_sheet, "json": json_sheet}[name](F.col("text"))
+def _json_sheet_of_text() -> Column:
+    return F.when(F.col("file_format") == "json", json_sheet(F.col("text")))
 
 
 @cache

@@ -3,14 +3,19 @@
 Rows may arrive any amount late and none may be dropped, so no job here has a watermark.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.sources.namespace import Namespace
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, materialize_columnar
+
+_TIME_SPANS = 16
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def start(writer: DataStreamWriter, namespace: Namespace, table: str, every: str | None) -> StreamingQuery:
@@ -27,27 +32,40 @@ def unseen(namespace: Namespace, table: str, batch: DataFrame, time_column: str,
 
     The table itself is the memory of what was seen. So there is no state to grow beside it, rows that a batch job
     stored count too, and a replayed batch adds nothing. Copies share their `time_column`, which lets the scan skip
-    the stored row groups outside the batch's time span.
+    the stored row groups of other times. What is left is narrowed to the batch's hashes before any row is compared.
     """
     if not namespace.exists(table):
         return batch.distinct()
-    span = batch.agg(F.unix_micros(F.min(time_column)), F.unix_micros(F.max(time_column))).first()
-    first, last = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in span)
-    stored = namespace.read(table).where(F.col(time_column).between(first, last))
-    if key:
-        return batch.distinct().join(stored, key, "left_anti")
-    both = batch.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
-    return both.groupBy(*batch.columns).agg(F.count("_stored").alias("_stored")).where("_stored = 0").drop("_stored")
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Write the result in update mode.
-
-    A streaming dropDuplicates would send every copy of a row to one task. As an aggregation, copies are combined
-    before the shuffle. A row is new while the first and last batch it was seen in are the same.
+    batch, identity = materialize_columnar(batch.distinct()), [key] if key else batch.columns
+    arrived = batch.select(F.xxhash64(*identity).alias("_arrived"))
+    stored = namespace.read(table).where(_at_the_times_of(batch, time_column))
+    copies = stored.join(arrived, F.xxhash64(*identity) == F.col("_arrived"), "left_semi")
+    copies = copies.select(F.struct(*identity).alias("_stored"))
+    return batch.join(copies, F.struct(*identity) == F.col("_stored"), "left_anti")
+
+
+def _at_the_times_of(batch: DataFrame, time_column: str) -> Column:
+    """A few time spans that cover the batch, split at its widest gaps, so a late row adds little more than itself."""
+    micros = F.unix_micros(time_column)
+    by_day = batch.groupBy(F.floor(micros / _MICROS_PER_DAY)).agg(F.min(micros), F.max(micros)).collect()
+    days = sorted((first, last) for day, first, last in by_day if day is not None)
+    widest_gaps = nlargest(_TIME_SPANS - 1, range(1, len(days)), key=lambda at: days[at][0] - days[at - 1][1])
+    covered = F.isnull(time_column) if len(days) < len(by_day) else F.lit(False)
+    for start, end in pairwise(sorted({0, *widest_gaps, len(days)})):
+        first, last = (F.timestamp_micros(F.lit(instant)) for instant in (days[start][0], days[end - 1][1]))
+        covered |= F.col(time_column).between(first, last)
+    return covered
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, in the micro-batch that first brings that key. Write the result in update mode.
+
+    Rows with the same key must be copies. A streaming dropDuplicates would send every copy to one task; as an
+    aggregation, copies are combined before the shuffle. A key is new while its first and last batch are the same.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    spans = seen.agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+    others = [F.first(name).alias(name) for name in stream.columns if name not in key]
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key)
+    spans = seen.agg(*others, F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
     return spans.where(F.col("_first") == F.col("_last")).select(*stream.columns)
 
 
@@ -77,4 +95,4 @@ def add_to_totals(
 
 
 def _holds_batch(namespace: Namespace, table: str, batch_id: int) -> bool:
-    return namespace.tag(table, "batch_id", default=-1) >= batch_id
+    return namespace.tag(table, "batch_id", default=-1) >= batch_id and namespace.last_append_arrived(table)

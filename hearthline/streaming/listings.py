@@ -14,25 +14,29 @@ from hearthline.functions.features import unit_price
 from hearthline.operators.cleaning import conform, is_valid, stamp_ingest_time
 from hearthline.plans.incremental import merge_into_silver
 from hearthline.schema import LISTING_KEY
-from hearthline.sources.folders import Location
+from hearthline.sources.csv_lines import records_of_lines
 from hearthline.sources.landing import LandingFolder
-from hearthline.sources.listing_files import listing_rows, records_of_files
+from hearthline.sources.listing_files import listing_rows
 from hearthline.sources.namespace import Namespace
-from hearthline.streaming.batches import add_to_totals, first_arrivals, start, unseen
+from hearthline.sources.scratch import literal_rows
+from hearthline.streaming.batches import add_to_totals, append_once, first_arrivals, start, unseen
 from hearthline.streaming.sources import FILE_SOURCE_OPTIONS, parquet_stream
 
 _AVERAGED = ("price", "price_per_sqft", "area")
 
 
 def ingest_stream(namespace: Namespace, source: LandingFolder, every: str | None = None) -> StreamingQuery:
-    """Append the records of each new CSV file in the source to the raw table, exactly once."""
-    records = records_of_files(source.new_files(**FILE_SOURCE_OPTIONS))
-    rows = stamp_ingest_time(listing_rows(records.hint("rebalance")))
+    """Append the records of each new CSV file in the source to the raw table, exactly once and whatever its size."""
     if not namespace.exists(tables.RAW):
-        sink = Location(namespace.spark, namespace.path(tables.RAW, "stream"))
-        sink.make_folder()
-        namespace.tagged(streamed=True).link(tables.RAW, sink.uri, rows.schema)
-    writer = rows.writeStream.format("parquet").option("path", _streamed_raw(namespace)[0])
+        no_records = literal_rows(namespace.spark, [], "file_path string, is_header boolean, record string")
+        staged = namespace.stage(tables.RAW, stamp_ingest_time(listing_rows(no_records)))
+        namespace.tagged(streamed_into=staged.folder).publish(tables.RAW, staged)
+    _streamed_raw(namespace)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        append_once(namespace, tables.RAW, stamp_ingest_time(listing_rows(records_of_lines(lines))), batch_id)
+
+    writer = source.new_lines(**FILE_SOURCE_OPTIONS).writeStream.foreachBatch(append)
     return start(writer, namespace, tables.RAW, every)
 
 
@@ -78,12 +82,12 @@ def locality_summary_stream(namespace: Namespace, raw: DataFrame, every: str | N
         )
         add_to_totals(namespace, tables.LIVE_LOCALITY_SUMMARY, increments, "locality", batch_id, with_means)
 
-    writer = first_arrivals(keys).writeStream.outputMode("update").foreachBatch(update)
+    writer = first_arrivals(keys, LISTING_KEY).writeStream.outputMode("update").foreachBatch(update)
     return start(writer, namespace, tables.LIVE_LOCALITY_SUMMARY, every)
 
 
 def _streamed_raw(namespace: Namespace) -> tuple[str, StructType]:
     snapshot = namespace.snapshot(tables.RAW)
-    if not snapshot.tags.get("streamed"):
-        raise HearthlineError(f"the raw table of {namespace.root} is kept by batch refreshes, not by a stream")
-    return snapshot.paths[0], StructType.fromJson(snapshot.schema)
+    if snapshot.tags.get("streamed_into") != snapshot.folder:
+        raise HearthlineError(f"the raw table of {namespace.root} was written by batch refreshes or compaction")
+    return snapshot.folder, snapshot.columns

@@ -12,13 +12,12 @@ from hearthline import tables
 from hearthline.concurrency import spread
 from hearthline.functions.dates import utc_day
 from hearthline.operators.localities import LocalityLookup
-from hearthline.operators.requests import check, price
-from hearthline.plans.registry import LIVE_MODEL, Registry
+from hearthline.operators.requests import check_values, price
+from hearthline.plans.registry import Registry
 from hearthline.plans.scoring import price_upload_rows
-from hearthline.schema import REQUEST_COLUMNS
 from hearthline.sources.namespace import Namespace
-from hearthline.sources.scratch import materialize
-from hearthline.sources.uploads import open_uploads
+from hearthline.sources.scratch import materialize_columnar
+from hearthline.sources.uploads import intake_report, open_uploads
 from hearthline.streaming.batches import add_to_totals, append_once, first_arrivals, start, unseen
 
 
@@ -26,7 +25,7 @@ def scoring_stream(
     namespace: Namespace,
     requests: DataFrame,
     lookup: LocalityLookup,
-    model_name: str = LIVE_MODEL,
+    model_name: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append one prediction per request_id, with the version that made it. Retries add nothing."""
@@ -46,22 +45,22 @@ def upload_scoring_stream(
     namespace: Namespace,
     uploads: DataFrame,
     lookup: LocalityLookup,
-    model_name: str = LIVE_MODEL,
+    model_name: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the priced rows of each upload and then its receipt. A bad file gets a receipt that says so."""
     champion = Registry(namespace).load(model_name)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        opened = materialize(open_uploads(spread(batch, "upload_id")))
-        priced = materialize(price_upload_rows(opened, lookup, champion.model).drop("as_written"))
+        opened = materialize_columnar(open_uploads(spread(batch, "upload_id")))
+        priced = materialize_columnar(price_upload_rows(opened, lookup, champion.model).drop("as_written"))
         append_once(namespace, tables.LIVE_UPLOAD_PREDICTIONS, priced, batch_id)
         totals = priced.groupBy("upload_id").agg(
             F.count("*").alias("row_count"),
             F.count("predicted_price").alias("priced_rows"),
             F.sum("predicted_price").alias("total_predicted_price"),
         )
-        receipts = opened.select("upload_id", "status").join(totals, "upload_id", "left")
+        receipts = intake_report(opened).select("upload_id", "status").join(totals, "upload_id", "left")
         append_once(namespace, tables.UPLOAD_RECEIPTS, receipts.fillna(0, ["row_count", "priced_rows"]), batch_id)
 
     return start(uploads.writeStream.foreachBatch(answer), namespace, tables.UPLOAD_RECEIPTS, every)
@@ -70,21 +69,26 @@ def upload_scoring_stream(
 def request_monitor_stream(
     namespace: Namespace, requests: DataFrame, lookup: LocalityLookup, every: str | None = None
 ) -> StreamingQuery:
-    """Count each request once on its UTC day: all, and those out of bounds, incomplete or from unknown places."""
+    """Count each request once on its UTC day: all, and those out of bounds, incomplete or from unknown places.
+
+    The state is keyed on request_id. Values are checked before it, so an entry has just a day, a locality and two flags.
+    """
 
     def update(new_requests: DataFrame, batch_id: int) -> None:
+        is_unknown = F.isnull("locality_listing_count")
         increments = (
-            check(new_requests, lookup)
+            lookup.attach_to(new_requests)
             .groupBy("request_day")
             .agg(
                 F.count("*").alias("request_count"),
-                F.count_if(F.size("violations") > 0).alias("flagged"),
-                F.count_if(~F.col("is_complete")).alias("incomplete"),
-                F.count_if(F.array_contains("violations", "locality")).alias("unknown_locality"),
+                F.count_if(~F.col("in_bounds") | is_unknown).alias("flagged"),
+                F.count_if(~F.col("is_complete") | F.lit(lookup.median_count is None)).alias("incomplete"),
+                F.count_if(is_unknown).alias("unknown_locality"),
             )
         )
         add_to_totals(namespace, tables.REQUEST_MONITOR, increments, "request_day", batch_id)
 
-    dated = requests.select("request_id", utc_day(F.col("requested_at")).alias("request_day"), *REQUEST_COLUMNS)
-    writer = first_arrivals(dated).writeStream.outputMode("update").foreachBatch(update)
+    dated = requests.withColumn("request_day", utc_day(F.col("requested_at")))
+    checked = check_values(dated, "request_id", "request_day")
+    writer = first_arrivals(checked, ["request_id"]).writeStream.outputMode("update").foreachBatch(update)
     return start(writer, namespace, tables.REQUEST_MONITOR, every)

@@ -17,11 +17,11 @@ class Crash(Exception):
 def _crash_at(table: str, publish_first: bool) -> Iterator[None]:
     publish = Namespace.publish
 
-    def crashing(namespace: Namespace, name: str, snapshot: Snapshot) -> DataFrame:
+    def crashing(namespace: Namespace, name: str, *snapshots: Snapshot) -> DataFrame:
         if name != table:
-            return publish(namespace, name, snapshot)
+            return publish(namespace, name, *snapshots)
         if publish_first:
-            publish(namespace, name, snapshot)
+            publish(namespace, name, *snapshots)
         raise Crash(table)
 
     with pytest.MonkeyPatch.context() as patch:

@@ -1,12 +1,18 @@
 """Handing tables to other tools: CSV files and Spark's catalog."""
 
 import random
+import uuid
+from dataclasses import replace
 from pathlib import Path
 
-from hearthline.sources.catalog import expose
+import pytest
+
+from hearthline import tables
+from hearthline.plans import refresh
 from hearthline.sources.exports import export_csv, export_folder
+from hearthline.sources.landing import LandingFolder
 from hearthline.sources.scratch import literal_rows
-from tests import brute_force
+from tests import brute_force, samples
 from tests.compare import assert_same_rows
 from tests.samples import BOM, INF, NAN
 
@@ -37,13 +43,42 @@ def test_any_text_and_number_survives_an_export(namespace):
     assert texts == [row[:3] for row in expected]
 
 
-def test_a_catalog_table_follows_the_namespace(spark, namespace):
-    spark.sql("CREATE DATABASE IF NOT EXISTS homes")
-    namespace.overwrite("things", literal_rows(spark, [(1,)], "id int"), ["id"], "It's \\ here.")
-    assert expose(namespace, "things", "spark_catalog.homes").collect() == [(1,)]
+@pytest.fixture
+def cataloged(spark, namespace):
+    database = f"spark_catalog.homes_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    return replace(namespace, database=database)
+
+
+def test_a_catalog_table_follows_every_change(spark, cataloged):
+    name = f"{cataloged.database}.things"
+    cataloged.overwrite("things", literal_rows(spark, [(1,)], "id int"), ["id"], "It's \\ here.")
+    assert spark.table(name).collect() == [(1,)]
+
+    cataloged.append("things", literal_rows(spark, [(2, "new")], "id int, note string"))
+    assert sorted(spark.sql(f"SELECT id, note FROM {name}").collect()) == [(1, None), (2, "new")]
+    cataloged.upsert("things", literal_rows(spark, [(1, "set")], "id int, note string"), ["id"])
+    assert sorted(spark.table(name).collect()) == [(1, "set"), (2, "new")]
+    assert spark.catalog.getTable(name).description == "It's \\ here."
+    assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())["primary_key"] == "id"
+
+    cataloged.overwrite("things", literal_rows(spark, [(0.5,)], "note double"))
+    assert (spark.table(name).dtypes, spark.table(name).collect()) == ([("note", "double")], [(0.5,)])
+
+
+def test_a_managed_table_of_the_same_name_keeps_its_data(spark, cataloged):
+    literal_rows(spark, [("old",)], "note string").write.saveAsTable(f"{cataloged.database}.things")
+    cataloged.overwrite("things", literal_rows(spark, [(1,)], "id int"))
+    names = sorted(table.name for table in spark.catalog.listTables(cataloged.database))
+    assert [spark.table(f"{cataloged.database}.{name}").collect() for name in names] == [[(1,)], [("old",)]]
+
 
-    namespace.append("things", literal_rows(spark, [(2,)], "id int"))
-    expose(namespace, "things", "homes")
-    assert spark.sql("SELECT sum(id) FROM homes.things").collect() == [(3,)]
-    assert spark.catalog.getTable("homes.things").description == "It's \\ here."
-    assert dict(spark.sql("SHOW TBLPROPERTIES homes.things").collect())["primary_key"] == "id"
+def test_tasks_hand_over_by_catalog_name(spark, cataloged, tmp_path):
+    adverts = [samples.listing(title=title, price=price) for title, price in (("A", "100"), ("B", "250"), ("C", "0"))]
+    for size in (1, 3):
+        (tmp_path / f"{size}.csv").write_text(samples.listings_csv(adverts[:size]))
+        refresh.refresh_tables(cataloged, LandingFolder(spark, str(tmp_path / f"{size}.csv")))
+    seen = {row.table_name: (row.row_count, row.total) for row in refresh.describe_tables(cataloged).collect()}
+    assert [seen[table] for table in refresh.LAYERS] == [(3, None), (3, None), (2, 350.0), (2, 350.0)]
+    assert seen[tables.BY_LOCALITY] == (1, 2.0) and spark.table(f"{cataloged.database}.gold").count() == 2
+    assert cataloged.model_name == f"{cataloged.database}.price_model"

@@ -11,6 +11,7 @@ from hearthline.queries import inputs, layers, layers_sql, quality, streams
 from hearthline.schema import LISTING_COLUMNS
 from hearthline.sources.landing import LandingFolder
 from hearthline.sources.listing_files import listing_rows, read_records
+from hearthline.streaming.listings import ingest_stream
 from tests import brute_force, samples
 from tests.compare import assert_same_rows, column, run_sql, settings, table_rows
 
@@ -54,6 +55,21 @@ def test_types_are_inferred_per_file_and_overall(spark, data_dir):
     assert_same_rows(quality.infer_file_schema(spark, data_dir), expected)
 
 
+def test_inferred_types_lose_no_value(spark, data_dir):
+    rows = brute_force.raw_rows(table_rows(data_dir, "listing_files"))
+    types = {name: brute_force.narrowest_type(column(rows, name)) for name in LISTING_COLUMNS}
+    expected = [
+        {
+            "_source_file": row["_source_file"],
+            "column_types": list(types.values()),
+            "texts": [row[name] for name in types if types[name] == "string"],
+            "numbers": [row[name] and float(row[name]) for name in types if types[name] != "string"],
+        }
+        for row in rows
+    ]
+    assert_same_rows(layers.raw_ingest_inferred(spark, data_dir), expected, tolerance=0)
+
+
 def test_files_end_as_the_gold_of_their_records(spark, data_dir, tmp_path):
     records = brute_force.raw_rows(table_rows(data_dir, "listing_files"))
     raw = [{**row, "_ingested_at": samples.day(0)} for row in records]
@@ -103,6 +119,35 @@ def test_a_stray_quote_does_not_disturb_later_multi_line_records(spark, tmp_path
     assert {row.price: row.title for row in rows.collect()} == {"1": '12" tiles', "2": 'a "b" c\nd', "3": "e\nf"}
 
 
+@pytest.mark.parametrize("large_file_bytes", [0, 1 << 20])
+def test_stray_quotes_at_either_end_of_a_field_gather_no_other_record(spark, tmp_path, large_file_bytes):
+    plain = {str(number): "plain" for number in range(10, 200)}
+    lines = ["title", 'TV 42",1', '"a\nb",2', '"never closed,3', *(f"plain,{price}" for price in plain), '"c,\nd",4']
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"}):
+        rows = listing_rows(read_records(LandingFolder(spark, str(tmp_path)), large_file_bytes)).collect()
+    odd = {"1": 'TV 42"', "2": "a\nb", "3": '"never closed', "4": "c,\nd"}
+    assert len(rows) == 194 and {row.price: row.title for row in rows} == odd | plain
+
+
+def test_any_quoting_gives_the_same_rows_whole_split_and_streamed(spark, namespace, tmp_path):
+    chance, landing = random.Random(1), tmp_path / "landing"
+    landing.mkdir()
+    # Made-up damage: quotes at the start, in the middle and at the end of fields, and stretches without any.
+    pieces = ['"', '"', '""', ',"', '",', 'a"b', '"\n', ",", "\n", "\r\n", "\r", "é", "text", "no,quote\n" * 9]
+    for number in range(60):
+        text = "".join(chance.choices(pieces, k=chance.choice([1, 3, 8, 30, 200])))
+        (landing / f"{number}.csv").write_bytes((samples.BOM * (number % 2) + text).encode())
+
+    whole = listing_rows(read_records(LandingFolder(spark, str(landing)))).toArrow()
+    # Blocks of a few lines each, many of them to a task.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "6"}):
+        assert_same_rows(listing_rows(read_records(LandingFolder(spark, str(landing)), large_file_bytes=0)), whole)
+        ingest_stream(namespace, LandingFolder(spark, str(landing))).awaitTermination()
+    assert_same_rows(namespace.read(tables.RAW).drop("_ingested_at"), whole)
+    assert any("\n" in (title or "") for title in column(whole, "title"))
+
+
 def test_lineage_is_the_path_below_the_source_and_one_instant(namespace, tmp_path):
     source = tmp_path / "in box+%20"
     (source / "2024" / "a b").mkdir(parents=True)

@@ -68,15 +68,27 @@ def test_appending_to_linked_data_leaves_it_untouched_and_may_add_columns(namesp
     assert sorted((tmp_path / "original").iterdir()) == before
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(namespace, rows):
-    (untouched,) = namespace.upsert("table", rows((1, "a")), ["id"]).inputFiles()
-    (touched,) = namespace.append("table", rows((2, "b"), (None, "c"), (3, "d"))).inputFiles()
-    files = namespace.upsert("table", rows((2, "B"), (None, "C"), (4, "E")), ["id"]).inputFiles()
-    assert content(namespace) == [(1, "a"), (2, "B"), (3, "d"), (4, "E"), (None, "C")]
-    assert untouched in files and touched not in files
-
+@pytest.mark.parametrize("others", [0, 100], ids=["folded at once", "kept as changes"])
+def test_an_upsert_replaces_rows_by_key(namespace, rows, others):
+    filler = [(number, "-") for number in range(1000, 1000 + others)]
+    namespace.upsert("table", rows((1, "a"), *filler), ["id"])
+    namespace.append("table", rows((2, "b"), (None, "c"), (3, "d")))
+    namespace.upsert("table", rows((2, "x"), (None, "C"), (4, "E")), ["id"])
+    namespace.upsert("table", rows((2, "B")), ["id"])
     namespace.upsert("table", rows(), ["id"])
-    assert len(namespace.compact("table").inputFiles()) == 1 and len(content(namespace)) == 5
+    expected = sorted([(1, "a"), (2, "B"), (3, "d"), (4, "E"), (None, "C"), *filler], key=repr)
+    assert content(namespace) == expected and bool(namespace.snapshot("table").changes) == bool(others)
+
+    namespace.append("table", rows((2, "again")))
+    assert len(namespace.compact("table").inputFiles()) == 1
+    assert content(namespace) == sorted([*expected, (2, "again")], key=repr)
+
+
+def test_appends_do_not_grow_the_pointer(namespace, rows):
+    for number in range(50):
+        namespace.append("table", rows((number, "a")))
+    sizes = [entry.stat().st_size for entry in Path(namespace.path("table", "journal")).glob("*.json")]
+    assert len(sizes) == namespace.read("table").count() == 50 and max(sizes) - min(sizes) <= 1
 
 
 def test_a_change_based_on_an_outdated_state_is_refused(namespace, rows):
@@ -84,7 +96,7 @@ def test_a_change_based_on_an_outdated_state_is_refused(namespace, rows):
     outdated = namespace.snapshot("table")
     namespace.append("table", rows((2, "b")))
     with pytest.raises(ConcurrentWrite):
-        namespace.publish("table", replace(outdated, paths=namespace.stage("table", rows((3, "c"))).paths))
+        namespace.publish("table", replace(outdated, folder=namespace.stage("table", rows((3, "c"))).folder))
     assert content(namespace) == [(1, "a"), (2, "b")]
 
 

@@ -109,6 +109,17 @@ def test_a_merge_ends_as_a_rebuild_would_and_says_what_changed(spark, data_dir,
     assert_same_rows(query(spark, data_dir).drop("house_id"), expected, tolerance=0)
 
 
+def test_a_small_update_writes_only_its_rows(spark, namespace):
+    adverts = samples.market(3200)
+    silver = cleaning.to_silver(cleaning.conform(samples.frame(spark, "listings", adverts)))
+    assert len(namespace.overwrite(tables.SILVER, silver.repartition(32)).inputFiles()) == 32
+
+    merge_into_silver(namespace, samples.frame(spark, "listings", [{**row, "city": "A"} for row in adverts[::100]]))
+    ever_written = spark.read.parquet(namespace.path(tables.SILVER, "data"), recursiveFileLookup=True)
+    assert ever_written.count() == 3200 + 32
+    assert sorted(namespace.read(tables.SILVER).groupBy("city").count().collect()) == [("A", 32), ("Port", 3168)]
+
+
 @pytest.mark.usefixtures("colliding_ids")
 def test_ids_stay_unique_and_stable_when_hashes_collide(namespace):
     old = samples.market(3)

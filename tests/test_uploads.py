@@ -12,7 +12,7 @@ from hearthline.queries import inputs, serving_sql, streams, uploads
 from hearthline.schema import REQUEST_COLUMNS
 from hearthline.sources.exports import export_folder
 from hearthline.sources.landing import LandingFolder
-from hearthline.sources.uploads import open_uploads, read_requests, request_rows, uploads_in
+from hearthline.sources.uploads import intake_report, open_uploads, read_requests, request_rows, uploads_in
 from tests import brute_force, samples
 from tests.compare import as_dicts, assert_same_rows, column, run_sql, table_rows
 
@@ -86,6 +86,33 @@ def test_plain_folders_give_each_file_an_id_of_its_own(spark, tmp_path):
     assert len(set(ids)) == 3 and 7 in ids
 
 
+def test_hidden_names_and_empty_files_get_a_verdict(spark, tmp_path):
+    table = samples.csv_text([REQUEST_COLUMNS, [samples.HOME[name] for name in REQUEST_COLUMNS]])
+    files = {"_a.csv": table, ".b.json": json.dumps([samples.HOME] * 2), "empty.csv": "", "_in/.c/d é+%20.csv": table}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    report = intake_report(open_uploads(uploads_in(LandingFolder(spark, str(tmp_path)))))
+    verdicts = {row.file_name: (row.status, row.row_count) for row in report.collect()}
+    assert verdicts == dict(zip(files, [("ok", 1), ("ok", 2), ("unreadable", None), ("ok", 1)]))
+
+
+def test_json_with_any_trailing_text_is_unreadable(spark):
+    documents = [json.dumps([samples.HOME]), json.dumps({name: {"0": value} for name, value in samples.HOME.items()})]
+    # Made-up damage.
+    endings = [",null] not json at all", ",null]", ",[]]", ",{}]", ',[{"a":null}]]', ',{"a":null}]', "]", ",", " x", "[]"]
+    texts = [document + ending for document in documents for ending in [" \n", *endings]]
+    files = samples.frame(spark, "uploads", [samples.upload(at, "a.json", text) for at, text in enumerate(texts)])
+    statuses = column(intake_report(open_uploads(files)).orderBy("upload_id"), "status")
+    assert statuses == ["ok", *["unreadable"] * len(endings)] * 2
+
+
+def test_an_opened_upload_has_one_small_row_per_record(spark):
+    table = samples.csv_text([REQUEST_COLUMNS, *[[number] for number in range(500)]])
+    rows = open_uploads(samples.frame(spark, "uploads", [samples.upload(1, "a.csv", table)])).collect()
+    assert [(row.row_no, len(row.cells)) for row in rows] == [(0, 11), *[(number, 1) for number in range(1, 501)]]
+
+
 def test_workbook_cells_as_spreadsheet_programs_write_them(spark):
     formatted = "<r><t>Hill</t></r><r><t>top_x000D_</t></r><rPh><t>hint</t></rPh>"
     cells = (
@@ -115,5 +142,5 @@ def test_no_json_document_fails_the_job(spark):
     texts = [*(home.replace("800.0", area) for area in areas), *(home[:end] for end in range(0, len(home), 7))]
     files = [samples.upload(number, "a.json", text) for number, text in enumerate(texts)]
     opened, expected = open_uploads(samples.frame(spark, "uploads", files)), list(map(brute_force.open_upload, files))
-    assert_same_rows(opened.drop("file_name", "sheet"), [report for report, _ in expected])
+    assert_same_rows(intake_report(opened).drop("file_name"), [report for report, _ in expected])
     assert_same_rows(request_rows(opened).drop("as_written"), [row for _, rows in expected for row in rows], 0)
