@@ -13,7 +13,6 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.errors import EmptySplit
 from hearthline.functions.dates import utc_month
 from hearthline.functions.statistics import error_metrics
 from hearthline.models.candidates import CANDIDATES, Boosting, Split
@@ -63,17 +62,18 @@ def select_features_forward(listings: DataFrame, alpha: float = RIDGE_ALPHA) ->
 def cross_validate_ridge(
     listings: DataFrame, alphas: Sequence[int] = ALPHA_GRID, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """The error on each fold for each penalty, marking the penalty with the lowest mean. An empty fold has no error."""
+    """The error on each fold for each penalty, marking the penalty with the lowest mean, or the smallest on a tie.
+
+    A fold that is empty, or that holds every row, has no error.
+    """
     by_fold = moments_by(listings, Encoder.fit(listings), fold_number(folds, seed))
-    if len(by_fold) < 2:
-        raise EmptySplit("cross-validation needs listings in at least two folds")
     errors = {alpha: {} for alpha in alphas}
-    for fold, held_out in by_fold.items():
+    for fold, held_out in by_fold.items() if len(by_fold) > 1 else ():
         others = reduce(operator.add, [by_fold[other] for other in sorted(by_fold) if other != fold])
         for alpha in alphas:
             errors[alpha][fold] = held_out.rmse(others.fit(alpha))
 
-    best = min(alphas, key=lambda alpha: (fmean(errors[alpha].values()), alpha))
+    best = min(alphas, key=lambda alpha: (fmean(errors[alpha].values() or [0]), alpha))
     sizes = {fold: moments.rows for fold, moments in by_fold.items()}
     rows = [
         (alpha, fold, sum(sizes.values()), sizes.get(fold, 0), errors[alpha].get(fold), alpha == best)

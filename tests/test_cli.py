@@ -44,6 +44,9 @@ def test_from_files_to_prices_one_task_at_a_time(namespace, command, tmp_path, c
     assert column(namespace.read(tables.FORM_PREDICTIONS), "predicted_price") == [round(price)]
     (answer,) = column(namespace.read(tables.UPLOAD_PREDICTIONS_CSV), "csv_text")
     assert float(answer.rpartition(",")[2]) == price > 0
+    capsys.readouterr()
+    assert command("price-home", *(f"--{name}={value}" for name, value in samples.HOME.items())) == 0
+    assert float(capsys.readouterr().out.splitlines()[3].split("|")[5]) == round(price)
     assert command("promote", "--tolerance", "-0.5") == 1 and "GateFailed" in capsys.readouterr().err
 
 

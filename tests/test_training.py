@@ -3,6 +3,7 @@
 These use the same code as the real candidates with fewer trees; `test_full_size_models.py` runs the real ones.
 """
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -14,7 +15,7 @@ from hearthline.models import studies
 from hearthline.models.candidates import Boosting, Forest, LeastSquares, Split
 from hearthline.models.store import load_model, save_model
 from hearthline.operators.features import is_held_out
-from hearthline.plans.price_job import run_price_job
+from hearthline.plans.price_job import REGISTER, TRAIN, run_price_job
 from hearthline.plans.refresh import ALL_TABLES
 from hearthline.plans.registry import Registry
 from hearthline.plans.scoring import score_from_folder
@@ -153,3 +154,31 @@ def test_a_job_that_stopped_after_training_neither_trains_nor_registers_again(na
     assert column(job().by_family(), "is_champion") == [True]
     once = *ALL_TABLES, tables.TRAINING_RUNS, tables.MODEL_VERSIONS, tables.VALIDATION_LOG
     assert {namespace.snapshot(table).version for table in once} == {1}
+
+
+def test_each_attempt_goes_on_at_the_first_unfinished_task_until_the_gate_has_passed(namespace, tmp_path):
+    (tmp_path / "feed.csv").write_text(samples.listings_csv(samples.market(100)))
+    source = LandingFolder(namespace.spark, str(tmp_path / "feed.csv"))
+    job = partial(run_price_job, namespace, source, job_id="nightly", candidates={"ridge": SMALL["ridge"]})
+    assert job(until=TRAIN).registration is None and not namespace.exists(tables.MODEL_VERSIONS)
+    assert job(until=REGISTER).decision is None and not namespace.exists(tables.VALIDATION_LOG)
+    for _ in range(2):
+        assert job().history().drop("test_rmse").collect() == [("ridge", 100, 1, 0, True, 1, 2, 3, 1, 1)]
+    assert namespace.read(tables.ALIAS_EVENTS).count() == 2
+
+
+def test_a_job_works_on_the_model_of_its_own_namespace(spark, tmp_path):
+    staging = "estate.staging.price_model"
+    data_dir = samples.write_tables(
+        tmp_path,
+        model_versions=[samples.version(1, "a"), samples.version(4, "b", "1", staging)],
+        alias_events=[samples.move(1, "challenger", 1), samples.move(2, "champion", 4, model=staging)],
+    )
+    (tmp_path / "feed.csv").write_text(samples.listings_csv(samples.market(100)))
+    shared = inputs.namespace_with(spark, data_dir, tables.MODEL_VERSIONS, tables.ALIAS_EVENTS)
+    source, ridge = LandingFolder(spark, str(tmp_path / "feed.csv")), {"ridge": SMALL["ridge"]}
+    job = run_price_job(replace(shared, name="estate.staging"), source, candidates=ridge, raise_on_failure=False)
+    assert sorted(job.registry_by_model().collect()) == [
+        (samples.LIVE, 1, 1, 100.0, None, None, None, 0),
+        (staging, 2, 5, job.runs.first().test_rmse, 4, 100, 0, 1),
+    ]
