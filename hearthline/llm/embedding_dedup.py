@@ -216,7 +216,8 @@ def _verify_tile(rows: pa.RecordBatch, visitors: int, min_cosine: float) -> Arra
         np.add.at(links, guests, copies[hosts])
         np.add.at(links, hosts, foreign_copies[guests])
         labels = smallest_reachable(len(rows), labels[guests], labels[hosts])[labels]
-    return nodes[links > 0], links[links > 0], nodes[labels][links > 0]
+    found = (links > 0) | (nodes[labels] != nodes)
+    return nodes[found], links[found], nodes[labels][found]
 
 
 def _pivots(residents: DataFrame, crowd: int) -> DataFrame:
