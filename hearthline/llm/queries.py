@@ -36,7 +36,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to passages of 13 or more words that an earlier one has, and a digest of the rest."""
     kept_sha256 = F.sha2(F.concat_ws(" ", words_of(F.col("kept_text"))), 256).alias("kept_sha256")
     cleaned = remove_repeated_passages(inputs.documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256, F.size("duplicate_spans").alias("n_spans"))
+    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
 def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
