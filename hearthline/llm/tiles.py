@@ -41,7 +41,8 @@ def compare_in_tiles(
 ) -> DataFrame:
     """What `compare` finds in entries (bucket long, resident boolean, node long, ...), which are read twice.
 
-    A tile holds up to about `tile_side` visitors and as many residents.
+    A tile holds up to about `tile_side` visitors and as many residents. They are in a fixed order, so a task that runs
+    again finds the very same rows.
     """
     resident = F.col("resident")
     shares = entries.groupBy("bucket").agg(
@@ -58,7 +59,7 @@ def compare_in_tiles(
         .where(down * across > 0)
         .select(*entries.columns, F.explode(F.when(resident, grid_row).otherwise(grid_column)).alias("tile"))
         .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "resident")
+        .sortWithinPartitions("bucket", "tile", "resident", "node")
     )
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:

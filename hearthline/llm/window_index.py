@@ -41,18 +41,24 @@ def earlier_blocks(texts: DataFrame, window_words: int, block_words: int) -> Dat
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD), 4 * tasks)
 
+    def shard_of(keys: np.ndarray) -> np.ndarray:
+        """Shards are ranges of keys, so sorted keys are already grouped by shard."""
+        return (keys >> 32) * shards >> 32
+
     def scatter_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for windows in _read_windows(batches, window_words, block_words):
             first, matches = _settle(windows)
-            # Shards are ranges of keys, so the sorted keys are already grouped by shard.
-            shard = (first.keys >> 32) * shards >> 32
-            starts = run_starts(shard)
-            packets = [_pack(part) for part in np.split(np.stack(first), starts[1:], axis=1)]
-            yield shard[starts], packets, [_pack(part) for part in np.array_split(matches, len(starts), axis=1)]
+            # A match goes to its window's shard, which is then complete even if a rerun task reads in another order.
+            shard, matches[0] = shard_of(first.keys), shard_of(matches[0])
+            starts, matches = run_starts(shard), _distinct(matches)
+            packets = np.split(np.stack(first), starts[1:], axis=1)
+            settled = np.split(matches[1:], np.searchsorted(matches[0], shard[starts[1:]]), axis=1)
+            yield shard[starts], list(map(_pack, packets)), list(map(_pack, settled))
 
     def match_windows(packets: pa.Table) -> pa.Table:
         _, matches = _settle(_Windows(*_unpack(packets["windows"])))
-        return pa.table(list(np.hstack([matches, _unpack(packets["settled"])])), ["id", "source_id", "block"])
+        matches = _distinct(np.hstack([matches[1:], _unpack(packets["settled"])]))
+        return pa.table(list(matches), ["id", "source_id", "block"])
 
     packets = per_partition(texts, scatter_windows, "shard long, windows binary, settled binary")
     return packets.groupBy("shard").applyInArrow(match_windows, "id long, source_id long, block long").distinct()
@@ -75,7 +81,7 @@ def _read_windows(batches: Iterable[pa.RecordBatch], window_words: int, block_wo
 
 
 def _settle(windows: _Windows) -> tuple[_Windows, np.ndarray]:
-    """The earliest window of each key in key order, and the three rows id, source_id and block for all later ones."""
+    """The earliest window of each key in key order, and rows of key, id, source_id and block for all later ones."""
     order = np.argsort(windows.keys)
     keys, ids, blocks = (column[order] for column in windows)
     starts = run_starts(keys)
@@ -89,9 +95,14 @@ def _settle(windows: _Windows) -> tuple[_Windows, np.ndarray]:
     first.blocks[shared] = np.iinfo(blocks.dtype).max
     np.minimum.at(first.blocks, group[~later], blocks[~later])
 
-    matches = np.stack([ids[later], first.ids[group[later]], first.blocks[group[later]]])
-    matches = matches[:, np.lexsort(matches)]
-    return first, matches[:, run_starts(*matches)]
+    group = group[later]
+    return first, np.stack([first.keys[group], ids[later], first.ids[group], first.blocks[group]])
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """The distinct columns, in order."""
+    rows = rows[:, np.lexsort(rows[::-1])]
+    return rows[:, run_starts(*rows)]
 
 
 def _pack(rows: np.ndarray) -> bytes:
