@@ -2,9 +2,10 @@
 
 Each predictor looks at the last few bytes. Spark counts, over all training texts, which half byte follows each hashed
 context, and those counts give the log-odds of every bit. While a text is scored, a mixer adds up the log-odds with a
-set of weights chosen by a gate: which half of the byte it is, and how many predictors have seen their context. After
-each block of bytes the weights are refined by a gradient step on that block's coding cost, so the model adapts to the
-text as it reads it (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005).
+set of weights chosen by a gate: which half of the byte it is, and how many predictors have seen their context. An
+adaptive probability map then refines the sum by what has become of earlier sums of that size. After each block of
+bytes, weights and map take a gradient step on that block's coding cost, so the model adapts to the text as it reads it
+(Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005).
 
 Every text starts from the same weights and a bit is predicted from earlier bytes only, so a score is a true
 probability and doesn't depend on how rows are partitioned.
@@ -35,7 +36,8 @@ _TEXTS_AT_ONCE = 16
 _PAGE_CELLS = 1 << 16
 _PSEUDO_COUNT = 0.25
 _LOGIT_STEP = np.float32(1 / 10)
-_LEARNING_RATE = np.float32(0.001)
+_MAX_LOGIT = 20
+_MIXER_RATE, _MAP_RATE = np.float32(0.001), 0.002
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Contexts = Sequence[tuple[int, int]]
@@ -49,7 +51,7 @@ def modelled_bytes(words: Words) -> Ragged:
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Texts cut into blocks with the bytes before them: all first blocks, then all second blocks, longest text first."""
+    """Blocks of texts with the bytes before them: all first blocks, then all second ones, longest text first."""
 
     rows: np.ndarray
     filled: np.ndarray
@@ -152,10 +154,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 def coding_costs(texts: Ragged, table: np.ndarray, contexts: Contexts = CONTEXTS) -> np.ndarray:
     """The bits that the model needs for each row of `modelled_bytes`. All texts advance together, block by block."""
     blocks, predictors = _Blocks.of(texts), len(contexts)
-    # By text, half of the byte, gate, and predictor and bit. At first a gate averages as many predictors as it counts.
-    averages = np.tri(predictors, dtype=np.float32) / np.arange(1, predictors + 1, dtype=np.float32)[:, None]
-    weights = np.tile(np.repeat(averages, 4, axis=1), (len(texts), 2, 1, 1))
-    sum_by_bit = np.tile(np.eye(4, dtype=np.float32), (predictors, 1)) * _LOGIT_STEP
+    mixers = _Mixers(len(texts), predictors)
     nats, first_rows = np.zeros(len(texts)), offsets_of(blocks.texts_per_step)
     for steps in portions(blocks.texts_per_step, _BLOCKS_AT_ONCE):
         some = slice(first_rows[steps.start], first_rows[steps.stop])
@@ -170,23 +169,37 @@ def coding_costs(texts: Ragged, table: np.ndarray, contexts: Contexts = CONTEXTS
             for lane in range(0, active, _TEXTS_AT_ONCE):
                 lanes = slice(lane, min(lane + _TEXTS_AT_ONCE, active))
                 rows = slice(start + lanes.start, start + lanes.stop)
-                nats[lanes] += _mix_and_learn(weights[lanes], inputs[rows], gates[rows], is_text[rows], sum_by_bit)
+                nats[lanes] += mixers.code_and_learn(lanes, inputs[rows].view(np.int8), gates[rows], is_text[rows])
     return nats[np.argsort(blocks.text_order)] / math.log(2)
 
 
-def _mix_and_learn(
-    weights: np.ndarray, inputs: np.ndarray, gates: np.ndarray, is_text: np.ndarray, sum_by_bit: np.ndarray
-) -> np.ndarray:
-    """The cost in nats of one block of each text. Then move each text's weights, in place, so as to lower it."""
-    lanes, _, gate_count, width = weights.shape
-    inputs = inputs.view(np.int8).astype(np.float32)
-    weighted = weights.reshape(-1, width).take(gates + np.arange(2 * lanes).reshape(-1, 2, 1) * gate_count, axis=0)
-    weighted *= inputs
-    logits = (weighted.reshape(-1, width) @ -sum_by_bit).reshape(lanes, 2, -1, 4)
-    odds_against = np.exp(logits.clip(-20, 20, out=logits), out=logits) * is_text
-    inverse_probability = odds_against + 1
-
-    errors = (odds_against / inverse_probability).reshape(-1, 4)
-    inputs *= (errors @ (sum_by_bit.T * _LEARNING_RATE)).reshape(inputs.shape)
-    weights += (gates[:, :, None] == np.arange(gate_count, dtype=np.uint8)[:, None]).astype(np.float32) @ inputs
-    return np.log(inverse_probability).reshape(lanes, -1).sum(axis=1)
+class _Mixers:
+    """What has been learnt of each text so far. All log-odds are those of the bit that actually came."""
+
+    def __init__(self, texts: int, predictors: int):
+        # By text, half of the byte, gate, and predictor and bit. At first a gate averages the predictors it counts.
+        averages = np.tri(predictors, dtype=np.float32) / np.arange(1, predictors + 1, dtype=np.float32)[:, None]
+        self._weights = np.tile(np.repeat(averages, 4, axis=1), (texts, 2, 1, 1))
+        # By text and whole part of the mixed log-odds: what the probability map adds to them.
+        self._maps = np.zeros((texts, 2 * _MAX_LOGIT + 1), np.float32)
+        self._sum_by_bit = np.tile(np.eye(4, dtype=np.float32), (predictors, 1)) * _LOGIT_STEP
+
+    def code_and_learn(self, texts: slice, inputs: np.ndarray, gates: np.ndarray, is_text: np.ndarray) -> np.ndarray:
+        """The cost in nats of one block of each of these texts. Then move their weights and maps so as to lower it."""
+        weights, maps, inputs = self._weights[texts], self._maps[texts], inputs.astype(np.float32)
+        lanes, _, gate_count, width = weights.shape
+        weighted = weights.reshape(-1, width).take(gates + np.arange(2 * lanes).reshape(-1, 2, 1) * gate_count, axis=0)
+        weighted *= inputs
+        logits = (weighted.reshape(-1, width) @ self._sum_by_bit).reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        entries = logits.astype(np.intp) + np.arange(_MAX_LOGIT, maps.size, maps.shape[1])[:, None]
+        logits += maps.take(entries)
+        odds_against = np.exp(-logits).reshape(lanes, 2, -1, 4) * is_text
+        inverse_probability = odds_against + 1
+
+        errors = (odds_against / inverse_probability).reshape(-1, 4)
+        inputs *= (errors @ (self._sum_by_bit.T * _MIXER_RATE)).reshape(inputs.shape)
+        weights += (gates[:, :, None] == np.arange(gate_count, dtype=np.uint8)[:, None]).astype(np.float32) @ inputs
+        # Opposite log-odds get opposite corrections, so that the probabilities of a bit's two values add up to 1.
+        pull = np.bincount(entries.ravel(), errors.ravel(), maps.size).reshape(maps.shape)
+        maps += _MAP_RATE * (pull - pull[:, ::-1])
+        return np.log(inverse_probability).reshape(lanes, -1).sum(axis=1)

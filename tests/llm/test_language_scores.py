@@ -62,7 +62,10 @@ def test_the_costs_are_those_of_mixing_bit_by_bit(spark):
         knows_both = any(counts[past[1], bits[: bit // 4 * 4] + first] for first in "01")
         inputs = np.array([log_odds(history, bits[: bit + 1]) for history in past])
         weights = np.array([0.5, 0.5] if knows_both else [1.0, 0.0]) + learnt[bit, knows_both]
-        probability = 1 / (1 + math.exp(-weights @ inputs))
+        entry = int(weights @ inputs)
+        probability = 1 / (1 + math.exp(-weights @ inputs - learnt[entry]))
+        pending[entry] += 0.002 * (1 - probability)
+        pending[-entry] -= 0.002 * (1 - probability)
         pending[bit, knows_both] = pending[bit, knows_both] + 0.001 * (1 - probability) * inputs
         cost -= math.log2(probability)
 
