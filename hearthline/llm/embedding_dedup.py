@@ -64,7 +64,8 @@ def embedding_groups(
     sample = nodes.select("digest").orderBy("digest").limit(sample_size)
     sample = nodes.join(F.broadcast(sample), "digest").select("digest", "vector").toArrow().sort_by("digest")
     codewords = math.ceil(math.sqrt(max(nodes.count(), 1) / cell_size))
-    grid = ProductGrid.fit(_usual_vectors(sample["vector"].combine_chunks()), codewords, min_cosine, target_recall, seed)
+    vectors = _usual_vectors(sample["vector"].combine_chunks())
+    grid = ProductGrid.fit(vectors, codewords, min_cosine, target_recall, seed)
 
     entries = materialize_columnar(_index(nodes, grid))
     findings = materialize_columnar(_find_links(entries, min_cosine, tile_side))
@@ -151,7 +152,7 @@ def _are_linked(left: np.ndarray, right: np.ndarray, min_cosine: float) -> np.nd
 
 
 def _index(nodes: DataFrame, grid: ProductGrid) -> DataFrame:
-    """Each vector as the resident of one bucket and a visitor of several. Each unusual length has a bucket to itself."""
+    """Each vector as the resident of one bucket and a visitor of several. An unusual length is its own bucket."""
 
     def traverse_grid(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
@@ -172,7 +173,7 @@ def _index(nodes: DataFrame, grid: ProductGrid) -> DataFrame:
 
 
 def _find_links(entries: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
-    """A visitor gains the residents it links with. A resident gains those from other cells, and its own as a visitor."""
+    """A visitor counts the residents it links with, and a resident only the visitors from other cells."""
     resident, in_core, cosine = F.col("resident"), F.col("in_core"), F.col("cosine")
     angle, rounding = math.acos(min_cosine), 1e-9
     products = F.zip_with(_unit(F.col("vector")), "pivot", lambda left, right: left * right)

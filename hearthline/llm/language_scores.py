@@ -120,7 +120,7 @@ def score_texts(
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` of the most frequent tokens. The cut comes from a histogram of magnitudes, so nothing is sorted."""
+    """At most `limit` of the most frequent tokens. A histogram of magnitudes gives the cut without a sort."""
     magnitude = F.floor(F.log2("count") * 4)
     taken, lowest = 0, math.inf
     for level, tokens in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):

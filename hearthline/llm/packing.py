@@ -40,7 +40,7 @@ def optimal_bucket_lengths(histogram: Mapping[int, int], buckets: int) -> list[i
 
 
 def _with_one_more_bucket(slots: list[int], lengths: list[int], before: list[int]) -> tuple[list[int], list[int]]:
-    """From the fewest slots for every number of shortest lengths: the same with one more bucket, and where it starts."""
+    """From the fewest slots for each number of shortest lengths: the same with one more bucket, and its start."""
 
     def is_hidden(first: int, middle: int, last: int) -> bool:
         rise, run = slots[last] - slots[first], before[last] - before[first]

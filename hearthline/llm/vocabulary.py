@@ -70,7 +70,7 @@ class Vocabulary:
             tokens[number] = special.encode()
 
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3)
+        merges = np.fromiter(((ids[left], ids[right], ids[left + right]) for left, right in pairs), (np.int32, 3))
         made_at = np.full(size, -1)
         made_at[merges[:, 2]] = ranks = np.arange(len(merges))
         if (made_at[merges[:, 2]] != ranks).any() or (made_at[merges[:, :2]] >= ranks[:, None]).any():

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     cut = {**clean, **edited, 300: prose(70, seed=300)}
     redacted = {**cut, 301: f"{prose(200, seed=301)} <EMAIL>"}
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for (name, stage), expected in zip(corpus_pipeline.STAGES, [clean | copies | edited, clean | edited, cut, redacted]):
+    after_each_stage = [clean | copies | edited, clean | edited, cut, redacted]
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, after_each_stage):
         before, docs = docs.dtypes, materialize_columnar(stage(spark, docs, data_dir))
         rows = docs.collect()
         assert docs.dtypes == before and {row.doc_id: row.text for row in rows} == expected, name

@@ -39,7 +39,8 @@ def test_batches_hold_every_token_within_the_budget_for_any_layout(spark):
     assert sorted((row["doc_id"], row["token_start"], row["n_tokens"]) for row in plan) == pieces
     limits = optimal_bucket_lengths(Counter(column(plan, "n_tokens")), 4)
     for row in plan:
-        assert row["n_tokens"] + row["padding"] == row["bucket_length"] == min(n for n in limits if n >= row["n_tokens"])
+        next_limit = min(limit for limit in limits if limit >= row["n_tokens"])
+        assert row["n_tokens"] + row["padding"] == row["bucket_length"] == next_limit
     batches, unfilled = grouped(plan, "batch_id"), []
     assert sorted(batches) == list(range(len(batches)))
     for members in batches.values():

@@ -77,7 +77,8 @@ def test_metadata_odd_labels_and_odd_texts(spark):
     source = F.when(F.col("doc_id") % 2 == 0, "good")
     rows = with_clashing_columns(documents(spark, [prose(30)] * 60).withColumn("site", source))
     marks = [*((number, 1 - number % 2) for number in range(60)), (1, 1), (2, None), (4, 7), (None, 0), (999, 0)]
-    labels, options = literal_rows(spark, marks, "doc_id bigint, quality int"), {"features": Features(metadata=["site"])}
+    labels = literal_rows(spark, marks, "doc_id bigint, quality int")
+    options = {"features": Features(metadata=["site"])}
     classifier = QualityClassifier.fit(rows.union(rows), labels, max_rows=40, **options)
     assert by_id(classifier.score(rows), "predicted") == [1, 0] * 30
 

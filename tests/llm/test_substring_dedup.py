@@ -26,7 +26,8 @@ def test_dense_overlapping_repeats_and_odd_texts(spark, monkeypatch, min_words,
     chance = random.Random(min_words)
     texts = [" ".join(chance.choices(["a", "A"], k=chance.randrange(80))) for _ in range(90)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *(f"{prose(9, seed)}\n{prose(60)} {prose(5, seed)}" for seed in range(1, 50))]
-    found = remove_repeated_passages(with_clashing_columns(documents(spark, texts)), "doc_id", "text", min_words, block_words)
+    corpus = with_clashing_columns(documents(spark, texts))
+    found = remove_repeated_passages(corpus, min_words=min_words, block_words=block_words)
     rows = by_id(found, "n_words", "n_removed", "kept_text")
     expected = kept_words(texts, min_words)
     assert [words_of(text) for _, _, text in rows] == expected
@@ -38,7 +39,8 @@ def test_dense_overlapping_repeats_and_odd_texts(spark, monkeypatch, min_words,
 def test_a_passage_that_begins_inside_a_greedy_factor_is_found_and_the_rest_keeps_its_layout(spark):
     texts = ["a b c d", "c d e", " x\ty\n a b\nc d e\n\nz  z\n"]
     found = remove_repeated_passages(documents(spark, texts), min_words=3)
-    assert by_id(found, "duplicate_spans", "kept_text") == [([], texts[0]), ([], texts[1]), ([(2, 7)], " x\ty\n z  z\n")]
+    assert by_id(found, "duplicate_spans") == [[], [], [(2, 7)]]
+    assert by_id(found, "kept_text") == [*texts[:2], " x\ty\n z  z\n"]
 
 
 def test_repeated_rows_extreme_and_missing_ids_and_no_rows(spark):
