@@ -60,7 +60,7 @@ def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_one_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three quotes from the champion: for the form's defaults, a villa in the busiest locality, and too small a home."""
+    """The champion's quotes for the form's defaults, a villa in the busiest locality, and too small a home."""
     namespace = inputs.namespace_with_silver(spark, data_dir, *inputs.MODEL_TABLES)
     named = publish_lookup(namespace).summary.where(F.isnotnull("locality"))
     busiest = named.agg(F.min_by("locality", F.struct(-F.col("locality_listing_count"), "locality"))).first()[0]

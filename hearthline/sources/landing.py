@@ -67,12 +67,13 @@ class LandingFolder:
 
     def all_paths(self) -> DataFrame:
         """file_path of every file, and is_hidden: whether its name hides it from Spark's readers."""
-        is_hidden = F.col("stored_as").rlike(r"(?:\A|/)(?:\.|_(?![^/]*=))")
-        return self._listing().select(self._known_as(F.col("stored_as")).alias("file_path"), is_hidden.alias("is_hidden"))
+        is_hidden = F.col("stored_as").rlike(r"(?:\A|/)(?:\.|_(?![^/]*=))").alias("is_hidden")
+        return self._listing().select(self._known_as(F.col("stored_as")).alias("file_path"), is_hidden)
 
     def all_files(self) -> DataFrame:
         """file_path and file_bytes of every file, dealt evenly over the tasks that read them."""
-        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         read = partial(_read_files, _arrow_uri(Location(self.spark, self.path)))
         files = self._listing().repartition(tasks, "path").mapInArrow(read, "stored_as string, file_bytes binary")
         return files.select(self._known_as(F.col("stored_as")).alias("file_path"), "file_bytes")

@@ -71,7 +71,7 @@ def request_monitor_stream(
 ) -> StreamingQuery:
     """Count each request once on its UTC day: all, and those out of bounds, incomplete or from unknown places.
 
-    The state is keyed on request_id. Values are checked before it, so an entry has just a day, a locality and two flags.
+    The state is keyed on request_id. Values are checked first, so an entry has only a day, a locality and two flags.
     """
 
     def update(new_requests: DataFrame, batch_id: int) -> None:
