@@ -192,7 +192,8 @@ class Commands:
         """Make a table that was written without --database readable by name in Spark SQL."""
         if not self.options.database:
             raise HearthlineError("this command needs --database")
-        return self.namespace.publish(self.options.table, self.namespace.snapshot(self.options.table))
+        self.namespace.expose(self.options.table)
+        return self.namespace.read(self.options.table)
 
     def query(self) -> DataFrame:
         """Run a ready-made job or report on a folder of input tables."""

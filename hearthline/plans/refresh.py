@@ -145,6 +145,8 @@ def refresh_tables(
     def rebuild(table: str) -> None:
         if table in only and namespace.tag(table, "job_id") != attempt.job_id:
             tasks[table](namespace.tagged(job_id=attempt.job_id, attempt=attempt.number))
+        elif table in only and namespace.database:
+            namespace.expose(table)
 
     for layer in (tables.RAW, tables.BRONZE, tables.SILVER):
         rebuild(layer)

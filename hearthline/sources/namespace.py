@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.errors import ConcurrentWrite, MissingTable
+from hearthline.errors import ConcurrentWrite, HearthlineError, MissingTable
 from hearthline.operators.keys import require_key
 from hearthline.sources import catalog
 from hearthline.sources.folders import Journal, Location
@@ -128,8 +128,8 @@ class Namespace:
     def publish(self, name: str, snapshot: Snapshot, added: Snapshot | None = None) -> DataFrame:
         """Check the primary key, and make the snapshot, with any staged rows `added` to it, the table's state.
 
-        Returns the table. A snapshot derived from an earlier state is refused with ConcurrentWrite if the table has
-        moved on since. That catches most second writers, but it is no lock.
+        Returns the added rows, or else the table. A snapshot derived from an earlier state is refused with
+        ConcurrentWrite if the table has moved on since. That catches most second writers, but it is no lock.
         """
         if snapshot.primary_key:
             rows = snapshot.read(self.spark)
@@ -144,11 +144,21 @@ class Namespace:
         arriving = added.folder if added else snapshot.arriving
         snapshot = replace(snapshot, version=version, arriving=arriving, tags={**snapshot.tags, **self.tags})
         journal.add(version, asdict(snapshot))
-        if added and not Location(self.spark, arriving).move_to(Location(self.spark, _place_in(snapshot, added))):
-            raise ConcurrentWrite(f"could not move {arriving} into {snapshot.folder}")
+        if added:
+            added = replace(added, folder=f"{snapshot.folder}/{uuid.uuid4().hex}")
+            if not Location(self.spark, arriving).move_to(Location(self.spark, added.folder)):
+                raise HearthlineError(f"could not rename {arriving} to {added.folder}")
         if self.database:
             catalog.point(self.spark, self.database, name, snapshot)
-        return snapshot.read(self.spark)
+        return (added or snapshot).read(self.spark)
+
+    def expose(self, name: str) -> None:
+        """Bring the catalog up to date with a table that was written without it, or by a job that stopped just then."""
+        snapshot = self.snapshot(name)
+        if snapshot.linked or snapshot.changes:
+            self.publish(name, snapshot)
+        else:
+            catalog.point(self.spark, self.database, name, snapshot)
 
     def link(self, name: str, path: str) -> DataFrame:
         """Make existing Parquet data the table's content without copying it. Later changes leave it untouched."""
@@ -167,8 +177,7 @@ class Namespace:
         current = self._folded(name, current) if current.changes else current
         added, known = self.stage(name, rows), current.columns
         widened = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
-        self.publish(name, replace(current, schema=widened.jsonValue()), added)
-        return replace(added, folder=_place_in(self.snapshot(name), added)).read(self.spark)
+        return self.publish(name, replace(current, schema=widened.jsonValue()), added)
 
     def last_append_arrived(self, name: str) -> bool:
         """False if the latest append stopped after its journal entry, which then has its tags but not its rows."""
@@ -213,7 +222,3 @@ class Namespace:
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path(name, "journal"))
-
-
-def _place_in(table: Snapshot, added: Snapshot) -> str:
-    return f"{table.folder}/{added.folder.rpartition('/')[2]}"

@@ -82,3 +82,12 @@ def test_tasks_hand_over_by_catalog_name(spark, cataloged, tmp_path):
     assert [seen[table] for table in refresh.LAYERS] == [(3, None), (3, None), (2, 350.0), (2, 350.0)]
     assert seen[tables.BY_LOCALITY] == (1, 2.0) and spark.table(f"{cataloged.database}.gold").count() == 2
     assert cataloged.model_name == f"{cataloged.database}.price_model"
+
+
+def test_a_resumed_job_mends_a_catalog_that_its_crash_left_behind(spark, cataloged, tmp_path):
+    (tmp_path / "feed.csv").write_text(samples.listings_csv(samples.market(5)))
+    source = LandingFolder(spark, str(tmp_path / "feed.csv"))
+    cataloged.overwrite(tables.RAW, samples.frame(spark, "listings", []))
+    refresh.refresh_tables(replace(cataloged, database=None), source, [tables.RAW], job_id="nightly")
+    refresh.refresh_tables(cataloged, source, [tables.RAW, tables.BRONZE], job_id="nightly")
+    assert spark.table(f"{cataloged.database}.bronze").count() == 5

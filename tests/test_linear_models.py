@@ -73,10 +73,17 @@ def test_least_squares_fits_fewer_rows_than_features_perfectly(spark, tmp_path):
     assert all(abs(row["predicted_price"] - row["price"]) < 1 for row in predicted if not row["is_test"])
 
 
-@pytest.mark.parametrize("query", [training.linear_price_model, training.ridge_cross_validation])
-def test_too_few_listings_are_an_error(spark, tmp_path, query):
+def test_too_few_listings_are_an_error(spark, tmp_path):
     with pytest.raises(EmptySplit):
-        query(spark, samples.write_tables(tmp_path, listings=[samples.listing()]))
+        training.linear_price_model(spark, samples.write_tables(tmp_path, listings=[samples.listing()]))
+
+
+@pytest.mark.parametrize("size", [0, 1])
+def test_folds_that_are_empty_or_hold_every_row_have_no_error(spark, tmp_path, size):
+    data_dir = samples.write_tables(tmp_path, listings=[samples.listing()] * size)
+    rows = training.ridge_cross_validation(spark, data_dir).collect()
+    assert [row.rmse for row in rows] == [None] * 25 and sum(row.fold_rows for row in rows) == 5 * size
+    assert [row.alpha for row in rows if row.chosen] == [1] * 5
 
 
 def test_ridge_weights(spark, filled_dir):
