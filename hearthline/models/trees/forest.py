@@ -18,13 +18,13 @@ from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
 from hearthline.models.trees.nodes import children, leaves, resized, route, seedling, unfinished
 
-# The most rows that a node may have when a task takes it over: about 30 MB, and never a large share of all rows.
-MAX_BRANCH_ROWS, MAX_BRANCH_SHARE = 1_000_000, 0.2
+# The most rows that a node may have when a task takes it over: about 30 MB.
+MAX_BRANCH_ROWS = 1_000_000
 # What one pass may take on: the histograms that a task holds, and the rows per core that are shuffled.
 _PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 
-# A filled bin travels as its number and a complex tally; a row as its codes, its number of draws and its target.
-_BIN_BYTES, _ROW_BYTES_BESIDE_CODES = 20, 9
+# A filled bin travels as its number and a complex tally; a row as its codes, its id and its target.
+_BIN_BYTES, _ROW_BYTES_BESIDE_CODES = 20, 16
 # The chance that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
 _POISSON_STEPS = np.cumsum([1 / math.e / math.factorial(draws) for draws in range(12)])
 
@@ -35,9 +35,10 @@ Growth = tuple[int, np.ndarray, np.ndarray]
 ByTree = Mapping[int, np.ndarray]
 
 
-def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows: int = 0) -> list[np.ndarray]:
+def grow_forest(
+    rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows: int = MAX_BRANCH_ROWS
+) -> list[np.ndarray]:
     """Trees that each fit their own resample of all the rows. The model is the mean label plus their mean leaf."""
-    branch_rows = branch_rows or min(MAX_BRANCH_ROWS, math.ceil(rows.count * MAX_BRANCH_SHARE))
     forest = [seedling(rows.count)] * trees
 
     def graft(growth: RDD[Growth]) -> None:
@@ -60,23 +61,28 @@ def grow_forest(rows: BinnedRows, trees: int, depth: int, seed: int, branch_rows
         for numbers in _passes(list(map(len, searched)), nodes_per_pass):
             graft(_split_by_histograms(rows, _pick(forest, numbers), _pick(searched, numbers), seed))
 
-    bundles = [_bundle_numbers(tree, nodes, branch_rows) for tree, nodes in zip(forest, branches, strict=True)]
+    loads = [tree["rows"][nodes].sum() for tree, nodes in zip(forest, branches, strict=True)]
     rows_per_pass = _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism
-    for numbers in _passes(list(map(_bundled_rows, forest, bundles)), rows_per_pass):
-        graft(_grow_branches(rows, _pick(forest, numbers), _pick(bundles, numbers), depth, seed))
+    for numbers in _passes(loads, rows_per_pass):
+        graft(_grow_branches(rows, _pick(forest, numbers), _pick(branches, numbers), depth, seed))
     return forest
 
 
 def resample(block: Block, seed: int, tree: int) -> Resample:
-    """The rows that a tree draws, each a Poisson number of times that only its id, the tree and the seed decide."""
+    """The rows of the block that a tree draws."""
     ids, codes, targets = block
+    draws = _draws(ids, seed, tree)
+    drawn = np.flatnonzero(draws > 0)
+    return codes.take(drawn, axis=0), draws.take(drawn), targets.take(drawn)
+
+
+def _draws(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """How often a tree draws each row: a Poisson number that only the row's id, the tree and the seed decide."""
     mixed = ids.view(np.uint64)
     for multiplier in np.random.default_rng([seed, tree]).integers(1 << 64, size=2, dtype=np.uint64) | 1:
         mixed = (mixed ^ mixed >> 32) * multiplier
     chances = (mixed >> 32).astype(np.uint32)
-    draws = sum((chances > step).view(np.uint8) for step in (_POISSON_STEPS * 2**32).astype(np.uint32))
-    drawn = np.flatnonzero(draws > 0)
-    return codes.take(drawn, axis=0), draws.take(drawn), targets.take(drawn)
+    return sum((chances > step).view(np.uint8) for step in (_POISSON_STEPS * 2**32).astype(np.uint32))
 
 
 def _rows_are_smaller(rows: BinnedRows, sizes: np.ndarray, levels_left: int) -> np.ndarray:
@@ -123,48 +129,53 @@ def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: i
     return rows.blocks.mapPartitions(tally).reduceByKey(operator.iadd, tasks).map(search)
 
 
-def _grow_branches(rows: BinnedRows, trees: ByTree, bundles: ByTree, depth: int, seed: int) -> RDD[Growth]:
-    """Bring the rows of each bundle together, and grow everything below its nodes."""
-    widths = rows.widths
-
-    def scatter(block: Block) -> Iterator[tuple[tuple[int, int], Resample]]:
+def _grow_branches(rows: BinnedRows, trees: ByTree, nodes: ByTree, depth: int, seed: int) -> RDD[Growth]:
+    """Deal these nodes to tasks that grow all below them. A row goes to a task once, however many trees draw it."""
+    widths, loads = rows.widths, {number: trees[number]["rows"][nodes[number]] for number in trees}
+    total = sum(load.sum() for load in loads.values())
+    tasks = max(rows.blocks.context.defaultParallelism, math.ceil(total / _PASS_ROWS_PER_CORE))
+    task_of_node, dealt = {}, 0
+    for number, load in loads.items():
+        task_of_node[number] = np.full(len(trees[number]), -1)
+        task_of_node[number][nodes[number]] = (dealt + load.cumsum() - load) * tasks // total
+        dealt += load.sum()
+
+    def scatter(block: Block) -> Iterator[tuple[int, Block]]:
+        ids, codes, targets = block
+        # The last line takes the rows that no task wants.
+        wanted, packed = np.zeros((tasks + 1, len(ids)), bool), _packed(codes, widths)
         for number, tree in trees.items():
-            codes, draws, targets = resample(block, seed, number)
-            drawn, bundle_of_row = (_packed(codes, widths), draws, targets), bundles[number].take(route(tree, codes))
-            pieces = np.split(bundle_of_row.argsort(kind="stable"), np.bincount(bundle_of_row).cumsum())
-            for bundle, piece in enumerate(pieces):
-                if bundle and len(piece):
-                    yield (number, bundle), tuple(part.take(piece, axis=0) for part in drawn)
-
-    def finish(bundle: tuple[tuple[int, int], Iterable[Resample]]) -> Growth:
-        (number, _), pieces = bundle
-        packed, draws, targets = map(np.concatenate, zip(*pieces, strict=True))
-        codes = _unpacked(packed, widths)
-        tree, at = trees[number], route(trees[number], codes)
-        levels = [np.flatnonzero(np.bincount(at))]
-        while len(nodes := unfinished(tree, levels[-1], depth)):
-            histograms = Histograms.empty(nodes, widths)
-            histograms.add_rows(at, codes, targets, draws)
-            tree = histograms.split(tree)
-            levels.append(children(tree, nodes))
-            at = route(tree, codes, at)
-        changed = np.concatenate(levels)
-        return number, changed, tree[changed]
-
-    moving_rows = sum(_bundled_rows(trees[number], bundles[number]) for number in trees)
-    tasks = max(rows.blocks.context.defaultParallelism, round(moving_rows / _PASS_ROWS_PER_CORE))
-    return rows.blocks.flatMap(scatter).groupByKey(tasks).map(finish)
-
-
-def _bundle_numbers(tree: np.ndarray, nodes: np.ndarray, branch_rows: int) -> np.ndarray:
-    """Pack these leaves of a tree into bundles of less than twice `branch_rows`; 0 for its other nodes."""
-    bundles = np.zeros(len(tree), np.uint16)
-    bundles[nodes] = np.ceil(tree["rows"][nodes].cumsum() / branch_rows)
-    return bundles
-
-
-def _bundled_rows(tree: np.ndarray, bundles: np.ndarray) -> float:
-    return tree["rows"][bundles > 0].sum()
+            drawn = np.flatnonzero(_draws(ids, seed, number) > 0)
+            wanted[task_of_node[number].take(route(tree, codes).take(drawn)), drawn] = True
+        for task in np.flatnonzero(wanted[:-1].any(axis=1)).tolist():
+            yield task, (ids[wanted[task]], packed[wanted[task]], targets[wanted[task]])
+
+    def finish(share: tuple[int, Iterable[Block]]) -> Iterator[Growth]:
+        task, pieces = share
+        ids, packed, targets = map(np.concatenate, zip(*pieces, strict=True))
+        block = ids, _unpacked(packed, widths), targets
+        for number, tree in trees.items():
+            if task in task_of_node[number]:
+                drawn = resample(block, seed, number)
+                if len(own := np.flatnonzero(task_of_node[number].take(route(tree, drawn[0])) == task)):
+                    yield number, *_grow_below(tree, [part.take(own, axis=0) for part in drawn], widths, depth)
+
+    return rows.blocks.flatMap(scatter).groupByKey(tasks).flatMap(finish)
+
+
+def _grow_below(tree: np.ndarray, drawn: Resample, widths: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and records of the leaves that these rows reach, and of all nodes that grow below them."""
+    codes, draws, targets = drawn
+    at = route(tree, codes)
+    levels = [np.flatnonzero(np.bincount(at))]
+    while len(nodes := unfinished(tree, levels[-1], depth)):
+        histograms = Histograms.empty(nodes, widths)
+        histograms.add_rows(at, codes, targets, draws)
+        tree = histograms.split(tree)
+        levels.append(children(tree, nodes))
+        at = route(tree, codes, at)
+    changed = np.concatenate(levels)
+    return changed, tree[changed]
 
 
 def _passes(loads: Sequence[float], capacity: float) -> Iterator[list[int]]:
