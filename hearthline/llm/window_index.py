@@ -37,9 +37,10 @@ def earlier_blocks(texts: DataFrame, window_words: int, block_words: int) -> Dat
     For every window of a text that also starts in a text with a smaller id, one of its rows names a block in which
     that window starts. Windows are told apart by a 64-bit hash, so a row is a proposal that must be verified.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD), 4 * tasks)
+    spark = texts.sparkSession
+    needed = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_SHARD)
+    tasks = max(min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))), spark.sparkContext.defaultParallelism)
+    shards = math.ceil(needed / tasks) * tasks
 
     def shard_of(keys: np.ndarray) -> np.ndarray:
         """Shards are ranges of keys, so sorted keys are already grouped by shard."""
@@ -60,8 +61,10 @@ def earlier_blocks(texts: DataFrame, window_words: int, block_words: int) -> Dat
         matches = _distinct(np.hstack([matches[1:], _unpack(packets["settled"])]))
         return pa.table(list(matches), ["id", "source_id", "block"])
 
-    packets = per_partition(texts, scatter_windows, "shard long, windows binary, settled binary")
-    return packets.groupBy("shard").applyInArrow(match_windows, "id long, source_id long, block long").distinct()
+    packets = per_partition(texts, scatter_windows, "shard int, windows binary, settled binary")
+    # Dealt in turn, since hashing a few shards to each task would give some tasks several times their share.
+    by_shard = packets.repartitionById(tasks, "shard").groupBy("shard")
+    return by_shard.applyInArrow(match_windows, "id long, source_id long, block long").distinct()
 
 
 def _read_windows(batches: Iterable[pa.RecordBatch], window_words: int, block_words: int) -> Iterator[_Windows]:

@@ -6,7 +6,7 @@ import pytest
 
 from hearthline.llm import queries, queries_sql, window_index
 from hearthline.llm.substring_dedup import remove_repeated_passages
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
 
 
@@ -52,3 +52,9 @@ def test_repeated_rows_extreme_and_missing_ids_and_no_rows(spark):
 def test_the_query_matches_its_definition(spark, small_dir):
     expected = run_sql(small_dir, queries_sql.WORDS_LEFT_BY_REPEATED_PASSAGES)
     assert_same_rows(queries.substring_dedup(spark, small_dir), expected)
+
+
+def test_windows_are_shuffled_once(spark):
+    texts = documents(spark, [prose(20)]).select("text", "doc_id").toDF("text", "id")
+    above_scan = physical_plan(window_index.earlier_blocks(texts, 13, 128)).partition("scatter_windows")[0]
+    assert above_scan.partition("match_windows")[2].count("Exchange") == 1
