@@ -64,6 +64,7 @@ def per_text(
     def apply(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for portion in text_portions(map(pa.RecordBatch.from_struct_array, inputs), portion_bytes):
             yield pa.record_batch(list(function(*portion)), schema=fields).to_struct_array()
+        _hand_back_memory()
 
     apply.__name__ = function.__name__
     send_code_with_tasks()
@@ -81,7 +82,13 @@ def per_partition(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrays in function(batches):
             yield pa.record_batch(list(arrays), schema=fields)
+        _hand_back_memory()
 
     apply.__name__ = function.__name__
     send_code_with_tasks()
     return rows.mapInArrow(apply, struct)
+
+
+def _hand_back_memory() -> None:
+    """A Python worker outlives its task, and Arrow would keep what it has freed from all other users."""
+    pa.default_memory_pool().release_unused()

@@ -22,7 +22,7 @@ SMOOTHING = 0.1
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _PORTION_BYTES = 4 << 20
-_PORTIONS_COUNTED_TOGETHER = 4
+_PORTIONS_COUNTED_TOGETHER = 3
 _LONGEST_COMMON_WORD = 64
 
 
