@@ -21,18 +21,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hearthline.llm.columns import Arrays, per_partition, text_portions
-from hearthline.llm.ragged import Ragged, offsets_of, portions, ranges
+from hearthline.llm.ragged import Ragged, offsets_of, portions, ranges, run_starts
 from hearthline.llm.words import Words, lower_ascii
 
-# The length in bytes of each predictor's context, and the bits of its hash. A hash value takes 64 bytes of the table.
+# Each predictor's context, from 1 to 6 bytes, and the bits of its hash. A hash value takes 64 bytes of the table.
 CONTEXTS = ((1, 13), (2, 16), (3, 17), (5, 18))
 
 _END = ord("\n")
-_HISTORY_BYTES = 8
+_HISTORY_BYTES = 7
 _BLOCK_BYTES = 256
-# Sized for the processor's cache; neither changes a result.
-_BLOCKS_AT_ONCE = 64
-_TEXTS_AT_ONCE = 16
+_PADDING = np.uint64(2**64 - 1)
+# Neither changes a result. Among many blocks most n-grams repeat, and those of a few texts fit a processor's cache.
+_BLOCKS_AT_ONCE = 10_000
+_TEXTS_AT_ONCE = 12
 _PAGE_CELLS = 1 << 16
 _PSEUDO_COUNT = 0.25
 _LOGIT_STEP = np.float32(1 / 10)
@@ -70,21 +71,26 @@ class _Blocks:
         starts = texts.offsets[order] + order * _HISTORY_BYTES
         return cls(stream[starts[lanes] + skipped], lengths[lanes] - skipped, texts_per_step, order)
 
-    def is_text(self, some: slice) -> np.ndarray:
-        return np.arange(_BLOCK_BYTES) < self.filled[some, None]
+    def n_grams(self, some: slice, contexts: Contexts) -> np.ndarray:
+        """Each byte of these blocks as the top of a long, above its longest context; _PADDING past a text's end."""
+        rows, filled = self.rows[some], self.filled[some]
+        unused_bits = 8 * (_HISTORY_BYTES - max(length for length, _ in contexts))
+        eight_bytes = np.ndarray((len(rows), _BLOCK_BYTES), "<u8", rows, strides=rows.strides)
+        n_grams = eight_bytes & (_PADDING << unused_bits)
+        short = np.flatnonzero(filled < _BLOCK_BYTES)
+        n_grams[short] = np.where(np.arange(_BLOCK_BYTES) < filled[short, None], n_grams[short], _PADDING)
+        return n_grams.ravel()
 
-    def cells(self, some: slice, contexts: Contexts) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each predictor and half of a byte: the table cell of each byte, by its context and that half's value."""
-        rows = self.rows[some]
-        history = np.ndarray((len(rows), _BLOCK_BYTES), "<u8", rows, strides=rows.strides).copy()
-        values = rows[:, _HISTORY_BYTES:].astype(np.uint64)
-        first_cell = 0
-        for predictor, (length, bits) in enumerate(contexts):
-            slots = (history >> 8 * (_HISTORY_BYTES - length)) * _ODD_MULTIPLIER >> 64 - bits << 4
-            # A second half has the first half in its context, which leads it to one of the neighbouring slots.
-            for half, value in enumerate((values >> 4, values + 16)):
-                yield predictor, half, (slots ^ value).view(np.int64) + first_cell
-            first_cell += 16 << bits
+
+def _cells(n_grams: np.ndarray, contexts: Contexts) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each predictor and half of a byte: the table cell of each n-gram, by its context and that half's value."""
+    history, values, first_cell = n_grams << 8, n_grams >> 56, 0
+    for predictor, (length, bits) in enumerate(contexts):
+        slots = (history >> 64 - 8 * length) * _ODD_MULTIPLIER >> 64 - bits << 4
+        # A second half has the first half in its context, which leads it to one of the neighbouring slots.
+        for half, value in enumerate((values >> 4, values + 16)):
+            yield predictor, half, (slots ^ value).view(np.int64) + first_cell
+        first_cell += 16 << bits
 
 
 def fit_predictors(texts: DataFrame, contexts: Contexts = CONTEXTS) -> np.ndarray:
@@ -93,18 +99,22 @@ def fit_predictors(texts: DataFrame, contexts: Contexts = CONTEXTS) -> np.ndarra
     Tasks count into a table of their own and send it on in pages, which are added up in two steps. The result has the
     size that `contexts` fixes, 30 MB by default.
     """
+    if not all(1 <= length < _HISTORY_BYTES and bits >= 5 for length, bits in contexts):
+        raise ValueError("a context has 1 to 6 bytes and a hash of at least 5 bits")
     size = sum(16 << bits for _, bits in contexts)
     pages = math.ceil(size / _PAGE_CELLS)
 
     def count_half_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         counts = np.zeros(pages * _PAGE_CELLS, np.int64)
-        for (portion,) in text_portions(batches):
+        for (portion,) in text_portions(batches, _BLOCKS_AT_ONCE * _BLOCK_BYTES):
             blocks = _Blocks.of(modelled_bytes(Words.of(lower_ascii(portion))))
             for start in range(0, len(blocks.rows), _BLOCKS_AT_ONCE):
-                some = slice(start, start + _BLOCKS_AT_ONCE)
-                times = blocks.is_text(some).astype(np.int64).ravel()
-                for _, _, cells in blocks.cells(some, contexts):
-                    np.add.at(counts, cells.ravel(), times)
+                n_grams = np.sort(blocks.n_grams(slice(start, start + _BLOCKS_AT_ONCE), contexts))
+                n_grams = n_grams[: n_grams.searchsorted(_PADDING)]
+                firsts = run_starts(n_grams)
+                times = np.diff(firsts, append=len(n_grams))
+                for _, _, cells in _cells(n_grams[firsts], contexts):
+                    np.add.at(counts, cells, times)
         for page, page_counts in enumerate(counts.reshape(pages, -1)):
             yield from _sparse_page(page, page_counts)
 
@@ -155,22 +165,30 @@ def coding_costs(texts: Ragged, table: np.ndarray, contexts: Contexts = CONTEXTS
     """The bits that the model needs for each row of `modelled_bytes`. All texts advance together, block by block."""
     blocks, predictors = _Blocks.of(texts), len(contexts)
     mixers = _Mixers(len(texts), predictors)
-    nats, first_rows = np.zeros(len(texts)), offsets_of(blocks.texts_per_step)
+    costs, first_rows = np.zeros(len(texts)), offsets_of(blocks.texts_per_step)
     for steps in portions(blocks.texts_per_step, _BLOCKS_AT_ONCE):
         some = slice(first_rows[steps.start], first_rows[steps.stop])
-        inputs = np.empty((some.stop - some.start, 2, _BLOCK_BYTES, predictors), np.uint32)
-        gates = np.zeros(inputs.shape[:3], np.uint8)
-        for predictor, half, cells in blocks.cells(some, contexts):
-            inputs[:, half, :, predictor] = found = table.take(cells)
-            if predictor:
-                gates[:, half] += found != 0
-        is_text = np.repeat(blocks.is_text(some), 4).astype(np.float32).reshape(-1, 1, _BLOCK_BYTES, 4)
+        n_grams = pa.array(blocks.n_grams(some, contexts).byteswap()).dictionary_encode()
+        inputs, gates = _predictions(n_grams.dictionary.to_numpy().byteswap(), table, contexts)
+        numbers, halves = n_grams.indices.to_numpy().reshape(-1, 1, _BLOCK_BYTES), np.array([[0], [len(gates) // 2]])
         for start, active in zip((first_rows[steps] - some.start).tolist(), blocks.texts_per_step[steps].tolist()):
             for lane in range(0, active, _TEXTS_AT_ONCE):
                 lanes = slice(lane, min(lane + _TEXTS_AT_ONCE, active))
-                rows = slice(start + lanes.start, start + lanes.stop)
-                nats[lanes] += mixers.code_and_learn(lanes, inputs[rows].view(np.int8), gates[rows], is_text[rows])
-    return nats[np.argsort(blocks.text_order)] / math.log(2)
+                at = numbers[start + lanes.start : start + lanes.stop] + halves
+                costs[lanes] += mixers.code_and_learn(lanes, inputs.take(at, axis=0), gates.take(at))
+    # Nothing predicts the padding of a last block, so each of its bytes has added exactly 8 bits.
+    return costs[np.argsort(blocks.text_order)] - 8 * (-texts.lengths % _BLOCK_BYTES)
+
+
+def _predictions(n_grams: np.ndarray, table: np.ndarray, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
+    """For all first halves of these bytes and then all second ones: the log-odds by predictor and bit, and the gate."""
+    inputs, gates = np.empty((2, len(n_grams), len(contexts)), np.uint32), np.zeros((2, len(n_grams)), np.uint8)
+    for predictor, half, cells in _cells(n_grams, contexts):
+        inputs[half, :, predictor] = found = table.take(cells)
+        if predictor:
+            gates[half] += found != 0
+    inputs[:, n_grams == _PADDING] = 0
+    return inputs.view(np.int8).reshape(gates.size, -1), gates.ravel()
 
 
 class _Mixers:
@@ -183,23 +201,25 @@ class _Mixers:
         # By text and whole part of the mixed log-odds: what the probability map adds to them.
         self._maps = np.zeros((texts, 2 * _MAX_LOGIT + 1), np.float32)
         self._sum_by_bit = np.tile(np.eye(4, dtype=np.float32), (predictors, 1)) * _LOGIT_STEP
+        self._step_by_bit = self._sum_by_bit.T.copy() * _MIXER_RATE
 
-    def code_and_learn(self, texts: slice, inputs: np.ndarray, gates: np.ndarray, is_text: np.ndarray) -> np.ndarray:
-        """The cost in nats of one block of each of these texts. Then move their weights and maps so as to lower it."""
+    def code_and_learn(self, texts: slice, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """The cost in bits of one block of each of these texts. Then move their weights and maps so as to lower it."""
         weights, maps, inputs = self._weights[texts], self._maps[texts], inputs.astype(np.float32)
         lanes, _, gate_count, width = weights.shape
         weighted = weights.reshape(-1, width).take(gates + np.arange(2 * lanes).reshape(-1, 2, 1) * gate_count, axis=0)
         weighted *= inputs
         logits = (weighted.reshape(-1, width) @ self._sum_by_bit).reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        entries = logits.astype(np.intp) + np.arange(_MAX_LOGIT, maps.size, maps.shape[1])[:, None]
-        logits += maps.take(entries)
-        odds_against = np.exp(-logits).reshape(lanes, 2, -1, 4) * is_text
+        entries = logits.astype(np.intp)
+        entries += np.arange(_MAX_LOGIT, maps.size, maps.shape[1])[:, None]
+        logits += maps.ravel()[entries]
+        odds_against = np.exp(-logits)
         inverse_probability = odds_against + 1
 
         errors = (odds_against / inverse_probability).reshape(-1, 4)
-        inputs *= (errors @ (self._sum_by_bit.T * _MIXER_RATE)).reshape(inputs.shape)
+        inputs *= (errors @ self._step_by_bit).reshape(inputs.shape)
         weights += (gates[:, :, None] == np.arange(gate_count, dtype=np.uint8)[:, None]).astype(np.float32) @ inputs
         # Opposite log-odds get opposite corrections, so that the probabilities of a bit's two values add up to 1.
         pull = np.bincount(entries.ravel(), errors.ravel(), maps.size).reshape(maps.shape)
         maps += _MAP_RATE * (pull - pull[:, ::-1])
-        return np.log(inverse_probability).reshape(lanes, -1).sum(axis=1)
+        return np.log2(inverse_probability).sum(axis=1)
