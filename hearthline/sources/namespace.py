@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.errors import ConcurrentWrite, HearthlineError, MissingTable
+from hearthline.errors import HearthlineError, MissingTable
 from hearthline.operators.keys import require_key
 from hearthline.sources import catalog
 from hearthline.sources.folders import Journal, Location

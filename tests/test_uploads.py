@@ -100,7 +100,8 @@ def test_hidden_names_and_empty_files_get_a_verdict(spark, tmp_path):
 def test_json_with_any_trailing_text_is_unreadable(spark):
     documents = [json.dumps([samples.HOME]), json.dumps({name: {"0": value} for name, value in samples.HOME.items()})]
     # Made-up damage.
-    endings = [",null] not json at all", ",null]", ",[]]", ",{}]", ',[{"a":null}]]', ',{"a":null}]', "]", ",", " x", "[]"]
+    endings = [",null] not json at all", ",null]", ",[]]", ",{}]", ',[{"a":null}]]', ',{"a":null}]']
+    endings += ["]", ",", " x", "[]"]
     texts = [document + ending for document in documents for ending in [" \n", *endings]]
     files = samples.frame(spark, "uploads", [samples.upload(at, "a.json", text) for at, text in enumerate(texts)])
     statuses = column(intake_report(open_uploads(files)).orderBy("upload_id"), "status")
