@@ -31,8 +31,9 @@ _END = ord("\n")
 _HISTORY_BYTES = 7
 _BLOCK_BYTES = 256
 _PADDING = np.uint64(2**64 - 1)
-# Neither changes a result. Among many blocks most n-grams repeat, and those of a few texts fit a processor's cache.
-_BLOCKS_AT_ONCE = 10_000
+# None of these changes a result. Among many blocks most n-grams repeat, and a few blocks fit a processor's cache.
+_BLOCKS_COUNTED_AT_ONCE = 10_000
+_BLOCKS_PREDICTED_AT_ONCE = 64
 _TEXTS_AT_ONCE = 12
 _PAGE_CELLS = 1 << 16
 _PSEUDO_COUNT = 0.25
@@ -79,7 +80,7 @@ class _Blocks:
         n_grams = eight_bytes & (_PADDING << unused_bits)
         short = np.flatnonzero(filled < _BLOCK_BYTES)
         n_grams[short] = np.where(np.arange(_BLOCK_BYTES) < filled[short, None], n_grams[short], _PADDING)
-        return n_grams.ravel()
+        return n_grams
 
 
 def _cells(n_grams: np.ndarray, contexts: Contexts) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -106,10 +107,10 @@ def fit_predictors(texts: DataFrame, contexts: Contexts = CONTEXTS) -> np.ndarra
 
     def count_half_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         counts = np.zeros(pages * _PAGE_CELLS, np.int64)
-        for (portion,) in text_portions(batches, _BLOCKS_AT_ONCE * _BLOCK_BYTES):
+        for (portion,) in text_portions(batches, _BLOCKS_COUNTED_AT_ONCE * _BLOCK_BYTES):
             blocks = _Blocks.of(modelled_bytes(Words.of(lower_ascii(portion))))
-            for start in range(0, len(blocks.rows), _BLOCKS_AT_ONCE):
-                n_grams = np.sort(blocks.n_grams(slice(start, start + _BLOCKS_AT_ONCE), contexts))
+            for start in range(0, len(blocks.rows), _BLOCKS_COUNTED_AT_ONCE):
+                n_grams = np.sort(blocks.n_grams(slice(start, start + _BLOCKS_COUNTED_AT_ONCE), contexts), axis=None)
                 n_grams = n_grams[: n_grams.searchsorted(_PADDING)]
                 firsts = run_starts(n_grams)
                 times = np.diff(firsts, append=len(n_grams))
@@ -166,29 +167,27 @@ def coding_costs(texts: Ragged, table: np.ndarray, contexts: Contexts = CONTEXTS
     blocks, predictors = _Blocks.of(texts), len(contexts)
     mixers = _Mixers(len(texts), predictors)
     costs, first_rows = np.zeros(len(texts)), offsets_of(blocks.texts_per_step)
-    for steps in portions(blocks.texts_per_step, _BLOCKS_AT_ONCE):
+    for steps in portions(blocks.texts_per_step, _BLOCKS_PREDICTED_AT_ONCE):
         some = slice(first_rows[steps.start], first_rows[steps.stop])
-        n_grams = pa.array(blocks.n_grams(some, contexts).byteswap()).dictionary_encode()
-        inputs, gates = _predictions(n_grams.dictionary.to_numpy().byteswap(), table, contexts)
-        numbers, halves = n_grams.indices.to_numpy().reshape(-1, 1, _BLOCK_BYTES), np.array([[0], [len(gates) // 2]])
+        inputs, gates = _predictions(blocks.n_grams(some, contexts), table, contexts)
         for start, active in zip((first_rows[steps] - some.start).tolist(), blocks.texts_per_step[steps].tolist()):
             for lane in range(0, active, _TEXTS_AT_ONCE):
                 lanes = slice(lane, min(lane + _TEXTS_AT_ONCE, active))
-                at = numbers[start + lanes.start : start + lanes.stop] + halves
-                costs[lanes] += mixers.code_and_learn(lanes, inputs.take(at, axis=0), gates.take(at))
+                rows = slice(start + lanes.start, start + lanes.stop)
+                costs[lanes] += mixers.code_and_learn(lanes, inputs[rows], gates[rows])
     # Nothing predicts the padding of a last block, so each of its bytes has added exactly 8 bits.
     return costs[np.argsort(blocks.text_order)] - 8 * (-texts.lengths % _BLOCK_BYTES)
 
 
 def _predictions(n_grams: np.ndarray, table: np.ndarray, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
-    """For all first halves of these bytes and then all second ones: the log-odds by predictor and bit, and the gate."""
-    inputs, gates = np.empty((2, len(n_grams), len(contexts)), np.uint32), np.zeros((2, len(n_grams)), np.uint8)
+    """By block, half of the byte and byte: the log-odds of each predictor and bit, and the gate."""
+    gates = np.zeros((len(n_grams), 2, _BLOCK_BYTES), np.uint8)
+    inputs, is_text = np.empty((*gates.shape, len(contexts)), np.uint32), (n_grams != _PADDING).astype(np.uint32)
     for predictor, half, cells in _cells(n_grams, contexts):
-        inputs[half, :, predictor] = found = table.take(cells)
+        inputs[:, half, :, predictor] = found = table.take(cells) * is_text
         if predictor:
-            gates[half] += found != 0
-    inputs[:, n_grams == _PADDING] = 0
-    return inputs.view(np.int8).reshape(gates.size, -1), gates.ravel()
+            gates[:, half] += found != 0
+    return inputs.view(np.int8), gates
 
 
 class _Mixers:
