@@ -20,6 +20,7 @@ from hearthline.functions.arrays import let
 from hearthline.llm.columns import Arrays, named, per_partition
 from hearthline.llm.components import smallest_reachable, with_component_id
 from hearthline.llm.product_grid import ProductGrid, unit
+from hearthline.llm.ragged import Ragged, offsets_of
 from hearthline.llm.tiles import Tiles, compare_in_tiles
 from hearthline.operators.dimension import Dimension
 from hearthline.sources.scratch import materialize_columnar
@@ -67,8 +68,7 @@ def embedding_groups(
     vectors = _usual_vectors(sample["vector"].combine_chunks())
     grid = ProductGrid.fit(vectors, codewords, min_cosine, target_recall, seed)
 
-    entries = materialize_columnar(_index(nodes, grid))
-    findings = materialize_columnar(_find_links(entries, min_cosine, tile_side))
+    findings = materialize_columnar(_find_links(_index(nodes, grid), min_cosine, tile_side))
     counted = findings.groupBy("node").agg(F.sum("links").alias("links"))
     linked = materialize_columnar(nodes.drop("vector").join(counted, "node").where(F.col("links") > 1))
     groups = with_component_id(linked, findings.where(F.col("node") != F.col("partner")))
@@ -164,21 +164,39 @@ def _index(nodes: DataFrame, grid: ProductGrid) -> DataFrame:
                 homes = cells[: len(rows)]
                 goes = cells <= homes[visitors]
                 visitors, cells = visitors[goes], cells[goes]
-                yield homes, np.ones(len(rows), bool), np.ones(len(rows), bool), *batch.take(rows).columns
-                yield cells, np.zeros(len(cells), bool), cells == homes[visitors], *batch.take(rows[visitors]).columns
+                visits = Ragged(cells[np.argsort(visitors)], offsets_of(np.bincount(visitors)))
+                yield homes, visits.to_lists(), *batch.take(rows).columns
 
     vector_type = nodes.schema["vector"].dataType.simpleString()
-    schema = f"bucket long, resident boolean, at_home boolean, node long, copies long, vector {vector_type}"
-    return per_partition(nodes.select("node", "copies", "vector"), traverse_grid, schema)
+    schema = f"home long, visits array<long>, node long, copies long, vector {vector_type}"
+    routes = materialize_columnar(per_partition(nodes.select("node", "copies", "vector"), traverse_grid, schema))
+    stops = routes.select("*", F.posexplode(F.concat(F.array("home"), "visits")).alias("stop", "bucket"))
+    return stops.selectExpr("bucket", "stop = 0 AS resident", "bucket = home AS at_home", "node", "copies", "vector")
 
 
 def _find_links(entries: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
     """A visitor counts the residents it links with, and a resident only the visitors from other cells."""
+
+    def verify(tiles: Tiles) -> Iterator[Arrays]:
+        for start, middle, end in zip(tiles.starts, tiles.middles, tiles.ends, strict=True):
+            yield _verify_tile(tiles.rows[start:end], middle - start, min_cosine)
+
+    residents = entries.where("resident")
+    crowded = Dimension.of(residents.groupBy("bucket").count().where(F.col("count") > tile_side), ["bucket"])
+    if crowded.is_empty:
+        return compare_in_tiles(entries, verify, _FINDINGS, tile_side)
+    pivots = _pivots(crowded.attach_to(residents).where(F.isnotnull("count")))
+    counted, others = _count_cores(entries, pivots, min_cosine)
+    return compare_in_tiles(others, verify, _FINDINGS, tile_side).union(counted)
+
+
+def _count_cores(entries: DataFrame, pivots: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame]:
+    """The findings within the cores around these pivots, and the entries among which all other links lie."""
     resident, in_core, cosine = F.col("resident"), F.col("in_core"), F.col("cosine")
     angle, rounding = math.acos(min_cosine), 1e-9
     products = F.zip_with(_unit(F.col("vector")), "pivot", lambda left, right: left * right)
     placed = (
-        Dimension.of(_pivots(entries.where(resident), tile_side), ["bucket"])
+        Dimension.of(pivots, ["bucket"])
         .attach_to(entries)
         .withColumn("cosine", F.when(F.isnotnull("pivot"), _sum(products)))
         .withColumn("in_core", F.coalesce(cosine >= math.cos(angle / 2) + rounding, F.lit(False)))
@@ -197,13 +215,8 @@ def _find_links(entries: DataFrame, min_cosine: float, tile_side: int) -> DataFr
     near_core = ~in_core & (cosine >= math.cos(1.5 * angle) - rounding)
     parts = F.array(F.when(~(resident & in_core), 0), F.when(F.when(resident, in_core).otherwise(near_core), 1))
     split = placed.select(*entries.columns, F.explode(F.array_compact(parts)).alias("part"))
-    split = split.withColumn("bucket", F.col("bucket") * 2 + F.col("part")).drop("part")
-
-    def verify(tiles: Tiles) -> Iterator[Arrays]:
-        for start, middle, end in zip(tiles.starts, tiles.middles, tiles.ends, strict=True):
-            yield _verify_tile(tiles.rows[start:end], middle - start, min_cosine)
-
-    return compare_in_tiles(split, verify, _FINDINGS, tile_side).union(counted.where(F.isnotnull("partner")))
+    others = split.withColumn("bucket", F.col("bucket") * 2 + F.col("part")).drop("part")
+    return counted.where(F.isnotnull("partner")), others
 
 
 def _verify_tile(rows: pa.RecordBatch, visitors: int, min_cosine: float) -> Arrays:
@@ -221,13 +234,10 @@ def _verify_tile(rows: pa.RecordBatch, visitors: int, min_cosine: float) -> Arra
     return nodes[found], links[found], nodes[labels][found]
 
 
-def _pivots(residents: DataFrame, crowd: int) -> DataFrame:
-    """(bucket, pivot): the mean direction in each bucket with more than `crowd` residents."""
-    crowded = Dimension.of(residents.groupBy("bucket").count().where(F.col("count") > crowd), ["bucket"])
+def _pivots(residents: DataFrame) -> DataFrame:
+    """(bucket, pivot): the mean direction of each bucket's residents."""
     return (
-        crowded.attach_to(residents)
-        .where(F.isnotnull("count"))
-        .select("bucket", F.posexplode(_unit(F.col("vector"))))
+        residents.select("bucket", F.posexplode(_unit(F.col("vector"))))
         .groupBy("bucket", "pos")
         .agg(F.sum("col").alias("total"))
         .groupBy("bucket")
