@@ -33,8 +33,8 @@ _BLOCK_BYTES = 256
 _PADDING = np.uint64(2**64 - 1)
 # None of these changes a result. Among many blocks most n-grams repeat, and a few blocks fit a processor's cache.
 _BLOCKS_COUNTED_AT_ONCE = 10_000
-_BLOCKS_PREDICTED_AT_ONCE = 64
-_TEXTS_AT_ONCE = 12
+_BLOCKS_PREDICTED_AT_ONCE = 96
+_TEXTS_AT_ONCE = 24
 _PAGE_CELLS = 1 << 16
 _PSEUDO_COUNT = 0.25
 _LOGIT_STEP = np.float32(1 / 10)
@@ -83,14 +83,17 @@ class _Blocks:
         return n_grams
 
 
-def _cells(n_grams: np.ndarray, contexts: Contexts) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each predictor and half of a byte: the table cell of each n-gram, by its context and that half's value."""
+def _cells(n_grams: np.ndarray, contexts: Contexts) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each predictor: its part of the table, and by half of the byte the cell of each n-gram in that part."""
     history, values, first_cell = n_grams << 8, n_grams >> 56, 0
-    for predictor, (length, bits) in enumerate(contexts):
-        slots = (history >> 64 - 8 * length) * _ODD_MULTIPLIER >> 64 - bits << 4
-        # A second half has the first half in its context, which leads it to one of the neighbouring slots.
-        for half, value in enumerate((values >> 4, values + 16)):
-            yield predictor, half, (slots ^ value).view(np.int64) + first_cell
+    # A second half has the first half in its context, which leads it to one of the neighbouring slots.
+    halves = np.stack([values >> 4, values + 16], axis=-2)
+    for length, bits in contexts:
+        slots = history >> 64 - 8 * length
+        slots *= _ODD_MULTIPLIER
+        slots >>= 64 - bits
+        slots <<= 4
+        yield slice(first_cell, first_cell + (16 << bits)), (slots[..., None, :] ^ halves).view(np.int64)
         first_cell += 16 << bits
 
 
@@ -114,8 +117,9 @@ def fit_predictors(texts: DataFrame, contexts: Contexts = CONTEXTS) -> np.ndarra
                 n_grams = n_grams[: n_grams.searchsorted(_PADDING)]
                 firsts = run_starts(n_grams)
                 times = np.diff(firsts, append=len(n_grams))
-                for _, _, cells in _cells(n_grams[firsts], contexts):
-                    np.add.at(counts, cells, times)
+                for part, halves in _cells(n_grams[firsts], contexts):
+                    for cells in halves:
+                        np.add.at(counts[part], cells, times)
         for page, page_counts in enumerate(counts.reshape(pages, -1)):
             yield from _sparse_page(page, page_counts)
 
@@ -180,18 +184,28 @@ def coding_costs(texts: Ragged, table: np.ndarray, contexts: Contexts = CONTEXTS
 
 
 def _predictions(n_grams: np.ndarray, table: np.ndarray, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
-    """By block, half of the byte and byte: the log-odds of each predictor and bit, and the gate."""
+    """By block, half of the byte and byte: the log-odds of each predictor and bit, and the gate.
+
+    Padding has no log-odds and so moves no weight. It is given the last gate, which is the cheapest to mix.
+    """
     gates = np.zeros((len(n_grams), 2, _BLOCK_BYTES), np.uint8)
-    inputs, is_text = np.empty((*gates.shape, len(contexts)), np.uint32), (n_grams != _PADDING).astype(np.uint32)
-    for predictor, half, cells in _cells(n_grams, contexts):
-        inputs[:, half, :, predictor] = found = table.take(cells) * is_text
+    inputs, is_padding = np.empty((*gates.shape, len(contexts)), np.uint32), (n_grams == _PADDING)[:, None]
+    for predictor, (part, cells) in enumerate(_cells(n_grams, contexts)):
+        inputs[..., predictor] = found = table[part].take(cells)
         if predictor:
-            gates[:, half] += found != 0
+            gates += (found != 0).view(np.uint8)
+    short = np.flatnonzero(is_padding[:, 0, -1])
+    for block, filled in zip(short.tolist(), is_padding[short, 0].argmax(axis=1).tolist(), strict=True):
+        inputs[block, :, filled:], gates[block, :, filled:] = 0, len(contexts) - 1
     return inputs.view(np.int8), gates
 
 
 class _Mixers:
-    """What has been learnt of each text so far. All log-odds are those of the bit that actually came."""
+    """What has been learnt of each text so far. All log-odds are those of the bit that actually came.
+
+    Nearly always every predictor has seen its context. So a whole block is mixed by one matrix product with the
+    weights of that last gate, and the few half bytes with another gate are then mixed again with their own.
+    """
 
     def __init__(self, texts: int, predictors: int):
         # By text, half of the byte, gate, and predictor and bit. At first a gate averages the predictors it counts.
@@ -200,25 +214,37 @@ class _Mixers:
         # By text and whole part of the mixed log-odds: what the probability map adds to them.
         self._maps = np.zeros((texts, 2 * _MAX_LOGIT + 1), np.float32)
         self._sum_by_bit = np.tile(np.eye(4, dtype=np.float32), (predictors, 1)) * _LOGIT_STEP
-        self._step_by_bit = self._sum_by_bit.T.copy() * _MIXER_RATE
+        self._places = np.arange(4 * predictors)
+        self._bits = self._places % 4
 
     def code_and_learn(self, texts: slice, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """The cost in bits of one block of each of these texts. Then move their weights and maps so as to lower it."""
-        weights, maps, inputs = self._weights[texts], self._maps[texts], inputs.astype(np.float32)
+        weights, inputs = self._weights[texts], inputs.astype(np.float32)
         lanes, _, gate_count, width = weights.shape
-        weighted = weights.reshape(-1, width).take(gates + np.arange(2 * lanes).reshape(-1, 2, 1) * gate_count, axis=0)
-        weighted *= inputs
-        logits = (weighted.reshape(-1, width) @ self._sum_by_bit).reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        entries = logits.astype(np.intp)
-        entries += np.arange(_MAX_LOGIT, maps.size, maps.shape[1])[:, None]
-        logits += maps.ravel()[entries]
-        odds_against = np.exp(-logits)
-        inverse_probability = odds_against + 1
-
-        errors = (odds_against / inverse_probability).reshape(-1, 4)
-        inputs *= (errors @ self._step_by_bit).reshape(inputs.shape)
-        weights += (gates[:, :, None] == np.arange(gate_count, dtype=np.uint8)[:, None]).astype(np.float32) @ inputs
-        # Opposite log-odds get opposite corrections, so that the probabilities of a bit's two values add up to 1.
-        pull = np.bincount(entries.ravel(), errors.ravel(), maps.size).reshape(maps.shape)
-        maps += _MAP_RATE * (pull - pull[:, ::-1])
-        return np.log2(inverse_probability).sum(axis=1)
+        rare = np.flatnonzero(gates < gate_count - 1)
+        rare_sets, rare_inputs = rare // _BLOCK_BYTES * gate_count + gates.take(rare), inputs.reshape(-1, width)[rare]
+        logits = inputs @ (weights[:, :, -1, :, None] * self._sum_by_bit)
+        logits.reshape(-1, 4)[rare] = rare_inputs * weights.reshape(-1, width)[rare_sets] @ self._sum_by_bit
+
+        costs, errors = _refine_and_code(logits.reshape(lanes, -1), self._maps[texts])
+        errors = errors.reshape(-1, 4)
+        rare_steps = rare_inputs * errors[rare][:, self._bits] * (_MIXER_RATE * _LOGIT_STEP)
+        np.add.at(weights.ravel(), (rare_sets[:, None] * width + self._places).ravel(), rare_steps.ravel())
+        errors[rare] = 0
+        gradients = errors.reshape(logits.shape).swapaxes(2, 3) @ inputs
+        weights[:, :, -1] += gradients[:, :, self._bits, self._places] * (_MIXER_RATE * _LOGIT_STEP)
+        return costs
+
+
+def _refine_and_code(logits: np.ndarray, maps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From mixed log-odds by text: each text's cost in bits, and each bit's error. The maps learn from these errors."""
+    entries = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits).astype(np.intp)
+    entries += np.arange(_MAX_LOGIT, maps.size, maps.shape[1])[:, None]
+    odds_against = (-maps).take(entries)
+    odds_against -= logits
+    inverse_probability = np.exp(odds_against, out=odds_against) + 1
+    errors = np.divide(odds_against, inverse_probability, out=odds_against)
+    # Opposite log-odds get opposite corrections, so that the probabilities of a bit's two values add up to 1.
+    pull = np.bincount(entries.ravel(), errors.ravel(), maps.size).reshape(maps.shape)
+    maps += _MAP_RATE * (pull - pull[:, ::-1])
+    return np.log2(inverse_probability, out=inverse_probability).sum(axis=1), errors

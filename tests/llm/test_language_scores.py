@@ -81,6 +81,12 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     assert np.exp2(before - after).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_text_costs_the_same_alone_and_among_many(model):
+    texts = [modelled(f"{prose(20 * seed, seed)} 0x{seed}Z?") for seed in range(60)] + [b"q" * 256, b"q" * 512]
+    alone = [coding_costs(Ragged.of_bytes(pa.array([text])), model.predictors, CONTEXTS)[0] for text in texts]
+    assert coding_costs(Ragged.of_bytes(pa.array(texts)), model.predictors, CONTEXTS) == pytest.approx(alone)
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     nothing = documents(spark, [])
     untrained = LanguageModel.fit(nothing, contexts=CONTEXTS)
