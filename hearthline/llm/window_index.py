@@ -4,7 +4,8 @@ Every document is cut into reference blocks. The index tells each document which
 parsing it against: one for each of its windows that occurs earlier at all.
 
 A task settles the repeats among the windows that it reads, and sends on only the first of each, so a passage that a
-third of the corpus shares makes no hot key. The rest travel in packets, at about nine bytes a window.
+third of the corpus shares makes no hot key. The rest travel in packets, one for each shard of the index. The larger
+the corpus, the more shards there are and the smaller each packet, so packets of one size are built and read together.
 """
 
 import math
@@ -13,16 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.columns import Arrays, per_partition, text_portions
-from hearthline.llm.ragged import run_starts
+from hearthline.llm.ragged import Ragged, run_starts
 from hearthline.llm.words import Words, window_hashes
 
 _WINDOWS_AT_ONCE = 1 << 20
 # A word takes two bytes at least and about six in prose, which bounds the windows of one shard.
 _TEXT_BYTES_PER_SHARD = 4 << 20
+# A window, like a match, is three longs.
+_ENTRY_BYTES = 24
 
 
 class _Windows(NamedTuple):
@@ -49,12 +53,12 @@ def earlier_blocks(texts: DataFrame, window_words: int, block_words: int) -> Dat
     def scatter_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for windows in _read_windows(batches, window_words, block_words):
             first, matches = _settle(windows)
+            shard, packets = _packets(shard_of(first.keys), np.stack(first))
+            yield shard, packets, pa.nulls(len(shard), pa.binary())
             # A match goes to its window's shard, which is then complete even if a rerun task reads in another order.
-            shard, matches[0] = shard_of(first.keys), shard_of(matches[0])
-            starts, matches = run_starts(shard), _distinct(matches)
-            packets = np.split(np.stack(first), starts[1:], axis=1)
-            settled = np.split(matches[1:], np.searchsorted(matches[0], shard[starts[1:]]), axis=1)
-            yield shard[starts], list(map(_pack, packets)), list(map(_pack, settled))
+            matches = _distinct(np.vstack([shard_of(matches[0]), matches[1:]]))
+            shard, packets = _packets(matches[0], matches[1:])
+            yield shard, pa.nulls(len(shard), pa.binary()), packets
 
     def match_windows(packets: pa.Table) -> pa.Table:
         _, matches = _settle(_Windows(*_unpack(packets["windows"])))
@@ -108,11 +112,32 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return rows[:, run_starts(*rows)]
 
 
-def _pack(rows: np.ndarray) -> bytes:
-    """Three rows of longs with their first bytes together, then their second bytes and so on, which compresses well."""
-    return np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes()
+def _packets(shards: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """From three rows of longs in order of their shards: each shard once, in no set order, and its packet.
+
+    A packet has the first bytes of its longs together, then their second bytes and so on, which compresses well.
+    """
+    starts = run_starts(shards)
+    addresses, packets = [shards[:0]], [pa.array([], pa.binary())]
+    for size, alike in _by_size(np.diff(starts, append=len(shards))):
+        entries = np.ascontiguousarray(rows.take(starts[alike, None] + np.arange(size), axis=1), "<i8")
+        planes = entries.view(np.uint8).reshape(3, -1, size, 8).transpose(1, 0, 3, 2).ravel()
+        addresses.append(shards[starts[alike]])
+        packets.append(Ragged(planes, np.arange(len(alike) + 1) * size * _ENTRY_BYTES).to_binaries())
+    return np.concatenate(addresses), pa.concat_arrays(packets)
 
 
 def _unpack(packets: pa.ChunkedArray) -> np.ndarray:
-    planes = np.concatenate([np.frombuffer(packet.as_py(), np.uint8).reshape(3, 8, -1) for packet in packets], axis=2)
-    return np.stack(list(planes.swapaxes(0, 1)), axis=2).view("<i8").reshape(3, -1)
+    """The three rows of longs of all packets that aren't null, with their columns in no set order."""
+    packets, planes = packets.drop_null().combine_chunks(), [np.empty((_ENTRY_BYTES, 0), np.uint8)]
+    for size, alike in _by_size(pc.binary_length(packets).to_numpy() // _ENTRY_BYTES):
+        content = Ragged.of_bytes(packets.take(alike)).values.reshape(-1, _ENTRY_BYTES, size)
+        planes.append(content.swapaxes(0, 1).reshape(_ENTRY_BYTES, -1))
+    return np.stack(list(np.hstack(planes).reshape(3, 8, -1).swapaxes(0, 1)), axis=2).view("<i8")[..., 0]
+
+
+def _by_size(sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size that occurs, and the places that have it."""
+    order = np.argsort(sizes, kind="stable")
+    starts = run_starts(sizes[order])
+    return zip(sizes[order[starts]].tolist(), np.split(order, starts)[1:], strict=True)

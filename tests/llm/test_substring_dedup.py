@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthline.llm import queries, queries_sql, window_index
@@ -20,9 +22,10 @@ def kept_words(texts: list[str | None], width: int) -> list[list[str]]:
     return kept
 
 
-@pytest.mark.parametrize(("min_words", "block_words"), [(13, 128), (9, 4)])
-def test_dense_overlapping_repeats_and_odd_texts(spark, monkeypatch, min_words, block_words):
+@pytest.mark.parametrize(("min_words", "block_words", "shard_bytes"), [(13, 128, 1 << 20), (9, 4, 200)])
+def test_dense_overlapping_repeats_and_odd_texts(spark, monkeypatch, min_words, block_words, shard_bytes):
     monkeypatch.setattr(window_index, "_WINDOWS_AT_ONCE", 100)
+    monkeypatch.setattr(window_index, "_TEXT_BYTES_PER_SHARD", shard_bytes)
     chance = random.Random(min_words)
     texts = [" ".join(chance.choices(["a", "A"], k=chance.randrange(80))) for _ in range(90)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *(f"{prose(9, seed)}\n{prose(60)} {prose(5, seed)}" for seed in range(1, 50))]
@@ -58,3 +61,16 @@ def test_windows_are_shuffled_once(spark):
     texts = documents(spark, [prose(20)]).select("text", "doc_id").toDF("text", "id")
     above_scan = physical_plan(window_index.earlier_blocks(texts, 13, 128)).partition("scatter_windows")[0]
     assert above_scan.partition("match_windows")[2].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("entries", "shard_count"), [(0, 1), (1, 1), (500, 3), (500, 200), (500, 10**7)])
+def test_each_packet_holds_just_the_entries_of_its_shard(entries, shard_count):
+    chance = np.random.default_rng(0)
+    shards, rows = np.sort(chance.integers(shard_count, size=entries)), chance.integers(-(2**63), 2**63, (3, entries))
+    addresses, packets = window_index._packets(shards, rows)
+    assert sorted(addresses) == sorted(set(shards))
+    for number, shard in enumerate(addresses):
+        alone = pa.chunked_array([packets[number : number + 1]])
+        assert np.array_equal(window_index._unpack(alone), rows[:, shards == shard])
+    together = window_index._unpack(pa.chunked_array([packets, pa.nulls(2, pa.binary())]))
+    assert sorted(together.T.tolist()) == sorted(rows.T.tolist())
