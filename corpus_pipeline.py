@@ -1,7 +1,8 @@
 """From raw documents to training batches: drop junk and near copies, cut repeated passages, redact, and pack.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is a folder as `hearthline.llm.inputs` describes it. All but the
-last return the columns they were given. The operators' docstrings say what happens to null, empty and repeated rows.
+last return the columns they were given, whatever their names, with nulls left as they are. Every stage reads long
+texts whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,11 @@ from hearthline.sources.scratch import materialize_and_release, materialize_colu
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier accepts. It learns from the folder's labels for these documents."""
+    """Keep the documents that the classifier accepts. It learns from the folder's labels for these documents.
+
+    Only the text decides, so repeated rows stay or go together, and a null text is judged as an empty one. A score
+    exactly at the threshold stays. If no document has a label, all stay.
+    """
     scored = inputs.quality_classifier(spark, docs, sf_dir).score(_sheltered(docs))
     return _restored(scored.where(F.col("predicted") == 1), docs)
 
@@ -26,7 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Of rows that share a kept id, the one with the smallest text stays. Rows without an id all stay.
+    Null and empty texts are copies of each other. Of rows that share a kept id, one with the smallest text stays. Rows
+    without an id all stay.
     """
     groups = simhash_groups(inputs.over_all_cores(docs), shingle_words=4, max_distance=4)
     kept = materialize_columnar(groups.where("kept").select("doc_id").distinct())
@@ -37,17 +43,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 13 or more words that an earlier document has. One that loses all stays, without words."""
+    """Cut out passages of 13 or more words that an earlier document has. One that loses all stays, without words.
+
+    Null and empty texts, and rows without an id, are unchanged. Rows with the same id cut nothing from each other.
+    """
     return _restored(remove_repeated_passages(_sheltered(docs)), docs, F.col("kept_text"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by masks such as <EMAIL>."""
+    """Replace personal data and secrets by masks such as <EMAIL>. Overlapping spans share the mask of the first.
+
+    Every row stays, repeated ones too, and null and empty texts are unchanged.
+    """
     return _restored(find_personal_data(_sheltered(docs)), docs, F.col("redacted_text"))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and give each sequence of token ids its batch and slot."""
+    """Encode every text, and give each sequence of token ids its batch and slot. Other columns are dropped.
+
+    A long text continues in further sequences, and a null or empty one gets a row without tokens or batch. Repeated
+    rows and rows without an id each get slots of their own.
+    """
     return pack_tokens(bpe.encode(inputs.over_all_cores(docs), inputs.byte_codec()))
 
 
