@@ -3,6 +3,9 @@
 The symbols of all distinct pieces in a portion of texts lie in one flat array. Each pass finds the lowest-ranked pair
 of every piece and merges it in all pieces at once. Ranks are looked up by binary search over the sorted pair keys, and
 only for pairs that a merge has changed. Finished pieces leave the array.
+
+A piece takes a pass for each rank that it uses. So it is first cut between all bytes that are neighbours in no token,
+which no merge can join: a long run of letters then costs about as much as short words do.
 """
 
 from collections.abc import Iterator
@@ -45,6 +48,10 @@ class BytePairCodec:
         self._sorted_keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         self._key_ranks = np.append(np.argsort(keys), self._no_merge).astype(np.int32)
 
+        within_token = np.flatnonzero(np.diff(self._tokens.owners) == 0)
+        self._never_joined = np.ones((256, 256), bool)
+        self._never_joined[self._tokens.values[within_token], self._tokens.values[within_token + 1]] = False
+
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_WHITE_SPACE_LEADS, *(special.encode()[0] for special in vocabulary.specials)]] = False
 
@@ -99,12 +106,16 @@ class BytePairCodec:
 
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         spelled = Ragged.of_bytes(pieces)
-        lengths, tokens = spelled.lengths, np.empty(len(spelled.values), np.int32)
+        data, is_cut = spelled.values, np.zeros(len(spelled.values) + 1, bool)
+        is_cut[1:-1] = self._never_joined[data[:-1], data[1:]]
+        is_cut[spelled.offsets] = True
+        cuts, tokens = np.flatnonzero(is_cut), np.empty(len(data), np.int32)
+        lengths = np.diff(cuts)
         for some in portions(lengths, _SYMBOLS_AT_ONCE):
-            places = slice(spelled.offsets[some.start], spelled.offsets[some.stop])
-            tokens[places] = self._merge(self._byte_ids[spelled.values[places]], lengths[some])
+            places = slice(cuts[some.start], cuts[some.stop])
+            tokens[places] = self._merge(self._byte_ids[data[places]], lengths[some])
         special = pc.index_in(pieces, pa.array(self._vocabulary.specials, pa.string())).fill_null(-1).to_numpy()
-        tokens[np.repeat(special >= 0, lengths)] = -1
+        tokens[np.repeat(special >= 0, spelled.lengths)] = -1
         tokens[spelled.offsets[:-1][special >= 0]] = self._special_ids[special[special >= 0]]
         starts = np.flatnonzero(tokens >= 0)
         return Ragged(tokens[starts], np.searchsorted(starts, spelled.offsets))

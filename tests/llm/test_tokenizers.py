@@ -4,6 +4,7 @@ import json
 import random
 from hashlib import sha256
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,13 @@ def test_encoding_equals_the_library_and_decoding_undoes_it(spark, codec):
     assert by_id(coded, "token_ids", "n_tokens", "decoded_text") == expected
 
 
+@pytest.mark.parametrize("alphabet", [ascii_letters, digits, punctuation, "ACGT", "日本語のé"])
+def test_one_very_long_word_encodes_as_in_the_library(codec, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=200_000))
+    ids = codec.encode(Ragged.of_bytes(pa.array([word])))
+    assert ids.to_lists().to_pylist() == library_ids(inputs.BYTE_TOKENIZER, [word])
+
+
 def test_any_ids_decode_as_in_the_library(spark, codec):
     chance = random.Random(0)
     lists = [[chance.choice([50256, 60000, *range(100, 260)]) for _ in range(size % 9)] for size in range(500)]
