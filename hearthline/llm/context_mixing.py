@@ -1,30 +1,34 @@
-"""A language model that mixes hashed-context bit predictors with online logistic regression.
+"""A language model that mixes bit predictors of several context lengths with online logistic regression.
 
-Each predictor looks at the last few bytes. Spark counts, over all training texts, which half byte follows each hashed
+Each predictor looks at the last few bytes. Spark counts, over all training texts, which half byte follows each
 context, and those counts give the log-odds of every bit. While a text is scored, a mixer adds up the log-odds with a
 set of weights chosen by a gate: which half of the byte it is, and how many predictors have seen their context. An
 adaptive probability map then refines the sum by what has become of earlier sums of that size. After each block of
 bytes, weights and map take a gradient step on that block's coding cost, so the model adapts to the text as it reads it
 (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005).
 
+Every context has counts of its own, in a table that grows with the training texts. Tasks hold the most frequent ones,
+and each text is joined with what it needs of the others.
+
 Every text starts from the same weights and a bit is predicted from earlier bytes only, so a score is a true
 probability and doesn't depend on how rows are partitioned.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.llm.columns import Arrays, per_partition, text_portions
 from hearthline.llm.ragged import Ragged, offsets_of, portions, ranges, run_starts
 from hearthline.llm.words import Words, lower_ascii
 
-# Each predictor's context, from 1 to 6 bytes, and the bits of its hash. A hash value takes 64 bytes of the table.
+# Each predictor's context, from 1 to 6 bytes, and a number of bits. Each adds room for 2**bits contexts, of any length
+# and about 80 bytes, to the frequent ones that every task holds. The bits change no result.
 CONTEXTS = ((1, 13), (2, 16), (3, 17), (5, 18))
 
 _END = ord("\n")
@@ -33,9 +37,10 @@ _BLOCK_BYTES = 256
 _PADDING = np.uint64(2**64 - 1)
 # None of these changes a result. Among many blocks most n-grams repeat, and a few blocks fit a processor's cache.
 _BLOCKS_COUNTED_AT_ONCE = 10_000
-_BLOCKS_PREDICTED_AT_ONCE = 96
+_BLOCKS_PREDICTED_AT_ONCE = 20_000
+_BLOCKS_SEARCHED_AT_ONCE = 256
 _TEXTS_AT_ONCE = 24
-_PAGE_CELLS = 1 << 16
+_KEYS_HELD, _KEYS_SENT_AT_ONCE = 1 << 20, 1 << 16
 _PSEUDO_COUNT = 0.25
 _LOGIT_STEP = np.float32(1 / 10)
 _MAX_LOGIT = 20
@@ -83,82 +88,140 @@ class _Blocks:
         return n_grams
 
 
-def _cells(n_grams: np.ndarray, contexts: Contexts) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each predictor: its part of the table, and by half of the byte the cell of each n-gram in that part."""
-    history, values, first_cell = n_grams << 8, n_grams >> 56, 0
-    # A second half has the first half in its context, which leads it to one of the neighbouring slots.
-    halves = np.stack([values >> 4, values + 16], axis=-2)
-    for length, bits in contexts:
-        slots = history >> 64 - 8 * length
-        slots *= _ODD_MULTIPLIER
-        slots >>= 64 - bits
-        slots <<= 4
-        yield slice(first_cell, first_cell + (16 << bits)), (slots[..., None, :] ^ halves).view(np.int64)
-        first_cell += 16 << bits
+def _contexts(n_grams: np.ndarray, length: int, half: int) -> np.ndarray:
+    """For half 0 or 1 of each n-gram's byte, a long that spells out its context. That of half 1 includes half 0."""
+    keys = n_grams >> 56 - 8 * length
+    keys &= (1 << 8 * length) - 1 | 0xF0 * half << 8 * length
+    keys |= length << 56 | half << 8 * length
+    return keys.view(np.int64)
+
+
+def _cells(n_grams: np.ndarray, length: int) -> np.ndarray:
+    """By half of the byte, each n-gram's cell: its context above the four bits of that half."""
+    values = (n_grams >> 56).view(np.int64)
+    first, second = (_contexts(n_grams, length, half) << 4 for half in (0, 1))
+    return np.stack([first | values >> 4, second | values & 15])
+
+
+def _distinct(n_grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams, and the number of each n-gram among them."""
+    encoded = pa.array(n_grams.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(n_grams.shape)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Values by positive long. The hash is one-to-one and is compared whole, so no two keys share a value."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+    bucket_starts: np.ndarray
+    shift: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "Lookup":
+        hashes, firsts = np.unique(keys.view(np.uint64) * _ODD_MULTIPLIER, return_index=True)
+        hashes, shift = np.insert(hashes, 0, 0), 62 - len(hashes).bit_length()
+        ordered = np.zeros((len(hashes), *values.shape[1:]), values.dtype)
+        ordered[1:] = values[firsts]
+        starts = offsets_of(np.bincount((hashes >> shift).view(np.int64), minlength=1 << 64 - shift))
+        return cls(hashes, ordered, starts.clip(max=len(firsts)).astype(np.int32), shift)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place in `values`. Unknown keys get place 0, which holds zeros."""
+        hashes = keys.ravel().view(np.uint64) * _ODD_MULTIPLIER
+        places = self.bucket_starts.take((hashes >> self.shift).view(np.int64)).astype(np.intp)
+        further = missed = np.flatnonzero(self.hashes.take(places) != hashes)
+        while len(further):
+            at = places[further]
+            further = further[(self.hashes.take(at) < hashes[further]) & (at < len(self.hashes) - 1)]
+            places[further] += 1
+        places[missed] *= self.hashes.take(places[missed]) == hashes[missed]
+        return places.reshape(keys.shape)
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """What every task holds: the log-odds of all contexts from some count up. `complete` if there are no others."""
+
+    frequent: Lookup
+    complete: bool
+
+    @classmethod
+    def of(cls, frequent: DataFrame, all_contexts: int) -> "Predictors":
+        """From the rows of `fit_predictors` that reach some count, and the number of all its rows."""
+        keys, log_odds = (column.combine_chunks() for column in frequent.select("context", "log_odds").toArrow())
+        values = Ragged.of_bytes(log_odds).values.view(np.uint32).reshape(-1, 16)
+        return cls(Lookup.of(keys.to_numpy(), values), len(keys) == all_contexts)
 
 
-def fit_predictors(texts: DataFrame, contexts: Contexts = CONTEXTS) -> np.ndarray:
-    """From every row of a single text column: for each table cell, the log-odds of its four bits as signed bytes.
+def fit_predictors(texts: DataFrame, contexts: Contexts = CONTEXTS) -> DataFrame:
+    """From every row of a single text column, one row for each context that occurs: context, count and log_odds.
 
-    Tasks count into a table of their own and send it on in pages, which are added up in two steps. The result has the
-    size that `contexts` fixes, 30 MB by default.
+    log_odds has four signed bytes for each of the 16 half bytes that could follow, one for each of its bits.
     """
-    if not all(1 <= length < _HISTORY_BYTES and bits >= 5 for length, bits in contexts):
-        raise ValueError("a context has 1 to 6 bytes and a hash of at least 5 bits")
-    size = sum(16 << bits for _, bits in contexts)
-    pages = math.ceil(size / _PAGE_CELLS)
+    if not all(1 <= length < _HISTORY_BYTES and bits >= 0 for length, bits in contexts):
+        raise ValueError("a context has 1 to 6 bytes, and its bits can't be negative")
 
-    def count_half_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        counts = np.zeros(pages * _PAGE_CELLS, np.int64)
+    def n_grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for (portion,) in text_portions(batches, _BLOCKS_COUNTED_AT_ONCE * _BLOCK_BYTES):
             blocks = _Blocks.of(modelled_bytes(Words.of(lower_ascii(portion))))
             for start in range(0, len(blocks.rows), _BLOCKS_COUNTED_AT_ONCE):
-                n_grams = np.sort(blocks.n_grams(slice(start, start + _BLOCKS_COUNTED_AT_ONCE), contexts), axis=None)
+                n_grams = blocks.n_grams(slice(start, start + _BLOCKS_COUNTED_AT_ONCE), contexts).ravel()
+                n_grams.sort()
                 n_grams = n_grams[: n_grams.searchsorted(_PADDING)]
                 firsts = run_starts(n_grams)
-                times = np.diff(firsts, append=len(n_grams))
-                for part, halves in _cells(n_grams[firsts], contexts):
-                    for cells in halves:
-                        np.add.at(counts[part], cells, times)
-        for page, page_counts in enumerate(counts.reshape(pages, -1)):
-            yield from _sparse_page(page, page_counts)
+                n_grams, times = n_grams[firsts], np.diff(firsts, append=len(n_grams))
+                yield n_grams.view(np.int64), times
 
-    def add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        for page, counts in _summed_pages(batches).items():
-            yield from _sparse_page(page, counts)
-
-    def to_log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        for page, counts in _summed_pages(batches).items():
-            yield [page], [_log_odds(counts).tobytes()]
-
-    counted = per_partition(texts, count_half_bytes, "page int, cells binary, counts binary")
-    # No task of the first step receives a page from more than a thousand tasks.
-    crowds = counted.selectExpr("*", "spark_partition_id() div 1000 AS crowd").repartition("page", "crowd")
-    subtotals = per_partition(crowds, add_pages, "page int, cells binary, counts binary").repartition("page")
-    table = np.zeros((pages, _PAGE_CELLS), np.uint32)
-    for page, content in per_partition(subtotals, to_log_odds, "page int, log_odds binary").collect():
-        table[page] = np.frombuffer(content, np.uint32)
-    return table.ravel()
+    def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        for batch in batches:
+            n_grams, times = (column.to_numpy() for column in batch.columns)
+            cells = np.concatenate([_cells(n_grams.view(np.uint64), length) for length in dict(contexts)])
+            yield cells.ravel(), np.tile(times, len(cells))
 
+    def count_n_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        return _subtotals(n_grams_of(batches))
 
-def _sparse_page(page: int, counts: np.ndarray) -> Iterator[Arrays]:
-    cells = np.flatnonzero(counts > 0)
-    if len(cells):
-        yield [page], [cells.astype("<u2").tobytes()], [counts[cells].astype("<i8").tobytes()]
-
+    def count_half_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        return _subtotals(cells_of(batches))
 
-def _summed_pages(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    pages = {}
-    for batch in batches:
-        for page, cells, counts in zip(*(batch[name].tolist() for name in ("page", "cells", "counts")), strict=True):
-            if page not in pages:
-                pages[page] = np.zeros(_PAGE_CELLS, np.int64)
-            pages[page][np.frombuffer(cells, "<u2")] += np.frombuffer(counts, "<i8")
-    return pages
+    def to_log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        for batch in batches:
+            keys, *by_half_byte = (column.to_numpy() for column in batch.columns)
+            counts = np.column_stack(by_half_byte)
+            log_odds = Ragged(_log_odds(counts.ravel()).ravel(), 64 * np.arange(len(keys) + 1))
+            yield keys, counts.sum(axis=1), log_odds.to_binaries()
+
+    # Tasks have added up their own rows already, so these are shuffled before Spark aggregates them.
+    n_grams = per_partition(texts, count_n_grams, "n_gram long, count long").repartition("n_gram")
+    cells = per_partition(n_grams.groupBy("n_gram").sum("count"), count_half_bytes, "cell long, count long")
+    cells = cells.withColumn("context", F.shiftright("cell", 4)).repartition("context")
+    sums = [F.sum(F.when(F.col("cell") % 16 == value, F.col("count")).otherwise(0)) for value in range(16)]
+    return per_partition(cells.groupBy("context").agg(*sums), to_log_odds, "context long, count long, log_odds binary")
+
+
+def _subtotals(counted: Iterable[Arrays]) -> Iterator[Arrays]:
+    """Add up counts by key. Whenever too many keys are held, all are handed on, so a key may come more than once."""
+
+    def hand_on(keys: np.ndarray, counts: np.ndarray) -> Iterator[Arrays]:
+        for start in range(0, len(keys), _KEYS_SENT_AT_ONCE):
+            yield keys[start : start + _KEYS_SENT_AT_ONCE], counts[start : start + _KEYS_SENT_AT_ONCE]
+
+    keys = counts = np.empty(0, np.int64)
+    for more_keys, more_counts in counted:
+        keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
+        order = np.argsort(keys, kind="stable")
+        firsts = run_starts(keys := keys[order])
+        keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
+        if len(keys) >= _KEYS_HELD:
+            yield from hand_on(keys, counts)
+            keys = counts = np.empty(0, np.int64)
+    yield from hand_on(keys, counts)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each half byte of each slot, how much likelier each of its bits is than the opposite, given those before."""
+    """For each half byte of each context, how much likelier each bit is than the opposite, given those before."""
     odds = np.empty((len(counts), 4), np.int8)
     for bit in range(4):
         logs = np.log(counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + _PSEUDO_COUNT)
@@ -166,37 +229,88 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
     return odds
 
 
-def coding_costs(texts: Ragged, table: np.ndarray, contexts: Contexts = CONTEXTS) -> np.ndarray:
+def rare_cells(texts: Ragged, table: Predictors, contexts: Contexts = CONTEXTS) -> Ragged:
+    """For each row of `modelled_bytes`, the different cells that only the stored contexts can answer."""
+    if table.complete:
+        return Ragged(np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64))
+    blocks, lengths, found = _Blocks.of(texts), sorted(dict(contexts)), []
+    text_of_block = blocks.text_order[ranges(np.zeros_like(blocks.texts_per_step), blocks.texts_per_step)]
+    for start in range(0, len(blocks.rows), _BLOCKS_SEARCHED_AT_ONCE):
+        n_grams = blocks.n_grams(slice(start, start + _BLOCKS_SEARCHED_AT_ONCE), contexts).ravel()
+        # No context of a byte is rarer than the longest one of its second half, which contains all the others.
+        at = np.flatnonzero((table.frequent.find(_contexts(n_grams, lengths[-1], 1)) == 0) & (n_grams != _PADDING))
+        cells = np.concatenate([_cells(n_grams[at], length) for length in lengths])
+        owners = np.broadcast_to(text_of_block[start + at // _BLOCK_BYTES], cells.shape)
+        found.append(np.stack([cells, owners])[:, table.frequent.find(cells >> 4) == 0])
+    pairs = np.hstack(found)
+    cells, owners = pairs[:, np.lexsort(pairs)]
+    firsts = run_starts(cells, owners)
+    return Ragged(cells[firsts], owners[firsts].searchsorted(np.arange(len(texts) + 1)))
+
+
+def fetch_cells(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """From (row, cells) of `rare_cells` and the rows of `fit_predictors`: (row, fetched), for contexts that occur."""
+    cell = F.col("cell")
+    log_odds = F.substring("log_odds", (cell % 16 * 4 + 1).cast("int"), F.lit(4))
+    return (
+        wanted.select("row", F.explode("cells").alias("cell"))
+        .join(stored, F.shiftright(cell, 4) == F.col("context"))
+        .select("row", F.struct(cell, log_odds.alias("log_odds")).alias("answer"))
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list("answer").alias("fetched"))
+    )
+
+
+def fetched_lookup(fetched: pa.Array) -> Lookup:
+    """The log-odds by cell that `fetch_cells` gave for some texts."""
+    cells, log_odds = fetched.flatten().flatten()
+    return Lookup.of(cells.to_numpy(), Ragged.of_bytes(log_odds).values.view(np.uint32))
+
+
+def coding_costs(
+    texts: Ragged, table: Predictors, contexts: Contexts = CONTEXTS, rare: Lookup | None = None
+) -> np.ndarray:
     """The bits that the model needs for each row of `modelled_bytes`. All texts advance together, block by block."""
-    blocks, predictors = _Blocks.of(texts), len(contexts)
-    mixers = _Mixers(len(texts), predictors)
+    if rare is None and not table.complete:
+        raise ValueError("the table holds only the frequent contexts, so the texts' rare cells are needed too")
+    blocks, mixers = _Blocks.of(texts), _Mixers(len(texts), len(contexts))
     costs, first_rows = np.zeros(len(texts)), offsets_of(blocks.texts_per_step)
     for steps in portions(blocks.texts_per_step, _BLOCKS_PREDICTED_AT_ONCE):
         some = slice(first_rows[steps.start], first_rows[steps.stop])
-        inputs, gates = _predictions(blocks.n_grams(some, contexts), table, contexts)
+        n_grams, numbers = _distinct(blocks.n_grams(some, contexts))
+        inputs, gates = _predictions(n_grams, table.frequent, rare, contexts)
+        halves = np.array([[0], [len(n_grams)]])
         for start, active in zip((first_rows[steps] - some.start).tolist(), blocks.texts_per_step[steps].tolist()):
             for lane in range(0, active, _TEXTS_AT_ONCE):
                 lanes = slice(lane, min(lane + _TEXTS_AT_ONCE, active))
-                rows = slice(start + lanes.start, start + lanes.stop)
-                costs[lanes] += mixers.code_and_learn(lanes, inputs[rows], gates[rows])
+                at = numbers[start + lanes.start : start + lanes.stop, None] + halves
+                costs[lanes] += mixers.code_and_learn(lanes, inputs.take(at, axis=0), gates.take(at))
     # Nothing predicts the padding of a last block, so each of its bytes has added exactly 8 bits.
     return costs[np.argsort(blocks.text_order)] - 8 * (-texts.lengths % _BLOCK_BYTES)
 
 
-def _predictions(n_grams: np.ndarray, table: np.ndarray, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
-    """By block, half of the byte and byte: the log-odds of each predictor and bit, and the gate.
+def _predictions(
+    n_grams: np.ndarray, frequent: Lookup, rare: Lookup | None, contexts: Contexts
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the n-grams' first halves and then their second ones: the log-odds of each predictor and bit, and the gate.
 
     Padding has no log-odds and so moves no weight. It is given the last gate, which is the cheapest to mix.
     """
-    gates = np.zeros((len(n_grams), 2, _BLOCK_BYTES), np.uint8)
-    inputs, is_padding = np.empty((*gates.shape, len(contexts)), np.uint32), (n_grams == _PADDING)[:, None]
-    for predictor, (part, cells) in enumerate(_cells(n_grams, contexts)):
-        inputs[..., predictor] = found = table[part].take(cells)
+    gates = np.zeros(2 * len(n_grams), np.uint8)
+    inputs = np.empty((len(gates), len(contexts)), np.uint32)
+    for predictor, (length, _) in enumerate(contexts):
+        cells = _cells(n_grams, length).ravel()
+        places = frequent.find(cells >> 4)
+        inputs[:, predictor] = frequent.values.take(places << 4 | cells & 15)
+        if rare is not None:
+            missing = np.flatnonzero(places == 0)
+            places[missing] = rare.find(cells[missing])
+            inputs[missing, predictor] = rare.values.take(places[missing])
         if predictor:
-            gates += (found != 0).view(np.uint8)
-    short = np.flatnonzero(is_padding[:, 0, -1])
-    for block, filled in zip(short.tolist(), is_padding[short, 0].argmax(axis=1).tolist(), strict=True):
-        inputs[block, :, filled:], gates[block, :, filled:] = 0, len(contexts) - 1
+            gates += places > 0
+    is_padding = np.tile(n_grams == _PADDING, 2)
+    inputs[is_padding], gates[is_padding] = 0, len(contexts) - 1
     return inputs.view(np.int8), gates
 
 

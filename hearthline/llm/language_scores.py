@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.columns import Arrays, named, per_partition, per_text, text_or_empty, text_portions
-from hearthline.llm.context_mixing import CONTEXTS, Contexts, coding_costs, fit_predictors, modelled_bytes
+from hearthline.llm.context_mixing import (
+    CONTEXTS,
+    Contexts,
+    Predictors,
+    coding_costs,
+    fetch_cells,
+    fetched_lookup,
+    fit_predictors,
+    modelled_bytes,
+    rare_cells,
+)
 from hearthline.llm.ragged import Ragged
 from hearthline.llm.words import Words, lower_ascii
 from hearthline.sources.scratch import materialize_and_release, materialize_columnar
@@ -28,12 +38,17 @@ _LONGEST_COMMON_WORD = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learnt from the training texts. `counts` (token, count) is a stored table that grows with them."""
+    """What was learnt from the training texts.
+
+    `counts` (token, count) and `context_odds` (context, count, log_odds) are stored tables that grow with them.
+    `predictors` is the bounded, most frequent part of the second.
+    """
 
     counts: DataFrame
     tokens: int
     distinct_tokens: int
-    predictors: np.ndarray
+    context_odds: DataFrame
+    predictors: Predictors
     contexts: Contexts
 
     @classmethod
@@ -43,7 +58,10 @@ class LanguageModel:
         subtotals = per_partition(texts, _count_tokens, "token string, count long")
         counts = materialize_and_release(subtotals.groupBy("token").agg(F.sum("count").alias("count")))
         tokens, distinct_tokens = counts.agg(F.sum("count"), F.count("*")).first()
-        return cls(counts, tokens or 0, distinct_tokens, fit_predictors(texts, contexts), contexts)
+        context_odds = materialize_and_release(fit_predictors(texts, contexts))
+        frequent = _most_frequent(context_odds, sum(1 << bits for _, bits in contexts))
+        predictors = Predictors.of(frequent, context_odds.count())
+        return cls(counts, tokens or 0, distinct_tokens, context_odds, predictors, contexts)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
@@ -65,7 +83,8 @@ def score_texts(
     score is the log10 probability of the tokens under the context-mixing model, and bits_per_byte the same per byte.
     base_score is their log10 probability by smoothed frequency alone, and n_known counts those seen in training. The
     counts of the `common_words` most frequent tokens go to every task. All other tokens are joined with the stored
-    counts, so that bound changes no result, and the join has no hot word.
+    counts, so that bound changes no result, and the join has no hot word. Contexts are treated alike: a first pass lists
+    the rare ones of each text, and a second scores the text once it has been joined with their stored log-odds.
 
     A null text counts as empty, and an empty one has just its end token. Long texts are scored whole. Each row is
     scored by itself, whether its id is null or repeated. A model fitted on no rows knows no token and spends 8 bits a
@@ -73,12 +92,12 @@ def score_texts(
     """
     short = model.counts.where(F.octet_length("token") <= _LONGEST_COMMON_WORD)
     common = _most_frequent(short, common_words).toArrow().combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast((common, model.predictors))
+    shared_words, predictors = map(documents.sparkSession.sparkContext.broadcast, (common, model.predictors))
     contexts = model.contexts
     texts_seen = model.counts.where(F.col("token") == _END).agg(F.sum("count")).first()[0] or 0
 
-    def language_scores(texts: Ragged) -> Arrays:
-        known, predictors = shared.value
+    def word_scores(texts: Ragged) -> Arrays:
+        known = shared_words.value
         words = Words.of(lower_ascii(texts))
         spellings, numbers = words.spellings().distinct_texts()
         counts = known["count"].take(pc.index_in(spellings, known["token"])).fill_null(0).to_numpy()
@@ -91,15 +110,25 @@ def score_texts(
             words.counts - np.diff(rare_offsets) + (texts_seen > 0),
             logs + math.log10(texts_seen + SMOOTHING),
             pa.ListArray.from_arrays(rare_offsets, spellings.take(numbers[rare])),
-            coding_costs(modelled, predictors, contexts),
+            rare_cells(modelled, predictors.value, contexts).to_lists(),
+            modelled.to_binaries(),
             modelled.lengths,
         )
 
-    schema = "n_tokens long, n_common long, log_counts double, rare array<string>, bits double, n_bytes long"
-    scores = per_text(language_scores, schema, text_or_empty(text_column), portion_bytes=_PORTION_BYTES)
+    def mixing_costs(modelled: Ragged, fetched: pa.Array) -> Arrays:
+        return [coding_costs(modelled, predictors.value, contexts, fetched_lookup(fetched))]
+
+    word_fields = "n_tokens long, n_common long, log_counts double, rare array<string>"
+    schema = f"{word_fields}, cells array<long>, modelled binary, n_bytes long"
+    scores = per_text(word_scores, schema, text_or_empty(text_column), portion_bytes=_PORTION_BYTES)
     scored = documents.select(named(id_column).alias("id"), scores.alias("scores")).select("id", "scores.*")
     scored = materialize_columnar(scored.withColumn("row", F.monotonically_increasing_id()))
-    shared.unpersist()
+    shared_words.unpersist()
+
+    costs = per_text(mixing_costs, "bits double", F.col("modelled"), F.col("fetched"), portion_bytes=_PORTION_BYTES)
+    mixed = scored.join(fetch_cells(scored, model.context_odds), "row", "left").withColumn("bits", costs["bits"])
+    mixed = materialize_and_release(mixed.drop("modelled", "rare", "cells", "fetched"))
+    predictors.unpersist()
 
     # Rare words were scored as unknown; those that training did see get the difference back.
     corrections = (
@@ -109,7 +138,7 @@ def score_texts(
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("correction"))
     )
     log_total = math.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
-    return scored.join(corrections, "row", "left").select(
+    return mixed.join(corrections, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),

@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthline.llm import queries
+from hearthline.llm import context_mixing, queries
 from hearthline.llm.context_mixing import coding_costs
 from hearthline.llm.language_scores import LanguageModel, score_texts
 from hearthline.llm.ragged import Ragged
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, with_clashing_columns
 
-# Enough hash bits that no two contexts of these texts share a slot.
+# Enough room that tasks hold every context of these texts.
 CONTEXTS = ((1, 13), (2, 16))
 TRAINING = [None, "One one", *(prose(200, seed) for seed in range(20))]
 
@@ -74,6 +74,33 @@ def test_the_costs_are_those_of_mixing_bit_by_bit(spark):
     assert coding_costs(among_others, table, CONTEXTS)[1] == pytest.approx(cost, rel=1e-4)
 
 
+@pytest.mark.parametrize("bits", [5, 9])
+def test_scores_are_the_same_however_few_contexts_are_broadcast(spark, bits):
+    training, texts = documents(spark, TRAINING), documents(spark, ODD_TEXTS, ids=[None, 1, 1, *range(2, 10)])
+    whole = LanguageModel.fit(training)
+    tight = LanguageModel.fit(training, contexts=[(length, bits) for length, _ in whole.contexts])
+    data = Ragged.of_bytes(pa.array(map(modelled, ODD_TEXTS)))
+    expected = coding_costs(data, whole.predictors) * -math.log10(2)
+    assert sorted(by_id(score_texts(texts, tight), "score")) == pytest.approx(sorted(expected), rel=1e-5)
+    assert len(tight.predictors.frequent.hashes) - 1 <= 4 << bits < tight.context_odds.count()
+    with pytest.raises(ValueError, match="rare cells"):
+        coding_costs(data, tight.predictors)
+
+
+def test_every_context_has_a_count_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_KEYS_HELD", 500)
+    monkeypatch.setattr(context_mixing, "_BLOCKS_COUNTED_AT_ONCE", 3)
+    counts = Counter(
+        ((bytes(length) + data)[at : at + length], first_half)
+        for data in map(modelled, TRAINING)
+        for at, byte in enumerate(data)
+        for length in (1, 3, 6)
+        for first_half in (None, byte >> 4)
+    )
+    stored = LanguageModel.fit(documents(spark, TRAINING), contexts=((1, 5), (3, 5), (6, 5))).context_odds
+    assert sorted(by_id(stored, "count")) == sorted(counts.values())
+
+
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     start = modelled(prose(100, seed=50))[:600]
     texts = Ragged.of_bytes(pa.array([start, *(start + bytes([byte]) for byte in range(256))]))
