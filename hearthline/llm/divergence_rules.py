@@ -2,6 +2,8 @@
 
 A language's reference is two histograms over all of its documents: character classes, and its most common words
 against all others. A document fails if its own histogram is too far from either, by Jensen-Shannon distance.
+The words are also compared in just two bins, common or not. Chance moves two bins far less than many, so this tells
+even of a short text that it lacks the common words.
 """
 
 import math
@@ -134,6 +136,7 @@ def apply_divergence_rules(
         {
             "character_distance": jensen_shannon_distance(F.col("classes"), F.col("reference_classes")),
             "word_distance": jensen_shannon_distance(F.col("word_counts"), F.col("reference_words")),
+            "share_distance": jensen_shannon_distance(*map(_common_and_rest, ("word_counts", "reference_words"))),
         }
     )
 
@@ -145,6 +148,7 @@ def apply_divergence_rules(
     diverges = (_total(F.col("reference_words")) >= limits.min_reference_words) & (
         too_far("character_distance", limits.character_distance, F.lit(_CLASS_COUNT), F.col("word_chars"))
         | too_far("word_distance", limits.word_distance, F.size("reference_words"), n_words)
+        | too_far("share_distance", limits.word_distance, F.lit(2), n_words)
     )
     return compared.select(
         F.col("id").alias(id_column),
@@ -180,6 +184,16 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return let(counts.cast("array<long>"), lambda known: F.array_append(known, (total - _total(known)).cast("long")))
 
 
+def _common_and_rest(histogram: str) -> Column:
+    """A histogram of words with all the common ones in a single bin."""
+
+    def two_bins(counts: Column) -> Column:
+        rest = F.element_at(counts, -1)
+        return F.array(_total(counts) - rest, rest)
+
+    return let(F.col(histogram), two_bins)
+
+
 def _occurrences(words: Column, wanted: Column) -> Column:
     """How often each wanted word occurs."""
     hits = F.array_remove(F.transform(words, lambda word: F.array_position(wanted, word)), F.lit(0).cast("long"))

@@ -1,7 +1,8 @@
 """The divergence rules and the quality classifier. The junk here is made up for the tests."""
 
 import math
-from itertools import combinations
+from itertools import combinations, cycle, islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -50,6 +51,19 @@ def test_documents_unlike_their_language_fail_and_guards_spare_the_rest(spark):
     assert apply_divergence_rules(documents(spark, [])).collect() == []
 
 
+def test_a_short_text_without_common_words_fails_where_they_are_a_fifth_of_the_language(spark):
+    def text(size: int, common_every: int | None) -> str:
+        words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), size)]
+        if common_every:
+            words[::common_every] = islice(cycle(ascii_lowercase[:16]), size // common_every)
+        return " ".join(words)
+
+    references = language_references(documents(spark, [text(8_000, 5)]))
+    texts = [text(size, common_every) for common_every in (5, 10, None) for size in (50, 100, 300)]
+    verdicts = by_id(apply_divergence_rules(documents(spark, texts), references), "base_failed", "kept")
+    assert verdicts == [(False, True)] * 6 + [(False, False)] * 3
+
+
 def test_the_linear_time_score_is_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorizationMachine(0.5, random.normal(size=9), random.normal(size=(9, 3)))
