@@ -1,9 +1,9 @@
 """A random forest, grown in the two phases of PLANET (Panda et al., VLDB 2009).
 
 Large nodes are split level by level from histograms that all partitions add up, for many trees in the same pass.
-Once a node's rows fit one task, and are fewer bytes than the histograms of its remaining levels would be, they are
-shuffled to a task that grows the rest of that branch. Both phases try every cut of every feature on all of the node's
-rows, so the trees don't depend on where the line is drawn.
+Once a node holds a small share of the rows, and these fit one task and are fewer bytes than the histograms of its
+remaining levels would be, they are shuffled to a task that grows the rest of that branch. Both phases try every cut of
+every feature on all of the node's rows, so the trees don't depend on where the line is drawn.
 """
 
 import math
@@ -20,6 +20,8 @@ from hearthline.models.trees.nodes import children, leaves, resized, route, seed
 
 # The most rows that a node may have when a task takes it over: about 30 MB.
 MAX_BRANCH_ROWS = 1_000_000
+# As shares of all rows: the most that such a node may have, and the size at which a group of them is full.
+_BRANCH_SHARE, _GROUP_SHARE = 1 / 8, 1 / 4
 # What one pass may take on: the histograms that a task holds, and the rows per core that are shuffled.
 _PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 
@@ -48,7 +50,7 @@ def grow_forest(
         growth.cleanShuffleDependencies()
 
     nodes_per_pass = _PASS_BYTES / Histograms.empty(np.ones(1), rows.widths).tallies.nbytes
-    branches = [np.empty(0, int)] * trees
+    branches, branch_rows = [np.empty(0, int)] * trees, min(branch_rows, rows.count * _BRANCH_SHARE)
     for level in range(depth):
         searched = []
         for number, tree in enumerate(forest):
@@ -130,34 +132,38 @@ def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: i
 
 
 def _grow_branches(rows: BinnedRows, trees: ByTree, nodes: ByTree, depth: int, seed: int) -> RDD[Growth]:
-    """Deal these nodes to tasks that grow all below them. A row goes to a task once, however many trees draw it."""
-    widths, loads = rows.widths, {number: trees[number]["rows"][nodes[number]] for number in trees}
-    total = sum(load.sum() for load in loads.values())
+    """Deal these nodes to groups, and grow all below them. A row goes to a group once, however many trees draw it."""
+    widths, records = rows.widths, np.concatenate([trees[number][nodes[number]] for number in trees])
+    total = records["rows"].sum()
     tasks = max(rows.blocks.context.defaultParallelism, math.ceil(total / _PASS_ROWS_PER_CORE))
-    task_of_node, dealt = {}, 0
-    for number, load in loads.items():
-        task_of_node[number] = np.full(len(trees[number]), -1)
-        task_of_node[number][nodes[number]] = (dealt + load.cumsum() - load) * tasks // total
-        dealt += load.sum()
+    groups = max(tasks, math.ceil(total / (rows.count * _GROUP_SHARE)))
+    # Nodes of like value in different trees have many rows in common, so they are dealt side by side.
+    order = np.argsort(records["value"])
+    loads = records["rows"][order]
+    dealt = ((loads.cumsum() - loads) * groups // total)[np.argsort(order)]
+    group_of_node = {number: np.full(len(tree), -1) for number, tree in trees.items()}
+    for number in trees:
+        group_of_node[number][nodes[number]], dealt = np.split(dealt, [len(nodes[number])])
 
     def scatter(block: Block) -> Iterator[tuple[int, Block]]:
         ids, codes, targets = block
-        # The last line takes the rows that no task wants.
-        wanted, packed = np.zeros((tasks + 1, len(ids)), bool), _packed(codes, widths)
+        # The last line takes the rows that no group wants.
+        wanted, packed = np.zeros((groups + 1, len(ids)), bool), _packed(codes, widths)
         for number, tree in trees.items():
             drawn = np.flatnonzero(_draws(ids, seed, number) > 0)
-            wanted[task_of_node[number].take(route(tree, codes).take(drawn)), drawn] = True
-        for task in np.flatnonzero(wanted[:-1].any(axis=1)).tolist():
-            yield task, (ids[wanted[task]], packed[wanted[task]], targets[wanted[task]])
+            wanted[group_of_node[number].take(route(tree, codes).take(drawn)), drawn] = True
+        for group in np.flatnonzero(wanted[:-1].any(axis=1)).tolist():
+            own = np.flatnonzero(wanted[group])
+            yield group, (ids.take(own), packed.take(own, axis=0), targets.take(own))
 
     def finish(share: tuple[int, Iterable[Block]]) -> Iterator[Growth]:
-        task, pieces = share
+        group, pieces = share
         ids, packed, targets = map(np.concatenate, zip(*pieces, strict=True))
         block = ids, _unpacked(packed, widths), targets
         for number, tree in trees.items():
-            if task in task_of_node[number]:
+            if group in group_of_node[number]:
                 drawn = resample(block, seed, number)
-                if len(own := np.flatnonzero(task_of_node[number].take(route(tree, drawn[0])) == task)):
+                if len(own := np.flatnonzero(group_of_node[number].take(route(tree, drawn[0])) == group)):
                     yield number, *_grow_below(tree, [part.take(own, axis=0) for part in drawn], widths, depth)
 
     return rows.blocks.flatMap(scatter).groupByKey(tasks).flatMap(finish)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from hearthline.models.candidates import Boosting, Forest, Split
@@ -50,8 +51,10 @@ def leaf_of(tree: tuple[np.ndarray, np.ndarray], row: np.ndarray) -> int:
     return node
 
 
+@pytest.mark.parametrize("share", [1, 1 / 8], ids=["any share", "small share"])
 @pytest.mark.parametrize("branch_rows", [1, 100, 10_000], ids=["histograms only", "both phases", "branches only"])
-def test_each_forest_tree_is_the_greedy_tree_of_its_resample(split, monkeypatch, branch_rows):
+def test_each_forest_tree_is_the_greedy_tree_of_its_resample(split, monkeypatch, branch_rows, share):
+    monkeypatch.setattr(forest, "_BRANCH_SHARE", share)
     monkeypatch.setattr(forest, "_PASS_BYTES", 100_000)
     monkeypatch.setattr(forest, "_PASS_ROWS_PER_CORE", 100)
     rows = split.binned("price")
@@ -64,6 +67,22 @@ def test_each_forest_tree_is_the_greedy_tree_of_its_resample(split, monkeypatch,
         np.testing.assert_allclose(tree["value"][route(tree, codes)], greedy_fit(codes, targets, 4), atol=1e-3)
 
 
+def test_no_group_of_branches_holds_most_of_the_rows(split, monkeypatch):
+    rows, sizes, group_by_key = split.binned("price"), [], RDD.groupByKey
+
+    def measured(pieces: RDD, tasks: int) -> RDD:
+        groups = group_by_key(pieces, tasks)
+        sizes.extend(groups.values().map(lambda blocks: sum(len(ids) for ids, _, _ in blocks)).collect())
+        return groups
+
+    monkeypatch.setattr(RDD, "groupByKey", measured)
+    grown = forest.grow_forest(rows, 16, 8, seed=7)
+    assert 0 < max(sizes) <= rows.count * 3 / 8
+    for tree, expected in zip(grown, forest.grow_forest(rows, 16, 8, seed=7, branch_rows=1), strict=True):
+        splits = [each[each["rows"] > 0][["rows", "feature", "cut"]].tolist() for each in (tree, expected)]
+        assert splits[0] == splits[1]
+
+
 def test_a_seed_fixes_the_forest_for_any_batch_size_and_partition_count(spark, medium_dir, monkeypatch):
     listings, predictions, layouts = inputs.featured_listings(spark, medium_dir)[0], [], set()
     monkeypatch.setattr(binning, "SAMPLE_ROWS", 2_000)
