@@ -1,8 +1,7 @@
 """Random forests and boosted trees, grown from histograms that Spark adds up over all training rows.
 
-MLlib's learners spend one job on every level of every boosted tree, and shuffle a full histogram for every forest
-node however few rows it has. For hundreds of deep trees that overhead is most of the run time. Here one pass can settle
-several levels of a boosted tree, and a forest shuffles a node's rows when they are smaller than its histograms.
+MLlib's learners shuffle a full histogram for every forest node however few rows it has. For hundreds of deep trees that
+overhead is most of the run time. Here a forest shuffles a small node's rows when they are smaller than its histograms.
 
 This is the one place that uses RDDs: a fit is hundreds of passes over the same cached blocks, and planning a query
 for each would cost more than the pass itself.

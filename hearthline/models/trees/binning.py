@@ -18,7 +18,7 @@ from hearthline.workers import send_code_with_tasks
 # A few thousand rows: their house ids, their bin codes (rows by features), and their targets.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# Bin edges, and guesses at boosted trees, come from at most this many rows, chosen by a hash of their id.
+# Bin edges come from at most this many rows, chosen by a hash of their id.
 SAMPLE_ROWS = 100_000
 # Every pass ships a set of histograms from each partition. Below the lower bound that costs more than the
 # partition's rows do; the upper bound keeps a cached partition at a few hundred megabytes.

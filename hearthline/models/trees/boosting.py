@@ -1,25 +1,21 @@
 """Gradient boosting in which every split is the best one on the true remaining error of all rows.
 
-Growing a tree plainly takes one pass over the rows per level. Here its splits are first guessed on a bounded sample,
-and one pass tallies all rows by the guessed nodes (Gehrke et al., "BOAT", 1999). The true splits follow from those
-tallies, from the root down for as long as they agree with the guess; below a wrong guess the next pass goes on. So
-every pass settles at least one level, and the sample decides only how many passes are needed, never what the trees are.
+A tree takes one pass over the rows per level: every partition tallies its rows by node, and the level's splits follow
+from the sum of those histograms. No row leaves the executors.
 """
 
 import math
 import operator
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
 from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
-from hearthline.models.trees.nodes import children, leaves, route, seedling, unfinished
+from hearthline.models.trees.nodes import children, route, seedling, unfinished
 
 # A pass first takes the cached errors through the trees that were finished since; this many prompt a new cache.
 _TREES_PER_CACHE = 4
@@ -27,94 +23,30 @@ _TREES_PER_CACHE = 4
 _CACHES_PER_CHECKPOINT = 8
 # No task, and not the application either, adds up the totals of more tasks than this.
 _FAN_IN = 16
-# The most that the histograms of one pass take in a task.
-_PASS_BYTES = 16 << 20
 
 _ROOT = np.array([1])
 
 
 def boost(rows: BinnedRows, trees: int, depth: int, rate: float, leaf_penalty: float) -> Iterator[np.ndarray]:
-    """Yield the trees as they are finished. The model is the mean label plus `rate` times each tree's leaf value.
-
-    While guesses prove right down to their leaf values, as on small tables, a pass checks several trees in a row.
-    """
-    grower, sample = _Grower(rows.count, rows.widths, depth, rate, leaf_penalty), rows.sample
+    """Yield the trees as they are finished. The model is the mean label plus `rate` times each tree's leaf value."""
     tiers = max(1, math.ceil(math.log(rows.blocks.getNumPartitions(), _FAN_IN)))
-    most_ahead = max(1, _PASS_BYTES // Histograms.empty(np.ones(1 << depth - 1), rows.widths).tallies.nbytes)
-    tree, open_nodes, ahead = seedling(rows.count), _ROOT, 1
     with closing(_RemainingErrors(rows.blocks, rate)) as errors:
-        while trees:
-            guesses = list(islice(grower.guesses(tree, open_nodes, sample), min(ahead, most_ahead, trees)))
-            tallies = errors.blocks().mapPartitions(partial(grower.tally, guesses)).treeReduce(_add, tiers)
-            finished, ahead = [], 1
-            for guess, histograms in zip(guesses, tallies, strict=True):
-                tree, open_nodes = grower.settle(tree, open_nodes, guess, histograms)
-                if len(open_nodes):
-                    break
-                finished.append(tree)
-                tree, open_nodes = seedling(rows.count), _ROOT
-                if not _same_predictions(finished[-1], guess):
-                    break
-                ahead += 2
-            errors.subtract(finished)
-            sample, trees = _subtract(finished, rate, sample), trees - len(finished)
-            yield from finished
-
-
-@dataclass(frozen=True)
-class _Grower:
-    """A tree under way comes with its open nodes: the leaves whose split is not yet known."""
-
-    count: int
-    widths: np.ndarray
-    depth: int
-    rate: float
-    leaf_penalty: float
-
-    def guesses(self, tree: np.ndarray, open_nodes: np.ndarray, sample: Block) -> Iterator[np.ndarray]:
-        """The tree as the sample would finish it, and then the trees that the sample would add."""
-        _, codes, errors = sample
-        while True:
-            at = route(tree, codes)
-            nodes = open_nodes[np.isin(open_nodes, at)]
+        for _ in range(trees):
+            tree, nodes = seedling(rows.count), _ROOT
             while len(nodes):
-                histograms = Histograms.empty(nodes, self.widths)
-                histograms.add_rows(at, codes, errors)
-                tree = histograms.split(tree, self.leaf_penalty)
-                at, nodes = route(tree, codes, at), unfinished(tree, children(tree, nodes), self.depth)
+                tallies = errors.blocks().mapPartitions(partial(_tally, tree, nodes, rows.widths))
+                tree = tallies.treeReduce(operator.iadd, tiers).split(tree, leaf_penalty)
+                nodes = unfinished(tree, children(tree, nodes), depth)
+            errors.subtract([tree])
             yield tree
-            errors = errors - (self.rate * tree["value"]).take(at)
-            tree, open_nodes = seedling(self.count), _ROOT
-
-    def tally(self, guesses: Sequence[np.ndarray], blocks: Iterable[Block]) -> Iterator[list[Histograms]]:
-        """One partition's histograms for the lowest nodes of each guess that could be split."""
-        lowest = [np.arange(len(guess)) >> (np.arange(len(guess)) >> self.depth) for guess in guesses]
-        totals = [Histograms.empty(np.unique(own[leaves(guess)]), self.widths) for guess, own in zip(guesses, lowest)]
-        for _, codes, errors in blocks:
-            for guess, own, histograms in zip(guesses, lowest, totals, strict=True):
-                at = route(guess, codes)
-                histograms.add_rows(own.take(at), codes, errors)
-                errors = errors - (self.rate * guess["value"]).take(at)
-        yield totals
-
-    def settle(
-        self, tree: np.ndarray, open_nodes: np.ndarray, guess: np.ndarray, histograms: Histograms
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The tree with every true split that the tallies of this guess reveal, and the nodes that remain open."""
-        still_open = [open_nodes[:0]]
-        for level in range(self.depth):
-            if len(nodes := open_nodes[open_nodes >> level == 1]):
-                tree = histograms.rolled_up(nodes).split(tree, self.leaf_penalty)
-                as_guessed = tree[["feature", "cut"]][nodes] == guess[["feature", "cut"]][nodes]
-                open_nodes = np.append(open_nodes, unfinished(tree, children(tree, nodes[as_guessed]), self.depth))
-                still_open.append(unfinished(tree, children(tree, nodes[~as_guessed]), self.depth))
-        return tree, np.concatenate(still_open)
-
-
-def _same_predictions(tree: np.ndarray, guess: np.ndarray) -> bool:
-    """Whether the two differ by nothing but the order in which their rows were added up."""
-    same_splits = np.array_equal(tree[["feature", "cut"]], guess[["feature", "cut"]])
-    return same_splits and np.abs(tree["value"] - guess["value"]).max() <= 1e-11 * np.abs(tree["value"]).max()
+
+
+def _tally(tree: np.ndarray, nodes: np.ndarray, widths: np.ndarray, blocks: Iterable[Block]) -> Iterator[Histograms]:
+    """One partition's histograms for these leaves of the tree."""
+    histograms = Histograms.empty(nodes, widths)
+    for _, codes, errors in blocks:
+        histograms.add_rows(route(tree, codes), codes, errors)
+    yield histograms
 
 
 class _RemainingErrors:
@@ -151,7 +83,3 @@ def _subtract(trees: Sequence[np.ndarray], rate: float, block: Block) -> Block:
     for tree in trees:
         errors = errors - (rate * tree["value"]).take(route(tree, codes))
     return ids, codes, errors
-
-
-def _add(these: list, those: list) -> list:
-    return list(map(operator.iadd, these, those))

@@ -45,13 +45,6 @@ class Histograms:
         for line, node in enumerate(self.nodes.tolist()):
             yield node, replace(self, nodes=self.nodes[line : line + 1], tallies=self.tallies[line : line + 1])
 
-    def rolled_up(self, ancestors: np.ndarray) -> "Histograms":
-        """The histograms of some nodes of one level, each the sum over those of these nodes at or below it."""
-        levels_apart = np.frexp(self.nodes)[1] - int(ancestors[0]).bit_length()
-        ancestor_of_line = np.where(levels_apart >= 0, self.nodes >> levels_apart.clip(0), 0)
-        tallies = [self.tallies[ancestor_of_line == ancestor].sum(axis=0) for ancestor in ancestors]
-        return Histograms(ancestors, self.widths, np.array(tallies))
-
     def __iadd__(self, other: "Histograms") -> "Histograms":
         self.tallies += other.tallies
         return self

@@ -116,6 +116,13 @@ def test_boosted_trees_equal_a_sequential_greedy_fit_whatever_the_sample(split,
         errors = errors - 0.2 * fit
 
 
+def test_boosting_needs_no_collected_rows(split):
+    rows = split.binned("price")
+    _, codes, errors = map(np.concatenate, zip(*rows.blocks.collect()))
+    (tree,) = boosting.boost(replace(rows, sample=None), trees=1, depth=3, rate=0.2, leaf_penalty=0)
+    np.testing.assert_allclose(tree["value"][route(tree, codes)], greedy_fit(codes, errors, 3), atol=1e-3)
+
+
 def test_a_single_boosted_tree_is_the_greedy_tree(spark, tmp_path):
     # Fewer listings than bins, so that binning loses no cut.
     listings = [*samples.market(200), samples.listing(property_type="Studio Apartment", price="400000000")]
