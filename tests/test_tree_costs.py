@@ -50,3 +50,8 @@ def test_below_the_root_a_pass_tallies_at_most_half_of_the_rows(rows, monkeypatc
     monkeypatch.setattr(boosting._RemainingErrors, "tally", measured)
     (tree,) = boosting.boost(rows, trees=1, depth=4, rate=0.05, leaf_penalty=0)
     assert tallied[0] == tree["rows"][16:].sum() == ROWS and max(tallied[1:]) <= ROWS / 2
+
+
+def test_a_foreseeable_first_split_takes_no_pass_of_its_own(rows, collected):
+    trees = list(boosting.boost(rows, trees=5, depth=2, rate=0.05, leaf_penalty=0))
+    assert [tree["rows"][4:].sum() for tree in trees] == [ROWS] * 5 and len(collected) == 6
