@@ -4,6 +4,9 @@ Large nodes are split level by level from histograms that all partitions add up,
 Once a node holds a small share of the rows, and these fit one task and are fewer bytes than the histograms of its
 remaining levels would be, they are shuffled to a task that grows the rest of that branch. Both phases try every cut of
 every feature on all of the node's rows, so the trees don't depend on where the line is drawn.
+
+The trees of a forest begin much alike. Nodes that cover mostly the same rows therefore go to one group, which receives
+each row once for all of them.
 """
 
 import math
@@ -16,17 +19,20 @@ from pyspark import RDD
 
 from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
-from hearthline.models.trees.nodes import children, leaves, resized, route, seedling, unfinished
+from hearthline.models.trees.nodes import children, leaves, resized, route, seedling, smaller_children, unfinished
+from hearthline.models.trees.pages import Layout, add_rows, paged, rows_of, tallies_of
 
 # The most rows that a node may have when a task takes it over: about 30 MB.
 MAX_BRANCH_ROWS = 1_000_000
 # As shares of all rows: the most that such a node may have, and the size at which a group of them is full.
 _BRANCH_SHARE, _GROUP_SHARE = 1 / 8, 1 / 4
+# A group is also full at this many rows, or when it has this share of a core's work.
+_MAX_GROUP_ROWS, _GROUP_SHARE_OF_CORE = 1_500_000, 1 / 3
 # What one pass may take on: the histograms that a task holds, and the rows per core that are shuffled.
 _PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 
-# A filled bin travels as its number and a complex tally; a row as its codes, its id and its target.
-_BIN_BYTES, _ROW_BYTES_BESIDE_CODES = 20, 16
+# A filled bin travels as its count and its total; a row as its packed codes, its id and its target.
+_BIN_BYTES, _ROW_BYTES_BESIDE_CODES = 12, 16
 # The chance that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
 _POISSON_STEPS = np.cumsum([1 / math.e / math.factorial(draws) for draws in range(12)])
 
@@ -49,7 +55,7 @@ def grow_forest(
             forest[number][nodes] = records
         growth.cleanShuffleDependencies()
 
-    nodes_per_pass = _PASS_BYTES / Histograms.empty(np.ones(1), rows.widths).tallies.nbytes
+    nodes_per_pass = _PASS_BYTES / Layout(rows.widths).blank(1).nbytes
     branches, branch_rows = [np.empty(0, int)] * trees, min(branch_rows, rows.count * _BRANCH_SHARE)
     for level in range(depth):
         searched = []
@@ -57,16 +63,16 @@ def grow_forest(
             nodes = unfinished(tree, leaves(tree), depth)
             nodes = nodes[nodes >= 1 << level]
             sizes = tree["rows"][nodes]
-            handed_over = (sizes <= branch_rows) & _rows_are_smaller(rows, sizes, depth - level)
+            handed_over = (sizes <= branch_rows) & _rows_are_smaller(rows, sizes, depth - level, trees)
             branches[number] = np.append(branches[number], nodes[handed_over])
             searched.append(nodes[~handed_over])
         for numbers in _passes(list(map(len, searched)), nodes_per_pass):
             graft(_split_by_histograms(rows, _pick(forest, numbers), _pick(searched, numbers), seed))
 
-    loads = [tree["rows"][nodes].sum() for tree, nodes in zip(forest, branches, strict=True)]
+    groups, sizes = _group_branches(rows, forest, branches)
     rows_per_pass = _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism
-    for numbers in _passes(loads, rows_per_pass):
-        graft(_grow_branches(rows, _pick(forest, numbers), _pick(branches, numbers), depth, seed))
+    for numbers in _passes(sizes, rows_per_pass):
+        graft(_grow_branches(rows, list(forest), [groups[number] for number in numbers], depth, seed))
     return forest
 
 
@@ -80,46 +86,40 @@ def resample(block: Block, seed: int, tree: int) -> Resample:
 
 def _draws(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often a tree draws each row: a Poisson number that only the row's id, the tree and the seed decide."""
-    mixed = ids.view(np.uint64)
+    mixed = ids.view(np.uint64).copy()
     for multiplier in np.random.default_rng([seed, tree]).integers(1 << 64, size=2, dtype=np.uint64) | 1:
-        mixed = (mixed ^ mixed >> 32) * multiplier
+        mixed ^= mixed >> 32
+        mixed *= multiplier
     chances = (mixed >> 32).astype(np.uint32)
     return sum((chances > step).view(np.uint8) for step in (_POISSON_STEPS * 2**32).astype(np.uint32))
 
 
-def _rows_are_smaller(rows: BinnedRows, sizes: np.ndarray, levels_left: int) -> np.ndarray:
-    """For nodes with so many draws: whether sending their rows once beats sending filled bins for every level left."""
+def _rows_are_smaller(rows: BinnedRows, sizes: np.ndarray, levels_left: int, trees: int = 1) -> np.ndarray:
+    """For nodes with so many draws: whether sending their rows once beats sending filled bins for every level left.
+
+    A row that is sent serves between one and all of the `trees`; this reckons with the geometric mean.
+    """
     distinct = sizes * (1 - _POISSON_STEPS[0])
-    row_bytes = _packed(np.zeros((1, len(rows.widths)), np.uint8), rows.widths).size + _ROW_BYTES_BESIDE_CODES
+    row_bytes = (len(Layout(rows.widths).groups) + _ROW_BYTES_BESIDE_CODES) / math.sqrt(trees)
     bins = np.outer(rows.blocks.getNumPartitions() << np.arange(levels_left), rows.widths).ravel()
     return distinct * row_bytes < np.minimum.outer(distinct, bins).sum(axis=1) * _BIN_BYTES
 
 
-def _packed(codes: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """The codes with the features of two bins, such as indicators, eight to a byte."""
-    return np.hstack([codes[:, widths > 2], np.packbits(codes[:, widths <= 2], axis=1)])
-
-
-def _unpacked(packed: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    codes, wide = np.empty((len(packed), len(widths)), np.uint8), np.count_nonzero(widths > 2)
-    codes[:, widths > 2] = packed[:, :wide]
-    codes[:, widths <= 2] = np.unpackbits(packed[:, wide:], axis=1, count=len(widths) - wide)
-    return codes
-
-
 def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: int) -> RDD[Growth]:
     """Split these nodes. Each is a key of its own, so that adding up and searching are spread over the executors."""
-    widths = rows.widths
+    layout = Layout(rows.widths)
 
     def tally(blocks: Iterable[Block]) -> Iterator[tuple[tuple[int, int], Histograms]]:
-        totals = {number: Histograms.empty(nodes[number], widths) for number in trees}
-        for block in blocks:
+        cells = {number: layout.blank(len(nodes[number])) for number in trees}
+        for ids, codes, targets in paged(blocks):
+            columns = layout.unpack(packed := layout.pack(codes))
             for number, tree in trees.items():
-                codes, draws, targets = resample(block, seed, number)
-                if len(codes):
-                    totals[number].add_rows(route(tree, codes), codes, targets, draws)
+                draws = _draws(ids, seed, number)
+                for line, own in enumerate(rows_of(tree, nodes[number], columns, among=draws > 0)):
+                    add_rows(cells[number], line, packed, own, tallies_of(targets.take(own), draws.take(own)))
         for number in trees:
-            yield from (((number, node), own) for node, own in totals[number].by_node() if own.tallies.any())
+            totals = layout.histograms(nodes[number], cells.pop(number))
+            yield from (((number, node), own) for node, own in totals.by_node() if own.tallies.any())
 
     def search(total: tuple[tuple[int, int], Histograms]) -> Growth:
         (number, _), histograms = total
@@ -131,61 +131,93 @@ def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: i
     return rows.blocks.mapPartitions(tally).reduceByKey(operator.iadd, tasks).map(search)
 
 
-def _grow_branches(rows: BinnedRows, trees: ByTree, nodes: ByTree, depth: int, seed: int) -> RDD[Growth]:
-    """Deal these nodes to groups, and grow all below them. A row goes to a group once, however many trees draw it."""
-    widths, records = rows.widths, np.concatenate([trees[number][nodes[number]] for number in trees])
-    total = records["rows"].sum()
-    tasks = max(rows.blocks.context.defaultParallelism, math.ceil(total / _PASS_ROWS_PER_CORE))
-    groups = max(tasks, math.ceil(total / (rows.count * _GROUP_SHARE)))
-    # Nodes of like value in different trees have many rows in common, so they are dealt side by side.
-    order = np.argsort(records["value"])
-    loads = records["rows"][order]
-    dealt = ((loads.cumsum() - loads) * groups // total)[np.argsort(order)]
-    group_of_node = {number: np.full(len(tree), -1) for number, tree in trees.items()}
-    for number in trees:
-        group_of_node[number][nodes[number]], dealt = np.split(dealt, [len(nodes[number])])
+def _group_branches(
+    rows: BinnedRows, forest: Sequence[np.ndarray], branches: Sequence[np.ndarray]
+) -> tuple[list[ByTree], np.ndarray]:
+    """Groups of these nodes, the one with most work first, and about how many rows each covers.
+
+    A node joins the group that lacks the fewest of its rows, going by the sample of the bin edges. That only decides
+    where a branch is grown; it is grown from all of its rows.
+    """
+    columns, cores = np.ascontiguousarray(rows.sample[1].T), rows.blocks.context.defaultParallelism
+    total = sum(tree["rows"][nodes].sum() for tree, nodes in zip(forest, branches, strict=True))
+    most_rows, most_work = min(rows.count * _GROUP_SHARE, _MAX_GROUP_ROWS), total / cores * _GROUP_SHARE_OF_CORE
+    groups, sizes, loads, covered = [], np.empty(0), np.empty(0), np.zeros((columns.shape[1], 1), bool)
+    for number, (tree, nodes) in enumerate(zip(forest, branches, strict=True)):
+        for node, load, seen in zip(nodes.tolist(), tree["rows"][nodes], rows_of(tree, nodes, columns), strict=True):
+            known = covered[seen, : len(groups)].sum(axis=0, dtype=np.int32)
+            lacking = load * (1 - known / (len(seen) + 1))
+            fitting = np.flatnonzero((sizes + lacking <= most_rows) & (loads + load <= most_work))
+            if len(fitting):
+                group = fitting[lacking[fitting].argmin()]
+                sizes[group] += lacking[group]
+                loads[group] += load
+            else:
+                group, sizes, loads = len(groups), np.append(sizes, load), np.append(loads, load)
+                groups.append({})
+                if group == covered.shape[1]:
+                    covered = np.hstack([covered, np.zeros_like(covered)])
+            covered[seen, group] = True
+            groups[group].setdefault(number, []).append(node)
+    order = np.argsort(-loads, kind="stable")
+    return [{number: np.sort(nodes) for number, nodes in groups[at].items()} for at in order], sizes[order]
+
+
+def _grow_branches(
+    rows: BinnedRows, forest: Sequence[np.ndarray], groups: Sequence[ByTree], depth: int, seed: int
+) -> RDD[Growth]:
+    """Grow all below the nodes of these groups. A row goes to a group once, however many trees draw it."""
+    layout, count, homes = Layout(rows.widths), len(groups), {}
+    for group, members in enumerate(groups):
+        for number, nodes in members.items():
+            homes.setdefault(number, {}).update(dict.fromkeys(nodes.tolist(), group))
 
     def scatter(block: Block) -> Iterator[tuple[int, Block]]:
         ids, codes, targets = block
-        # The last line takes the rows that no group wants.
-        wanted, packed = np.zeros((groups + 1, len(ids)), bool), _packed(codes, widths)
-        for number, tree in trees.items():
-            drawn = np.flatnonzero(_draws(ids, seed, number) > 0)
-            wanted[group_of_node[number].take(route(tree, codes).take(drawn)), drawn] = True
-        for group in np.flatnonzero(wanted[:-1].any(axis=1)).tolist():
+        columns, wanted = layout.unpack(packed := layout.pack(codes)), np.zeros((count, len(ids)), bool)
+        for number, home in homes.items():
+            for group, own in zip(home.values(), rows_of(forest[number], np.array([*home]), columns), strict=True):
+                wanted[group][own] = True
+        for group in np.flatnonzero(wanted.any(axis=1)).tolist():
             own = np.flatnonzero(wanted[group])
-            yield group, (ids.take(own), packed.take(own, axis=0), targets.take(own))
+            yield group, (ids.take(own), packed.take(own, axis=1), targets.take(own))
 
     def finish(share: tuple[int, Iterable[Block]]) -> Iterator[Growth]:
         group, pieces = share
-        ids, packed, targets = map(np.concatenate, zip(*pieces, strict=True))
-        block = ids, _unpacked(packed, widths), targets
-        for number, tree in trees.items():
-            if group in group_of_node[number]:
-                drawn = resample(block, seed, number)
-                if len(own := np.flatnonzero(group_of_node[number].take(route(tree, drawn[0])) == group)):
-                    yield number, *_grow_below(tree, [part.take(own, axis=0) for part in drawn], widths, depth)
-
-    return rows.blocks.flatMap(scatter).groupByKey(tasks).flatMap(finish)
-
-
-def _grow_below(tree: np.ndarray, drawn: Resample, widths: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and records of the leaves that these rows reach, and of all nodes that grow below them."""
-    codes, draws, targets = drawn
-    at = route(tree, codes)
-    levels = [np.flatnonzero(np.bincount(at))]
-    while len(nodes := unfinished(tree, levels[-1], depth)):
-        histograms = Histograms.empty(nodes, widths)
-        histograms.add_rows(at, codes, targets, draws)
-        tree = histograms.split(tree)
-        levels.append(children(tree, nodes))
-        at = route(tree, codes, at)
-    changed = np.concatenate(levels)
+        ids, packed, targets = map(np.hstack, zip(*pieces, strict=True))
+        codes = np.column_stack(columns := layout.unpack(packed))
+        for number, nodes in groups[group].items():
+            for node, own in zip(nodes, rows_of(forest[number], nodes, columns), strict=True):
+                own, draws, drawn_targets = resample((ids.take(own), own, targets.take(own)), seed, number)
+                drawn = codes.take(own, axis=0), packed.take(own, axis=1), tallies_of(drawn_targets, draws)
+                yield number, *_grow_below(forest[number], node, *drawn, layout, depth)
+
+    return rows.blocks.mapPartitions(paged).flatMap(scatter).groupByKey(count).flatMap(finish)
+
+
+def _grow_below(
+    tree: np.ndarray, node: int, codes: np.ndarray, packed: np.ndarray, tallies: np.ndarray, layout: Layout, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and records of the leaf that has these rows, and of all nodes that grow below it."""
+    nodes, at, level = np.array([node]), np.full(len(codes), node), None
+    changed = [nodes]
+    while len(nodes):
+        is_wanted, line_of_node, cells = np.zeros(len(tree), bool), np.zeros(len(tree), int), layout.blank(len(nodes))
+        is_wanted[nodes], line_of_node[nodes] = True, np.arange(len(nodes))
+        at = route(tree, codes, at) if level else at
+        own = np.flatnonzero(is_wanted.take(at))
+        add_rows(cells, line_of_node.take(at.take(own)), packed, own, tallies.take(own))
+        tallied = layout.histograms(nodes, cells)
+        level = tallied.with_siblings(level) if level else tallied
+        tree = level.split(tree)
+        changed.append(children(tree, level.nodes))
+        nodes = smaller_children(tree, level.nodes, depth)
+    changed = np.concatenate(changed)
     return changed, tree[changed]
 
 
 def _passes(loads: Sequence[float], capacity: float) -> Iterator[list[int]]:
-    """Deal the numbers of the trees that have a load into passes of about this capacity."""
+    """Deal the numbers of the trees or groups that have a load into passes of about this capacity."""
     pass_of_tree = np.cumsum(loads) // capacity
     return (list(numbers) for _, numbers in groupby(np.flatnonzero(loads).tolist(), pass_of_tree.take))
 

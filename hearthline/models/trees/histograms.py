@@ -31,16 +31,6 @@ class Histograms:
     def first_bins(self) -> np.ndarray:
         return self.widths.cumsum() - self.widths
 
-    def add_rows(self, at: np.ndarray, codes: np.ndarray, targets: np.ndarray, weights: np.ndarray | int = 1) -> None:
-        """Tally each row for the node it is `at`, if that is one of these nodes."""
-        line_starts = np.full(max(at.max(), self.nodes.max()) + 1, -1)
-        line_starts[self.nodes] = np.arange(0, self.tallies.size, self.widths.sum())
-        starts, tallies = line_starts.take(at), weights * (1 + 1j * targets)
-        if len(wanted := np.flatnonzero(starts >= 0)) < len(at):
-            starts, codes, tallies = starts.take(wanted), codes.take(wanted, axis=0), tallies.take(wanted)
-        for column, first_bin in zip(codes.T, self.first_bins, strict=True):
-            np.add.at(self.tallies.ravel()[first_bin:], starts + column, tallies)
-
     def with_siblings(self, parents: "Histograms") -> "Histograms":
         """These nodes and their siblings, which hold the rest of their parents' rows. All nodes are in rising order."""
         rest = parents.tallies[parents.nodes.searchsorted(self.nodes >> 1)]

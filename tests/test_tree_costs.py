@@ -55,3 +55,16 @@ def test_below_the_root_a_pass_tallies_at_most_half_of_the_rows(rows, monkeypatc
 def test_a_foreseeable_first_split_takes_no_pass_of_its_own(rows, collected):
     trees = list(boosting.boost(rows, trees=5, depth=2, rate=0.05, leaf_penalty=0))
     assert [tree["rows"][4:].sum() for tree in trees] == [ROWS] * 5 and len(collected) == 6
+
+
+def test_trees_share_the_rows_that_are_shuffled_for_their_branches(rows, monkeypatch):
+    sent, group_by_key = [], RDD.groupByKey
+
+    def measured(pieces: RDD, tasks: int) -> RDD:
+        sent.append(pieces.map(lambda piece: len(piece[1][0])).sum())
+        return group_by_key(pieces, tasks)
+
+    monkeypatch.setattr(RDD, "groupByKey", measured)
+    monkeypatch.setattr(type(rows.blocks.context), "defaultParallelism", 4)
+    forest.grow_forest(rows, trees=40, depth=6, seed=7)
+    assert 0 < sum(sent) < 6 * ROWS
