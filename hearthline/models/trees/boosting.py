@@ -27,8 +27,10 @@ from hearthline.workers import PickledOnce
 _TREES_PER_CACHE = 4
 # A lost executor's errors are recomputed from a reliable checkpoint, at most this many caches back.
 _CACHES_PER_CHECKPOINT = 8
-# No task, and not the application either, adds up the totals of more tasks than this.
+# Beyond one for each node, the application receives at most this many histograms from a pass. Executors add up more.
 _FAN_IN = 16
+# A task adds up about this many histograms.
+_HISTOGRAMS_PER_TASK = 256
 # Starting a task costs more than a pass over this many rows.
 _MIN_TASK_ROWS = 500_000
 
@@ -66,13 +68,13 @@ def _next_root(tree: np.ndarray, levels: Sequence[Histograms], rate: float) -> H
 
 def _tally(
     tree: np.ndarray, nodes: np.ndarray, layout: Layout, pages: Iterable[Page]
-) -> Iterator[Histograms]:
+) -> Iterator[tuple[int, Histograms]]:
     """One partition's histogram for each of these nodes of the tree."""
     cells = layout.blank(len(nodes))
     for packed, errors in pages:
         for line, own in enumerate(rows_of(tree, nodes, layout.unpack(packed))):
             add_rows(cells, line, packed, own, tallies_of(errors.take(own)))
-    yield layout.histograms(nodes, cells)
+    return layout.histograms(nodes, cells).by_node()
 
 
 class _RemainingErrors:
@@ -93,7 +95,13 @@ class _RemainingErrors:
     def tally(self, tree: np.ndarray, nodes: np.ndarray) -> Histograms:
         """One pass: the histograms of all rows for these nodes of the tree, which are in rising order."""
         parts = self.pages().mapPartitions(partial(self._tally, tree, nodes, self._layout))
-        return parts.treeReduce(operator.iadd, max(1, math.ceil(math.log(self._partitions, _FAN_IN))))
+        if (count := len(nodes) * self._partitions) > len(nodes) + _FAN_IN:
+            tasks = min(len(nodes), math.ceil(count / _HISTOGRAMS_PER_TASK))
+            parts = parts.reduceByKey(operator.iadd, tasks, nodes.tolist().index)
+        total = Histograms.empty(nodes, self._layout.widths)
+        for node, part in parts.collect():
+            total.tallies[nodes.searchsorted(node)] += part.tallies[0]
+        return total
 
     def subtract(self, trees: Sequence[np.ndarray]) -> None:
         """Call after `tally`. That pass has filled the newest cache, so the older ones are released."""

@@ -51,13 +51,15 @@ class Histograms:
 
     def __getstate__(self) -> tuple[np.ndarray, ...]:
         """Most bins of a deep node are empty, so only the filled ones travel between tasks."""
-        filled = np.flatnonzero(self.tallies.real > 0)
-        return self.nodes, self.widths, filled.astype(np.int32), self.tallies.take(filled)
+        filled = self.tallies.real > 0
+        tallies = self.tallies[filled]
+        rows = tallies.real.astype(np.min_scalar_type(int(tallies.real.max(initial=0))))
+        return self.nodes, self.widths, np.packbits(filled), rows, tallies.imag.copy()
 
     def __setstate__(self, state: tuple[np.ndarray, ...]) -> None:
-        self.nodes, self.widths, filled, tallies = state
+        self.nodes, self.widths, bits, rows, totals = state
         self.tallies = self.empty(self.nodes, self.widths).tallies
-        self.tallies.put(filled, tallies)
+        self.tallies.put(np.flatnonzero(np.unpackbits(bits).view(bool)), rows + 1j * totals)
 
     def split(self, tree: np.ndarray, penalty: float = 0.0) -> np.ndarray:
         """The tree with each of these nodes fitted to its rows, and split if any cut lowers the squared error.

@@ -68,3 +68,9 @@ def test_trees_share_the_rows_that_are_shuffled_for_their_branches(rows, monkeyp
     monkeypatch.setattr(type(rows.blocks.context), "defaultParallelism", 4)
     forest.grow_forest(rows, trees=40, depth=6, seed=7)
     assert 0 < sum(sent) < 6 * ROWS
+
+
+def test_the_application_receives_few_histograms_however_many_partitions_tally(rows, collected, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1, raising=False)
+    (tree,) = boosting.boost(rows, trees=1, depth=5, rate=0.05, leaf_penalty=0)
+    assert tree["rows"][32:].sum() == ROWS and sum(collected) < 31 * sum(WIDTHS) * 12
