@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.operators.cleaning import listing_hash
+from hearthline.operators.matching import matched
 from hearthline.schema import BRONZE_COLUMNS, GOLD_COLUMNS, LISTING_KEY
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -16,7 +17,7 @@ def silver_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     keys, so a small batch doesn't shuffle the table.
     """
     fingerprint = listing_hash()
-    rivals = stored.join(arrivals.select(fingerprint.alias("_arrived")), fingerprint == F.col("_arrived"), "left_semi")
+    rivals = matched(stored, arrivals, [fingerprint])
     copies = rivals.withColumn("_stored_id", F.col("house_id")).unionByName(arrivals, allowMissingColumns=True)
 
     # A key has at most two copies here, and the stored one wins a tie.

@@ -11,7 +11,7 @@ from hearthline.operators.upserts import INSERTED, gold_changes, silver_changes
 from hearthline.plans.refresh import publish_lookup, publish_silver, refresh_gold
 from hearthline.schema import LISTING_KEY
 from hearthline.sources.namespace import Namespace
-from hearthline.sources.scratch import materialize_columnar
+from hearthline.sources.scratch import PARQUET_CODEC, materialize_columnar
 
 
 def merge_into_silver(namespace: Namespace, raw: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def merge_into_silver(namespace: Namespace, raw: DataFrame) -> DataFrame:
     """
     if not namespace.exists(tables.SILVER):
         return publish_silver(namespace, conform(raw)).withColumn("change_type", F.lit(INSERTED))
-    stored = namespace.read(tables.SILVER)
-    changes = materialize_columnar(silver_changes(stored, materialize_columnar(to_silver(conform(raw)))))
+    stored, arrivals = namespace.read(tables.SILVER), materialize_columnar(to_silver(conform(raw)), PARQUET_CODEC)
+    changes = materialize_columnar(silver_changes(stored, arrivals), PARQUET_CODEC)
     is_new = F.col("change_type") == INSERTED
     changes = settle_ids(changes.where(is_new), "house_id", LISTING_KEY, stored).unionByName(changes.where(~is_new))
     namespace.upsert(tables.SILVER, changes.drop("change_type"), ["house_id"])
@@ -39,6 +39,6 @@ def merge_into_gold(namespace: Namespace) -> DataFrame:
     if not namespace.exists(tables.GOLD):
         return refresh_gold(namespace).withColumn("change_type", F.lit(INSERTED))
     current = to_gold(namespace.read(tables.SILVER), publish_lookup(namespace))
-    changes = materialize_columnar(gold_changes(namespace.read(tables.GOLD), current))
+    changes = materialize_columnar(gold_changes(namespace.read(tables.GOLD), current), PARQUET_CODEC)
     namespace.upsert(tables.GOLD, changes.drop("change_type"), ["house_id"])
     return changes

@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from hearthline.errors import HearthlineError, MissingTable
 from hearthline.operators.keys import require_key
+from hearthline.operators.matching import unmatched
 from hearthline.sources import catalog
 from hearthline.sources.folders import Journal, Location
-from hearthline.sources.scratch import scratch_folder
+from hearthline.sources.scratch import PARQUET_CODEC, scratch_folder
 
 # Upserted rows are folded into the table once they exceed this share of it.
 MAX_CHANGED_SHARE = 0.1
@@ -122,7 +123,7 @@ class Namespace:
     def stage(self, name: str, rows: DataFrame) -> Snapshot:
         """Write rows where no reader of the table sees them yet."""
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=PARQUET_CODEC)
         return Snapshot(folder, rows.schema.jsonValue())
 
     def publish(self, name: str, snapshot: Snapshot, added: Snapshot | None = None) -> DataFrame:
@@ -201,7 +202,7 @@ class Namespace:
             rows = _overlaid(Snapshot(current.changes, current.schema).read(self.spark), rows, key)
         settled = replace(current, changes="").read(self.spark)
         if rows.count() > MAX_CHANGED_SHARE * settled.count():
-            return self.publish(name, self._folded(name, current, _overlaid(settled, rows, key)))
+            return self.publish(name, self._folded(name, current, unmatched(settled, rows, key).unionByName(rows)))
         changes = self.stage(name, rows.hint("rebalance")).folder
         return self.publish(name, replace(current, changes=changes, change_key=key))
 

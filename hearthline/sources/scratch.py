@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from hearthline.errors import HearthlineError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Smaller files than with Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,10 +41,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_columnar(frame: DataFrame) -> DataFrame:
+def materialize_columnar(frame: DataFrame, codec: str | None = None) -> DataFrame:
     """Like `materialize`, as Parquet: readers skip the columns they don't need, and joins see the true size."""
     folder = scratch_folder(frame.sparkSession, "rows")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

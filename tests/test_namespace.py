@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -106,3 +107,9 @@ def test_a_journal_finds_its_newest_entry(spark, tmp_path: Path):
         assert journal.last_number() == number
         journal.add(number + 1, {"text": f"é{number}"})
     assert journal.read(4) == {"text": "é3"}
+
+
+def test_tables_are_written_with_the_denser_codec(namespace, rows):
+    namespace.overwrite("table", rows((1, "a")))
+    (file,) = Path(namespace.path("table", "data")).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
