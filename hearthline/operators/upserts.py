@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.operators.cleaning import listing_hash
-from hearthline.operators.matching import matched
+from hearthline.operators.matching import matched, with_answer
 from hearthline.schema import BRONZE_COLUMNS, GOLD_COLUMNS, LISTING_KEY
+from hearthline.sources.scratch import materialize_columnar
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -13,22 +14,26 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 def silver_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arriving silver rows that are new or beat the stored copy, with their change_type.
 
-    An update keeps the stored house_id. Stored rows are first narrowed down by the 8-byte hashes of the arriving
-    keys, so a small batch doesn't shuffle the table.
+    An update keeps the stored house_id. Both sides are first narrowed down by the 8-byte hashes of their keys, so only
+    rows that have a rival are shuffled.
     """
     fingerprint = listing_hash()
-    rivals = matched(stored, arrivals, [fingerprint])
-    copies = rivals.withColumn("_stored_id", F.col("house_id")).unionByName(arrivals, allowMissingColumns=True)
+    rivals = materialize_columnar(matched(stored, arrivals, [fingerprint]))
+    marked, has_rival = with_answer(arrivals, rivals, [fingerprint], F.lit(1), highest=1), F.col("_answer") == 1
+    unopposed = marked.where(~has_rival).select(*BRONZE_COLUMNS, "house_id", F.lit(INSERTED).alias("change_type"))
+    opposed = marked.where(has_rival).drop("_answer")
+    copies = rivals.withColumn("_stored_id", F.col("house_id")).unionByName(opposed, allowMissingColumns=True)
 
     # A key has at most two copies here, and the stored one wins a tie.
     details = [F.asc_nulls_last(name) for name in BRONZE_COLUMNS if name not in LISTING_KEY]
     contest = Window.partitionBy(fingerprint, *LISTING_KEY).orderBy(*details, F.asc_nulls_last("_stored_id"))
     ranked = copies.withColumns({"_rank": F.row_number().over(contest), "_beaten": F.lead("_stored_id").over(contest)})
-    return ranked.where((F.col("_rank") == 1) & F.isnull("_stored_id")).select(
+    winners = ranked.where((F.col("_rank") == 1) & F.isnull("_stored_id")).select(
         *BRONZE_COLUMNS,
         F.coalesce("_beaten", "house_id").alias("house_id"),
         F.when(F.isnull("_beaten"), INSERTED).otherwise(UPDATED).alias("change_type"),
     )
+    return winners.unionByName(unopposed)
 
 
 def gold_changes(stored: DataFrame, current: DataFrame) -> DataFrame:

@@ -38,3 +38,12 @@ def test_matching_is_exact_for_null_repeated_and_wider_keys(spark, monkeypatch,
         for choose, occurs in ((matching.matched, True), (matching.unmatched, False)):
             expected = [key for key in own if (key in given) == occurs]
             assert sorted(column(choose(rows, others, ["id"]), "id"), key=repr) == sorted(expected, key=repr)
+
+
+def test_only_listings_with_a_rival_are_shuffled(spark):
+    old = samples.market(500)
+    newer = [*({**row, "city": "A"} for row in old[:10]), *old[10:20], *samples.market(500, seed=1)]
+    silver = (to_silver(conform(samples.frame(spark, "listings", rows))) for rows in (old, newer))
+    changes = silver_changes(*map(materialize_columnar, silver))
+    assert sorted(row.change_type for row in changes.collect()) == ["inserted"] * 500 + ["updated"] * 10
+    assert 40 <= shuffled_rows(changes, "title") < 200
