@@ -46,5 +46,7 @@ def gold_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 def label_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """Every row of a merged table with what the merge did to it."""
-    labelled = merged.join(changes.select("house_id", "change_type"), "house_id", "left")
-    return labelled.select(*merged.columns, F.coalesce("change_type", F.lit(UNCHANGED)).alias("change_type"))
+    labels = F.lit([UNCHANGED, INSERTED, UPDATED])
+    number = (F.array_position(labels, F.col("change_type")) - 1).cast("int")
+    labelled = with_answer(merged, changes, ["house_id"], number, highest=2)
+    return labelled.select(*merged.columns, F.get(labels, "_answer").alias("change_type"))

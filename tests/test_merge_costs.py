@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators import matching
 from hearthline.operators.cleaning import conform, to_silver
-from hearthline.operators.upserts import silver_changes
+from hearthline.operators.upserts import label_changes, silver_changes
 from hearthline.sources.scratch import literal_rows, materialize_columnar
 from tests import samples
 from tests.compare import column, settings
@@ -29,6 +29,14 @@ def shuffled_rows(collected: DataFrame, name: str) -> int:
     return total
 
 
+def test_labelling_leaves_nearly_all_rows_where_they_are(spark):
+    merged = spark.range(3000).select(F.col("id").alias("house_id"), F.hex("id").alias("title"))
+    kind = F.when(F.col("house_id") % 3 == 1, "inserted").when(F.col("house_id") % 3 == 2, "updated")
+    labelled = label_changes(merged, merged.withColumn("change_type", kind).dropna())
+    assert [row.change_type for row in sorted(labelled.collect())] == ["unchanged", "inserted", "updated"] * 1000
+    assert shuffled_rows(labelled, "title") < 300
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["crowded bitmap", "broadcast keys"])
 def test_matching_is_exact_for_null_repeated_and_wider_keys(spark, monkeypatch, threshold):
     monkeypatch.setattr(matching, "_MAX_PAGES", 1)
