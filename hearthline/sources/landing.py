@@ -19,6 +19,8 @@ from hearthline.workers import send_code_with_tasks
 
 # Spark gives a task only a few dozen files however tiny they are. Files up to this size go in larger numbers.
 _SMALL_FILE_BYTES, _SMALL_FILE_TASKS_JOINED = 128 << 10, 32
+# Left to itself, Spark looks up each of up to 10,000 files of a micro-batch in a task of its own.
+_LISTING_TASKS_SETTING, _LISTING_TASKS_PER_CORE = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4
 _BYTES_PER_BATCH = 16 << 20
 _LISTING_SCHEMA = "path string, stored_as string, is_file boolean"
 _DRAFT_ENDING = ".hearthline-draft"
@@ -39,8 +41,7 @@ class LandingFolder:
 
     def files(self, up_to_bytes: int) -> DataFrame:
         """file_path and file_bytes of each file up to a size."""
-        cores, size = self.spark.sparkContext.defaultParallelism, F.col("_metadata.file_size")
-        tasks = max(cores, math.ceil(self._scan.rdd.getNumPartitions() / _SMALL_FILE_TASKS_JOINED))
+        tasks, size = small_file_tasks(self._scan), F.col("_metadata.file_size")
         columns = self._name(F.col("_metadata.file_path")).alias("file_path"), F.col("content").alias("file_bytes")
         small, others = (
             self._scan.where((size <= up_to_bytes) & kind).select(*columns)
@@ -61,7 +62,13 @@ class LandingFolder:
         return self._located(scan.where(F.col("_metadata.file_size") > larger_than))
 
     def new_lines(self, **options: str) -> DataFrame:
-        """The `lines` of all files, as a stream that delivers each path once."""
+        """The `lines` of all files, as a stream that delivers each path once.
+
+        Unless the session already sets how many tasks may list files, this sets it to a few for each core.
+        """
+        if self.spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+            tasks = _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+            self.spark.conf.set(_LISTING_TASKS_SETTING, tasks)
         reader = self.spark.readStream.options(**options)
         return self._located(reader.text(self.path, lineSep="\n", recursiveFileLookup=True))
 
@@ -126,6 +133,12 @@ class UnpackedArchive(LandingFolder):
         return F.url_decode(F.translate(stored_as, "~/", ""))
 
 
+def small_file_tasks(scan: DataFrame) -> int:
+    """How many tasks a scan needs if its files are small."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(scan.rdd.getNumPartitions() / _SMALL_FILE_TASKS_JOINED))
+
+
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write rows of file_path and file_bytes as files of exactly those names, which Spark's writers can't do.
 

@@ -15,7 +15,7 @@ from hearthline.operators.cleaning import conform, is_valid, stamp_ingest_time
 from hearthline.plans.incremental import merge_into_silver
 from hearthline.schema import LISTING_KEY
 from hearthline.sources.csv_lines import records_of_lines
-from hearthline.sources.landing import LandingFolder
+from hearthline.sources.landing import LandingFolder, small_file_tasks
 from hearthline.sources.listing_files import listing_rows
 from hearthline.sources.namespace import Namespace
 from hearthline.sources.scratch import literal_rows
@@ -34,7 +34,9 @@ def ingest_stream(namespace: Namespace, source: LandingFolder, every: str | None
     _streamed_raw(namespace)
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        append_once(namespace, tables.RAW, stamp_ingest_time(listing_rows(records_of_lines(lines))), batch_id)
+        # Every task calls Python and writes a file, which costs more than the few dozen small files it would read.
+        records = records_of_lines(lines.coalesce(small_file_tasks(lines)))
+        append_once(namespace, tables.RAW, stamp_ingest_time(listing_rows(records)), batch_id)
 
     writer = source.new_lines(**FILE_SOURCE_OPTIONS).writeStream.foreachBatch(append)
     return start(writer, namespace, tables.RAW, every)
