@@ -187,20 +187,25 @@ def _grow_branches(
         ids, packed, targets = map(np.hstack, zip(*pieces, strict=True))
         codes = np.column_stack(columns := layout.unpack(packed))
         for number, nodes in groups[group].items():
-            for node, own in zip(nodes, rows_of(forest[number], nodes, columns), strict=True):
-                own, draws, drawn_targets = resample((ids.take(own), own, targets.take(own)), seed, number)
-                drawn = codes.take(own, axis=0), packed.take(own, axis=1), tallies_of(drawn_targets, draws)
-                yield number, *_grow_below(forest[number], node, *drawn, layout, depth)
+            members = rows_of(forest[number], nodes, columns)
+            own, at = np.concatenate(members), nodes.repeat(list(map(len, members)))
+            drawn, draws, labels = resample((ids.take(own), np.arange(len(own)), targets.take(own)), seed, number)
+            own, tallies = own.take(drawn), tallies_of(labels, draws)
+            branch = at.take(drawn), codes.take(own, axis=0), packed.take(own, axis=1), tallies
+            yield number, *_grow_below(forest[number], nodes, branch, layout, depth)
 
     return rows.blocks.mapPartitions(paged).flatMap(scatter).groupByKey(count).flatMap(finish)
 
 
 def _grow_below(
-    tree: np.ndarray, node: int, codes: np.ndarray, packed: np.ndarray, tallies: np.ndarray, layout: Layout, depth: int
+    tree: np.ndarray, nodes: np.ndarray, branch: Sequence[np.ndarray], layout: Layout, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and records of the leaf that has these rows, and of all nodes that grow below it."""
-    nodes, at, level = np.array([node]), np.full(len(codes), node), None
-    changed = [nodes]
+    """The numbers and records of these leaves, and of all nodes that grow below them.
+
+    `branch` has their rows: the leaf that each is at, its codes plain and packed, and its tally.
+    """
+    at, codes, packed, tallies = branch
+    changed, level = [nodes], None
     while len(nodes):
         is_wanted, line_of_node, cells = np.zeros(len(tree), bool), np.zeros(len(tree), int), layout.blank(len(nodes))
         is_wanted[nodes], line_of_node[nodes] = True, np.arange(len(nodes))

@@ -5,6 +5,7 @@ histograms are told apart afterwards, at a cost that doesn't depend on the numbe
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -63,14 +64,22 @@ class Layout:
 
     def histograms(self, nodes: np.ndarray, cells: np.ndarray) -> Histograms:
         """Add up the cells of these nodes by feature and bin."""
-        tallies = {}
-        for group, own in zip(self.groups, cells, strict=True):
+        tallies = []
+        for byte, values, bins in self._sums:
+            own = cells[byte, :, :values]
+            tallies.append(own if bins is None else own @ bins)
+        return Histograms(nodes, self.widths, np.hstack(tallies))
+
+    @cached_property
+    def _sums(self) -> list[tuple[int, int, np.ndarray | None]]:
+        """For each feature: its byte, how many values that has, and which bin each is in unless they are its bins."""
+        sums = {}
+        for byte, group in enumerate(self.groups):
             widths = self.widths[group]
-            own = own[:, : widths.prod()]
             for feature, width, bins in zip(group, widths, np.indices(widths), strict=True):
-                is_alone = width == own.shape[1]
-                tallies[feature] = own if is_alone else own @ np.eye(width, dtype=complex)[bins.ravel()]
-        return Histograms(nodes, self.widths, np.hstack([tallies[feature] for feature in range(len(self.widths))]))
+                is_alone = width == bins.size
+                sums[feature] = byte, bins.size, None if is_alone else np.eye(width, dtype=complex)[bins.ravel()]
+        return [sums[feature] for feature in range(len(self.widths))]
 
 
 def add_rows(
