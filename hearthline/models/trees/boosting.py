@@ -8,7 +8,6 @@ that split, which saves the second pass whenever the root's true histogram bears
 """
 
 import math
-import operator
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
@@ -18,7 +17,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from hearthline.models.trees.binning import BinnedRows, Block
-from hearthline.models.trees.histograms import Histograms
+from hearthline.models.trees.histograms import FilledBins, Histograms
 from hearthline.models.trees.nodes import seedling, smaller_children
 from hearthline.models.trees.pages import Layout, add_rows, leaf_numbers, paged, rows_of, tallies_of
 from hearthline.workers import PickledOnce
@@ -67,22 +66,30 @@ def _next_root(tree: np.ndarray, levels: Sequence[Histograms], rate: float) -> H
 
 
 def _tally(
-    tree: np.ndarray, nodes: np.ndarray, layout: Layout, pages: Iterable[Page]
-) -> Iterator[tuple[int, Histograms]]:
+    layout: Layout, tree: np.ndarray, nodes: np.ndarray, pages: Iterable[Page]
+) -> Iterator[tuple[int, FilledBins]]:
     """One partition's histogram for each of these nodes of the tree."""
     cells = layout.blank(len(nodes))
     for packed, errors in pages:
         for line, own in enumerate(rows_of(tree, nodes, layout.unpack(packed))):
             add_rows(cells, line, packed, own, tallies_of(errors.take(own)))
-    return layout.histograms(nodes, cells).by_node()
+    return layout.histograms(nodes, cells).filled_bins()
+
+
+def _add_up(
+    widths: np.ndarray, nodes: np.ndarray, parts: Iterable[tuple[int, FilledBins]]
+) -> Iterator[tuple[int, FilledBins]]:
+    return Histograms.summed(nodes, widths, parts).filled_bins()
 
 
 class _RemainingErrors:
     """The rows, with the errors that the finished trees leave as their targets. The given blocks stay cached."""
 
     def __init__(self, rows: BinnedRows, rate: float):
-        self._layout, self._trees, self._rate = Layout(rows.widths), [], rate
-        self._tally, self._subtract = PickledOnce(_tally), PickledOnce(_subtract)
+        self._layout, self._trees = Layout(rows.widths), []
+        self._tally = PickledOnce(partial(_tally, self._layout))
+        self._subtract = PickledOnce(partial(_subtract, self._layout, rate))
+        self._add_up = PickledOnce(partial(_add_up, rows.widths))
         partitions = rows.blocks.getNumPartitions()
         joined = max(1, _MIN_TASK_ROWS * partitions // rows.count)
         blocks = rows.blocks.coalesce(max(2, math.ceil(partitions / joined)))
@@ -90,18 +97,15 @@ class _RemainingErrors:
         self._caches = [blocks.mapPartitions(partial(_pages, self._layout)).persist(StorageLevel.MEMORY_AND_DISK)]
 
     def pages(self) -> RDD[Page]:
-        return self._caches[-1].map(partial(self._subtract, self._trees, self._rate, self._layout))
+        return self._caches[-1].map(partial(self._subtract, self._trees))
 
     def tally(self, tree: np.ndarray, nodes: np.ndarray) -> Histograms:
         """One pass: the histograms of all rows for these nodes of the tree, which are in rising order."""
-        parts = self.pages().mapPartitions(partial(self._tally, tree, nodes, self._layout))
+        parts = self.pages().mapPartitions(partial(self._tally, tree, nodes))
         if (count := len(nodes) * self._partitions) > len(nodes) + _FAN_IN:
             tasks = min(len(nodes), math.ceil(count / _HISTOGRAMS_PER_TASK))
-            parts = parts.reduceByKey(operator.iadd, tasks, nodes.tolist().index)
-        total = Histograms.empty(nodes, self._layout.widths)
-        for node, part in parts.collect():
-            total.tallies[nodes.searchsorted(node)] += part.tallies[0]
-        return total
+            parts = parts.partitionBy(tasks, nodes.tolist().index).mapPartitions(partial(self._add_up, nodes))
+        return Histograms.summed(nodes, self._layout.widths, parts.collect())
 
     def subtract(self, trees: Sequence[np.ndarray]) -> None:
         """Call after `tally`. That pass has filled the newest cache, so the older ones are released."""
@@ -127,7 +131,7 @@ def _pages(layout: Layout, blocks: Iterable[Block]) -> Iterator[Page]:
     return ((layout.pack(codes), targets) for _, codes, targets in paged(blocks))
 
 
-def _subtract(trees: Sequence[np.ndarray], rate: float, layout: Layout, page: Page) -> Page:
+def _subtract(layout: Layout, rate: float, trees: Sequence[np.ndarray], page: Page) -> Page:
     packed, errors = page
     columns = layout.unpack(packed) if trees else ()
     for tree in trees:

@@ -1,6 +1,6 @@
 """What a partition tells the others about its rows, and the splits that follow from the sum over all partitions."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,6 +10,9 @@ from hearthline.models.trees.nodes import resized
 # A gain below this share of a node's own score is floating-point noise.
 _NOISE = 1e-11
 
+# A node's histogram as it travels: a bit for each bin, and the rows and totals of the bins whose bit is set.
+FilledBins = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass
 class Histograms:
@@ -27,6 +30,22 @@ class Histograms:
     def empty(cls, nodes: np.ndarray, widths: np.ndarray) -> "Histograms":
         return cls(nodes, widths, np.zeros((len(nodes), widths.sum()), complex))
 
+    @classmethod
+    def summed(cls, nodes: np.ndarray, widths: np.ndarray, parts: Iterable[tuple[int, FilledBins]]) -> "Histograms":
+        """Add up what `filled_bins` gave for any of these nodes, which are in rising order."""
+        total = cls.empty(nodes, widths)
+        for node, (bits, rows, totals) in parts:
+            line = total.tallies[nodes.searchsorted(node)]
+            line[np.flatnonzero(np.unpackbits(bits).view(bool))] += rows + 1j * totals
+        return total
+
+    def filled_bins(self) -> Iterator[tuple[int, FilledBins]]:
+        """The nodes that have rows, as plain arrays: an instance would take the code of its class along every time."""
+        for node, tallies in zip(self.nodes.tolist(), self.tallies, strict=True):
+            if len(own := tallies[filled := tallies.real > 0]):
+                rows = own.real.astype(np.min_scalar_type(int(own.real.max())))
+                yield node, (np.packbits(filled), rows, own.imag.copy())
+
     @property
     def first_bins(self) -> np.ndarray:
         return self.widths.cumsum() - self.widths

@@ -4,7 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from hearthline.models.trees import boosting, forest
 from hearthline.models.trees.binning import BinnedRows
@@ -39,6 +39,20 @@ def collected(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def received(monkeypatch):
+    """The size of each result that reaches the application, with any code that travels along."""
+    sizes, collect = [], RDD.collect
+
+    def measured(parts: RDD) -> list:
+        results = collect(parts)
+        sizes.extend(len(cloudpickle.dumps(result)) for result in results)
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
 def test_below_the_root_a_pass_tallies_at_most_half_of_the_rows(rows, monkeypatch):
     tallied, tally = [], boosting._RemainingErrors.tally
 
@@ -74,3 +88,8 @@ def test_the_application_receives_few_histograms_however_many_partitions_tally(r
     monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1, raising=False)
     (tree,) = boosting.boost(rows, trees=1, depth=5, rate=0.05, leaf_penalty=0)
     assert tree["rows"][32:].sum() == ROWS and sum(collected) < 31 * sum(WIDTHS) * 12
+
+
+def test_a_histogram_reaches_the_application_as_its_bins_alone(rows, received):
+    (tree,) = boosting.boost(rows, trees=1, depth=3, rate=0.05, leaf_penalty=0)
+    assert tree["rows"][8:].sum() == ROWS and max(received) < sum(WIDTHS) * 12
