@@ -26,8 +26,8 @@ from hearthline.workers import PickledOnce
 _TREES_PER_CACHE = 4
 # A lost executor's errors are recomputed from a reliable checkpoint, at most this many caches back.
 _CACHES_PER_CHECKPOINT = 8
-# Beyond one for each node, the application receives at most this many histograms from a pass. Executors add up more.
-_FAN_IN = 16
+# The application adds up the histograms of at most this many partitions. If there are more, executors do.
+_FAN_IN = 2
 # A task adds up about this many histograms.
 _HISTOGRAMS_PER_TASK = 256
 # Starting a task costs more than a pass over this many rows.
@@ -102,8 +102,8 @@ class _RemainingErrors:
     def tally(self, tree: np.ndarray, nodes: np.ndarray) -> Histograms:
         """One pass: the histograms of all rows for these nodes of the tree, which are in rising order."""
         parts = self.pages().mapPartitions(partial(self._tally, tree, nodes))
-        if (count := len(nodes) * self._partitions) > len(nodes) + _FAN_IN:
-            tasks = min(len(nodes), math.ceil(count / _HISTOGRAMS_PER_TASK))
+        if self._partitions > _FAN_IN:
+            tasks = min(len(nodes), math.ceil(len(nodes) * self._partitions / _HISTOGRAMS_PER_TASK))
             parts = parts.partitionBy(tasks, nodes.tolist().index).mapPartitions(partial(self._add_up, nodes))
         return Histograms.summed(nodes, self._layout.widths, parts.collect())
 

@@ -1,6 +1,7 @@
 """What growing trees costs: rows tallied, passes made and bytes moved."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -93,3 +94,11 @@ def test_the_application_receives_few_histograms_however_many_partitions_tally(r
 def test_a_histogram_reaches_the_application_as_its_bins_alone(rows, received):
     (tree,) = boosting.boost(rows, trees=1, depth=3, rate=0.05, leaf_penalty=0)
     assert tree["rows"][8:].sum() == ROWS and max(received) < sum(WIDTHS) * 12
+
+
+@pytest.mark.parametrize("partitions", [3, 6, 12])
+def test_more_partitions_send_the_application_no_more_histograms(rows, received, monkeypatch, partitions):
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1)
+    spread = replace(rows, blocks=rows.blocks.coalesce(partitions))
+    (tree,) = boosting.boost(spread, trees=1, depth=3, rate=0.05, leaf_penalty=0)
+    assert tree["rows"][8:].sum() == ROWS and len(received) == 4
