@@ -23,6 +23,8 @@ SAMPLE_ROWS = 100_000
 # Every pass ships a set of histograms from each partition. Below the lower bound that costs more than the
 # partition's rows do; the upper bound keeps a cached partition at a few hundred megabytes.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 4_000, 10_000_000
+# Blocks are pickled already. Serializing them once more would make every pass copy them before it can read them.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def bin_rows(listings: DataFrame, count: int, encoder: Encoder, label: str) -> B
     send_code_with_tasks()
     blocks = encoded.mapInArrow(pack, "ids binary, codes binary, targets binary").rdd.map(unpack)
     # Cached at once, so that the models that share them are all sent to the executors that hold them.
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
+    blocks.persist(CACHE_LEVEL).count()
     return BinnedRows(blocks, binned(sample), encoder, edges, count, label, mean, (lowest, highest))
 
 

@@ -14,12 +14,12 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
-from hearthline.models.trees.binning import BinnedRows, Block
+from hearthline.models.trees.binning import CACHE_LEVEL, BinnedRows, Block
 from hearthline.models.trees.histograms import FilledBins, Histograms
 from hearthline.models.trees.nodes import seedling, smaller_children
-from hearthline.models.trees.pages import Layout, add_rows, leaf_numbers, paged, rows_of, tallies_of
+from hearthline.models.trees.pages import Layout, add_rows, leaf_numbers, paged, picked, rows_with_lines, tallies_of
 from hearthline.workers import PickledOnce
 
 # A pass first takes the cached errors through the trees that were finished since; this many prompt a new cache.
@@ -66,13 +66,24 @@ def _next_root(tree: np.ndarray, levels: Sequence[Histograms], rate: float) -> H
 
 
 def _tally(
-    layout: Layout, tree: np.ndarray, nodes: np.ndarray, pages: Iterable[Page]
+    layout: Layout,
+    rate: float,
+    finished: Sequence[np.ndarray],
+    tree: np.ndarray,
+    nodes: np.ndarray,
+    pages: Iterable[Page],
 ) -> Iterator[tuple[int, FilledBins]]:
-    """One partition's histogram for each of these nodes of the tree."""
-    cells = layout.blank(len(nodes))
+    """One partition's histogram for each of these nodes of the tree. Only their rows go through the finished trees."""
+    cells, roots = layout.blank(len(nodes)), int(nodes[0] == 1)
+    if roots:
+        pages, finished = map(partial(_subtract, layout, rate, finished), pages), []
     for packed, errors in pages:
-        for line, own in enumerate(rows_of(tree, nodes, layout.unpack(packed))):
-            add_rows(cells, line, packed, own, tallies_of(errors.take(own)))
+        if roots:
+            add_rows(cells, 0, packed, tallies_of(errors))
+        if len(nodes) > roots:
+            own, lines = rows_with_lines(tree, nodes[roots:], layout.unpack(packed))
+            packed, errors = _subtract(layout, rate, finished, picked(own, packed, errors))
+            add_rows(cells, roots + lines, packed, tallies_of(errors))
     return layout.histograms(nodes, cells).filled_bins()
 
 
@@ -87,21 +98,19 @@ class _RemainingErrors:
 
     def __init__(self, rows: BinnedRows, rate: float):
         self._layout, self._trees = Layout(rows.widths), []
-        self._tally = PickledOnce(partial(_tally, self._layout))
+        self._tally = PickledOnce(partial(_tally, self._layout, rate))
         self._subtract = PickledOnce(partial(_subtract, self._layout, rate))
         self._add_up = PickledOnce(partial(_add_up, rows.widths))
         partitions = rows.blocks.getNumPartitions()
         joined = max(1, _MIN_TASK_ROWS * partitions // rows.count)
-        blocks = rows.blocks.coalesce(max(2, math.ceil(partitions / joined)))
-        self._partitions = blocks.getNumPartitions()
-        self._caches = [blocks.mapPartitions(partial(_pages, self._layout)).persist(StorageLevel.MEMORY_AND_DISK)]
-
-    def pages(self) -> RDD[Page]:
-        return self._caches[-1].map(partial(self._subtract, self._trees))
+        self._partitions = min(partitions, max(2, math.ceil(partitions / joined)))
+        # Coalesced partitions prefer only the host of their blocks, no longer the executor that caches them.
+        blocks = rows.blocks.coalesce(self._partitions) if self._partitions < partitions else rows.blocks
+        self._caches = [blocks.mapPartitions(partial(_pages, self._layout)).persist(CACHE_LEVEL)]
 
     def tally(self, tree: np.ndarray, nodes: np.ndarray) -> Histograms:
         """One pass: the histograms of all rows for these nodes of the tree, which are in rising order."""
-        parts = self.pages().mapPartitions(partial(self._tally, tree, nodes))
+        parts = self._caches[-1].mapPartitions(partial(self._tally, self._trees, tree, nodes))
         if self._partitions > _FAN_IN:
             tasks = min(len(nodes), math.ceil(len(nodes) * self._partitions / _HISTOGRAMS_PER_TASK))
             parts = parts.partitionBy(tasks, nodes.tolist().index).mapPartitions(partial(self._add_up, nodes))
@@ -112,7 +121,7 @@ class _RemainingErrors:
         self._release(self._caches[:-1])
         self._trees = [*self._trees, *trees]
         if len(self._trees) >= _TREES_PER_CACHE:
-            cache, self._trees = self.pages().persist(StorageLevel.MEMORY_AND_DISK), []
+            cache, self._trees = self._caches[-1].map(partial(self._subtract, self._trees)).persist(CACHE_LEVEL), []
             if len(self._caches) % _CACHES_PER_CHECKPOINT == 0:
                 cache.checkpoint()
             self._caches.append(cache)

@@ -20,7 +20,7 @@ from pyspark import RDD
 from hearthline.models.trees.binning import BinnedRows, Block
 from hearthline.models.trees.histograms import Histograms
 from hearthline.models.trees.nodes import children, leaves, resized, route, seedling, smaller_children, unfinished
-from hearthline.models.trees.pages import Layout, add_rows, paged, rows_of, tallies_of
+from hearthline.models.trees.pages import Layout, add_rows, paged, picked, rows_of, tallies_of
 
 # The most rows that a node may have when a task takes it over: about 30 MB.
 MAX_BRANCH_ROWS = 1_000_000
@@ -116,7 +116,7 @@ def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: i
             for number, tree in trees.items():
                 draws = _draws(ids, seed, number)
                 for line, own in enumerate(rows_of(tree, nodes[number], columns, among=draws > 0)):
-                    add_rows(cells[number], line, packed, own, tallies_of(targets.take(own), draws.take(own)))
+                    add_rows(cells[number], line, *picked(own, packed), tallies_of(*picked(own, targets, draws)))
         for number in trees:
             totals = layout.histograms(nodes[number], cells.pop(number))
             yield from (((number, node), own) for node, own in totals.by_node() if own.tallies.any())
@@ -211,7 +211,7 @@ def _grow_below(
         is_wanted[nodes], line_of_node[nodes] = True, np.arange(len(nodes))
         at = route(tree, codes, at) if level else at
         own = np.flatnonzero(is_wanted.take(at))
-        add_rows(cells, line_of_node.take(at.take(own)), packed, own, tallies.take(own))
+        add_rows(cells, line_of_node.take(at.take(own)), *picked(own, packed, tallies))
         tallied = layout.histograms(nodes, cells)
         level = tallied.with_siblings(level) if level else tallied
         tree = level.split(tree)

@@ -44,8 +44,13 @@ class Layout:
 
     def pack(self, codes: np.ndarray) -> np.ndarray:
         """Bin codes, rows by features, as bytes by rows."""
-        numbers = [np.ravel_multi_index(codes.T[group], self.widths[group]) for group in self.groups]
-        return np.array(numbers, np.uint8)
+        packed = np.empty((len(self.groups), len(codes)), np.uint8)
+        for (first, *others), number in zip(self.groups, packed, strict=True):
+            number[:] = codes[:, first]
+            for feature in others:
+                number *= int(self.widths[feature])
+                number += codes[:, feature]
+        return packed
 
     def unpack(self, packed: np.ndarray) -> list[np.ndarray]:
         """The bin codes of each feature."""
@@ -82,13 +87,16 @@ class Layout:
         return [sums[feature] for feature in range(len(self.widths))]
 
 
-def add_rows(
-    cells: np.ndarray, lines: np.ndarray | int, packed: np.ndarray, rows: np.ndarray, tallies: np.ndarray
-) -> None:
-    """Add the tallies of the rows at these rising positions to one node's line of the cells, or each to its own."""
-    starts, is_all = np.intp(MAX_BINS) * lines, len(rows) == packed.shape[1]
+def add_rows(cells: np.ndarray, lines: np.ndarray | int, packed: np.ndarray, tallies: np.ndarray) -> None:
+    """Add the tallies of these rows to one node's line of the cells, or each to its own."""
+    starts, places = np.intp(MAX_BINS) * lines, np.empty(len(tallies), np.intp)
     for own, column in zip(cells, packed, strict=True):
-        np.add.at(own.ravel(), starts + (column if is_all else column.take(rows, mode="wrap")), tallies)
+        np.add.at(own.ravel(), np.add(starts, column, out=places), tallies)
+
+
+def picked(rows: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows at these positions, of columns or packed codes. Wrapping spares the slower check of every position."""
+    return tuple(array.take(rows, axis=-1, mode="wrap") for array in arrays)
 
 
 def tallies_of(targets: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
@@ -119,6 +127,12 @@ def rows_of(
     return [positions(reached[node]) for node in nodes]
 
 
+def rows_with_lines(tree: np.ndarray, nodes: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The positions of the rows that reach any of the nodes, and for each the position of its node among them."""
+    members = rows_of(tree, nodes, columns)
+    return np.concatenate(members), np.arange(len(nodes)).repeat(list(map(len, members)))
+
+
 def leaf_numbers(tree: np.ndarray, columns: Sequence[np.ndarray], node: int = 1) -> np.ndarray:
     """The leaf that each row reaches from the node; a single number if that is a leaf itself."""
     if len(tree) > MAX_BINS:

@@ -9,6 +9,9 @@ from pyspark import RDD, cloudpickle
 
 from hearthline.models.trees import boosting, forest
 from hearthline.models.trees.binning import BinnedRows
+from hearthline.models.trees.histograms import Histograms
+from hearthline.models.trees.nodes import route
+from hearthline.models.trees.pages import Layout
 from hearthline.workers import send_code_with_tasks
 
 ROWS, WIDTHS = 24_000, (256, 256, 40, 6, 3, 2, 2, 1)
@@ -102,3 +105,18 @@ def test_more_partitions_send_the_application_no_more_histograms(rows, received,
     spread = replace(rows, blocks=rows.blocks.coalesce(partitions))
     (tree,) = boosting.boost(spread, trees=1, depth=3, rate=0.05, leaf_penalty=0)
     assert tree["rows"][8:].sum() == ROWS and len(received) == 4
+
+
+def test_only_the_tallied_rows_go_through_the_finished_trees(rows, monkeypatch):
+    (tree,) = boosting.boost(rows, trees=1, depth=2, rate=0.5, leaf_penalty=0)
+    (_, codes, targets), layout, routed, leaf_numbers = rows.sample, Layout(rows.widths), [], boosting.leaf_numbers
+
+    def measured(tree, columns):
+        routed.append(len(columns[0]))
+        return leaf_numbers(tree, columns)
+
+    monkeypatch.setattr(boosting, "leaf_numbers", measured)
+    nodes, own = np.array([5]), targets[route(tree, codes) == 5]
+    parts = boosting._tally(layout, 0.5, [tree], tree, nodes, [(layout.pack(codes), targets)])
+    total = Histograms.summed(nodes, rows.widths, parts).tallies.sum() / len(WIDTHS)
+    assert routed == [len(own)] == [total.real] and total.imag == pytest.approx((own - 0.5 * tree["value"][5]).sum())
