@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from hearthline.errors import UnloadableModel
 from hearthline.models.encoding import Encoder
 from hearthline.models.formula import FormulaModel
-from hearthline.models.trees.ensemble import Tree, TreeEnsemble
+from hearthline.models.trees.ensemble import TreeEnsemble
+from hearthline.models.trees.routing import Tree
 from hearthline.operators.localities import LocalityLookup
 from hearthline.sources.folders import Location
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,11 @@ from pyspark.sql import functions as F
 from hearthline.functions.rules import all_present
 from hearthline.models.encoding import INDICATOR_PREFIX, Encoder
 from hearthline.models.trees.binning import BinnedRows
-from hearthline.models.trees.nodes import LEAF, descend
+from hearthline.models.trees.nodes import LEAF
+from hearthline.models.trees.routing import Router, Tree
 from hearthline.schema import MODEL_INPUTS, NUMERIC_FEATURES
 from hearthline.workers import send_code_with_tasks
 
-# By node number: the position of the feature to split on, or LEAF; and the threshold, or what the leaf adds.
-Tree = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -52,10 +51,11 @@ class TreeEnsemble:
         return cls(rows.encoder, rows.label, rows.mean, trees, importances)
 
     def price(self) -> Column:
-        trees = self.trees
+        router = Router(self.trees)
 
         def add_leaves(*features: pa.Array) -> pa.Array:
-            return pa.array(sum(_leaf_values(trees, features)))
+            pieces = router.pieces(_matrix(features))
+            return pa.array(np.concatenate([sum(router.leaf_values(piece)) for piece in pieces]))
 
         send_code_with_tasks()
         prediction = self.intercept + F.arrow_udf(add_leaves, "double")(*self.encoder.columns())
@@ -66,12 +66,14 @@ class TreeEnsemble:
 
     def errors_by_tree_count(self, listings: DataFrame) -> DataFrame:
         """tree_count from 1, and the rmse of the label that the model would have with only its first so many trees."""
-        trees, intercept = self.trees, self.intercept
+        router, intercept = Router(self.trees), self.intercept
 
         def add_squares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                errors = intercept - batch[0].to_numpy() + np.cumsum(list(_leaf_values(trees, batch.columns[1:])), 0)
-                yield pa.record_batch({"rows": [len(batch)], "squares": [np.square(errors).sum(axis=1)]})
+                starts, matrix = intercept - batch[0].to_numpy(), _matrix(batch.columns[1:])
+                for start, piece in zip(router.pieces(starts), router.pieces(matrix), strict=True):
+                    squares = [np.square(start + added).sum() for added in accumulate(router.leaf_values(piece))]
+                    yield pa.record_batch({"rows": [len(piece)], "squares": [squares]})
 
         send_code_with_tasks()
         return (
@@ -83,8 +85,5 @@ class TreeEnsemble:
         )
 
 
-def _leaf_values(trees: Sequence[Tree], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-    """What each tree adds for the rows of an Arrow batch."""
-    matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-    for features, values in trees:
-        yield values.take(descend(features, np.where(features == LEAF, np.inf, values), matrix))
+def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])

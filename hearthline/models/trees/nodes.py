@@ -49,18 +49,23 @@ def smaller_children(tree: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndar
     return left + (tree["rows"][left + 1] < tree["rows"][left])
 
 
-def descend(features: np.ndarray, limits: np.ndarray, matrix: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
-    """The leaf that each row of the matrix reaches; or, given the node it is `at`, the next node on its way.
+def depth_of(tree: np.ndarray) -> int:
+    """The number of levels below the root that the tree has room for."""
+    return (len(tree) - 1).bit_length() - 1
+
+
+def descend(
+    features: np.ndarray, limits: np.ndarray, matrix: np.ndarray, at: np.ndarray | None = None, steps: int = 1
+) -> np.ndarray:
+    """The leaf that each row of the matrix reaches; or, given the node it is `at`, the node so many `steps` further.
 
     A row goes right where its value exceeds the node's limit. A leaf's limit must be one that no value exceeds.
     """
     # A leaf is its own left child, so rows that arrive early stay there.
     left = np.arange(len(features)) * np.where(features == LEAF, 1, 2)
     columns, limits = features.clip(0).astype(np.intp), np.ascontiguousarray(limits)
-    steps = 1
     if at is None:
-        depth = (len(features) - 1).bit_length() - 1
-        at, steps = left[1] + (matrix[:, columns[1]] > limits[1]), depth - 1
+        at, steps = left[1] + (matrix[:, columns[1]] > limits[1]), depth_of(features) - 1
     row_starts = np.arange(0, matrix.size, matrix.shape[1])
     for _ in range(steps):
         at = left.take(at) + (matrix.take(row_starts + columns.take(at)) > limits.take(at))
