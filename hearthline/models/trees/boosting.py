@@ -19,7 +19,7 @@ from pyspark import RDD
 from hearthline.models.trees.binning import CACHE_LEVEL, BinnedRows, Block
 from hearthline.models.trees.histograms import FilledBins, Histograms
 from hearthline.models.trees.nodes import seedling, smaller_children
-from hearthline.models.trees.pages import Layout, add_rows, leaf_numbers, paged, picked, rows_with_lines, tallies_of
+from hearthline.models.trees.pages import Layout, add_rows, leaf_numbers, paged, picked, rows_of, tallies_of, with_lines
 from hearthline.workers import PickledOnce
 
 # A pass first takes the cached errors through the trees that were finished since; this many prompt a new cache.
@@ -81,7 +81,7 @@ def _tally(
         if roots:
             add_rows(cells, 0, packed, tallies_of(errors))
         if len(nodes) > roots:
-            own, lines = rows_with_lines(tree, nodes[roots:], layout.unpack(packed))
+            own, lines = with_lines(rows_of(tree, nodes[roots:], layout.unpack(packed)))
             packed, errors = _subtract(layout, rate, finished, picked(own, packed, errors))
             add_rows(cells, roots + lines, packed, tallies_of(errors))
     return layout.histograms(nodes, cells).filled_bins()

@@ -1,6 +1,7 @@
 """A random forest, grown in the two phases of PLANET (Panda et al., VLDB 2009).
 
 Large nodes are split level by level from histograms that all partitions add up, for many trees in the same pass.
+The executors keep them for one level, so that only a node's smaller child is tallied; the other child has the rest.
 Once a node holds a small share of the rows, and these fit one task and are fewer bytes than the histograms of its
 remaining levels would be, they are shuffled to a task that grows the rest of that branch. Both phases try every cut of
 every feature on all of the node's rows, so the trees don't depend on where the line is drawn.
@@ -10,17 +11,16 @@ each row once for all of them.
 """
 
 import math
-import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
 from pyspark import RDD
 
-from hearthline.models.trees.binning import BinnedRows, Block
-from hearthline.models.trees.histograms import Histograms
-from hearthline.models.trees.nodes import children, leaves, resized, route, seedling, smaller_children, unfinished
-from hearthline.models.trees.pages import Layout, add_rows, paged, picked, rows_of, tallies_of
+from hearthline.models.trees.binning import CACHE_LEVEL, BinnedRows, Block
+from hearthline.models.trees.histograms import FilledBins, Histograms
+from hearthline.models.trees.nodes import children, leaves, resized, seedling, smaller_children, unfinished
+from hearthline.models.trees.pages import Layout, add_rows, paged, picked, rows_of, tallies_of, with_lines
 
 # The most rows that a node may have when a task takes it over: about 30 MB.
 MAX_BRANCH_ROWS = 1_000_000
@@ -35,12 +35,16 @@ _PASS_BYTES, _PASS_ROWS_PER_CORE = 128 << 20, 4_000_000
 _BIN_BYTES, _ROW_BYTES_BESIDE_CODES = 12, 16
 # The chance that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
 _POISSON_STEPS = np.cumsum([1 / math.e / math.factorial(draws) for draws in range(12)])
+# Only one row in fifty is drawn this often or more.
+_RARE_DRAWS = 4
 
 # Bin codes, how often each row was drawn, and targets.
 Resample = tuple[np.ndarray, np.ndarray, np.ndarray]
 # The number of a tree, the numbers of some of its nodes, and their new records.
 Growth = tuple[int, np.ndarray, np.ndarray]
 ByTree = Mapping[int, np.ndarray]
+# The numbers of a tree and a parent in it; and the histogram of that parent or of its smaller child.
+Part = tuple[tuple[int, int], tuple[int, FilledBins]]
 
 
 def grow_forest(
@@ -57,8 +61,9 @@ def grow_forest(
 
     nodes_per_pass = _PASS_BYTES / Layout(rows.widths).blank(1).nbytes
     branches, branch_rows = [np.empty(0, int)] * trees, min(branch_rows, rows.count * _BRANCH_SHARE)
+    parents = []
     for level in range(depth):
-        searched = []
+        searched, kept = [], []
         for number, tree in enumerate(forest):
             nodes = unfinished(tree, leaves(tree), depth)
             nodes = nodes[nodes >= 1 << level]
@@ -67,7 +72,13 @@ def grow_forest(
             branches[number] = np.append(branches[number], nodes[handed_over])
             searched.append(nodes[~handed_over])
         for numbers in _passes(list(map(len, searched)), nodes_per_pass):
-            graft(_split_by_histograms(rows, _pick(forest, numbers), _pick(searched, numbers), seed))
+            found = _split_by_histograms(rows, _pick(forest, numbers), _pick(searched, numbers), parents, level, seed)
+            kept.append(found.persist(CACHE_LEVEL))
+            graft(found.keys())
+            found.cleanShuffleDependencies()
+        _release(parents)
+        parents = kept
+    _release(parents)
 
     groups, sizes = _group_branches(rows, forest, branches)
     rows_per_pass = _PASS_ROWS_PER_CORE * rows.blocks.context.defaultParallelism
@@ -84,14 +95,28 @@ def resample(block: Block, seed: int, tree: int) -> Resample:
     return codes.take(drawn, axis=0), draws.take(drawn), targets.take(drawn)
 
 
+def _drawn(
+    members: Sequence[np.ndarray], ids: np.ndarray, targets: np.ndarray, seed: int, tree: int
+) -> tuple[np.ndarray, ...]:
+    """Of the rows of some nodes, those that a tree draws: their positions, their lines and their tallies."""
+    own, lines = with_lines(members)
+    ids, targets = picked(own, ids, targets)
+    drawn, draws, targets = resample((ids, np.arange(len(own)), targets), seed, tree)
+    return *picked(drawn, own, lines), tallies_of(targets, draws)
+
+
 def _draws(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often a tree draws each row: a Poisson number that only the row's id, the tree and the seed decide."""
     mixed = ids.view(np.uint64).copy()
     for multiplier in np.random.default_rng([seed, tree]).integers(1 << 64, size=2, dtype=np.uint64) | 1:
         mixed ^= mixed >> 32
         mixed *= multiplier
-    chances = (mixed >> 32).astype(np.uint32)
-    return sum((chances > step).view(np.uint8) for step in (_POISSON_STEPS * 2**32).astype(np.uint32))
+    mixed >>= 32
+    chances, steps = mixed.astype(np.uint32), (_POISSON_STEPS * 2**32).astype(np.uint32)
+    draws = sum((chances > step).view(np.uint8) for step in steps[:_RARE_DRAWS])
+    rare = np.flatnonzero(draws == _RARE_DRAWS)
+    draws[rare] = steps.searchsorted(chances.take(rare))
+    return draws
 
 
 def _rows_are_smaller(rows: BinnedRows, sizes: np.ndarray, levels_left: int, trees: int = 1) -> np.ndarray:
@@ -105,30 +130,57 @@ def _rows_are_smaller(rows: BinnedRows, sizes: np.ndarray, levels_left: int, tre
     return distinct * row_bytes < np.minimum.outer(distinct, bins).sum(axis=1) * _BIN_BYTES
 
 
-def _split_by_histograms(rows: BinnedRows, trees: ByTree, nodes: ByTree, seed: int) -> RDD[Growth]:
-    """Split these nodes. Each is a key of its own, so that adding up and searching are spread over the executors."""
+def _split_by_histograms(
+    rows: BinnedRows, trees: ByTree, nodes: ByTree, parents: Sequence[RDD[tuple[Growth, Part]]], level: int, seed: int
+) -> RDD[tuple[Growth, Part]]:
+    """The splits and histograms of these nodes of a level, given the same for the level above as `parents`.
+
+    Each pair of siblings is a key of its own, so that adding up and searching are spread over the executors.
+    """
     layout = Layout(rows.widths)
+    tallied = {
+        number: smaller_children(trees[number], own >> 1, level + 1) if level else own for number, own in nodes.items()
+    }
 
-    def tally(blocks: Iterable[Block]) -> Iterator[tuple[tuple[int, int], Histograms]]:
-        cells = {number: layout.blank(len(nodes[number])) for number in trees}
+    def tally(blocks: Iterable[Block]) -> Iterator[Part]:
+        cells = {number: layout.blank(len(tallied[number])) for number in trees}
         for ids, codes, targets in paged(blocks):
             columns = layout.unpack(packed := layout.pack(codes))
             for number, tree in trees.items():
-                draws = _draws(ids, seed, number)
-                for line, own in enumerate(rows_of(tree, nodes[number], columns, among=draws > 0)):
-                    add_rows(cells[number], line, *picked(own, packed), tallies_of(*picked(own, targets, draws)))
+                own, lines, tallies = _drawn(rows_of(tree, tallied[number], columns), ids, targets, seed, number)
+                add_rows(cells[number], lines, *picked(own, packed), tallies)
         for number in trees:
-            totals = layout.histograms(nodes[number], cells.pop(number))
-            yield from (((number, node), own) for node, own in totals.by_node() if own.tallies.any())
-
-    def search(total: tuple[tuple[int, int], Histograms]) -> Growth:
-        (number, _), histograms = total
+            for node, bins in layout.histograms(tallied[number], cells.pop(number)).filled_bins():
+                yield (number, node >> 1), (node, bins)
+
+    def is_needed(part: Part) -> bool:
+        (number, parent), _ = part
+        return number in tallied and parent in tallied[number] >> 1
+
+    def search(parts: Iterable[Part]) -> Iterator[tuple[Growth, Part]]:
+        totals = {}
+        for (number, _), (node, bins) in parts:
+            if (number, node) not in totals:
+                totals[number, node] = Histograms.empty(np.array([node]), layout.widths)
+            totals[number, node].add(node, bins)
+        for (number, child), total in totals.items():
+            if child in tallied[number]:
+                siblings = total.with_siblings(totals[number, child >> 1]) if level else total
+                yield from (split(number, node, own) for node, own in siblings.by_node() if node in nodes[number])
+
+    def split(number: int, node: int, histograms: Histograms) -> tuple[Growth, Part]:
         tree = histograms.split(trees[number])
         changed = np.concatenate([histograms.nodes, children(tree, histograms.nodes)])
-        return number, changed, tree[changed]
+        return (number, changed, tree[changed]), ((number, node), next(histograms.filled_bins()))
 
-    tasks = min(sum(map(len, nodes.values())), rows.blocks.getNumPartitions())
-    return rows.blocks.mapPartitions(tally).reduceByKey(operator.iadd, tasks).map(search)
+    parts = [rows.blocks.mapPartitions(tally), *(above.values().filter(is_needed) for above in parents)]
+    tasks = min(sum(map(len, tallied.values())), rows.blocks.getNumPartitions())
+    return rows.blocks.context.union(parts).partitionBy(tasks).mapPartitions(search)
+
+
+def _release(caches: Iterable[RDD]) -> None:
+    for cache in caches:
+        cache.unpersist()
 
 
 def _group_branches(
@@ -185,13 +237,10 @@ def _grow_branches(
     def finish(share: tuple[int, Iterable[Block]]) -> Iterator[Growth]:
         group, pieces = share
         ids, packed, targets = map(np.hstack, zip(*pieces, strict=True))
-        codes = np.column_stack(columns := layout.unpack(packed))
+        columns = layout.unpack(packed)
         for number, nodes in groups[group].items():
-            members = rows_of(forest[number], nodes, columns)
-            own, at = np.concatenate(members), nodes.repeat(list(map(len, members)))
-            drawn, draws, labels = resample((ids.take(own), np.arange(len(own)), targets.take(own)), seed, number)
-            own, tallies = own.take(drawn), tallies_of(labels, draws)
-            branch = at.take(drawn), codes.take(own, axis=0), packed.take(own, axis=1), tallies
+            own, lines, tallies = _drawn(rows_of(forest[number], nodes, columns), ids, targets, seed, number)
+            branch = lines, *picked(own, packed), tallies
             yield number, *_grow_below(forest[number], nodes, branch, layout, depth)
 
     return rows.blocks.mapPartitions(paged).flatMap(scatter).groupByKey(count).flatMap(finish)
@@ -202,16 +251,16 @@ def _grow_below(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and records of these leaves, and of all nodes that grow below them.
 
-    `branch` has their rows: the leaf that each is at, its codes plain and packed, and its tally.
+    `branch` has their rows, leaf after leaf: the line of the leaf that each is at, its packed codes, and its tally.
     """
-    at, codes, packed, tallies = branch
-    changed, level = [nodes], None
+    lines, packed, tallies = branch
+    starts = lines.searchsorted(np.arange(1, len(nodes)))
+    members = dict(zip(nodes.tolist(), np.split(np.arange(len(lines)), starts), strict=True))
+    changed, level, columns = [nodes], None, layout.unpack(packed)
     while len(nodes):
-        is_wanted, line_of_node, cells = np.zeros(len(tree), bool), np.zeros(len(tree), int), layout.blank(len(nodes))
-        is_wanted[nodes], line_of_node[nodes] = True, np.arange(len(nodes))
-        at = route(tree, codes, at) if level else at
-        own = np.flatnonzero(is_wanted.take(at))
-        add_rows(cells, line_of_node.take(at.take(own)), *picked(own, packed, tallies))
+        members = _rows_of_children(tree, nodes >> 1, members, columns) if level else members
+        own, lines = with_lines([members[node] for node in nodes.tolist()])
+        add_rows(cells := layout.blank(len(nodes)), lines, *picked(own, packed, tallies))
         tallied = layout.histograms(nodes, cells)
         level = tallied.with_siblings(level) if level else tallied
         tree = level.split(tree)
@@ -221,6 +270,18 @@ def _grow_below(
     return changed, tree[changed]
 
 
+def _rows_of_children(
+    tree: np.ndarray, parents: np.ndarray, members: Mapping[int, np.ndarray], columns: Sequence[np.ndarray]
+) -> dict[int, np.ndarray]:
+    """The positions of the rows of both children of each parent, given those of its own."""
+    below = {}
+    for parent, (feature, cut) in zip(parents.tolist(), tree[["feature", "cut"]][parents].tolist(), strict=True):
+        own = members[parent]
+        goes_right = columns[feature].take(own, mode="wrap") > cut
+        below[2 * parent], below[2 * parent + 1] = own.compress(~goes_right), own.compress(goes_right)
+    return below
+
+
 def _passes(loads: Sequence[float], capacity: float) -> Iterator[list[int]]:
     """Deal the numbers of the trees or groups that have a load into passes of about this capacity."""
     pass_of_tree = np.cumsum(loads) // capacity

@@ -34,11 +34,15 @@ class Histograms:
     def summed(cls, nodes: np.ndarray, widths: np.ndarray, parts: Iterable[tuple[int, FilledBins]]) -> "Histograms":
         """Add up what `filled_bins` gave for any of these nodes, which are in rising order."""
         total = cls.empty(nodes, widths)
-        for node, (bits, rows, totals) in parts:
-            line = total.tallies[nodes.searchsorted(node)]
-            line[np.flatnonzero(np.unpackbits(bits).view(bool))] += rows + 1j * totals
+        for node, bins in parts:
+            total.add(node, bins)
         return total
 
+    def add(self, node: int, bins: FilledBins) -> None:
+        bits, rows, totals = bins
+        line = self.tallies[self.nodes.searchsorted(node)]
+        line[np.flatnonzero(np.unpackbits(bits).view(bool))] += rows + 1j * totals
+
     def filled_bins(self) -> Iterator[tuple[int, FilledBins]]:
         """The nodes that have rows, as plain arrays: an instance would take the code of its class along every time."""
         for node, tallies in zip(self.nodes.tolist(), self.tallies, strict=True):
@@ -64,22 +68,6 @@ class Histograms:
         for line, node in enumerate(self.nodes.tolist()):
             yield node, replace(self, nodes=self.nodes[line : line + 1], tallies=self.tallies[line : line + 1])
 
-    def __iadd__(self, other: "Histograms") -> "Histograms":
-        self.tallies += other.tallies
-        return self
-
-    def __getstate__(self) -> tuple[np.ndarray, ...]:
-        """Most bins of a deep node are empty, so only the filled ones travel between tasks."""
-        filled = self.tallies.real > 0
-        tallies = self.tallies[filled]
-        rows = tallies.real.astype(np.min_scalar_type(int(tallies.real.max(initial=0))))
-        return self.nodes, self.widths, np.packbits(filled), rows, tallies.imag.copy()
-
-    def __setstate__(self, state: tuple[np.ndarray, ...]) -> None:
-        self.nodes, self.widths, bits, rows, totals = state
-        self.tallies = self.empty(self.nodes, self.widths).tallies
-        self.tallies.put(np.flatnonzero(np.unpackbits(bits).view(bool)), rows + 1j * totals)
-
     def split(self, tree: np.ndarray, penalty: float = 0.0) -> np.ndarray:
         """The tree with each of these nodes fitted to its rows, and split if any cut lowers the squared error.
 

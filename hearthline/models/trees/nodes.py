@@ -72,6 +72,6 @@ def descend(
     return at
 
 
-def route(tree: np.ndarray, codes: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+def route(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """`descend` for binned rows."""
-    return descend(tree["feature"], tree["cut"], codes, at)
+    return descend(tree["feature"], tree["cut"], codes)

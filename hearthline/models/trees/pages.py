@@ -127,10 +127,9 @@ def rows_of(
     return [positions(reached[node]) for node in nodes]
 
 
-def rows_with_lines(tree: np.ndarray, nodes: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The positions of the rows that reach any of the nodes, and for each the position of its node among them."""
-    members = rows_of(tree, nodes, columns)
-    return np.concatenate(members), np.arange(len(nodes)).repeat(list(map(len, members)))
+def with_lines(members: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the rows of several nodes in one array, and for each the line of its node."""
+    return np.concatenate(members), np.arange(len(members)).repeat(list(map(len, members)))
 
 
 def leaf_numbers(tree: np.ndarray, columns: Sequence[np.ndarray], node: int = 1) -> np.ndarray:

@@ -120,3 +120,18 @@ def test_only_the_tallied_rows_go_through_the_finished_trees(rows, monkeypatch):
     parts = boosting._tally(layout, 0.5, [tree], tree, nodes, [(layout.pack(codes), targets)])
     total = Histograms.summed(nodes, rows.widths, parts).tallies.sum() / len(WIDTHS)
     assert routed == [len(own)] == [total.real] and total.imag == pytest.approx((own - 0.5 * tree["value"][5]).sum())
+
+
+def test_below_the_roots_a_forest_tallies_at_most_half_of_the_draws(spark, rows, monkeypatch):
+    tallied, add_rows = spark.sparkContext.accumulator(0.0), forest.add_rows
+
+    def measured(*arguments):
+        tallied.add(float(arguments[-1].real.sum()))
+        add_rows(*arguments)
+
+    monkeypatch.setattr(forest, "add_rows", measured)
+    cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    trees = forest.grow_forest(rows, trees=3, depth=4, seed=7, branch_rows=1)
+    draws = sum(tree["rows"][16:].sum() for tree in trees)
+    assert draws < tallied.value <= draws + 3 * draws / 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
