@@ -51,14 +51,14 @@ class TreeEnsemble:
         return cls(rows.encoder, rows.label, rows.mean, trees, importances)
 
     def price(self) -> Column:
-        router = Router(self.trees)
+        router, width = Router(self.trees), len(self.encoder.names)
 
-        def add_leaves(*features: pa.Array) -> pa.Array:
-            pieces = router.pieces(_matrix(features))
+        def add_leaves(features: pa.Array) -> pa.Array:
+            pieces = router.pieces(_matrix(features, width))
             return pa.array(np.concatenate([sum(router.leaf_values(piece)) for piece in pieces]))
 
         send_code_with_tasks()
-        prediction = self.intercept + F.arrow_udf(add_leaves, "double")(*self.encoder.columns())
+        prediction = self.intercept + F.arrow_udf(add_leaves, "double")(F.array(*self.encoder.columns()))
         if self.label_range:
             lowest, highest = map(F.lit, self.label_range)
             prediction = F.least(F.greatest(prediction, lowest), highest)
@@ -66,18 +66,18 @@ class TreeEnsemble:
 
     def errors_by_tree_count(self, listings: DataFrame) -> DataFrame:
         """tree_count from 1, and the rmse of the label that the model would have with only its first so many trees."""
-        router, intercept = Router(self.trees), self.intercept
+        router, width, intercept = Router(self.trees), len(self.encoder.names), self.intercept
 
         def add_squares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                starts, matrix = intercept - batch[0].to_numpy(), _matrix(batch.columns[1:])
+                starts, matrix = intercept - batch[0].to_numpy(), _matrix(batch[1], width)
                 for start, piece in zip(router.pieces(starts), router.pieces(matrix), strict=True):
                     squares = [np.square(start + added).sum() for added in accumulate(router.leaf_values(piece))]
                     yield pa.record_batch({"rows": [len(piece)], "squares": [squares]})
 
         send_code_with_tasks()
         return (
-            listings.select(self.label, *self.encoder.columns())
+            listings.select(self.label, F.array(*self.encoder.columns()).alias("features"))
             .mapInArrow(add_squares, "rows bigint, squares array<double>")
             .select("rows", F.posexplode("squares").alias("at", "square"))
             .groupBy((F.col("at") + 1).alias("tree_count"))
@@ -85,5 +85,6 @@ class TreeEnsemble:
         )
 
 
-def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+def _matrix(features: pa.Array, width: int) -> np.ndarray:
+    """Rows by features, with NaN for null. Spark hands over one array column faster than a column for each feature."""
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)

@@ -2,9 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hearthline.models.encoding import Encoder
 from hearthline.models.trees import routing
+from hearthline.models.trees.ensemble import TreeEnsemble
 from hearthline.models.trees.nodes import LEAF
+from hearthline.schema import NUMERIC_FEATURES
 from tests.test_trees import leaf_of
 
 
@@ -39,3 +43,17 @@ def test_shallow_trees_share_their_comparisons_and_look_up_no_nodes(monkeypatch)
     monkeypatch.setattr(np, "greater", counted)
     monkeypatch.delattr(routing, "descend")
     assert len(list(router.leaf_values(np.zeros((10, 5))))) == 50 and len(compared) <= 5 * 9 + 1
+
+
+def test_the_features_reach_the_trees_as_one_column(spark, monkeypatch):
+    handed_over, arrow_udf = [], F.arrow_udf
+
+    def counted(*definition):
+        return lambda *columns: handed_over.append(len(columns)) or arrow_udf(*definition)(*columns)
+
+    monkeypatch.setattr(F, "arrow_udf", counted)
+    stump = np.array([LEAF, 1, LEAF, LEAF], np.int8), np.array([0.0, 1.5, 10.0, 20.0])
+    model = TreeEnsemble(Encoder(["Villa"]), "price", 100.0, [stump], {})
+    inputs = {"property_type": F.lit("Villa"), **dict.fromkeys(NUMERIC_FEATURES, F.nullif("id", F.lit(2)))}
+    prices = spark.range(4, numPartitions=1).withColumns(inputs).select(model.price()).collect()
+    assert [price for (price,) in prices] == [110.0, 110.0, None, 120.0] and handed_over == [1]
