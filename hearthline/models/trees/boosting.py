@@ -20,7 +20,7 @@ from hearthline.models.trees.binning import CACHE_LEVEL, BinnedRows, Block
 from hearthline.models.trees.histograms import FilledBins, Histograms
 from hearthline.models.trees.nodes import seedling, smaller_children
 from hearthline.models.trees.pages import Layout, add_rows, leaf_numbers, paged, picked, rows_of, tallies_of, with_lines
-from hearthline.workers import PickledOnce
+from hearthline.workers import PickledOnce, reuse_freed_memory
 
 # A pass first takes the cached errors through the trees that were finished since; this many prompt a new cache.
 _TREES_PER_CACHE = 4
@@ -74,6 +74,7 @@ def _tally(
     pages: Iterable[Page],
 ) -> Iterator[tuple[int, FilledBins]]:
     """One partition's histogram for each of these nodes of the tree. Only their rows go through the finished trees."""
+    reuse_freed_memory()
     cells, roots = layout.blank(len(nodes)), int(nodes[0] == 1)
     if roots:
         pages, finished = map(partial(_subtract, layout, rate, finished), pages), []

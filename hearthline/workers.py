@@ -4,14 +4,26 @@ import pickle
 import sys
 from collections.abc import Callable
 
+import numpy as np
 from pyspark import cloudpickle
 
+# Just below the largest block that the C library adapts to.
+_REUSED_BYTES = 30 << 20
+
 
 def send_code_with_tasks() -> None:
     """Have tasks carry the library functions that they call, so that executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def reuse_freed_memory() -> None:
+    """Call in a task that makes many temporary arrays, so that they don't each take new pages from the system.
+
+    The GNU C library keeps up to twice the largest block that was freed so far. This one is never written to.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 class PickledOnce:
     """A function for many short jobs. Pickling its code anew for each could take longer than the job itself."""
 

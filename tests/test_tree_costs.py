@@ -1,7 +1,11 @@
 """What growing trees costs: rows tallied, passes made and bytes moved."""
 
 import pickle
+import platform
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -135,3 +139,22 @@ def test_below_the_roots_a_forest_tallies_at_most_half_of_the_draws(spark, rows,
     draws = sum(tree["rows"][16:].sum() for tree in trees)
     assert draws < tallied.value <= draws + 3 * draws / 2
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
+def test_a_longer_pass_takes_no_more_memory_pages_from_the_system():
+    script = f"""if True:
+        import resource
+        import numpy as np
+        from hearthline.models.trees import boosting, nodes, pages
+
+        layout = pages.Layout(np.array({WIDTHS}))
+        page = np.ones((len(layout.groups), 100_000), np.uint8), np.ones(100_000)
+        for count in (2, 50):
+            before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+            list(boosting._tally(layout, 0.1, [], nodes.seedling(1), np.array([1]), [page] * count))
+            print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+    """
+    # A new process, since this one has long freed large blocks of its own.
+    output = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    first, longer = map(int, output.split())
+    assert longer < first or platform.libc_ver()[0] != "glibc"
