@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
 
+from hearthline.models.candidates import CANDIDATES
 from hearthline.models.trees import boosting, forest
 from hearthline.models.trees.binning import BinnedRows
 from hearthline.models.trees.histograms import Histograms
@@ -158,3 +159,15 @@ def test_a_longer_pass_takes_no_more_memory_pages_from_the_system():
     output = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
     first, longer = map(int, output.split())
     assert longer < first or platform.libc_ver()[0] != "glibc"
+
+
+def test_a_deep_model_sends_the_application_less_once_its_table_outgrows_two_partitions(rows, received, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1)
+    deep, halves, sent = CANDIDATES["deep_boosting"], rows.blocks.coalesce(2), []
+    for copies in (1, 4):
+        grown = replace(rows, blocks=halves.context.union([halves] * copies), count=ROWS * copies)
+        trees = list(boosting.boost(grown, 2, deep.depth, deep.rate, deep.leaf_penalty))
+        assert [tree["rows"][1] for tree in trees] == [grown.count] * 2
+        sent.append(sum(received))
+        received.clear()
+    assert sent[1] < 0.6 * sent[0]
